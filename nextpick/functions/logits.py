@@ -1,0 +1,20 @@
+"""Expressions over an array with one logit per class."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def predicted_class(logits: Column) -> Column:
+    """The 0-based position of the highest logit; the lowest position on ties."""
+    return F.array_position(logits, F.array_max(logits)) - 1
+
+
+def softmax(logits: Column) -> Column:
+    """Class probabilities. Shifting by the highest logit keeps them finite for any input."""
+    # A lambda is evaluated per element, so the maximum and the sum are repeated into arrays outside it.
+    classes = F.size(logits)
+    odds = F.zip_with(logits, F.array_repeat(F.array_max(logits), classes), lambda logit, top: F.exp(logit - top))
+    total = F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.zip_with(odds, F.array_repeat(total, classes), lambda value, whole: value / whole)
