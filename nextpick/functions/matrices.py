@@ -48,3 +48,10 @@ def best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.n
         remaining[rows, best] = -np.inf
     row, place = np.nonzero(found)
     return row, columns[found], place + 1
+
+
+def count_above(scores: np.ndarray, rows: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """For each threshold, how many scores of its row are strictly greater. ``rows`` must be ascending."""
+    per_row = np.split(thresholds, np.searchsorted(rows, np.arange(1, len(scores))))
+    at_most = [np.searchsorted(ordered, own, side="right") for ordered, own in zip(np.sort(scores), per_row)]
+    return scores.shape[1] - np.concatenate(at_most)

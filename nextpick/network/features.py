@@ -57,13 +57,22 @@ def encode_articles(articles: DataFrame, vocabularies: DataFrame, word_vectors:
     return encode_category_and_month(bucket_ids(titled, shape), vocabularies, shape)
 
 
-def assemble_features(articles: DataFrame, model: Model, word_vectors: DataFrame) -> DataFrame:
-    """Add ``features``, the whole vector that the first layer reads."""
-    shape = model.shape
-    encoded = embed_ids(encode_articles(articles, model.vocabularies, word_vectors, shape), model)
-    category, cross = one_hot(F.col("category_no"), shape.category_slots), one_hot(F.col("cross_slot"), shape.cross_slots)
+def with_features(encoded: DataFrame, model: Model) -> DataFrame:
+    """Add ``features``, the whole vector that the first layer reads, to encoded articles."""
+    category = one_hot(F.col("category_no"), model.shape.category_slots)
+    cross = one_hot(F.col("cross_slot"), model.shape.cross_slots)
     features = F.concat("content_vector", "author_vector", category, "title_vector", cross)
-    return encoded.select(*articles.columns, features.alias("features"))
+    return embed_ids(encoded, model).select(*encoded.columns, features.alias("features"))
+
+
+def assemble_features(examples: DataFrame, model: Model, word_vectors: DataFrame) -> DataFrame:
+    """Add ``features`` to examples."""
+
+    def assemble(articles: DataFrame) -> DataFrame:
+        encoded = encode_articles(articles, model.vocabularies, word_vectors, model.shape)
+        return with_features(encoded, model).select(*ARTICLE_FIELDS, "features")
+
+    return once_per_distinct(examples, ARTICLE_FIELDS, assemble)
 
 
 def labelled_articles(

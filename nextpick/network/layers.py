@@ -20,7 +20,7 @@ CONTENT_WIDTH = 10
 AUTHOR_WIDTH = 3
 HIDDEN_UNITS = (200, 100, 50)
 
-# Every task holds the whole network. This allows about a million articles and is 512 MB in doubles.
+# A training task holds the whole network. This allows about a million articles and is 512 MB in doubles.
 MAX_PARAMETERS = 1 << 26
 
 # Odds below exp(-60) change no sum, but would turn into subnormal floats, which are very slow to multiply.
@@ -76,17 +76,15 @@ class Shape(NamedTuple):
             start += matrices[-1].size
         return matrices
 
-    def require_fit_in_task(self) -> None:
-        """Fail unless the network is small enough to be collected and broadcast."""
-        if self.size > MAX_PARAMETERS:
-            raise ValueError(
-                f"A network over {self.content_ids} articles has {self.size} parameters; "
-                f"a task holds at most {MAX_PARAMETERS}."
-            )
+
+def require_fit_in_task(parameters: int) -> None:
+    """Fail unless this many parameters may be held in memory and broadcast."""
+    if parameters > MAX_PARAMETERS:
+        raise ValueError(f"A task can hold at most {MAX_PARAMETERS} network parameters, not {parameters}.")
 
 
 class Network(NamedTuple):
-    """A network in memory."""
+    """A network in memory. Whatever makes one checks its size with :func:`require_fit_in_task`."""
 
     shape: Shape
     parameters: np.ndarray
@@ -111,7 +109,7 @@ class Inputs(NamedTuple):
 
 def fresh_network(shape: Shape, seed: int) -> Network:
     """Embeddings from a normal distribution cut at two deviations, Glorot-uniform layers and zero biases."""
-    shape.require_fit_in_task()
+    require_fit_in_task(shape.size)
     random, parameters = np.random.default_rng(seed), np.zeros(shape.size, np.float32)
     content, author, *layers = (tensor[:, :-1] for tensor in shape.views(parameters))
     for table in (content, author):
@@ -126,18 +124,23 @@ def fresh_network(shape: Shape, seed: int) -> Network:
 
 def layer_inputs(network: Network, inputs: Inputs) -> list[np.ndarray]:
     """What each layer reads, with a last column of ones that meets the bias."""
-    shape, dtype = network.shape, network.parameters.dtype
+    shape = network.shape
     content, author, *layers = shape.views(network.parameters)
-    ones = np.ones((len(inputs.category_no), 1), dtype)
-    blocks = [
+    features = [
         content[inputs.content_bucket, :-1],
         author[inputs.author_bucket, :-1],
         inputs.category_no[:, None] == np.arange(shape.category_slots),
         inputs.title_vector,
         inputs.cross_slot[:, None] == np.arange(shape.cross_slots),
     ]
-    signals = [np.hstack([*blocks, ones], dtype=dtype)]
-    for layer in layers[:-1]:
+    return through_layers(features, layers[:-1])
+
+
+def through_layers(features: list[np.ndarray], hidden_layers: list[np.ndarray]) -> list[np.ndarray]:
+    """The joined blocks of features and the output of each ReLU layer, all with a last column of ones."""
+    ones = np.ones((len(features[0]), 1), features[0].dtype)
+    signals = [np.hstack([*features, ones], dtype=ones.dtype)]
+    for layer in hidden_layers:
         signals.append(np.hstack([np.maximum(signals[-1] @ layer.T, 0), ones]))
     return signals
 
@@ -157,8 +160,9 @@ def add_gradient(
     odds = signals[-1] @ layers[-1].T
     odds -= odds.max(axis=1, keepdims=True)
     label_logits = odds[rows, labels]
-    np.exp(np.maximum(odds, LOWEST_EXPONENT, out=odds), out=odds)
-    totals = odds.sum(axis=1)
+    if odds.min() < LOWEST_EXPONENT:
+        odds.clip(LOWEST_EXPONENT, 0, out=odds)
+    totals = np.exp(odds, out=odds) @ np.ones(odds.shape[1], odds.dtype)
     loss = weights @ (np.log(totals)[rows] - label_logits)
 
     # The error at the logits is scale * odds. Scaling the narrow matrices instead saves a pass over the wide one.

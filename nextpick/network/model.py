@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.matrices import to_lists, to_matrix
-from nextpick.network.layers import HIDDEN_UNITS, Network, Shape
+from nextpick.network.layers import HIDDEN_UNITS, Network, Shape, require_fit_in_task
 from nextpick.operators.text_vectors import WORD_VECTOR_WIDTH
 from nextpick.operators.vocabulary import vocabulary_sizes
 from nextpick.runtime import concurrently
@@ -41,7 +42,8 @@ class Model:
         title_width: int = WORD_VECTOR_WIDTH,
     ) -> Model:
         """Check that the tensors are exactly those that the vocabularies and layer sizes call for."""
-        sizes, found = concurrently(weights.sparkSession, lambda: vocabulary_sizes(vocabularies), lambda: _found(weights))
+        checks = partial(vocabulary_sizes, vocabularies), partial(_found, weights)
+        sizes, found = concurrently(weights.sparkSession, *checks)
         shape = Shape(**sizes, hidden_units=tuple(hidden_units), title_width=title_width)
         expected = {name: f"{rows} x {width}" for name, (rows, width) in shape.tensors.items()}
         problems = [
@@ -62,6 +64,10 @@ class Model:
         """Collect the weights, provided that they fit in a task."""
         return Network(self.shape, flat_vector(self.shape, self.weights))
 
+    def hidden_layers(self) -> list[np.ndarray]:
+        """Collect the ReLU layers alone, which do not grow with the number of articles."""
+        return _collect(self.shape, self.weights, [name for name in self.shape.tensors if name.startswith("hidden")])
+
     def tensor(self, name: str) -> DataFrame:
         """``(row_no, weights, bias)`` of one tensor."""
         return self.weights.where(F.col("tensor") == name).drop("tensor")
@@ -112,9 +118,12 @@ def tensor_table(spark: SparkSession, shape: Shape, vector: np.ndarray) -> DataF
 
 def flat_vector(shape: Shape, tensors: DataFrame) -> np.ndarray:
     """The inverse of :func:`tensor_table`."""
-    shape.require_fit_in_task()
-    rows, vector = tensors.toArrow().sort_by("row_no"), np.empty(shape.size)
-    for name, tensor in zip(shape.tensors, shape.views(vector)):
-        own = rows.filter(pc.field("tensor") == name)
-        tensor[:, :-1], tensor[:, -1] = to_matrix(own["weights"]), own["bias"]
-    return vector
+    return np.concatenate([matrix.ravel() for matrix in _collect(shape, tensors, list(shape.tensors))])
+
+
+def _collect(shape: Shape, tensors: DataFrame, names: list[str]) -> list[np.ndarray]:
+    """The named tensors as matrices with the bias last, provided that they fit in a task."""
+    require_fit_in_task(sum(rows * (width + 1) for rows, width in map(shape.tensors.get, names)))
+    table = tensors.where(F.col("tensor").isin(names)).toArrow().sort_by("row_no")
+    parts = (table.filter(pc.field("tensor") == name) for name in names)
+    return [np.column_stack([to_matrix(part["weights"]), part["bias"]]) for part in parts]

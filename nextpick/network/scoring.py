@@ -1,109 +1,36 @@
-"""Applying a network to encoded articles, in double precision.
-
-A row of logits is as wide as the catalogue, so tasks reduce it at once to the few numbers that a job needs.
-"""
+"""Predictions and metrics of a network."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from nextpick.functions.matrices import best_cells, in_slices, list_entries, to_lists
 from nextpick.network.features import encode_articles, example_count, once_per_distinct
-from nextpick.network.layers import Inputs, Network, layer_inputs
 from nextpick.network.model import Model
+from nextpick.network.scorers import Scorer, scorer_for
 from nextpick.operators.examples import ARTICLE_FIELDS
 from nextpick.operators.vocabulary import UNKNOWN_LABEL, decode_ids
 from nextpick.runtime import checkpoint
 
-# Takes a batch and its logits; gives the batch row behind each output row, and the new columns.
-Reduction = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, list]]
-
-
-def _reduce_logits(
-    encoded: DataFrame, network: Network, keep: Sequence[str], reduction: Reduction, added: str, reads: Sequence[str] = ()
-) -> DataFrame:
-    shape = network.shape
-    shape.require_fit_in_task()
-    parameters = encoded.sparkSession.sparkContext.broadcast(network.parameters)
-    schema = StructType([*(encoded.schema[name] for name in keep), *StructType.fromDDL(added)])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = Network(shape, parameters.value.astype(np.float64, copy=False))
-        # Classes with equal weights must tie exactly, which a matrix product does not promise.
-        units, unit_of_class = np.unique(shape.views(local.parameters)[-1], axis=0, return_inverse=True)
-        if len(units) == shape.content_ids:
-            units, unit_of_class = units[unit_of_class], slice(None)
-        for batch in batches:
-            for part in in_slices(batch, shape.content_ids):
-                logits = layer_inputs(local, Inputs.of(part))[-1] @ units.T
-                rows, columns = reduction(part, logits[:, unit_of_class])
-                yield pa.record_batch([*(part[name].take(rows) for name in keep), *columns], names=schema.names)
-
-    return encoded.select(*dict.fromkeys([*keep, *reads, *Inputs._fields])).mapInArrow(score, schema)
-
-
-def _log_softmax_at(logits: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    chosen = shifted[rows, classes]
-    return chosen - np.log(np.exp(shifted, out=shifted).sum(axis=1))[rows]
-
-
-def score_logits(encoded: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:
-    """The columns to ``keep`` with all ``logits``. Meant for inspecting a few rows."""
-
-    def whole(_: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-        return np.arange(len(logits)), [to_lists(logits)]
-
-    return _reduce_logits(encoded, network, keep, whole, "logits array<double>")
-
-
-def top_classes(encoded: DataFrame, network: Network, keep: Sequence[str], k: int) -> DataFrame:
-    """Each row's ``k`` best classes as ``(place, class_no, logit, probability)``; the lower class wins a tie."""
 
-    def best(_: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-        rows, classes, places = best_cells(logits, k)
-        return rows, [places, classes, logits[rows, classes], np.exp(_log_softmax_at(logits, rows, classes))]
+def recommend(articles: DataFrame, model: Model, word_vectors: DataFrame, keep: Sequence[str], k: int = 1) -> DataFrame:
+    """Each filled article's ``k`` best classes: ``(place, class_no, logit, probability, recommended_id)``."""
+    encoded = encode_articles(articles, model.vocabularies, word_vectors, model.shape)
+    best = scorer_for(model).top_classes(encoded, keep, k)
+    return decode_ids(best, model.vocabularies, "content_ids", "class_no", "recommended_id")
 
-    return _reduce_logits(encoded, network, keep, best, "place long, class_no long, logit double, probability double")
 
-
-def score_labels(labelled: DataFrame, network: Network, keep: Sequence[str] = ()) -> DataFrame:
-    """``(label_no, examples, loss, label_rank, correct)`` for each entry of the articles' ``labels``.
-
-    Tied classes share the better rank. The three measures are null for unknown labels.
-    """
-
-    def judge(batch: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-        rows, entries = list_entries(batch["labels"])
-        labels = np.asarray(pc.struct_field(entries, "label_no"))
-        measures = [
-            np.abs(_log_softmax_at(logits, rows, labels)),
-            1 + _count_above(logits, rows, logits[rows, labels]),
-            logits.argmax(axis=1)[rows] == labels,
-        ]
-        masked = [pa.array(values, mask=labels == UNKNOWN_LABEL) for values in measures]
-        return rows, [labels, pc.struct_field(entries, "examples"), *masked]
-
-    added = "label_no long, examples long, loss double, label_rank long, correct boolean"
-    return _reduce_logits(labelled, network, keep, judge, added, reads=["labels"])
-
-
-def _count_above(logits: np.ndarray, rows: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each threshold, how many logits of its row are strictly greater. ``rows`` must be ascending."""
-    per_row = np.split(thresholds, np.searchsorted(rows, np.arange(1, len(logits))))
-    at_most = [np.searchsorted(ordered, own, side="right") for ordered, own in zip(np.sort(logits), per_row)]
-    return logits.shape[1] - np.concatenate(at_most)
+def predict(examples: DataFrame, model: Model, word_vectors: DataFrame) -> DataFrame:
+    """Add the best class of :func:`recommend` to filled examples. The current article is a candidate too."""
+    best = partial(recommend, model=model, word_vectors=word_vectors, keep=ARTICLE_FIELDS)
+    return once_per_distinct(examples, ARTICLE_FIELDS, best).drop("place")
 
 
 def scored_examples() -> Column:
-    """Aggregate over :func:`score_labels`: the examples with a known label, which the metrics average over."""
+    """Aggregate over scored labels: the examples with a known label, which the metrics average over."""
     return F.coalesce(F.sum(F.when(F.col("label_no") != UNKNOWN_LABEL, F.col("examples"))), F.lit(0))
 
 
@@ -126,40 +53,29 @@ def top_k_accuracy(k: int = 10) -> Column:
     return _mean((F.col("label_rank") <= k).cast("long"))
 
 
-def evaluate_model(labelled: DataFrame, network: Network, by: Sequence[str] = ()) -> DataFrame:
+def evaluate_model(labelled: DataFrame, scorer: Scorer, by: Sequence[str] = ()) -> DataFrame:
     """Loss, accuracy and top-10 accuracy, overall or per ``by``. Unknown labels only count as ``skipped``."""
-    metrics = {
-        "examples": scored_examples(),
-        "skipped": F.coalesce(F.sum("examples"), F.lit(0)) - scored_examples(),
-        "loss": cross_entropy(),
-        "accuracy": accuracy(),
-        "top_10_accuracy": top_k_accuracy(10),
-    }
-    return score_labels(labelled, network, by).groupBy(*by).agg(*(value.alias(name) for name, value in metrics.items()))
+    groups = scorer.score_labels(labelled, by).groupBy(*by)
+    return groups.agg(
+        scored_examples().alias("examples"),
+        (F.coalesce(F.sum("examples"), F.lit(0)) - scored_examples()).alias("skipped"),
+        cross_entropy().alias("loss"),
+        accuracy().alias("accuracy"),
+        top_k_accuracy(10).alias("top_10_accuracy"),
+    )
 
 
-def class_exposure(labelled: DataFrame, network: Network, k: int) -> DataFrame:
+def class_exposure(labelled: DataFrame, scorer: Scorer, k: int) -> DataFrame:
     """Per ``class_no``, the examples that rank it first, rank it among ``k``, have it as label, and get it right."""
     articles, examples = checkpoint(labelled.withColumn("examples", example_count())), F.col("examples")
-    offered = top_classes(articles, network, ["examples"], k).select(
+    offered = scorer.top_classes(articles, ["examples"], k).select(
         "class_no", F.when(F.col("place") == 1, examples).alias("times_first"), examples.alias(f"times_in_top_{k}")
     )
-    read = score_labels(articles, network).where(F.col("label_no") != UNKNOWN_LABEL)
-    read = read.select(
+    known = scorer.score_labels(articles).where(F.col("label_no") != UNKNOWN_LABEL)
+    read = known.select(
         F.col("label_no").alias("class_no"),
         examples.alias("times_next"),
         F.when(F.col("correct"), examples).alias("times_correct"),
     )
     counts = offered.unionByName(read, allowMissingColumns=True).fillna(0)
     return counts.groupBy("class_no").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-
-
-def predict(examples: DataFrame, model: Model, word_vectors: DataFrame) -> DataFrame:
-    """Add the best ``class_no`` with its ``recommended_id``, ``logit`` and ``probability`` to filled examples."""
-
-    def recommend(articles: DataFrame) -> DataFrame:
-        encoded = encode_articles(articles, model.vocabularies, word_vectors, model.shape)
-        best = top_classes(encoded, model.network(), ARTICLE_FIELDS, k=1).drop("place")
-        return decode_ids(best, model.vocabularies, "content_ids", "class_no", "recommended_id")
-
-    return once_per_distinct(examples, ARTICLE_FIELDS, recommend)

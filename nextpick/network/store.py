@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.network.model import TENSOR_SCHEMA, Model, ModelError
+from nextpick.runtime import checkpoint
 from nextpick.sources.folders import Folder
-from nextpick.sources.tables import read_table
+from nextpick.sources.tables import read_table, replacing
 from nextpick.sources.text_files import read_stored_vocabularies
 
 PART_SCHEMAS = {
@@ -42,7 +43,8 @@ def save_model(
         parts["accumulators"] = accumulators
     tagged = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
     united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    united.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="part")
+    # The checkpoint comes first, as the model may have been read from the very folder that it replaces.
+    replacing(checkpoint(united)).parquet(path, partitionBy="part")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -70,7 +72,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 
 def open_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Model:
-    """The model in ``model_dir`` if one is named, else that of the tables ``model_weights`` and ``vocabulary_lines``."""
+    """The model in ``model_dir`` if one is named, else the one in ``model_weights`` and ``vocabulary_lines``."""
     if model_dir:
         return load_model(spark, model_dir)
     return Model.from_tables(read_table(spark, data_dir, "model_weights"), read_stored_vocabularies(spark, data_dir))

@@ -120,7 +120,9 @@ def bucket_collisions(examples: DataFrame, buckets: Mapping[str, int]) -> DataFr
     counted = fields.groupBy("field_name", "field_value").agg(F.count("*").alias("examples"))
     choices = (F.when(F.col("field_name") == name, hash_bucket("field_value", size)) for name, size in buckets.items())
     values = checkpoint(counted.withColumn("bucket", F.coalesce(*choices)))
-    loads = values.groupBy("field_name", "bucket").agg(F.count("*").alias("all_values"), F.sum("examples").alias("load"))
+    loads = values.groupBy("field_name", "bucket").agg(
+        F.count("*").alias("all_values"), F.sum("examples").alias("load")
+    )
     return values.join(loads, ["field_name", "bucket"]).select(
         "field_name",
         "field_value",

@@ -65,7 +65,8 @@ def _map_cogrouped(rows: DataFrame, catalogue: DataFrame, function: BlockFunctio
     slices = numbered.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_slices"))
     spread = lookup(numbered, slices, "block").withColumn("_slice", F.pmod(F.xxhash64("_row"), "_slices"))
     copies = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    repeated = lookup(catalogue, slices, "block", "inner").withColumn("_slice", copies)
+    # Naming the columns anew lets Spark tell them from those of the rows, which may come from the same table.
+    repeated = lookup(catalogue.toDF(*catalogue.columns), slices, "block", "inner").withColumn("_slice", copies)
 
     def apply(own: pa.Table, entries: pa.Table) -> pa.Table:
         results = []

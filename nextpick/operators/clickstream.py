@@ -47,24 +47,25 @@ def clean_article_fields(hits: DataFrame, strict_dates: bool = False) -> DataFra
     return hits.withColumns(cleaned).drop("author_list", "article_date")
 
 
-def site_history(hits: DataFrame, strict_dates: bool = False) -> DataFrame:
-    """The article reads: page hits with a visitor and a content id, other than landing hits at time 0."""
+def article_reads(hits: DataFrame) -> DataFrame:
+    """The page hits with a visitor and a content id, other than landing hits at time 0."""
     reads = page_hits(hits, "visitor_id", "content_id").where(F.col("hit_time") != 0)
-    return clean_article_fields(reads, strict_dates).drop("hit_type", "visit_start")
+    return reads.drop("hit_type", "visit_start")
 
 
-def with_next_content(reads: DataFrame) -> DataFrame:
-    """Add ``next_content_id``, the same visitor's following read by hit time; null for their last.
+def site_history(hits: DataFrame) -> DataFrame:
+    """:func:`article_reads` with cleaned article fields."""
+    return clean_article_fields(article_reads(hits))
+
+
+def next_content(reads: DataFrame) -> DataFrame:
+    """Every read but a visitor's last, with the ``next_content_id`` they read next by hit time, reloads included.
 
     Hit times count from the start of a visit, so the visits of one visitor interleave.
     """
     copies = [name for name in ("exported_at", "copy_id") if name in reads.columns]
-    return with_next(reads, "visitor_id", [*READ_ORDER, *copies], ["content_id"])
-
-
-def next_content(reads: DataFrame) -> DataFrame:
-    """The examples: every read that the same visitor followed with another, reloads included."""
-    return with_next_content(reads).where(F.col("next_content_id").isNotNull())
+    paired = with_next(reads, "visitor_id", [*READ_ORDER, *copies], ["content_id"])
+    return paired.where(F.col("next_content_id").isNotNull())
 
 
 def article_views(hits: DataFrame) -> DataFrame:

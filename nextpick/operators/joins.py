@@ -17,9 +17,23 @@ ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 100_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def measure_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``table`` and tell whether its uncompressed size is within the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The table to use in place of ``table``, and whether it is small enough to broadcast.
+
+    A table that Spark would broadcast by itself, judging by its files, passes at once. Spark cannot tell how small
+    an aggregate of a huge input is, so any other table is checkpointed and its uncompressed bytes are counted.
+    """
+    spark = table.sparkSession
+    limit = broadcast_limit(spark)
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate <= min(limit, spark._jconf.autoBroadcastJoinThreshold()):
+        return table, True
+
     row_bytes = F.lit(16 * len(table.columns)).cast("long")
     for field in table.schema:
         if (payload := _payload_bytes(field)) is not None:

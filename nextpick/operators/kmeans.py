@@ -100,4 +100,5 @@ def with_cells(points: DataFrame, clustering: Clustering) -> DataFrame:
                 distances = ((vectors - means[cells]) ** 2).sum(axis=1)
                 yield part.append_column("cell", cells).append_column("squared_distance", distances)
 
-    return points.mapInArrow(assign, StructType([*points.schema, *StructType.fromDDL("cell long, squared_distance double")]))
+    added = StructType.fromDDL("cell long, squared_distance double")
+    return points.mapInArrow(assign, StructType([*points.schema, *added]))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,10 @@ from nextpick.operators.ordering import top_k
 from nextpick.runtime import checkpoint, checkpoint_and_measure, log
 
 ITEMS_PER_BLOCK = 20_000
+
+# Cosines that agree to nine decimals tie. Twelve are reported: the rest is noise from the order of summation.
 RANKING_DECIMALS = 9
+REPORTED_DECIMALS = 12
 
 MAX_CELLS = 16_384
 CELL_STEPS = 3
@@ -35,7 +39,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, items_per_block: int = ITEMS_
     Every distinct vector meets every block in a matrix product, so the arithmetic, though not the data moved,
     grows with the square of the catalogue. Zero vectors take no part.
     """
-    return _neighbours(vectors, k, lambda queries, items, count: _search_all(queries, items, count, k + 1, items_per_block))
+    return _neighbours(vectors, k, partial(_search_all, k=k + 1, items_per_block=items_per_block), ["place"])
 
 
 def approximate_neighbours(
@@ -46,14 +50,11 @@ def approximate_neighbours(
     How many cells that takes depends on the data, so it is measured: a few hundred items are searched exactly,
     and the number is chosen that would have found the share ``recall`` of their neighbours.
     """
+    search = partial(_search_cells, k=k + 1, recall=recall, items_per_block=items_per_block)
+    return _neighbours(vectors, k, search, [F.desc("similarity"), "place"])
 
-    def search(queries: DataFrame, items: DataFrame, count: int) -> DataFrame:
-        return _search_cells(queries, items, count, k + 1, recall, items_per_block)
-
-    return _neighbours(vectors, k, search)
 
-
-def _neighbours(vectors: DataFrame, k: int, search: Search) -> DataFrame:
+def _neighbours(vectors: DataFrame, k: int, search: Search, order: list[Column | str]) -> DataFrame:
     """Search once per distinct vector, among the ``k + 1`` lowest ids of each: no other copy can be chosen."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     pointed = vectors.withColumn("length", length).where(F.col("length") > 0)
@@ -64,7 +65,7 @@ def _neighbours(vectors: DataFrame, k: int, search: Search) -> DataFrame:
     queries = leading.where(F.col("place") == 1).select("query_id", "vector")
     items = leading.select(F.col("item_id").alias("similar_id"), "vector")
     found = lookup(members.drop("vector"), search(queries, items, measured["count"]), "query_id", "inner")
-    others = top_k(found.where(F.col("similar_id") != F.col("item_id")), ["item_id"], ["place"], k)
+    others = top_k(found.where(F.col("similar_id") != F.col("item_id")), ["item_id"], order, k)
     return others.select("item_id", "place", "similar_id", "similarity")
 
 
@@ -76,9 +77,11 @@ def _best_in_blocks(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         matrix = to_matrix(block["vector"])
         for part in in_slices(own, block.num_rows):
             cosines = to_matrix(part["vector"]) @ matrix.T
-            rows, columns, _ = best_cells(keys := cosines.round(RANKING_DECIMALS), k)
+            keys = cosines.round(RANKING_DECIMALS)
+            rows, columns, _ = best_cells(keys, k)
+            similarity = cosines[rows, columns].round(REPORTED_DECIMALS)
             ids = {"query_id": part["query_id"].take(rows), "similar_id": block["similar_id"].take(columns)}
-            yield pa.record_batch({**ids, "similarity": cosines[rows, columns].clip(-1, 1), "key": keys[rows, columns]})
+            yield pa.record_batch({**ids, "similarity": similarity, "key": keys[rows, columns]})
 
     schema = f"query_id string, similar_id {dict(items.dtypes)['similar_id']}, similarity double, key double"
     return top_k(map_blocks(queries, items, best, schema), ["query_id"], [F.desc("key"), "similar_id"], k).drop("key")
@@ -90,7 +93,9 @@ def _search_all(queries: DataFrame, items: DataFrame, count: int, k: int, items_
     return _best_in_blocks(everywhere, items.withColumn("block", block_of("similar_id", blocks)), k)
 
 
-def _search_cells(queries: DataFrame, items: DataFrame, count: int, k: int, recall: float, items_per_block: int) -> DataFrame:
+def _search_cells(
+    queries: DataFrame, items: DataFrame, count: int, k: int, recall: float, items_per_block: int
+) -> DataFrame:
     if count <= k:
         return _search_all(queries, items, count, k, items_per_block)
     # Query ids are digests, so the lowest ones are a repeatable random choice.
@@ -109,10 +114,12 @@ def _search_cells(queries: DataFrame, items: DataFrame, count: int, k: int, reca
     layout = pa.table({"cell": np.arange(len(parts)), "first": np.cumsum(parts) - parts, "parts": parts})
     layout = F.broadcast(queries.sparkSession.createDataFrame(layout).where(F.col("parts") > 0))
     first, parts = F.col("first"), F.col("parts")
-    probing = _with_nearest_cells(queries, cells.centres, probes).withColumn("cell", F.explode("cells")).join(layout, "cell")
+    nearby = _with_nearest_cells(queries, cells.centres, probes)
+    probing = nearby.withColumn("cell", F.explode("cells")).join(layout, "cell")
+    own_block = (first + block_of("similar_id", parts)).alias("block")
     return _best_in_blocks(
         probing.select("query_id", "vector", F.explode(F.sequence(first, first + parts - 1)).alias("block")),
-        placed.join(layout, "cell").select("similar_id", "vector", (first + block_of("similar_id", parts)).alias("block")),
+        placed.join(layout, "cell").select("similar_id", "vector", own_block),
         k,
     )
 

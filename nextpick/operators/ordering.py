@@ -62,6 +62,20 @@ def with_next(
     return paired.select(*rows.columns, *(F.col("_next")[name].alias(f"next_{name}") for name in columns))
 
 
+def relink(linked: DataFrame, added: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How a result of :func:`with_next` changes when rows are ``added``: ``copies`` is +1 or -1 for each row.
+
+    Each row carries its old successor through the window, so no second shuffle is needed to find what changed.
+    """
+    links = [f"next_{name}" for name in columns]
+    before, after = F.col("_before"), F.struct(*links)
+    rows = linked.withColumn("_before", after).drop(*links).unionByName(added, allowMissingColumns=True)
+    changed = with_next(rows, key, order, columns).where(~before.eqNullSafe(after))
+    both = F.explode(F.create_map(F.lit(1), after, F.lit(-1), before)).alias("copies", "_link")
+    signed = changed.select(*added.columns, both).where(F.col("_link").isNotNull())
+    return signed.select(*added.columns, "_link.*", "copies")
+
+
 def _pick_cuts(positions: DataFrame, rows_per_slice: int) -> tuple[Column, int]:
     """A sorted array of at most ``MAX_CUTS`` positions, and its length. Any choice gives the same result."""
     lottery = F.xxhash64("cut")

@@ -75,10 +75,13 @@ class ProfileRecommender:
 
         def best(scores: Scores) -> pa.RecordBatch:
             masked = mask_rated(scores, rated)
-            users, items, _ = best_cells(masked, k)
-            return scores.cells(users, items, score=masked[users, items])
+            users, items, places = best_cells(masked, k)
+            return scores.cells(users, items, score=masked[users, items], place=places)
 
-        return top_k(self._reduce(best, self._cell), ["user_id"], [F.desc("score"), "item_no"], k).drop("item_no")
+        ranked = self._reduce(best, f"{self._cell}, place long")
+        if self._blocks > 1:
+            ranked = top_k(ranked, ["user_id"], [F.desc("score"), "item_no"], k)
+        return ranked.drop("item_no")
 
     def top_k_users(self, k: int) -> DataFrame:
         """For each item, the ``k`` users with the highest positive score among those who have not rated it."""
@@ -99,10 +102,12 @@ class ProfileRecommender:
         scored = terms.groupBy("user_id").agg(F.max("item_no").alias("target_no"), raw_score.alias("target_raw"))
 
         def count_ahead(scores: Scores) -> pa.RecordBatch:
-            target_no, raw, total = (np.asarray(scores.users[name])[:, None] for name in ("target_no", "target_raw", "total"))
-            item_no, target = np.asarray(scores.items["item_no"]), raw / total
-            ahead = np.where(item_no < target_no, scores.values >= target, (scores.values > target) & (item_no > target_no))
-            return pa.record_batch({"user_id": scores.users["user_id"], "ahead": (ahead & ~scores.rated).sum(axis=1)})
+            target_no = np.asarray(scores.users["target_no"])[:, None]
+            target = np.divide(scores.users["target_raw"], scores.users["total"])[:, None]
+            item_no = np.asarray(scores.items["item_no"])
+            beats = (scores.values > target) | ((scores.values == target) & (item_no < target_no))
+            ahead = beats & (item_no != target_no) & ~scores.rated
+            return pa.record_batch({"user_id": scores.users["user_id"], "ahead": ahead.sum(axis=1)})
 
         counts = self._reduce(count_ahead, f"{self._user}, ahead long", scored)
         return counts.groupBy("user_id").agg((F.sum("ahead") + 1).alias("place"))
@@ -114,7 +119,8 @@ class ProfileRecommender:
         """
         wanted = self._features.select("item_id", "feature_id", F.col("value").alias("wanted"))
         offers = lookup(recommendations.where(F.col("score") > 0), wanted, "item_id", "inner")
-        history = lookup(self.ratings, self._features, "item_id", "inner").withColumnRenamed("item_id", "because_item_id")
+        history = lookup(self.ratings, self._features, "item_id", "inner")
+        history = history.withColumnRenamed("item_id", "because_item_id")
         shared = offers.join(history, ["user_id", "feature_id"])
         share = F.sum(F.col("rating") * F.col("value") * F.col("wanted")).alias("share")
         shares = shared.groupBy(*recommendations.columns, "because_item_id", "item_no").agg(share)
@@ -131,20 +137,27 @@ class ProfileRecommender:
             return map(reduction, _score_block(users, cells))
 
         users = self._user_blocks()
-        return map_blocks(users if per_user is None else users.join(per_user, "user_id"), self._catalogue, apply, schema)
+        if per_user is not None:
+            users = users.join(per_user, "user_id")
+        return map_blocks(users, self._catalogue, apply, schema)
 
     def _user_blocks(self) -> DataFrame:
         """Per user and block, the ``weights`` and ``rated`` items that concern the block, which bounds both lists."""
         if self._blocks == 1:
             weights = self.profiles.withColumn("block", F.lit(0).cast("long"))
         else:
-            used = lookup(self.profiles, self._catalogue.select("feature_id", "block").distinct(), "feature_id", "inner")
-            everywhere = self.profiles.select("user_id", "total").distinct().withColumn("block", every_block(self._blocks))
+            holding = self._catalogue.select("feature_id", "block").distinct()
+            used = lookup(self.profiles, holding, "feature_id", "inner")
+            totals = self.profiles.select("user_id", "total").distinct()
+            everywhere = totals.withColumn("block", every_block(self._blocks))
             weights = used.unionByName(everywhere, allowMissingColumns=True)
         rated = self.ratings.select("user_id", "item_id", block_of("item_id", self._blocks).alias("block"))
         weight = F.when(F.col("feature_id").isNotNull(), F.struct("feature_id", "raw_weight"))
-        users = weights.unionByName(rated, allowMissingColumns=True).groupBy("user_id", "block").agg(
-            F.max("total").alias("total"), F.collect_list(weight).alias("weights"), F.collect_list("item_id").alias("rated")
+        entries = weights.unionByName(rated, allowMissingColumns=True)
+        users = entries.groupBy("user_id", "block").agg(
+            F.max("total").alias("total"),
+            F.collect_list(weight).alias("weights"),
+            F.collect_list("item_id").alias("rated"),
         )
         return users.where(F.col("total").isNotNull())
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.functions.encoders import vector_sum
 from nextpick.functions.matrices import to_lists
 from nextpick.operators.kmeans import Clustering, lloyd, with_cells
 from nextpick.operators.profiles import dense_profiles
@@ -37,10 +38,11 @@ def _favourite_means(points: DataFrame, segments: int, width: int) -> np.ndarray
     k-means only improves on its start, so the segments are never worse than this plain grouping.
     """
     favourite = F.array_position("vector", F.array_max("vector")).alias("favourite")
-    sums = F.expr(f"array({', '.join(f'sum(vector[{position}])' for position in range(width))}, count(*))")
+    by_favourite = points.groupBy(favourite).agg(F.count("*").alias("users"), vector_sum("vector", width).alias("sums"))
     # At most one row per feature, and dense profiles have a checked number of features.
-    groups = sorted(points.groupBy(favourite).agg(sums).collect(), key=lambda row: (-row[1][-1], row["favourite"]))
-    pooled = np.zeros((segments, width + 1))
-    for place, (_, group_sums) in enumerate(groups):
-        pooled[min(place, segments - 1)] += group_sums
-    return pooled[:, :-1] / np.maximum(pooled[:, -1:], 1)
+    groups = sorted(by_favourite.collect(), key=lambda group: (-group["users"], group["favourite"]))
+    sums, users = np.zeros((segments, width)), np.zeros((segments, 1))
+    for place, group in enumerate(groups):
+        sums[min(place, segments - 1)] += group["sums"]
+        users[min(place, segments - 1)] += group["users"]
+    return sums / np.maximum(users, 1)

@@ -52,7 +52,8 @@ def _touched_shelves(reads: DataFrame, skips: list[str]) -> DataFrame:
     in_order = Window.partitionBy("visitor_id", "first").orderBy("slot")
     gaps = reads.withColumn("unread_before", F.col("slot") - F.col("first") + 1 - F.row_number().over(in_order))
     counts = (F.count_if(F.col("unread_before") <= n).alias(skip) for n, skip in enumerate(skips))
-    return gaps.groupBy("visitor_id", "category", "author", "first", "last").agg(F.sum("rating").alias("weight"), *counts)
+    by_shelf = gaps.groupBy("visitor_id", "category", "author", "first", "last")
+    return by_shelf.agg(F.sum("rating").alias("weight"), *counts)
 
 
 def _score_shelves(touched: DataFrame, shelves: DataFrame, skips: list[str]) -> DataFrame:

@@ -77,7 +77,9 @@ def frequent_transitions(examples: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(pair, {TRACKED_ITEMS})").alias("sketch"), F.count("*").alias("rows")
     )
     tracked = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {TRACKED_ITEMS})")
-    counts = partial.agg(tracked.alias("items"), F.sum("rows").alias("rows")).select("rows", F.inline("items"))
+    # Grouping by a constant gives no row for an empty table, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(tracked.alias("items"), F.sum("rows").alias("rows"))
+    counts = merged.select("rows", F.inline("items"))
     ids = F.from_json("item", "array<string>")
     frequent = counts.where(F.col("count") >= share * F.col("rows"))
     return frequent.select(ids[0].alias("content_id"), ids[1].alias(LABEL), F.col("count").alias("estimate"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.articles import tokens
+from nextpick.functions.encoders import vector_sum
 from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint
 
@@ -25,10 +26,10 @@ def embed_text(rows: DataFrame, text: str, word_vectors: DataFrame, width: int =
     numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
     words = numbered.select("_row", F.explode(tokens(text)).alias("word"))
     known = lookup(words, word_vectors.select("word", checked.alias("embedding")), "word", "inner")
-    scaled_sums = ", ".join(f"sum(embedding[{position}]) / sqrt(count(*))" for position in range(width))
-    vectors = known.groupBy("_row").agg(F.count("*").alias("_known"), F.expr(f"array({scaled_sums})").alias("_vector"))
-    return numbered.join(vectors, "_row", "left").select(
+    sums = known.groupBy("_row").agg(F.count("*").alias("_known"), vector_sum("embedding", width).alias("_sum"))
+    scaled = F.transform("_sum", lambda value: value / F.sqrt("_known"))
+    return numbered.join(sums, "_row", "left").select(
         *rows.columns,
         F.coalesce("_known", F.lit(0)).alias("known_tokens"),
-        F.coalesce("_vector", F.array_repeat(F.lit(0.0), width)).alias(f"{text}_vector"),
+        F.coalesce(scaled, F.array_repeat(F.lit(0.0), width)).alias(f"{text}_vector"),
     )

@@ -29,10 +29,14 @@ def build_vocabularies(hits: DataFrame) -> DataFrame:
     return number_rows(seen_entries(hits).distinct(), ["entry"], "line_no", restart="vocabulary")
 
 
+def count_entries(vocabularies: DataFrame) -> DataFrame:
+    """One row, with the number of entries in a column per vocabulary."""
+    return vocabularies.agg(*(F.count_if(F.col("vocabulary") == name).alias(name) for name in VOCABULARIES))
+
+
 def vocabulary_sizes(vocabularies: DataFrame) -> dict[str, int]:
-    """The number of entries in each of the three vocabularies."""
-    counts = (F.count_if(F.col("vocabulary") == name).alias(name) for name in VOCABULARIES)
-    return vocabularies.agg(*counts).first().asDict()
+    """:func:`count_entries` by vocabulary name."""
+    return count_entries(vocabularies).first().asDict()
 
 
 def extend_vocabularies(stored: DataFrame, hits: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ EDGES_PER_BLOCK = 2_000_000
 MAX_PASSES = 300
 BLOCK_TOLERANCE = 1e-13
 
+_SOLVED = "content_id string, departures long, block long, rank double, change double"
+
 
 def walk_shares(
     counts: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
@@ -50,7 +52,7 @@ def walk_shares(
         scaled = ranks.withColumn("rank", rank * scale).select(*articles.columns, "rank")
         solved = _with_inflow(scaled, across).groupBy("block").cogroup(inside.groupBy("block"))
         ranks, measured = checkpoint_and_measure(
-            solved.applyInArrow(_solve_block, "content_id string, departures long, block long, rank double, change double"),
+            solved.applyInArrow(_solve_block, _SOLVED),
             change=F.max("change"),
             total=F.sum(rank),
             # In the solution, the rank that leaves by jumps averages 1. Restoring that removes the slowest error.

@@ -12,16 +12,15 @@ from nextpick.operators.examples import LABEL
 from nextpick.operators.shelves import recommend_unread
 from nextpick.operators.text_vectors import embed_text
 from nextpick.operators.walk import walk_shares
-from nextpick.plans.datasets import read_hits
-from nextpick.plans.examples import TEST_FILES, TRAINING_FILES, lines_source
-from nextpick.sources.example_files import read_valid_examples
-from nextpick.sources.tables import read_table
+from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, lines_source, read_valid_examples
+from nextpick.sources.tables import read_hits, read_table
 
 
 def top_article_transitions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List for each article the ``k`` articles most often read next."""
-    reads = clickstream.site_history(read_hits(spark, data_dir)).select("visitor_id", *clickstream.READ_ORDER, "copy_id")
-    return transitions.top_transitions(transitions.count_transitions(clickstream.next_content(reads)), k)
+    reads = clickstream.article_reads(read_hits(spark, data_dir, copy_ids=True))
+    examples = clickstream.next_content(reads.select("visitor_id", *clickstream.READ_ORDER, "copy_id"))
+    return transitions.top_transitions(transitions.count_transitions(examples), k)
 
 
 def evaluate_count_baselines(spark: SparkSession, data_dir: str, examples_dir: str | None = None) -> DataFrame:
@@ -35,7 +34,8 @@ def evaluate_count_baselines(spark: SparkSession, data_dir: str, examples_dir: s
 def article_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank articles by where a reader who keeps following observed transitions spends their time."""
     current, following = F.col("content_id"), F.col(LABEL)
-    moves = read_table(spark, data_dir, "example_rows").where((current != "") & (following != "") & (current != following))
+    moved = (current != "") & (following != "") & (current != following)
+    moves = read_table(spark, data_dir, "example_rows").where(moved)
     return walk_shares(transitions.count_transitions(moves))
 
 

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from nextpick.network.layers import Shape
 from nextpick.operators import audits, ratings, vocabulary
 from nextpick.operators.examples import decode_lines, fill_defaults, hash_split
-from nextpick.plans.datasets import read_hits
-from nextpick.plans.examples import lines_source
 from nextpick.runtime import checkpoint, output_folder
-from nextpick.sources.example_files import read_example_lines
-from nextpick.sources.tables import quarantine, read_sessions, read_table, write_table
+from nextpick.sources.example_files import lines_source, read_example_lines
+from nextpick.sources.tables import quarantine, read_hits, read_sessions, read_table, write_table
 from nextpick.sources.text_files import read_stored_vocabularies
 
 
@@ -45,7 +43,11 @@ def split_balance(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def validate_example_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, examples_dir: str | None = None, pattern: str = "*"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    examples_dir: str | None = None,
+    pattern: str = "*",
 ) -> DataFrame:
     """Quarantine the CSV lines that are broken or whose label is no class of the model, each with its reason."""
     decoded = decode_lines(read_example_lines(spark, lines_source(data_dir, examples_dir), pattern))
@@ -69,10 +71,12 @@ def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the title words that have no vector, with how much of the data each affects."""
-    return audits.missing_words(read_table(spark, data_dir, "example_rows"), read_table(spark, data_dir, "word_vectors"))
+    examples, words = read_table(spark, data_dir, "example_rows"), read_table(spark, data_dir, "word_vectors")
+    return audits.missing_words(examples, words)
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rating actions that no profile can use, each with its reason."""
-    rejected = ratings.rejected_actions(read_table(spark, data_dir, "film_ratings"), read_table(spark, data_dir, "films"))
+    rating_log, films = read_table(spark, data_dir, "film_ratings"), read_table(spark, data_dir, "films")
+    rejected = ratings.rejected_actions(rating_log, films)
     return quarantine(rejected, f"{output_folder(spark, output_dir)}/rejected_ratings", "rating actions are unusable")

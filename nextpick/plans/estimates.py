@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextpick.functions.encoders import MONTH_BOUNDARIES
 from nextpick.operators import sketches
-from nextpick.plans.datasets import read_hits
 from nextpick.runtime import output_folder
-from nextpick.sources.tables import read_table, write_table
+from nextpick.sources.tables import read_hits, read_table, write_table
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,34 +11,13 @@ from nextpick.network import features
 from nextpick.network.layers import Shape
 from nextpick.network.store import open_model
 from nextpick.operators import vocabulary
-from nextpick.operators.examples import (
-    ARTICLE_FIELDS,
-    BATCH_SIZE,
-    EXAMPLE_FIELDS,
-    assign_batches,
-    features_and_label,
-    fill_defaults,
-    hash_split,
-)
+from nextpick.operators.examples import BATCH_SIZE, EXAMPLE_FIELDS, assign_batches, features_and_label, hash_split
 from nextpick.operators.text_vectors import embed_text
 from nextpick.runtime import output_folder
-from nextpick.sources.example_files import read_valid_examples
-from nextpick.sources.tables import read_table, table_path
+from nextpick.sources.example_files import lines_source, read_valid_examples
+from nextpick.sources.tables import read_filled_examples, read_table
 from nextpick.sources.text_files import read_stored_vocabularies
 
-TRAINING_FILES = "training_set*"
-TEST_FILES = "test_set*"
-
-
-def filled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``example_rows`` table with the model's defaults filled in."""
-    return fill_defaults(read_table(spark, data_dir, "example_rows"))
-
-
-def lines_source(data_dir: str, examples_dir: str | None) -> str:
-    """A folder of CSV files if the caller names one, else the ``example_lines`` table."""
-    return examples_dir or table_path(data_dir, "example_lines")
-
 
 def read_example_files(
     spark: SparkSession,
@@ -62,7 +41,7 @@ def split_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in defaults, set the six inputs apart from the label, and give the label its class, or -1."""
-    encoded = vocabulary.encode_labels(filled_rows(spark, data_dir), read_stored_vocabularies(spark, data_dir))
+    encoded = vocabulary.encode_labels(read_filled_examples(spark, data_dir), read_stored_vocabularies(spark, data_dir))
     separated = features_and_label(encoded, "example_id", "label_no")
     return separated.select("example_id", "features.*", F.col("label").alias("label_text"), "label_no")
 
@@ -79,7 +58,7 @@ def training_batches(
 def embed_ids(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Look up each example's learned content and author vectors, for use by other models."""
     model = open_model(spark, data_dir, model_dir)
-    embedded = features.embed_ids(features.bucket_ids(filled_rows(spark, data_dir), model.shape), model)
+    embedded = features.embed_ids(features.bucket_ids(read_filled_examples(spark, data_dir), model.shape), model)
     return embedded.select("example_id", "content_bucket", "author_bucket", "content_vector", "author_vector")
 
 
@@ -87,7 +66,7 @@ def encode_category_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each example's category as an indicator, its month as a bucket, and both as a hashed cross."""
     vocabularies = read_stored_vocabularies(spark, data_dir)
     shape = Shape(**vocabulary.vocabulary_sizes(vocabularies))
-    return features.encode_category_and_month(filled_rows(spark, data_dir), vocabularies, shape).select(
+    return features.encode_category_and_month(read_filled_examples(spark, data_dir), vocabularies, shape).select(
         "example_id",
         "category_no",
         "month_bucket",
@@ -101,7 +80,7 @@ def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each example's title into a frozen vector, from the table of word vectors."""
     words = read_table(spark, data_dir, "word_vectors")
     embedded = features.once_per_distinct(
-        filled_rows(spark, data_dir), ["title"], lambda titles: embed_text(titles, "title", words)
+        read_filled_examples(spark, data_dir), ["title"], lambda titles: embed_text(titles, "title", words)
     )
     return embedded.select("example_id", "known_tokens", "title_vector")
 
@@ -109,7 +88,5 @@ def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Build each example's whole input vector: content, author, category, title and category-by-month."""
     model, words = open_model(spark, data_dir, model_dir), read_table(spark, data_dir, "word_vectors")
-    assembled = features.once_per_distinct(
-        filled_rows(spark, data_dir), ARTICLE_FIELDS, lambda articles: features.assemble_features(articles, model, words)
-    )
+    assembled = features.assemble_features(read_filled_examples(spark, data_dir), model, words)
     return assembled.select("example_id", "features")

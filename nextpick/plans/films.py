@@ -17,7 +17,13 @@ from nextpick.sources.tables import quarantine, read_table, write_table
 CUTOFFS = (1, 2, 10, 100)
 
 # The recommender speaks of users, items and features; the tables of viewers, films and genres.
-_GENERIC_NAMES = {"viewer_id": "user_id", "film_id": "item_id", "film_no": "item_no", "genre_no": "feature_id", "flag": "value"}
+_GENERIC_NAMES = {
+    "viewer_id": "user_id",
+    "film_id": "item_id",
+    "film_no": "item_no",
+    "genre_no": "feature_id",
+    "flag": "value",
+}
 
 
 def _generic(rows: DataFrame) -> DataFrame:
@@ -55,7 +61,9 @@ def recommend_films(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _publish(current, films, data_dir, output_folder(spark, output_dir), k)
 
 
-def recommend_films_from_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
+def recommend_films_from_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2
+) -> DataFrame:
     """Do as :func:`recommend_films` from a dense rating sheet, and report rows of the wrong length."""
     folder = output_folder(spark, output_dir)
     sheet, films = read_table(spark, data_dir, "rating_matrix"), read_table(spark, data_dir, "films")
@@ -70,7 +78,8 @@ def _publish(current: DataFrame, films: DataFrame, data_dir: str, folder: str, k
     recommender = _genre_recommender(current, films, genres)
 
     def write_genres() -> DataFrame:
-        ranked = _in_film_terms(rank_user_features(recommender.profiles, _generic(genres))).join(viewers, "viewer_id", "left")
+        rankings = _in_film_terms(rank_user_features(recommender.profiles, _generic(genres)))
+        ranked = rankings.join(viewers, "viewer_id", "left")
         names = F.col("ranking.genre_name").alias("genre_names")
         return write_table(ranked.select("viewer_id", "viewer_name", names), f"{folder}/viewer_genres")
 
@@ -182,7 +191,9 @@ def rank_viewer_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_viewer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 8) -> DataFrame:
+def cluster_viewer_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 8
+) -> DataFrame:
     """Group viewers into taste segments by their genre profiles, and write each segment's mean profile and size."""
     films, current = _films_and_ratings(spark, data_dir)
     genres = read_table(spark, data_dir, "genres")

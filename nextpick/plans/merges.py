@@ -13,23 +13,26 @@ from nextpick.functions.articles import empty_to_null
 from nextpick.operators import clickstream, ratings
 from nextpick.operators.examples import EXAMPLE_FIELDS, LABEL, TEXT_FIELDS, hash_split
 from nextpick.operators.joins import lookup
+from nextpick.operators.ordering import relink
 from nextpick.runtime import checkpoint, output_folder
-from nextpick.sources.batch_tables import BatchTable, DerivedTable
+from nextpick.sources.batch_tables import BatchTable, DerivedTable, signed
 from nextpick.sources.tables import read_sessions, read_table, write_table
 
+MAX_DIRECT_SCANS = 6
+
 
 def new_batches(rows: DataFrame, period: Column, applied: set[str]) -> dict[str, DataFrame]:
     """The rows of each date ``period`` that has not been applied, by label, oldest first.
 
     A label includes the row count, so a period that has grown since it was applied comes up again.
-    Several periods are first laid out in a folder each, so that the source is scanned once, not once per batch.
+    A long backlog is first laid out in a folder per period, so that the source is not scanned once per batch.
     """
     dated = rows.withColumn("period", period)
     counts = dated.groupBy("period").count().collect()
     pending = {label: day for day, count in sorted(counts) if (label := f"{day}-rows-{count}") not in applied}
     source = dated.where(F.col("period").isin(list(pending.values())))
-    if len(pending) > 1:
-        source = write_table(source.hint("rebalance", "period"), output_folder(rows.sparkSession, None), "period")
+    if len(pending) > MAX_DIRECT_SCANS:
+        source = write_table(source, output_folder(rows.sparkSession, None), "period")
     return {label: source.where(F.col("period") == day).drop("period") for label, day in pending.items()}
 
 
@@ -57,7 +60,8 @@ def merge_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge the daily rating log into a table of current ratings, with changes, withdrawals and late arrivals."""
     rating_log, films = read_table(spark, data_dir, "film_ratings"), read_table(spark, data_dir, "films")
     actions = ratings.usable_actions(rating_log, films, "received_at")
-    table = BatchTable(f"{output_folder(spark, output_dir)}/ratings", actions.drop("received_at"), ratings.latest_actions)
+    path = f"{output_folder(spark, output_dir)}/ratings"
+    table = BatchTable(path, actions.drop("received_at"), ratings.latest_actions)
     table.upsert_all(new_batches(actions, F.col("received_at").cast("date"), table.labels()))
     return ratings.without_withdrawals(table.read())
 
@@ -75,45 +79,42 @@ def refresh_examples(spark: SparkSession, data_dir: str, output_dir: str | None
 class ExampleTable:
     """The examples of each visit's latest export, for sessions with the columns of ``like``.
 
-    It stores every read with its label, null for a visitor's last, and which export of each visit these are from.
+    It stores every read with its label, which is null for a visitor's last. Each visit also has one row without a
+    ``content_id`` that records its export, so a batch changes versions and labels in a single commit.
     """
 
     def __init__(self, path: str, like: DataFrame):
-        self._versions = BatchTable(f"{path}/versions", self._version(like), clickstream.latest_exports)
-        self._reads = DerivedTable(f"{path}/reads", self._history(like).withColumn(LABEL, F.col("content_id")))
+        self._rows = DerivedTable(path, self._reads(like).withColumn(LABEL, F.col("content_id")))
 
     def labels(self) -> set[str]:
-        """The labels of the batches that have been applied in full."""
-        return self._versions.labels()
+        """The labels of the batches that have been applied."""
+        return self._rows.labels()
 
     def apply(self, label: str, sessions: DataFrame) -> None:
-        """Relabel the reads of the visitors whom the batch concerns, and store only the rows that changed.
-
-        Versions are committed last. After a stop between the two commits, the batch is found to be pending,
-        and its reads to be stored already.
-        """
-        offered = clickstream.latest_exports(sessions)
-        known = self._versions.read(lambda rows: lookup(rows, sessions.select("visit_id"), "visit_id", "semi"))
-        compared = offered.join(known.toDF("visit_id", "old_export", "old_visitor"), "visit_id", "left")
-        newer = checkpoint(compared.where(F.col("old_export").isNull() | (F.col("exported_at") > F.col("old_export"))))
-
-        visitors = newer.select(F.explode(F.array("full_visitor_id", "old_visitor")).alias("visitor_id")).distinct()
-        old = checkpoint(self._reads.read(lambda rows: lookup(rows, visitors, "visitor_id", "semi")))
-        replaced = newer.where(F.col("old_export").isNotNull()).select("visit_id")
-        kept = lookup(old.drop(LABEL), replaced, "visit_id", "anti")
-        added = self._history(newer.select(sessions.columns))
-        self._reads.replace(label, old, clickstream.with_next_content(kept.unionByName(added)))
-        self._versions.upsert(label, self._version(newer))
+        """Relabel the reads of the visitors whom the batch concerns, and store only the rows that changed."""
+        known = self._stored(F.col("content_id").isNull(), sessions.select("visit_id"))
+        versions = known.select("visit_id", F.struct("exported_at", "visitor_id").alias("old"))
+        compared = clickstream.latest_exports(sessions).join(versions, "visit_id", "left")
+        newer = checkpoint(compared.where(F.col("old").isNull() | (F.col("exported_at") > F.col("old.exported_at"))))
+        new_versions = newer.select("visit_id", "exported_at", F.col("full_visitor_id").alias("visitor_id"))
+        old_versions = checkpoint(newer.where(F.col("old").isNotNull()).select("visit_id", "old.*"))
+        version_changes = signed(new_versions, 1).union(signed(old_versions, -1))
+
+        old = checkpoint(self._stored(F.col("content_id").isNotNull(), version_changes.select("visitor_id").distinct()))
+        kept, dropped = (lookup(old, old_versions.select("visit_id"), "visit_id", how) for how in ("anti", "semi"))
+        relinked = relink(kept, self._reads(newer.drop("old")), "visitor_id", clickstream.READ_ORDER, ["content_id"])
+        changes = relinked.unionByName(signed(dropped, -1)).unionByName(version_changes, allowMissingColumns=True)
+        self._rows.change(label, changes)
 
     def examples(self) -> DataFrame:
         """The seven example fields, with empty text as null, and the ``set_name``."""
-        examples = hash_split(self._reads.read(lambda rows: rows.where(F.col(LABEL).isNotNull())))
-        return examples.withColumns({name: empty_to_null(name) for name in TEXT_FIELDS}).select(*EXAMPLE_FIELDS, "set_name")
+        examples = hash_split(self._rows.read(lambda rows: rows.where(F.col(LABEL).isNotNull())))
+        texts = {name: empty_to_null(name) for name in TEXT_FIELDS}
+        return examples.withColumns(texts).select(*EXAMPLE_FIELDS, "set_name")
 
-    @staticmethod
-    def _version(sessions: DataFrame) -> DataFrame:
-        return sessions.select("visit_id", "exported_at", "full_visitor_id")
+    def _stored(self, kind: Column, keys: DataFrame) -> DataFrame:
+        return self._rows.read(lambda rows: lookup(rows.where(kind), keys, keys.columns, "semi"))
 
     @staticmethod
-    def _history(sessions: DataFrame) -> DataFrame:
-        return clickstream.site_history(clickstream.flatten_hits(sessions)).drop("exported_at")
+    def _reads(sessions: DataFrame) -> DataFrame:
+        return clickstream.site_history(clickstream.flatten_hits(sessions))

@@ -13,17 +13,16 @@ from nextpick.functions.logits import predicted_class, softmax
 from nextpick.network import scoring
 from nextpick.network.features import encode_articles, labelled_articles
 from nextpick.network.model import Model
+from nextpick.network.scorers import BroadcastScorer, scorer_for
 from nextpick.network.store import load_model, open_model, save_model
 from nextpick.operators.catalog import article_facts, lookup_titles
 from nextpick.operators.examples import ARTICLE_FIELDS, LABEL, fill_defaults, first_examples
 from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import top_k
 from nextpick.operators.vocabulary import decode_ids, entries
-from nextpick.plans.datasets import read_hits
-from nextpick.plans.examples import TEST_FILES, TRAINING_FILES, filled_rows, lines_source
 from nextpick.runtime import checkpoint, output_folder
-from nextpick.sources.example_files import read_valid_examples, write_examples
-from nextpick.sources.tables import read_table, write_table
+from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, lines_source, read_valid_examples, write_examples
+from nextpick.sources.tables import read_filled_examples, read_hits, read_table, replacing, write_table
 
 
 def _model_and_words(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[Model, DataFrame]:
@@ -39,7 +38,7 @@ def save_and_restore_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 def predict_next_article(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every example the article with the highest logit, and its probability."""
-    predicted = scoring.predict(filled_rows(spark, data_dir), *_model_and_words(spark, data_dir, model_dir))
+    predicted = scoring.predict(read_filled_examples(spark, data_dir), *_model_and_words(spark, data_dir, model_dir))
     return predicted.select("example_id", "class_no", "recommended_id", "logit", "probability")
 
 
@@ -71,15 +70,15 @@ def predict_first_five(
 ) -> DataFrame:
     """Write the first five training examples as a sample for inspection, and show every class's logit for them."""
     folder = output_folder(spark, output_dir)
-    examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern, f"{folder}/broken_lines")
+    examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern)
     sample = checkpoint(first_examples(examples, "line_id", 5))
     write_examples(sample, f"{folder}/sample")
-    sample.select("content_id").write.mode("overwrite").text(f"{folder}/sample_content_ids")
+    replacing(sample.select("content_id")).text(f"{folder}/sample_content_ids")
 
     model, words = _model_and_words(spark, data_dir, model_dir)
     encoded = encode_articles(sample, model.vocabularies, words, model.shape)
     logits = F.col("logits")
-    scored = scoring.score_logits(encoded, model.network(), ["line_id", "content_id"])
+    scored = BroadcastScorer(model.network()).score_logits(encoded, ["line_id", "content_id"])
     scored = scored.withColumns({"probabilities": softmax(logits), "best": predicted_class(logits)})
     per_class = F.posexplode(F.arrays_zip("logits", "probabilities")).alias("class_no", "scores")
     classes = scored.select("line_id", "content_id", "best", per_class)
@@ -101,10 +100,8 @@ def top_ten_next_articles(
     model, words = _model_and_words(spark, data_dir, model_dir)
     facts = article_facts(read_hits(spark, data_dir))
     articles = fill_defaults(facts.withColumns({"own_id": F.col("content_id"), "title": clean_title("title")}))
-    encoded = encode_articles(articles, model.vocabularies, words, model.shape)
-    best = scoring.top_classes(encoded, model.network(), ["own_id"], k + 1)
-    named = decode_ids(best, model.vocabularies, "content_ids", "class_no", "recommended_id")
-    others = top_k(named.where(F.col("recommended_id") != F.col("own_id")), ["own_id"], ["place"], k)
+    best = scoring.recommend(articles, model, words, ["own_id"], k + 1)
+    others = top_k(best.where(F.col("recommended_id") != F.col("own_id")), ["own_id"], ["place"], k)
     serving = others.select(F.col("own_id").alias("content_id"), "place", "recommended_id", "probability")
     return write_table(serving, f"{output_folder(spark, output_dir)}/next_articles")
 
@@ -122,25 +119,25 @@ def evaluate_stored_model(
     model, words = _model_and_words(spark, data_dir, model_dir)
     examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern, f"{folder}/broken_lines")
     labelled = labelled_articles(examples, model.vocabularies, words, model.shape)
-    return write_table(scoring.evaluate_model(labelled, model.network()), f"{folder}/metrics")
+    return write_table(scoring.evaluate_model(labelled, scorer_for(model)), f"{folder}/metrics")
 
 
 def evaluate_by_category(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Break the metrics down by category and by whether the model knows the current article."""
     model, words = _model_and_words(spark, data_dir, model_dir)
-    labelled = labelled_articles(filled_rows(spark, data_dir), model.vocabularies, words, model.shape)
+    labelled = labelled_articles(read_filled_examples(spark, data_dir), model.vocabularies, words, model.shape)
     listed = lookup(labelled, entries(model.vocabularies, "content_ids", "content_id", "own_class"), "content_id")
     marked = listed.withColumn("known_article", F.col("own_class").isNotNull())
-    metrics = scoring.evaluate_model(marked, model.network(), ["category", "known_article"])
+    metrics = scoring.evaluate_model(marked, scorer_for(model), ["category", "known_article"])
     return metrics.where(F.col("examples") > 0).drop("skipped")
 
 
 def example_losses(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give each example with a known label its loss and the rank of its true next article."""
     model, words = _model_and_words(spark, data_dir, model_dir)
-    examples = filled_rows(spark, data_dir)
+    examples = read_filled_examples(spark, data_dir)
     labelled = labelled_articles(examples, model.vocabularies, words, model.shape)
-    scored = scoring.score_labels(labelled, model.network(), ARTICLE_FIELDS)
+    scored = scorer_for(model).score_labels(labelled, ARTICLE_FIELDS)
     named = decode_ids(scored, model.vocabularies, "content_ids", "label_no", LABEL).drop("label_no", "examples")
     return lookup(examples, named, [*ARTICLE_FIELDS, LABEL], "inner").select(
         "example_id", "loss", "label_rank", (F.col("label_rank") <= 10).alias("in_top_10"), "correct"
@@ -150,8 +147,8 @@ def example_losses(spark: SparkSession, data_dir: str, model_dir: str | None = N
 def recommendation_exposure(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show for every article how often the network recommends it, and how often readers really go there."""
     model, words = _model_and_words(spark, data_dir, model_dir)
-    labelled = labelled_articles(filled_rows(spark, data_dir), model.vocabularies, words, model.shape)
-    exposure = scoring.class_exposure(labelled, model.network(), k=10)
+    labelled = labelled_articles(read_filled_examples(spark, data_dir), model.vocabularies, words, model.shape)
+    exposure = scoring.class_exposure(labelled, scorer_for(model), k=10)
     classes = entries(model.vocabularies, "content_ids", "content_id", "class_no")
     counted = classes.join(exposure, "class_no", "left").fillna(0)
     return counted.select("content_id", "times_first", "times_in_top_10", "times_next", "times_correct")

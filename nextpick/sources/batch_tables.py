@@ -47,9 +47,12 @@ class BatchTable:
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` runs before the merge, so it must keep or drop whole keys."""
         live = self._live()
-        rows = self._spark.read.schema(self._schema).parquet(*(self._data(commit.folder).path for commit in live))
-        rows = narrow(rows) if narrow else rows
-        return self._merge(rows) if self._merge and len(live) > 1 else rows
+        rows = narrow(self._rows(live)) if narrow else self._rows(live)
+        return self._merged(rows) if len(live) > 1 else rows
+
+    def read_batch(self, label: str) -> DataFrame:
+        """What one batch stored."""
+        return self._rows([commit for commit in self._commits() if commit.label == label])
 
     def labels(self) -> set[str]:
         """The labels of the batches that have been committed."""
@@ -61,13 +64,16 @@ class BatchTable:
 
     def upsert_all(self, batches: Mapping[str, DataFrame]) -> None:
         """Upsert the batches one after another. While one commits, the files of the next are being written."""
+        self.commit_all({label: self._merged(rows) for label, rows in batches.items()})
+
+    def commit_all(self, batches: Mapping[str, DataFrame]) -> None:
+        """Like :meth:`upsert_all`, for batches that need no merging within themselves."""
         done = self.labels()
-        pending = {label: rows for label, rows in batches.items() if label not in done}
-        writes = (partial(self._write, self._merge(rows) if self._merge else rows) for rows in pending.values())
-        for label, folder in zip(pending, concurrently(self._spark, *writes)):
+        writes = {label: partial(self._write, rows) for label, rows in batches.items() if label not in done}
+        for label, folder in zip(writes, concurrently(self._spark, *writes.values())):
             self._commit(folder, label)
-            if self._snapshot_is_due():
-                self.compact()
+        if self._snapshot_is_due():
+            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, which readers need not merge."""
@@ -86,6 +92,12 @@ class BatchTable:
         base, *changes = (self._data(commit.folder).size() for commit in live)
         return sum(changes) >= base
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows) if self._merge else rows
+
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(self._data(commit.folder).path for commit in commits))
+
     def _data(self, name: str) -> Folder:
         return self._folder / f"data/{name}"
 
@@ -114,23 +126,29 @@ class DerivedTable:
 
     def __init__(self, path: str, like: DataFrame):
         self._columns = like.columns
-        self._changes = BatchTable(path, self._signed(like, 1), self._balance)
+        self._changes = BatchTable(path, signed(like, 1), self._balance)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` may filter them in any way, before they are shuffled."""
         repeated = F.explode(F.sequence(F.lit(1), "copies"))
-        return self._changes.read(narrow).withColumn("copies", repeated).drop("copies")
+        return self._changes.read(narrow).withColumn("copies", repeated).select(self._columns)
 
     def labels(self) -> set[str]:
         """The labels of the batches that have been committed."""
         return self._changes.labels()
 
     def replace(self, label: str, old: DataFrame, new: DataFrame) -> None:
-        """Put ``new`` in place of ``old``, which are rows just read from the table."""
-        self._changes.upsert(label, self._signed(old, -1).union(self._signed(new, 1)))
+        """Put ``new`` in place of ``old``, which are rows just read from the table. A label is applied once."""
+        self._changes.upsert(label, signed(old, -1).unionByName(signed(new, 1)))
 
-    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*self._columns, F.lit(sign).cast("long").alias("copies"))
+    def change(self, label: str, changes: DataFrame) -> None:
+        """Add and remove rows according to their ``copies``. A label is applied once."""
+        self._changes.commit_all({label: changes.withColumn("copies", F.col("copies").cast("long"))})
 
     def _balance(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(self._columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+
+
+def signed(rows: DataFrame, copies: int) -> DataFrame:
+    """``rows`` as changes to a :class:`DerivedTable`: additions with 1, removals with -1."""
+    return rows.withColumn("copies", F.lit(copies).cast("long"))

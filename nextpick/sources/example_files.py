@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from nextpick.operators.examples import EXAMPLE_FIELDS, decode_lines, fill_defaults
 from nextpick.sources import schemas
-from nextpick.sources.tables import quarantine, read_parquet
-from nextpick.sources.text_files import read_lines
+from nextpick.sources.tables import quarantine, read_parquet, replacing, table_path
+from nextpick.sources.text_files import BYTE_ORDER_MARK, read_lines
+
+TRAINING_FILES = "training_set*"
+TEST_FILES = "test_set*"
 
 # Standard CSV: inner quotes are doubled, backslashes are plain text and nothing is trimmed.
 CSV_DIALECT = {
@@ -27,8 +30,9 @@ _GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\":
 def write_examples(examples: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write the seven example fields in place of earlier files, with a sub-folder per ``partition_by`` value."""
     folders = [partition_by] if partition_by else []
-    writer = examples.select(*EXAMPLE_FIELDS, *folders).write.mode("overwrite").partitionBy(folders)
-    writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    writer = replacing(examples.select(*EXAMPLE_FIELDS, *folders)).partitionBy(folders)
+    # Readers drop a byte order mark that opens a file. Declaring it the comment sign gets such a field quoted.
+    writer.options(**CSV_DIALECT, emptyValue="", comment=BYTE_ORDER_MARK, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_examples(spark: SparkSession, pattern: str, partition_by: str | None = None) -> DataFrame:
@@ -37,6 +41,11 @@ def read_examples(spark: SparkSession, pattern: str, partition_by: str | None =
     return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(pattern)
 
 
+def lines_source(data_dir: str, examples_dir: str | None) -> str:
+    """A folder of CSV files if the caller names one, else the ``example_lines`` table."""
+    return examples_dir or table_path(data_dir, "example_lines")
+
+
 def read_example_lines(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
     """``(line_id, file_name, line_text)`` of the files whose names match ``pattern``, with ``*`` and ``?``.
 

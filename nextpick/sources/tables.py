@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import lru_cache
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from nextpick.operators.clickstream import flatten_hits
+from nextpick.operators.examples import fill_defaults
 from nextpick.runtime import log
 from nextpick.sources import schemas
+from nextpick.sources.folders import Folder
 
 
 class SchemaError(ValueError):
@@ -21,30 +27,53 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read with a declared schema, and fail if the files do not fit it: Spark would fill in nulls."""
     rows = spark.read.schema(schema).parquet(path)
-    problems = list(schemas.misfits(rows.schema, spark.read.parquet(path).schema))
+    problems = list(schemas.misfits(rows.schema, _stored_schema(spark, path, Folder(spark, path).modified())))
     if problems:
         raise SchemaError(f"{path} does not fit the declared schema: {'; '.join(problems)}")
     return rows
 
 
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for each time a table is ``modified``."""
+    return spark.read.parquet(path).schema
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables listed in :data:`schemas.TABLES`."""
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session export, with only the fields that analyses use.
+    """The session export, with only the fields that analyses use."""
+    return read_parquet(spark, table_path(data_dir, "web_sessions"), schemas.SESSIONS)
+
+
+def read_hits(spark: SparkSession, data_dir: str, copy_ids: bool = False) -> DataFrame:
+    """Every hit of the session export, with the article dimensions as columns.
 
-    ``copy_id`` tells identical rows apart by their place in the files, so that even a huge group of copies
-    can be shared between tasks.
+    With ``copy_ids``, a column ``copy_id`` tells identical sessions apart by their place in the files. Jobs that
+    put hits in order use it to share even a huge group of copies between tasks.
     """
-    sessions = read_parquet(spark, table_path(data_dir, "web_sessions"), schemas.SESSIONS)
-    return sessions.withColumn("copy_id", F.hash("_metadata.file_path", "_metadata.row_index"))
+    sessions = read_sessions(spark, data_dir)
+    if copy_ids:
+        sessions = sessions.withColumn("copy_id", F.hash("_metadata.file_path", "_metadata.row_index"))
+    return flatten_hits(sessions)
+
+
+def read_filled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``example_rows`` table with the model's defaults filled in."""
+    return fill_defaults(read_table(spark, data_dir, "example_rows"))
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier one as a whole, whatever the session's settings."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` in place of an earlier output, and return them as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    replacing(rows).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

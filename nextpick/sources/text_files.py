@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextpick.operators.ordering import number_runs
 from nextpick.operators.vocabulary import VOCABULARIES
 from nextpick.sources.folders import Folder
-from nextpick.sources.tables import read_table
+from nextpick.sources.tables import read_table, replacing
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -43,7 +43,7 @@ def write_vocabularies(vocabularies: DataFrame, folder: str) -> None:
     guard = F.when(opens_file & F.col("entry").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     lines = vocabularies.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = lines.select("vocabulary", F.concat(guard, "entry").alias("entry"))
-    lines.write.mode("overwrite").partitionBy("vocabulary").text(folder)
+    replacing(lines).partitionBy("vocabulary").text(folder)
 
 
 def read_vocabularies(spark: SparkSession, folder: str) -> DataFrame:

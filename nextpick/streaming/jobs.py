@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextpick.network.scoring import predict
+from nextpick.network.features import once_per_distinct
+from nextpick.network.scoring import recommend
 from nextpick.network.store import open_model
 from nextpick.operators import clickstream, ratings
-from nextpick.operators.examples import ARTICLE_FIELDS, LABEL, fill_defaults
+from nextpick.operators.examples import LABEL, fill_defaults
 from nextpick.operators.joins import lookup
-from nextpick.operators.ordering import with_next
+from nextpick.operators.ordering import relink
 from nextpick.operators.vocabulary import seen_entries
 from nextpick.plans.films import viewer_profiles
 from nextpick.runtime import checkpoint, checkpoint_and_measure, output_folder
@@ -35,7 +36,8 @@ def stream_vocabularies(
     """Register each content id, category and author with when it was first and last seen."""
     folder = f"{output_folder(spark, output_dir)}/vocabulary_register"
     seen = seen_entries(_hit_stream(spark, data_dir, files_per_batch), "visit_start")
-    sightings = seen.select("vocabulary", "entry", *(F.col("visit_start").alias(end) for end in ("first_seen", "last_seen")))
+    start = F.col("visit_start")
+    sightings = seen.select("vocabulary", "entry", start.alias("first_seen"), start.alias("last_seen"))
 
     def widest_span(rows: DataFrame) -> DataFrame:
         span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
@@ -55,16 +57,18 @@ def stream_next_article_pairs(
     linked = views.withColumns({"next_viewed_at": F.col("viewed_at"), LABEL: F.col("content_id")})
     links = DerivedTable(f"{folder}/links", linked)
 
-    def relink(label: str, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
+    def link(label: str, batch: DataFrame) -> None:
+        batch = checkpoint(batch.distinct())
         earliest = batch.groupBy("visitor_id").agg(F.min("viewed_at").alias("earliest"))
         # Links that end before a visitor's earliest new view cannot change, so a long history is not sorted again.
         is_open = F.col("next_viewed_at").isNull() | (F.col("next_viewed_at") >= F.col("earliest"))
-        old = checkpoint(links.read(lambda rows: lookup(rows, earliest, "visitor_id", "inner").where(is_open).drop("earliest")))
-        current = checkpoint(old.select(views.columns).union(batch).distinct())
-        links.replace(label, old, with_next(current, "visitor_id", clickstream.VIEW_ORDER, ["viewed_at", "content_id"]))
+        old = checkpoint(links.read(lambda rows: lookup(rows, earliest, "visitor_id", "inner").where(is_open)))
+        # Structs are equal even where their fields are null.
+        view = F.struct(*views.columns).alias("view")
+        added = lookup(batch.select(view), old.select(view), "view", "anti").select("view.*")
+        links.change(label, relink(old, added, "visitor_id", clickstream.VIEW_ORDER, ["viewed_at", "content_id"]))
 
-    drain(views, f"{folder}/progress", relink)
+    drain(views, f"{folder}/progress", link)
     pairs = links.read(lambda rows: rows.where(F.col(LABEL).isNotNull()))
     return pairs.select("visitor_id", "viewed_at", "content_id", LABEL)
 
@@ -79,7 +83,8 @@ def stream_hourly_article_views(
     views = views.withColumns({"day": viewed_at.cast("date"), "hour": F.hour(viewed_at)})
 
     def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(cell).agg(F.count("*").alias("view_count"), F.count_distinct("visitor_id").alias("visitors"))
+        visitors = F.count_distinct("visitor_id").alias("visitors")
+        return rows.groupBy(cell).agg(F.count("*").alias("view_count"), visitors)
 
     def highest(rows: DataFrame) -> DataFrame:
         """Counts only ever grow, so the highest are the latest."""
@@ -89,10 +94,11 @@ def stream_hourly_article_views(
     counts = BatchTable(f"{folder}/counts", count(distinct_views.read()), highest)
 
     def recount(label: str, batch: DataFrame) -> None:
-        batch, measured = checkpoint_and_measure(batch, first_day=F.min("day"))
         distinct_views.upsert(label, batch)
+        cells = distinct_views.read_batch(label).select(cell).distinct()
+        touched, measured = checkpoint_and_measure(cells, first_day=F.min("day"))
         # The filter on the day lets Parquet statistics skip older batches unread.
-        touched, recent = batch.select(cell).distinct(), F.col("day") >= F.lit(measured["first_day"])
+        recent = F.col("day") >= F.lit(measured["first_day"])
         counts.upsert(label, count(distinct_views.read(lambda rows: lookup(rows.where(recent), touched, cell, "semi"))))
 
     drain(views, f"{folder}/progress", recount)
@@ -111,16 +117,19 @@ def stream_recommend_next(
     folder = f"{output_folder(spark, output_dir)}/live_recommendations"
     model, words = open_model(spark, data_dir, model_dir), read_table(spark, data_dir, "word_vectors")
     pages = clickstream.page_hits(_hit_stream(spark, data_dir, files_per_batch), "content_id")
-    view = F.struct("visit_id", "exported_at", "hit_number", "content_id").alias("view")
-    views = clickstream.clean_article_fields(pages).select(view, *ARTICLE_FIELDS)
-    like = views.select("view.*", F.lit("").alias("recommended_id"), F.lit(0.0).alias("probability"))
+    tags = F.struct(*clickstream.DIMENSIONS).alias("tags")
+    views = pages.select("visit_id", "exported_at", "hit_number", "content_id", tags)
+    like = views.drop("tags").withColumns({"recommended_id": F.lit(""), "probability": F.lit(0.0)})
     recommendations = BatchTable(f"{folder}/recommendations", like)
 
-    def recommend(label: str, batch: DataFrame) -> None:
-        predicted = predict(fill_defaults(checkpoint(batch)), model, words)
-        recommendations.upsert(label, predicted.select("view.*", "recommended_id", "probability"))
+    def score(distinct_tags: DataFrame) -> DataFrame:
+        articles = fill_defaults(clickstream.clean_article_fields(distinct_tags.select("tags", "tags.*")))
+        return recommend(articles, model, words, ["tags"])
 
-    drain(views, f"{folder}/progress", recommend)
+    def append(label: str, batch: DataFrame) -> None:
+        recommendations.upsert(label, once_per_distinct(batch, ["tags"], score))
+
+    drain(views, f"{folder}/progress", append)
     return recommendations.read()
 
 
@@ -130,14 +139,15 @@ def stream_viewer_profiles(
     """Keep every viewer's genre profile current while ratings, changes and withdrawals arrive."""
     folder = f"{output_folder(spark, output_dir)}/live_profiles"
     films, genres = read_table(spark, data_dir, "films"), read_table(spark, data_dir, "genres")
-    rating_log = read_stream(spark, table_path(data_dir, "film_ratings"), schemas.TABLES["film_ratings"], files_per_batch)
+    log_path = table_path(data_dir, "film_ratings")
+    rating_log = read_stream(spark, log_path, schemas.TABLES["film_ratings"], files_per_batch)
     like = rating_log.select(*ratings.RATING_KEY, F.col("rating").cast("double"), *ratings.RATING_VERSION)
     actions = BatchTable(f"{folder}/ratings", like, ratings.latest_actions)
     profiles = DerivedTable(f"{folder}/profiles", viewer_profiles(actions.read(), films, genres))
 
     def rebuild(label: str, batch: DataFrame) -> None:
         actions.upsert(label, ratings.usable_actions(batch, films))
-        viewers = checkpoint(batch.select("viewer_id").distinct())
+        viewers = checkpoint(actions.read_batch(label).select("viewer_id").distinct())
 
         def concerned(rows: DataFrame) -> DataFrame:
             return lookup(rows, viewers, "viewer_id", "semi")
