@@ -55,9 +55,13 @@ def _prevailing(fact: str) -> Column:
     return F.max(F.when(F.col(fact).isNotNull(), F.struct("page_hits", fact)))[fact].alias(fact)
 
 
-def lookup_titles(rows: DataFrame, hits: DataFrame, title_columns: Mapping[str, str]) -> DataFrame:
-    """For each id column in ``title_columns``, add the named column with the article's usual title or null."""
-    titles = checkpoint(article_facts(hits, ["title"]))
+def article_titles(hits: DataFrame) -> DataFrame:
+    """``(content_id, title)`` with each article's usual title, checkpointed for repeated lookups."""
+    return checkpoint(article_facts(hits, ["title"]))
+
+
+def lookup_titles(rows: DataFrame, titles: DataFrame, title_columns: Mapping[str, str]) -> DataFrame:
+    """For each id column in ``title_columns``, add the named column with the article's title, or null."""
     for id_column, title_column in title_columns.items():
         rows = lookup(rows, titles.toDF(id_column, title_column), id_column).select(*rows.columns, title_column)
     return rows

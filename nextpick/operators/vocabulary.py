@@ -76,6 +76,12 @@ def encode_labels(examples: DataFrame, vocabularies: DataFrame) -> DataFrame:
     return vocabulary_index(examples, vocabularies, "content_ids", "next_content_id", "label_no", UNKNOWN_LABEL)
 
 
+def unknown_labels(examples: DataFrame, vocabularies: DataFrame, *by: str) -> DataFrame:
+    """The values of ``next_content_id`` that are no class, with their number of ``examples``."""
+    counts = examples.groupBy(*by, "next_content_id").agg(F.count("*").alias("examples"))
+    return encode_labels(counts, vocabularies).where(F.col("label_no") == UNKNOWN_LABEL).drop("label_no")
+
+
 def decode_ids(rows: DataFrame, vocabularies: DataFrame, vocabulary: str, number: str, text: str) -> DataFrame:
     """Add the column ``text``: the vocabulary's entry on line ``number``."""
     return lookup(rows, entries(vocabularies, vocabulary, text, number), number).select(*rows.columns, text)

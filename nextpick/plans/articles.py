@@ -12,7 +12,7 @@ from nextpick.operators.examples import LABEL
 from nextpick.operators.shelves import recommend_unread
 from nextpick.operators.text_vectors import embed_text
 from nextpick.operators.walk import walk_shares
-from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, lines_source, read_valid_examples
+from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, ExampleFiles
 from nextpick.sources.tables import read_hits, read_table
 
 
@@ -25,10 +25,8 @@ def top_article_transitions(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def evaluate_count_baselines(spark: SparkSession, data_dir: str, examples_dir: str | None = None) -> DataFrame:
     """Measure two counting recommenders on the test files, as the bar that a trained network has to clear."""
-    source = lines_source(data_dir, examples_dir)
-    return transitions.evaluate_baselines(
-        read_valid_examples(spark, source, TRAINING_FILES), read_valid_examples(spark, source, TEST_FILES)
-    )
+    training, test = (ExampleFiles(spark, data_dir, examples_dir, pattern) for pattern in (TRAINING_FILES, TEST_FILES))
+    return transitions.evaluate_baselines(training.examples(), test.examples())
 
 
 def article_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from nextpick.network.layers import Shape
 from nextpick.operators import audits, ratings, vocabulary
-from nextpick.operators.examples import decode_lines, fill_defaults, hash_split
+from nextpick.operators.examples import fill_defaults, hash_split
 from nextpick.runtime import checkpoint, output_folder
-from nextpick.sources.example_files import lines_source, read_example_lines
+from nextpick.sources.example_files import ExampleFiles
 from nextpick.sources.tables import quarantine, read_hits, read_sessions, read_table, write_table
 from nextpick.sources.text_files import read_stored_vocabularies
 
@@ -50,7 +50,7 @@ def validate_example_files(
     pattern: str = "*",
 ) -> DataFrame:
     """Quarantine the CSV lines that are broken or whose label is no class of the model, each with its reason."""
-    decoded = decode_lines(read_example_lines(spark, lines_source(data_dir, examples_dir), pattern))
+    decoded = ExampleFiles(spark, data_dir, examples_dir, pattern).lines
     labelled = vocabulary.encode_labels(fill_defaults(decoded), read_stored_vocabularies(spark, data_dir))
     reason = F.coalesce("reason", F.when(F.col("label_no") == vocabulary.UNKNOWN_LABEL, "unknown_label"))
     failing = labelled.select("line_id", "file_name", "line_text", reason.alias("reason")).dropna(subset="reason")

@@ -14,7 +14,7 @@ from nextpick.operators import vocabulary
 from nextpick.operators.examples import BATCH_SIZE, EXAMPLE_FIELDS, assign_batches, features_and_label, hash_split
 from nextpick.operators.text_vectors import embed_text
 from nextpick.runtime import output_folder
-from nextpick.sources.example_files import lines_source, read_valid_examples
+from nextpick.sources.example_files import ExampleFiles
 from nextpick.sources.tables import read_filled_examples, read_table
 from nextpick.sources.text_files import read_stored_vocabularies
 
@@ -27,9 +27,9 @@ def read_example_files(
     pattern: str = "*",
 ) -> DataFrame:
     """Read the CSV files matching ``pattern`` into seven typed, filled columns, and report broken lines."""
-    report = f"{output_folder(spark, output_dir)}/broken_lines"
-    examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern, report)
-    return examples.select("file_name", *EXAMPLE_FIELDS)
+    files = ExampleFiles(spark, data_dir, examples_dir, pattern)
+    files.report_broken(f"{output_folder(spark, output_dir)}/broken_lines")
+    return files.examples().select("file_name", *EXAMPLE_FIELDS)
 
 
 def split_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

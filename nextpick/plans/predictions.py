@@ -15,13 +15,13 @@ from nextpick.network.features import encode_articles, labelled_articles
 from nextpick.network.model import Model
 from nextpick.network.scorers import BroadcastScorer, scorer_for
 from nextpick.network.store import load_model, open_model, save_model
-from nextpick.operators.catalog import article_facts, lookup_titles
+from nextpick.operators.catalog import article_facts, article_titles, lookup_titles
 from nextpick.operators.examples import ARTICLE_FIELDS, LABEL, fill_defaults, first_examples
 from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import top_k
 from nextpick.operators.vocabulary import decode_ids, entries
-from nextpick.runtime import checkpoint, output_folder
-from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, lines_source, read_valid_examples, write_examples
+from nextpick.runtime import checkpoint, concurrently, output_folder
+from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, ExampleFiles, write_examples
 from nextpick.sources.tables import read_filled_examples, read_hits, read_table, replacing, write_table
 
 
@@ -52,10 +52,14 @@ def recommend_next_with_titles(
 ) -> DataFrame:
     """For each example in the matching files, write the current article's title beside the recommended one's."""
     folder = output_folder(spark, output_dir)
-    examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern, f"{folder}/broken_lines")
-    predicted = scoring.predict(examples, *_model_and_words(spark, data_dir, model_dir))
-    titles = {"content_id": "current_title", "recommended_id": "recommended_title"}
-    titled = lookup_titles(predicted, read_hits(spark, data_dir), titles)
+    files = ExampleFiles(spark, data_dir, examples_dir, pattern)
+    predicted, titles, _ = concurrently(
+        spark,
+        lambda: scoring.predict(files.examples(), *_model_and_words(spark, data_dir, model_dir)),
+        lambda: article_titles(read_hits(spark, data_dir)),
+        lambda: files.report_broken(f"{folder}/broken_lines"),
+    )
+    titled = lookup_titles(predicted, titles, {"content_id": "current_title", "recommended_id": "recommended_title"})
     result = titled.select("line_id", "content_id", "current_title", "recommended_id", "recommended_title")
     return write_table(result, f"{folder}/recommendations")
 
@@ -70,7 +74,7 @@ def predict_first_five(
 ) -> DataFrame:
     """Write the first five training examples as a sample for inspection, and show every class's logit for them."""
     folder = output_folder(spark, output_dir)
-    examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern)
+    examples = ExampleFiles(spark, data_dir, examples_dir, pattern).examples()
     sample = checkpoint(first_examples(examples, "line_id", 5))
     write_examples(sample, f"{folder}/sample")
     replacing(sample.select("content_id")).text(f"{folder}/sample_content_ids")
@@ -116,9 +120,13 @@ def evaluate_stored_model(
 ) -> DataFrame:
     """Write the network's loss, accuracy and top-10 accuracy over all matching files."""
     folder = output_folder(spark, output_dir)
-    model, words = _model_and_words(spark, data_dir, model_dir)
-    examples = read_valid_examples(spark, lines_source(data_dir, examples_dir), pattern, f"{folder}/broken_lines")
-    labelled = labelled_articles(examples, model.vocabularies, words, model.shape)
+    files = ExampleFiles(spark, data_dir, examples_dir, pattern)
+    (model, words), _ = concurrently(
+        spark,
+        lambda: _model_and_words(spark, data_dir, model_dir),
+        lambda: files.report_broken(f"{folder}/broken_lines"),
+    )
+    labelled = labelled_articles(files.examples(), model.vocabularies, words, model.shape)
     return write_table(scoring.evaluate_model(labelled, scorer_for(model)), f"{folder}/metrics")
 
 

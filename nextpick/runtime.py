@@ -68,8 +68,8 @@ def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
     return stored, observation.get
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[T]:
-    """Run independent Spark actions side by side and yield their results in the given order."""
+def in_background(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[T]:
+    """Run independent Spark actions side by side, and yield their results in the given order as they finish."""
     pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
     try:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
@@ -77,3 +77,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[T]:
             yield future.result()
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, and wait for all their results."""
+    return list(in_background(spark, *actions))

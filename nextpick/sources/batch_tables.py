@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.runtime import concurrently, log
+from nextpick.runtime import in_background, log
 from nextpick.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -70,7 +70,7 @@ class BatchTable:
         """Like :meth:`upsert_all`, for batches that need no merging within themselves."""
         done = self.labels()
         writes = {label: partial(self._write, rows) for label, rows in batches.items() if label not in done}
-        for label, folder in zip(writes, concurrently(self._spark, *writes.values())):
+        for label, folder in zip(writes, in_background(self._spark, *writes.values())):
             self._commit(folder, label)
         if self._snapshot_is_due():
             self.compact()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextpick.operators.examples import EXAMPLE_FIELDS, decode_lines, fill_defaults
 from nextpick.sources import schemas
-from nextpick.sources.tables import quarantine, read_parquet, replacing, table_path
+from nextpick.sources.tables import quarantine, read_table, replacing
 from nextpick.sources.text_files import BYTE_ORDER_MARK, read_lines
 
 TRAINING_FILES = "training_set*"
@@ -41,26 +41,26 @@ def read_examples(spark: SparkSession, pattern: str, partition_by: str | None =
     return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(pattern)
 
 
-def lines_source(data_dir: str, examples_dir: str | None) -> str:
-    """A folder of CSV files if the caller names one, else the ``example_lines`` table."""
-    return examples_dir or table_path(data_dir, "example_lines")
+class ExampleFiles:
+    """The lines of the example files whose names match ``pattern``, in which ``*`` and ``?`` are wildcards.
 
-
-def read_example_lines(spark: SparkSession, source: str, pattern: str = "*") -> DataFrame:
-    """``(line_id, file_name, line_text)`` of the files whose names match ``pattern``, with ``*`` and ``?``.
-
-    ``source`` is a folder of CSV files or, if it ends in ``.parquet``, a table that holds their lines.
+    They come from the folder ``examples_dir`` if one is named, else from the ``example_lines`` table in ``data_dir``.
+    Each line stands alone, so files can be split anywhere and a broken line spoils no other.
     """
-    if not source.endswith(".parquet"):
-        return read_lines(spark, f"{source}/{pattern}")
-    lines = read_parquet(spark, source, schemas.TABLES["example_lines"])
-    return lines.where(F.col("file_name").like(pattern.translate(_GLOB_TO_LIKE)))
-
-
-def read_valid_examples(spark: SparkSession, source: str, pattern: str, report_path: str | None = None) -> DataFrame:
-    """The examples on the valid lines, defaults filled in. Broken lines go to ``report_path``, if one is named."""
-    decoded = decode_lines(read_example_lines(spark, source, pattern))
-    if report_path:
-        broken = decoded.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_text", "reason")
-        quarantine(broken, report_path, f"broken lines in the files matching '{pattern}'")
-    return fill_defaults(decoded.where(F.col("reason").isNull()).drop("line_text", "reason"))
+
+    def __init__(self, spark: SparkSession, data_dir: str, examples_dir: str | None, pattern: str):
+        if examples_dir:
+            lines = read_lines(spark, f"{examples_dir}/{pattern}")
+        else:
+            matches = F.col("file_name").like(pattern.translate(_GLOB_TO_LIKE))
+            lines = read_table(spark, data_dir, "example_lines").where(matches)
+        self.lines, self._pattern = decode_lines(lines), pattern
+
+    def examples(self) -> DataFrame:
+        """``line_id``, ``file_name`` and the seven fields of the valid lines, with defaults filled in."""
+        return fill_defaults(self.lines.where(F.col("reason").isNull()).drop("line_text", "reason"))
+
+    def report_broken(self, path: str) -> DataFrame:
+        """Write the other lines with their ``reason``, and log how many there are."""
+        broken = self.lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_text", "reason")
+        return quarantine(broken, path, f"broken lines in the files matching '{self._pattern}'")

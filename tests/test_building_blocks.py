@@ -135,6 +135,6 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
-    assert list(runtime.concurrently(spark, spark.range(3).count, spark.range(1).count)) == [3, 1]
+    assert runtime.concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
-        list(runtime.concurrently(spark, lambda: 1 / 0))
+        runtime.concurrently(spark, lambda: 1 / 0)

@@ -8,7 +8,7 @@ import pytest
 
 from nextpick import cli
 from nextpick.plans import audits, datasets, examples, films, predictions
-from nextpick.sources.example_files import lines_source, read_example_lines
+from nextpick.sources.example_files import ExampleFiles
 from nextpick.sources.tables import read_hits
 from tests.helpers import plan_of
 
@@ -29,7 +29,7 @@ def test_scans_are_pruned_and_filters_pushed_down(spark, awkward_dir):
     assert "IsNotNull(full_visitor_id)" in history
     assert shuffles(history) == 0
     assert not re.search("page_path|device|visit_start|row_index", history), history
-    lines = read_example_lines(spark, lines_source(awkward_dir, None), "test_set*")
+    lines = ExampleFiles(spark, awkward_dir, None, "test_set*").examples()
     assert "StringStartsWith(file_name,test_set)" in plan_of(lines)
     assert "title" not in plan_of(audits.split_balance(spark, awkward_dir))
 
