@@ -61,9 +61,9 @@ def _map_broadcast(rows: DataFrame, catalogue: DataFrame, function: BlockFunctio
 
 
 def _map_cogrouped(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
-    numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    numbered = checkpoint(rows.withColumn("_slice_seed", F.monotonically_increasing_id()))
     slices = numbered.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_slices"))
-    spread = lookup(numbered, slices, "block").withColumn("_slice", F.pmod(F.xxhash64("_row"), "_slices"))
+    spread = lookup(numbered, slices, "block").withColumn("_slice", F.pmod(F.xxhash64("_slice_seed"), "_slices"))
     copies = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     # Naming the columns anew lets Spark tell them from those of the rows, which may come from the same table.
     repeated = lookup(catalogue.toDF(*catalogue.columns), slices, "block", "inner").withColumn("_slice", copies)

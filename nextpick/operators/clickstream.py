@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.articles import clean_title, custom_dimension, first_author, greatest_first, months_since_epoch
-from nextpick.operators.ordering import latest, with_next
+from nextpick.operators.ordering import latest
+from nextpick.operators.successors import with_next
 
 # The custom-dimension index under which the site tags each article field.
 DIMENSIONS = {"content_id": 10, "category": 7, "title": 6, "author_list": 2, "article_date": 4}
@@ -87,7 +88,8 @@ def within_visit_pairs(sessions: DataFrame, content_index: int = DIMENSIONS["con
     """
 
     def click(hit: Column) -> Column:
-        content_id = F.when(hit["hit_type"] == PAGE, custom_dimension(hit["custom_dimensions"], content_index))
+        tagged = F.filter(hit["custom_dimensions"], lambda pair: pair["dim_index"] == content_index)
+        content_id = F.when(hit["hit_type"] == PAGE, F.array_max(tagged["dim_value"]))
         return F.struct(hit["hit_number"].alias("hit_number"), content_id.alias("content_id"))
 
     clicks = F.sort_array(F.filter(F.transform("hits", click), lambda entry: entry["content_id"].isNotNull()))

@@ -168,29 +168,35 @@ def mask_rated(scores: Scores, rated: str = "zero") -> np.ndarray:
 
 
 def _score_block(users: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[Scores]:
-    _, first_cell, item_of_cell = np.unique(np.asarray(cells["item_no"]), return_index=True, return_inverse=True)
-    items = cells.select(["item_id", "item_no"]).take(first_cell)
-    item_of_cell, cells = item_of_cell[np.asarray(valid := cells["feature_id"].is_valid())], cells.filter(valid)
+    ordered = cells.sort_by([("item_no", "ascending"), ("item_id", "ascending")])
+    items = ordered.take(pc.index_in(ordered["item_id"].unique(), ordered["item_id"])).select(["item_id", "item_no"])
+    cells = cells.filter(cells["feature_id"].is_valid())
     features = cells["feature_id"].unique()
-    item_side = item_of_cell, np.asarray(pc.index_in(cells["feature_id"], features)), np.asarray(cells["value"])
+    item_side = _positions(cells["item_id"], items["item_id"]), _positions(cells["feature_id"], features)
+    item_values = np.asarray(cells["value"])
 
     for some in in_slices(users, items.num_rows + FEATURES_PER_PRODUCT):
         rows, weights = list_entries(some["weights"])
-        columns = np.asarray(pc.index_in(weights.field("feature_id"), features))
-        user_side = rows, columns, np.asarray(weights.field("raw_weight"))
+        user_side = rows, _positions(weights.field("feature_id"), features)
         values = np.zeros((some.num_rows, items.num_rows))
         for start in range(0, len(features), FEATURES_PER_PRODUCT):
             chosen = range(start, min(start + FEATURES_PER_PRODUCT, len(features)))
-            values += _dense(*user_side, some.num_rows, chosen) @ _dense(*item_side, items.num_rows, chosen).T
+            profiles = _dense(*user_side, np.asarray(weights.field("raw_weight")), some.num_rows, chosen)
+            values += profiles @ _dense(*item_side, item_values, items.num_rows, chosen).T
         values /= np.asarray(some["total"])[:, None]
 
         rated = np.zeros(values.shape, bool)
         rows, rated_ids = list_entries(some["rated"])
-        positions = np.asarray(pc.index_in(rated_ids, items["item_id"]).fill_null(-1))
-        rated[rows[positions >= 0], positions[positions >= 0]] = True
+        columns = _positions(rated_ids, items["item_id"])
+        rated[rows[columns >= 0], columns[columns >= 0]] = True
         yield Scores(some, items, values, rated)
 
 
+def _positions(ids: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Where each id stands in ``listed``, or -1."""
+    return np.asarray(pc.index_in(ids, listed).fill_null(-1))
+
+
 def _dense(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, chosen: range) -> np.ndarray:
     """The ``chosen`` columns of a sparse matrix."""
     matrix, inside = np.zeros((height, len(chosen))), (columns >= chosen.start) & (columns < chosen.stop)

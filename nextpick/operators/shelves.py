@@ -33,9 +33,11 @@ def recommend_unread(ratings: DataFrame, articles: DataFrame, k: int) -> DataFra
     unread = F.explode(F.array(*(F.col("first") + n + F.col(skip) for n, skip in enumerate(skips))))
     offered = scored.withColumn("slot", unread).where(F.col("slot") <= F.col("last"))
     named = lookup(offered, slots.select("slot", "content_id"), "slot", "inner")
-    best = named.groupBy("visitor_id", "content_id").agg(F.max("score").alias("score"))
-    ranked = top_k(best, ["visitor_id"], [F.desc("score"), "content_id"], k)
-    return ranked.select("visitor_id", "place", "content_id", "score")
+    # An article is offered from two shelves at most, so the first 2k offers hold the first k articles.
+    order = [F.desc("score"), "content_id"]
+    leading = top_k(named, ["visitor_id"], order, 2 * k)
+    best = leading.groupBy("visitor_id", "content_id").agg(F.max("score").alias("score"))
+    return top_k(best, ["visitor_id"], order, k).select("visitor_id", "place", "content_id", "score")
 
 
 def _shelve(articles: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ LOG_REGISTERS = 14
 # Tracking this many items bounds the error of a frequent-items count at about 0.02% of all rows.
 TRACKED_ITEMS = 10_000
 
+# A quantile is off by at most one in this many rows.
+QUANTILE_ACCURACY = 2_000
+
 # Summaries of a whole table are merged in two steps, so that no task receives one from every partition.
 MERGE_GROUPS = 256
 
@@ -63,9 +66,11 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def even_boundaries(rows: DataFrame, column: str, buckets: int) -> DataFrame:
-    """``(boundary_no, boundary)``: values that cut ``column`` into equal shares, to within 0.01% of the rows."""
-    quantiles = F.percentile_approx(column, [number / buckets for number in range(1, buckets)], 10_000)
-    listed = rows.agg(quantiles.alias("boundaries")).select(F.posexplode("boundaries").alias("position", "boundary"))
+    """``(boundary_no, boundary)``: values that cut ``column`` into equal shares."""
+    quantiles = F.percentile_approx(column, [number / buckets for number in range(1, buckets)], QUANTILE_ACCURACY)
+    # These summaries can only be merged in one step, so there is one per core rather than one per file.
+    values = rows.select(column).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    listed = values.agg(quantiles.alias("all")).select(F.posexplode("all").alias("position", "boundary"))
     return listed.select((F.col("position") + 1).cast("long").alias("boundary_no"), "boundary")
 
 

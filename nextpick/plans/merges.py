@@ -13,7 +13,7 @@ from nextpick.functions.articles import empty_to_null
 from nextpick.operators import clickstream, ratings
 from nextpick.operators.examples import EXAMPLE_FIELDS, LABEL, TEXT_FIELDS, hash_split
 from nextpick.operators.joins import lookup
-from nextpick.operators.ordering import relink
+from nextpick.operators.successors import relink
 from nextpick.runtime import checkpoint, output_folder
 from nextpick.sources.batch_tables import BatchTable, DerivedTable, signed
 from nextpick.sources.tables import read_sessions, read_table, write_table
@@ -92,7 +92,7 @@ class ExampleTable:
 
     def apply(self, label: str, sessions: DataFrame) -> None:
         """Relabel the reads of the visitors whom the batch concerns, and store only the rows that changed."""
-        known = self._stored(F.col("content_id").isNull(), sessions.select("visit_id"))
+        known = self._stored(F.col("content_id").isNull(), sessions.select("visit_id").distinct())
         versions = known.select("visit_id", F.struct("exported_at", "visitor_id").alias("old"))
         compared = clickstream.latest_exports(sessions).join(versions, "visit_id", "left")
         newer = checkpoint(compared.where(F.col("old").isNull() | (F.col("exported_at") > F.col("old.exported_at"))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ class ExampleFiles:
         if examples_dir:
             lines = read_lines(spark, f"{examples_dir}/{pattern}")
         else:
-            matches = F.col("file_name").like(pattern.translate(_GLOB_TO_LIKE))
+            # The prefix is implied by the pattern, but only the prefix can be pushed down to Parquet.
+            name, prefix = F.col("file_name"), re.split(r"[*?]", pattern)[0]
+            matches = name.startswith(prefix) & name.like(pattern.translate(_GLOB_TO_LIKE))
             lines = read_table(spark, data_dir, "example_lines").where(matches)
         self.lines, self._pattern = decode_lines(lines), pattern
 

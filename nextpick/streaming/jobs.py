@@ -15,7 +15,7 @@ from nextpick.network.store import open_model
 from nextpick.operators import clickstream, ratings
 from nextpick.operators.examples import LABEL, fill_defaults
 from nextpick.operators.joins import lookup
-from nextpick.operators.ordering import relink
+from nextpick.operators.successors import relink
 from nextpick.operators.vocabulary import seen_entries
 from nextpick.plans.films import viewer_profiles
 from nextpick.runtime import checkpoint, checkpoint_and_measure, output_folder

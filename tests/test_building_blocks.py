@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextpick import runtime
-from nextpick.operators import blocks, joins, ordering, reduction
+from nextpick.operators import blocks, joins, ordering, reduction, successors
 from tests.helpers import bag, frame, plan_of
 
 EVENTS = "key string, time long, value string, copy long"
@@ -26,7 +26,7 @@ def skewed_events(count: int) -> list[tuple]:
     return [(*row, copy) for copy, row in enumerate(varied + [("hot", 5, "x")] * (count // 3))]
 
 
-def successors(events: list[tuple]) -> list[tuple]:
+def paired_in_python(events: list[tuple]) -> list[tuple]:
     ordered = sorted(events, key=lambda row: [(value is not None, value) for value in row])
     histories = [list(rows) for _, rows in groupby(ordered, key=lambda row: row[0])]
     return [(*row, after and after[2]) for rows in histories for row, after in zip(rows, [*rows[1:], None])]
@@ -39,30 +39,30 @@ def partition_sizes(rows) -> list[int]:
 
 @pytest.mark.parametrize("rows_per_slice", [1, 9, 10**9])
 def test_with_next_equals_a_sequential_pass(spark, rows_per_slice):
-    events = skewed_events(450)
+    events = skewed_events(12_000)
     rows = frame(spark, events, EVENTS)
-    paired = ordering.with_next(rows, "key", ["time", "value", "copy"], ["value"], rows_per_slice)
-    assert bag(paired) == bag(successors(events))
+    paired = successors.with_next(rows, "key", ["time", "value", "copy"], ["value"], rows_per_slice)
+    assert bag(paired) == bag(paired_in_python(events))
 
 
 def test_with_next_is_right_when_the_order_has_ties_and_cuts_are_capped(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_CUTS", 20)
+    monkeypatch.setattr(successors, "MAX_CUTS", 20)
     events = skewed_events(450)
-    paired = ordering.with_next(frame(spark, events, EVENTS), "key", ["time", "value"], ["value"], rows_per_slice=1)
-    assert bag(paired) == bag(successors(events))
+    paired = successors.with_next(frame(spark, events, EVENTS), "key", ["time", "value"], ["value"], rows_per_slice=1)
+    assert bag(paired) == bag(paired_in_python(events))
 
 
 def test_with_next_shares_one_group_of_copies_between_tasks(spark_without_broadcasts):
     copies = frame(spark_without_broadcasts, [("hot", 5, "x", copy) for copy in range(3000)], EVENTS)
-    paired = ordering.with_next(copies, "key", ["time", "value", "copy"], ["value"], rows_per_slice=20)
+    paired = successors.with_next(copies, "key", ["time", "value", "copy"], ["value"], rows_per_slice=20)
     assert max(partition_sizes(paired)) < 1500
 
 
 def test_relink_gives_exactly_the_difference(spark):
     events = skewed_events(90)
-    before, after = bag(successors(events[::2])), bag(successors(events))
+    before, after = bag(paired_in_python(events[::2])), bag(paired_in_python(events))
     linked = frame(spark, list(before), f"{EVENTS}, next_value string")
-    changes = ordering.relink(linked, frame(spark, events[1::2], EVENTS), "key", ["time", "value", "copy"], ["value"])
+    changes = successors.relink(linked, frame(spark, events[1::2], EVENTS), "key", ["time", "value", "copy"], ["value"])
     assert bag(changes) == bag([(*row, 1) for row in after - before] + [(*row, -1) for row in before - after])
 
 
@@ -109,10 +109,10 @@ def test_map_blocks_meets_every_row_with_its_whole_block(either_spark, monkeypat
     catalogue = frame(either_spark, [(0, 1), (0, 2), (3, 10), (3, 20), (9, 5)], "block long, value long")
 
     def add_sum(own, block):
-        yield pa.record_batch({"id": own["id"], "total": [sum(block["value"].to_pylist())] * own.num_rows})
+        yield pa.record_batch({"_row": own["_row"], "total": [sum(block["value"].to_pylist())] * own.num_rows})
 
-    table = frame(either_spark, rows, "id long, block long")
-    result = blocks.map_blocks(table, catalogue, add_sum, "id long, total long")
+    table = frame(either_spark, rows, "_row long, block long")
+    result = blocks.map_blocks(table, catalogue, add_sum, "_row long, total long")
     assert bag(result) == bag([(number, {0: 3, 3: 30}[block]) for number, block in rows if block in (0, 3)])
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.fingerprint import fingerprint64
 from nextpick.operators.examples import assign_batches
-from nextpick.plans import audits, datasets, examples
+from nextpick.operators.vocabulary import extend_vocabularies
+from nextpick.plans import audits, datasets, examples, predictions
 from nextpick.sources import schemas
 from nextpick.sources.example_files import read_examples, write_examples
-from nextpick.sources.tables import SchemaError, read_table
+from nextpick.sources.tables import SchemaError, read_hits, read_table
 from nextpick.sources.text_files import read_lines, read_vocabularies, write_vocabularies
 from tests.awkward_tables import TEXTS
 from tests.helpers import bag, frame, hit, session, write_input
@@ -139,6 +140,21 @@ def test_example_files_are_read_by_pattern_and_broken_lines_reported(spark, tmp_
     assert bag(reported) == bag([(3, "bad_quotes"), (4, "blank")])
 
 
+def test_extended_vocabularies_are_written_and_extending_again_adds_nothing(spark, awkward_dir, tmp_path):
+    extended = datasets.extend_vocabularies(spark, awkward_dir, str(tmp_path))
+    written = read_vocabularies(spark, f"{tmp_path}/extended_vocabularies")
+    assert bag(written.drop("vocabulary")) == bag(extended.select("entry", "line_no"))
+    assert extend_vocabularies(written, read_hits(spark, awkward_dir)).where("is_new").count() == 0
+
+
+def test_the_inspection_sample_and_its_ids_are_written_in_line_order(spark, awkward_dir, tmp_path):
+    sample = predictions.predict_first_five(spark, awkward_dir, str(tmp_path)).where("predicted").orderBy("line_id")
+    ids = [row["content_id"] for row in sample.collect()]
+    assert len(ids) == 5
+    assert lines_of(tmp_path / "sample_content_ids") == ids
+    assert [fields[1] for fields in csv.reader(lines_of(tmp_path / "sample"))] == ids
+
+
 def test_split_sides_are_written_apart_and_share_no_key(spark, awkward_dir, tmp_path):
     balance = audits.split_balance(spark, awkward_dir, str(tmp_path))
     sides = spark.read.parquet(f"{tmp_path}/split")

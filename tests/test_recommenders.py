@@ -30,6 +30,7 @@ def ranked(scores: np.ndarray, k: int) -> list[tuple]:
 
 
 def test_a_small_panel_by_hand(spark, tmp_path):
+    # Six films by five genres, and the ratings that six viewers gave them.
     flags = [[1, 1, 0, 0, 1], [1, 1, 0, 0, 0], [0, 0, 1, 1, 0], [1, 0, 1, 1, 0], [0, 0, 0, 0, 1], [1, 0, 0, 0, 1]]
     sheet = [[4, 6, 8, 0, 0, 0], [0, 0, 10, 0, 8, 3], [0, 6, 0, 0, 3, 7], [10, 9, 0, 5, 0, 2], [5, 4, 3, 2, 1], [0] * 6]
     write_input(tmp_path, "films", [(n, n, f"Film {n}", row, None) for n, row in enumerate(flags)])
