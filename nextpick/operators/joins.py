@@ -13,6 +13,9 @@ from nextpick.runtime import checkpoint, checkpoint_and_measure
 BROADCAST_BYTES_SETTING = "spark.nextpick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# Spark estimates a table from the compressed size of its files, which understates it.
+ESTIMATE_MARGIN = 32
+
 ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 100_000
 
@@ -25,13 +28,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 def measure_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table to use in place of ``table``, and whether it is small enough to broadcast.
 
-    A table that Spark would broadcast by itself, judging by its files, passes at once. Spark cannot tell how small
-    an aggregate of a huge input is, so any other table is checkpointed and its uncompressed bytes are counted.
+    A table whose files are tiny beside the limit passes at once. Spark cannot tell how small an aggregate of a
+    huge input is, so any other table is checkpointed and its uncompressed bytes are counted.
     """
-    spark = table.sparkSession
-    limit = broadcast_limit(spark)
+    limit = broadcast_limit(table.sparkSession)
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate <= min(limit, spark._jconf.autoBroadcastJoinThreshold()):
+    if estimate * ESTIMATE_MARGIN <= limit:
         return table, True
 
     row_bytes = F.lit(16 * len(table.columns)).cast("long")

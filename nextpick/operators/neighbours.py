@@ -109,7 +109,7 @@ def _search_cells(
     probes = _probes_for(wanted.select("vector", "cell").toArrow(), cells.centres, recall)
     log.info("Searching %d of %d cells per item", probes, len(cells.centres))
 
-    # A crowded cell is cut into several blocks; block numbers run through the cells.
+    # A crowded cell is cut into several blocks; block numbers run through the at most MAX_CELLS cells.
     parts = np.ceil(cells.sizes / items_per_block).astype(np.int64)
     layout = pa.table({"cell": np.arange(len(parts)), "first": np.cumsum(parts) - parts, "parts": parts})
     layout = F.broadcast(queries.sparkSession.createDataFrame(layout).where(F.col("parts") > 0))

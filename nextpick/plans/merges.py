@@ -6,6 +6,9 @@ resumes after a stop, and picks up new exports.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +18,42 @@ from nextpick.operators.examples import EXAMPLE_FIELDS, LABEL, TEXT_FIELDS, hash
 from nextpick.operators.joins import lookup
 from nextpick.operators.successors import relink
 from nextpick.runtime import checkpoint, output_folder
+from nextpick.sources import schemas
 from nextpick.sources.batch_tables import BatchTable, DerivedTable, signed
+from nextpick.sources.folders import Folder
 from nextpick.sources.tables import read_sessions, read_table, write_table
 
 MAX_DIRECT_SCANS = 6
 
 
-def new_batches(rows: DataFrame, period: Column, applied: set[str]) -> dict[str, DataFrame]:
+@contextmanager
+def new_batches(rows: DataFrame, period: Column, applied: set[str]) -> Iterator[dict[str, DataFrame]]:
     """The rows of each date ``period`` that has not been applied, by label, oldest first.
 
     A label includes the row count, so a period that has grown since it was applied comes up again.
     A long backlog is first laid out in a folder per period, so that the source is not scanned once per batch.
     """
     dated = rows.withColumn("period", period)
-    counts = dated.groupBy("period").count().collect()
-    pending = {label: day for day, count in sorted(counts) if (label := f"{day}-rows-{count}") not in applied}
+    labels = {f"{day}-rows-{count}": day for day, count in sorted(dated.groupBy("period").count().collect())}
+    pending = {label: day for label, day in labels.items() if label not in applied}
     source = dated.where(F.col("period").isin(list(pending.values())))
-    if len(pending) > MAX_DIRECT_SCANS:
-        source = write_table(source, output_folder(rows.sparkSession, None), "period")
-    return {label: source.where(F.col("period") == day).drop("period") for label, day in pending.items()}
+    with Folder.scratch(rows.sparkSession) as scratch:
+        if len(pending) > MAX_DIRECT_SCANS:
+            source = write_table(source, f"{scratch.path}/backlog", "period")
+        yield {label: source.where(F.col("period") == day).drop("period") for label, day in pending.items()}
+
+
+def visit_table(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The table of whole visits, hits included, that :func:`merge_session_exports` keeps under ``output_dir``."""
+    like = spark.createDataFrame([], schemas.TABLES["web_sessions"])
+    return BatchTable(f"{output_dir}/visits", like, clickstream.latest_exports)
 
 
 def merge_session_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the daily session exports into a table of whole visits, each in its latest version, and list them."""
-    sessions = read_table(spark, data_dir, "web_sessions")
-    visits = BatchTable(f"{output_folder(spark, output_dir)}/visits", sessions, clickstream.latest_exports)
-    visits.upsert_all(new_batches(sessions, F.col("exported_at").cast("date"), visits.labels()))
+    sessions, visits = read_table(spark, data_dir, "web_sessions"), visit_table(spark, output_folder(spark, output_dir))
+    with new_batches(sessions, F.col("exported_at").cast("date"), visits.labels()) as days:
+        visits.upsert_all(days)
 
     pages = F.filter("hits.hit_type", lambda hit_type: hit_type == clickstream.PAGE)
     hit_count, page_hits = (F.coalesce(F.array_size(hits), F.lit(0)).cast("long") for hits in ("hits.hit_type", pages))
@@ -62,17 +75,19 @@ def merge_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     actions = ratings.usable_actions(rating_log, films, "received_at")
     path = f"{output_folder(spark, output_dir)}/ratings"
     table = BatchTable(path, actions.drop("received_at"), ratings.latest_actions)
-    table.upsert_all(new_batches(actions, F.col("received_at").cast("date"), table.labels()))
+    with new_batches(actions, F.col("received_at").cast("date"), table.labels()) as days:
+        table.upsert_all(days)
     return ratings.without_withdrawals(table.read())
 
 
 def refresh_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of examples current, week by week, as new, late and corrected exports change its labels."""
-    sessions = read_sessions(spark, data_dir).drop("copy_id")
+    sessions = read_sessions(spark, data_dir)
     table = ExampleTable(f"{output_folder(spark, output_dir)}/example_table", sessions)
     day = F.col("exported_at").cast("date")
-    for label, batch in new_batches(sessions, F.date_sub(day, F.weekday(day)), table.labels()).items():
-        table.apply(label, batch)
+    with new_batches(sessions, F.date_sub(day, F.weekday(day)), table.labels()) as weeks:
+        for label, week in weeks.items():
+            table.apply(label, week)
     return table.examples()
 
 

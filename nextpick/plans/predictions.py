@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.articles import clean_title
-from nextpick.functions.logits import predicted_class, softmax
 from nextpick.network import scoring
-from nextpick.network.features import encode_articles, labelled_articles
+from nextpick.network.features import labelled_articles
 from nextpick.network.model import Model
-from nextpick.network.scorers import BroadcastScorer, scorer_for
+from nextpick.network.scorers import scorer_for
 from nextpick.network.store import load_model, open_model, save_model
 from nextpick.operators.catalog import article_facts, article_titles, lookup_titles
 from nextpick.operators.examples import ARTICLE_FIELDS, LABEL, fill_defaults, first_examples
@@ -80,12 +79,9 @@ def predict_first_five(
     replacing(sample.select("content_id")).text(f"{folder}/sample_content_ids")
 
     model, words = _model_and_words(spark, data_dir, model_dir)
-    encoded = encode_articles(sample, model.vocabularies, words, model.shape)
-    logits = F.col("logits")
-    scored = BroadcastScorer(model.network()).score_logits(encoded, ["line_id", "content_id"])
-    scored = scored.withColumns({"probabilities": softmax(logits), "best": predicted_class(logits)})
+    scored = scoring.predict_in_full(sample, model, words)
     per_class = F.posexplode(F.arrays_zip("logits", "probabilities")).alias("class_no", "scores")
-    classes = scored.select("line_id", "content_id", "best", per_class)
+    classes = scored.select("line_id", "content_id", "best_class", per_class)
     return decode_ids(classes, model.vocabularies, "content_ids", "class_no", "class_name").select(
         "line_id",
         F.col("class_no").cast("long"),
@@ -93,7 +89,7 @@ def predict_first_five(
         "class_name",
         F.col("scores.logits").alias("logit"),
         F.col("scores.probabilities").alias("probability"),
-        (F.col("class_no") == F.col("best")).alias("predicted"),
+        (F.col("class_no") == F.col("best_class")).alias("predicted"),
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.runtime import in_background, log
@@ -33,6 +33,33 @@ class Commit(NamedTuple):
     label: str
 
 
+class CommitLog:
+    """Which data folders make up the table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.data, self._markers = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/commits")
+
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        return [Commit(*name.split(".", 2)) for name in self._markers.names()]
+
+    def live(self) -> list[Commit]:
+        """The last snapshot and the commits after it."""
+        commits = self.commits()
+        return commits[max((at for at, commit in enumerate(commits) if commit.label == SNAPSHOT), default=0) :]
+
+    def commit(self, folder: str, label: str) -> None:
+        """Make a completely written data folder part of the table."""
+        number = max((int(commit.number) + 1 for commit in self.commits()), default=0)
+        (self._markers / f"{number:010d}.{folder}.{label}").write_note()
+        log.info("Committed %s in %s", label, self._markers.path)
+
+    def superseded(self) -> list[str]:
+        """The data folders that new readers no longer need, for a retention job to remove while no writer runs."""
+        needed = {commit.folder for commit in self.live()}
+        return [f"{self.data.path}/{name}" for name in self.data.names() if name not in needed]
+
+
 class BatchTable:
     """A table with the columns of ``like`` whose rows are ``merge`` of all batches; without ``merge``, all of them.
 
@@ -42,21 +69,21 @@ class BatchTable:
 
     def __init__(self, path: str, like: DataFrame, merge: Transform | None = None):
         self._spark, self._schema, self._merge = like.sparkSession, like.schema, merge
-        self._folder = Folder(self._spark, path)
+        self._log = CommitLog(self._spark, path)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` runs before the merge, so it must keep or drop whole keys."""
-        live = self._live()
+        live = self._log.live()
         rows = narrow(self._rows(live)) if narrow else self._rows(live)
         return self._merged(rows) if len(live) > 1 else rows
 
     def read_batch(self, label: str) -> DataFrame:
         """What one batch stored."""
-        return self._rows([commit for commit in self._commits() if commit.label == label])
+        return self._rows([commit for commit in self._log.commits() if commit.label == label])
 
     def labels(self) -> set[str]:
         """The labels of the batches that have been committed."""
-        return {commit.label for commit in self._commits()} - {SNAPSHOT}
+        return {commit.label for commit in self._log.commits()} - {SNAPSHOT}
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Merge one batch into the table, unless a batch with this label is already in it."""
@@ -71,51 +98,33 @@ class BatchTable:
         done = self.labels()
         writes = {label: partial(self._write, rows) for label, rows in batches.items() if label not in done}
         for label, folder in zip(writes, in_background(self._spark, *writes.values())):
-            self._commit(folder, label)
+            self._log.commit(folder, label)
         if self._snapshot_is_due():
             self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, which readers need not merge."""
-        self._commit(self._write(self.read()), SNAPSHOT)
-
-    def superseded(self) -> list[str]:
-        """The data folders that new readers no longer need, for a retention job to remove while no writer runs."""
-        needed = {commit.folder for commit in self._live()}
-        return [self._data(name).path for name in (self._folder / "data").names() if name not in needed]
+        self._log.commit(self._write(self.read()), SNAPSHOT)
 
     def _snapshot_is_due(self) -> bool:
         """Due when the changes outweigh the snapshot, so that a row is rewritten only a few times in its life."""
-        live = self._live()
+        live = self._log.live()
         if not self._merge or len(live) < MIN_COMMITS_PER_SNAPSHOT:
             return False
-        base, *changes = (self._data(commit.folder).size() for commit in live)
+        base, *changes = ((self._log.data / commit.folder).size() for commit in live)
         return sum(changes) >= base
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows) if self._merge else rows
 
     def _rows(self, commits: list[Commit]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(self._data(commit.folder).path for commit in commits))
-
-    def _data(self, name: str) -> Folder:
-        return self._folder / f"data/{name}"
+        paths = (f"{self._log.data.path}/{commit.folder}" for commit in commits)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.select(self._schema.names).write.parquet(self._data(name).path)
-        return name
-
-    def _commit(self, folder: str, label: str) -> None:
-        (self._folder / f"commits/{len(self._commits()):010d}.{folder}.{label}").write_note()
-        log.info("Committed %s to %s", label, self._folder.path)
-
-    def _commits(self) -> list[Commit]:
-        return [Commit(*name.split(".", 2)) for name in (self._folder / "commits").names()]
-
-    def _live(self) -> list[Commit]:
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.label == SNAPSHOT), default=0) :]
+        folder = uuid.uuid4().hex
+        rows.select(self._schema.names).write.parquet(f"{self._log.data.path}/{folder}")
+        return folder
 
 
 class DerivedTable:

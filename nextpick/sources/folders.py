@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from nextpick.runtime import shared_folder
+
 
 class Folder:
-    """A path on the cluster's storage. It can be listed and given small files, but never deletes anything."""
+    """A path on the cluster's storage, which can be listed and given small files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -14,6 +20,17 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Folder]:
+        """A newly made folder inside the shared one, removed again when the block ends."""
+        made = cls(spark, f"{shared_folder(spark)}/nextpick-scratch-{uuid.uuid4().hex}")
+        made._files.mkdirs(made._location)
+        try:
+            yield made
+        finally:
+            made._files.delete(made._location, True)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 

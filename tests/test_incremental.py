@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from nextpick.operators.ordering import latest
 from nextpick.plans import merges, merges_sql
 from nextpick.sources import batch_tables
-from nextpick.sources.batch_tables import BatchTable, DerivedTable
+from nextpick.sources.batch_tables import BatchTable, CommitLog, DerivedTable
+from nextpick.sources.folders import Folder
 from nextpick.streaming import jobs as streams
 from nextpick.streaming import jobs_sql as streams_sql
 from tests.awkward_tables import tables
@@ -22,14 +23,14 @@ VERSIONED = "key long, version long"
 
 def stop_at_commit(monkeypatch, number: int) -> None:
     """Make the given commit from now on fail, after its files have been written."""
-    commit, calls = BatchTable._commit, itertools.count(1)
+    commit, calls = CommitLog.commit, itertools.count(1)
 
     def failing(*arguments):
         if next(calls) == number:
             raise InterruptedError
         commit(*arguments)
 
-    monkeypatch.setattr(BatchTable, "_commit", failing)
+    monkeypatch.setattr(CommitLog, "commit", failing)
 
 
 def deliver(data_dir, part: int) -> None:
@@ -64,14 +65,23 @@ def test_a_stop_within_a_batch_leaves_the_table_readable(spark, table, monkeypat
     assert bag(table.read()) == bag([(1, 4), (2, 0), (3, 0), (4, 0)])
 
 
-def test_snapshots_supersede_batches_but_remember_their_labels(spark, table, monkeypatch):
+def test_snapshots_supersede_batches_but_remember_their_labels(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "MIN_COMMITS_PER_SNAPSHOT", 3)
     for version in range(4):
         table.upsert(str(version), frame(spark, [(1, version), (2, 0)], VERSIONED))
     assert bag(table.read()) == bag([(1, 3), (2, 0)])
     assert table.labels() == set("0123")
-    assert len(table.superseded()) == 3
-    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+    superseded = CommitLog(spark, str(tmp_path)).superseded()
+    assert len(superseded) == 3
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+
+
+def test_a_scratch_folder_goes_and_leaves_its_neighbours(spark):
+    with Folder.scratch(spark) as neighbour:
+        with Folder.scratch(spark) as scratch:
+            (scratch / "deep/note").write_note("täxt")
+            assert (scratch / "deep/note").read_note() == "täxt"
+        assert neighbour.exists() and not scratch.exists()
 
 
 def test_a_derived_table_keeps_repeated_rows(spark, tmp_path):
@@ -120,16 +130,16 @@ def test_streams_resume_after_a_stop_without_losing_or_doubling_rows(spark, tmp_
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
     deliver(data_dir, 0)
     deliver(data_dir, 1)
-    commit, stopped = BatchTable._commit, []
+    commit, stopped = CommitLog.commit, []
 
-    def stop_after_commit(table, folder, label):
+    def stop_after_commit(commit_log, folder, label):
         """The table holds the second batch, but the stream has not recorded it and will repeat it."""
-        commit(table, folder, label)
+        commit(commit_log, folder, label)
         if label == "batch-1" and not stopped:
             stopped.append(label)
             raise InterruptedError
 
-    monkeypatch.setattr(BatchTable, "_commit", stop_after_commit)
+    monkeypatch.setattr(CommitLog, "commit", stop_after_commit)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, str(data_dir), output_dir, files_per_batch=1)
 
