@@ -27,8 +27,3 @@ def one_hot(position: Column, size: int) -> Column:
     """``size`` zeros, with a 1 at the 0-based ``position``."""
     zero, before = F.lit(0.0), position.cast("int")
     return F.concat(F.array_repeat(zero, before), F.array(F.lit(1.0)), F.array_repeat(zero, size - 1 - before))
-
-
-def vector_sum(column: str, width: int) -> Column:
-    """Aggregate: the position-by-position sum of lists of ``width`` values, in doubles."""
-    return F.expr(f"array({', '.join(f'sum({column}[{position}])' for position in range(width))})")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.logits import predicted_class, softmax
+from nextpick.functions.vectors import predicted_class, softmax
 from nextpick.network.features import encode_articles, example_count, once_per_distinct
 from nextpick.network.model import Model
 from nextpick.network.scorers import BroadcastScorer, Scorer, scorer_for

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextpick.functions.matrices import best_cells, in_slices, to_lists, to_matrix
+from nextpick.functions.vectors import divide_each
 from nextpick.operators.blocks import block_of, every_block, map_blocks
 from nextpick.operators.joins import lookup
 from nextpick.operators.kmeans import closeness, lloyd, with_cells
@@ -57,8 +58,8 @@ def approximate_neighbours(
 def _neighbours(vectors: DataFrame, k: int, search: Search, order: list[Column | str]) -> DataFrame:
     """Search once per distinct vector, among the ``k + 1`` lowest ids of each: no other copy can be chosen."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    pointed = vectors.withColumn("length", length).where(F.col("length") > 0)
-    unit = F.transform("vector", lambda value: value / F.col("length")).alias("vector")
+    unit = divide_each(F.col("vector"), length).alias("vector")
+    pointed = vectors.where(F.exists("vector", lambda value: value != 0))
     members = checkpoint(pointed.select("item_id", F.sha2(F.to_json("vector"), 256).alias("query_id"), unit))
     leading, measured = checkpoint_and_measure(top_k(members, ["query_id"], ["item_id"], k + 1), count=F.count("*"))
 

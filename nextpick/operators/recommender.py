@@ -27,7 +27,7 @@ FEATURES_PER_PRODUCT = 256
 
 
 class Scores(NamedTuple):
-    """Some users against the items of one block, which are in tie-breaking order."""
+    """Some users against some items, which are in tie-breaking order."""
 
     users: pa.RecordBatch
     items: pa.RecordBatch
@@ -92,7 +92,8 @@ class ProfileRecommender:
             items, users, _ = best_cells(open_to[by_id].T, k)
             return scores.cells(by_id[users], items, score=scores.values[by_id[users], items])
 
-        return top_k(self._reduce(best, self._cell), ["item_id"], [F.desc("score"), "user_id"], k).drop("item_no")
+        leading = self._reduce(best, self._cell, by_item=True)
+        return top_k(leading, ["item_id"], [F.desc("score"), "user_id"], k).drop("item_no")
 
     def places(self, targets: DataFrame) -> DataFrame:
         """``(user_id, place)``: where one unrated ``item_id`` per user ranks among all their unrated items."""
@@ -131,10 +132,16 @@ class ProfileRecommender:
         )
 
     def _reduce(
-        self, reduction: Callable[[Scores], pa.RecordBatch], schema: str, per_user: DataFrame | None = None
+        self,
+        reduction: Callable[[Scores], pa.RecordBatch],
+        schema: str,
+        per_user: DataFrame | None = None,
+        by_item: bool = False,
     ) -> DataFrame:
+        """Apply ``reduction`` to every tile of scores. ``per_user`` adds columns to the users, and selects them."""
+
         def apply(users: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            return map(reduction, _score_block(users, cells))
+            return map(reduction, _score_block(users, cells, by_item))
 
         users = self._user_blocks()
         if per_user is not None:
@@ -167,15 +174,21 @@ def mask_rated(scores: Scores, rated: str = "zero") -> np.ndarray:
     return np.where(scores.rated, {"zero": 0.0, "drop": -np.inf}[rated], scores.values)
 
 
-def _score_block(users: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[Scores]:
+def _score_block(users: pa.RecordBatch, cells: pa.RecordBatch, by_item: bool) -> Iterator[Scores]:
+    """Tiles of some users by all items of the block, or with ``by_item`` of all users by some items."""
     ordered = cells.sort_by([("item_no", "ascending"), ("item_id", "ascending")])
     items = ordered.take(pc.index_in(ordered["item_id"].unique(), ordered["item_id"])).select(["item_id", "item_no"])
-    cells = cells.filter(cells["feature_id"].is_valid())
+    for chosen in in_slices(items, 2 * users.num_rows) if by_item else [items]:
+        own = pc.and_(cells["feature_id"].is_valid(), pc.is_in(cells["item_id"], chosen["item_id"]))
+        yield from _score_tiles(users, chosen, cells.filter(own))
+
+
+def _score_tiles(users: pa.RecordBatch, items: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[Scores]:
     features = cells["feature_id"].unique()
     item_side = _positions(cells["item_id"], items["item_id"]), _positions(cells["feature_id"], features)
     item_values = np.asarray(cells["value"])
 
-    for some in in_slices(users, items.num_rows + FEATURES_PER_PRODUCT):
+    for some in in_slices(users, items.num_rows + min(len(features), FEATURES_PER_PRODUCT)):
         rows, weights = list_entries(some["weights"])
         user_side = rows, _positions(weights.field("feature_id"), features)
         values = np.zeros((some.num_rows, items.num_rows))

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.encoders import vector_sum
 from nextpick.functions.matrices import to_lists
+from nextpick.functions.vectors import vector_sum
 from nextpick.operators.kmeans import Clustering, lloyd, with_cells
 from nextpick.operators.profiles import dense_profiles
 from nextpick.runtime import checkpoint_and_measure

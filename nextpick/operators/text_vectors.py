@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.articles import tokens
-from nextpick.functions.encoders import vector_sum
+from nextpick.functions.vectors import divide_each, vector_sum
 from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint
 
@@ -27,7 +27,7 @@ def embed_text(rows: DataFrame, text: str, word_vectors: DataFrame, width: int =
     words = numbered.select("_row", F.explode(tokens(text)).alias("word"))
     known = lookup(words, word_vectors.select("word", checked.alias("embedding")), "word", "inner")
     sums = known.groupBy("_row").agg(F.count("*").alias("_known"), vector_sum("embedding", width).alias("_sum"))
-    scaled = F.transform("_sum", lambda value: value / F.sqrt("_known"))
+    scaled = divide_each(F.col("_sum"), F.sqrt("_known"))
     return numbered.join(sums, "_row", "left").select(
         *rows.columns,
         F.coalesce("_known", F.lit(0)).alias("known_tokens"),

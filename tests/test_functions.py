@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from nextpick.functions import articles, encoders, hashing, logits, matrices
+from nextpick.functions import articles, encoders, hashing, matrices, vectors
 from nextpick.functions.csv_lines import csv_fields, unquote
 from nextpick.functions.fingerprint import fingerprint64
 from tests.helpers import frame
@@ -105,8 +105,8 @@ def test_one_hot(apply):
 def test_softmax_and_predicted_class(apply):
     rows = [[2.0, 1.0, 0.0], [0.0, 1.0, 1.0], [1000.0, 0.0, -1000.0]]
     expected = [[0.665241, 0.244728, 0.090031], [0.155362, 0.422319, 0.422319], [1, 0, 0]]
-    np.testing.assert_allclose(apply(logits.softmax, rows, "array<double>"), expected, atol=1e-6)
-    assert apply(logits.predicted_class, rows, "array<double>") == [0, 1, 0]
+    np.testing.assert_allclose(apply(vectors.softmax, rows, "array<double>"), expected, atol=1e-6)
+    assert apply(vectors.predicted_class, rows, "array<double>") == [0, 1, 0]
 
 
 def test_best_cells_break_ties_by_column_and_skip_non_candidates():
