@@ -104,6 +104,17 @@ class BlockScorer:
     def __init__(self, model: Model, classes_per_block: int = CLASSES_PER_BLOCK):
         self._model, self._block_size = model, classes_per_block
 
+    def score_logits(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """See :meth:`BroadcastScorer.score_logits`."""
+
+        def whole(batch: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
+            return np.arange(len(logits)), [batch["block"], to_lists(logits)]
+
+        signals = self._signals(encoded, keep)
+        pieces = self._reduce(signals.select("_row", "signal"), whole, "block long, logits array<double>")
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "logits")))["logits"])
+        return signals.join(pieces.groupBy("_row").agg(in_order.alias("logits")), "_row").select(*keep, "logits")
+
     def top_classes(self, encoded: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
         """See :meth:`BroadcastScorer.top_classes`."""
         signals = self._signals(encoded, keep)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nextpick.functions.vectors import predicted_class, softmax
 from nextpick.network.features import encode_articles, example_count, once_per_distinct
 from nextpick.network.model import Model
-from nextpick.network.scorers import BroadcastScorer, Scorer, scorer_for
+from nextpick.network.scorers import Scorer, scorer_for
 from nextpick.operators.examples import ARTICLE_FIELDS
 from nextpick.operators.vocabulary import UNKNOWN_LABEL, decode_ids
 from nextpick.runtime import checkpoint
@@ -33,7 +33,7 @@ def predict(examples: DataFrame, model: Model, word_vectors: DataFrame) -> DataF
 def predict_in_full(examples: DataFrame, model: Model, word_vectors: DataFrame) -> DataFrame:
     """Add the ``logits`` and ``probabilities`` of all classes, and the ``best_class``, to a few filled examples."""
     encoded, logits = encode_articles(examples, model.vocabularies, word_vectors, model.shape), F.col("logits")
-    scored = BroadcastScorer(model.network()).score_logits(encoded, examples.columns)
+    scored = scorer_for(model).score_logits(encoded, examples.columns)
     return scored.withColumns({"probabilities": softmax(logits), "best_class": predicted_class(logits)})
 
 

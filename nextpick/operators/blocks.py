@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,46 +34,54 @@ def map_blocks(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, s
     """Apply ``function`` to all rows, each with the catalogue entries of the same ``block``.
 
     The caller bounds the size of a catalogue block; a block may have any number of rows. A catalogue within the
-    broadcast limit goes to the rows where they are. A larger one is shuffled to slices of the rows, so that a
-    task holds one block and about ``ROWS_PER_TASK`` rows.
+    broadcast limit goes to the rows where they are. A larger one is shuffled, with a copy of each block for every
+    ``ROWS_PER_TASK`` of its rows. Either way, rows and results stream through the task.
     """
     stored, small = measure_for_broadcast(catalogue)
-    return (_map_broadcast if small else _map_cogrouped)(rows, stored, function, schema)
+    return (_map_broadcast if small else _map_shuffled)(rows, stored, function, schema)
 
 
-def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    order, start = pc.sort_indices(batch["block"]), 0
-    for entry in batch["block"].take(order).value_counts().to_pylist():
+def _split(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each value of ``column`` with its rows, in ascending order."""
+    order, start = pc.sort_indices(batch[column]), 0
+    for entry in batch[column].take(order).value_counts().to_pylist():
         yield entry["values"], batch.take(order.slice(start, entry["counts"]))
         start += entry["counts"]
 
 
 def _map_broadcast(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
     whole = catalogue.toArrow()
-    by_block = dict(_by_block(pa.concat_batches(whole.to_batches()))) if whole.num_rows else {}
+    by_block = dict(_split(pa.concat_batches(whole.to_batches()), "block")) if whole.num_rows else {}
     blocks = rows.sparkSession.sparkContext.broadcast(by_block)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, own in _by_block(batch):
+            for block, own in _split(batch, "block"):
                 if block in blocks.value:
                     yield from function(own, blocks.value[block])
 
     return (rows.sortWithinPartitions("block") if len(by_block) > 1 else rows).mapInArrow(apply, schema)
 
 
-def _map_cogrouped(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
-    numbered = checkpoint(rows.withColumn("_slice_seed", F.monotonically_increasing_id()))
-    slices = numbered.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_slices"))
-    spread = lookup(numbered, slices, "block").withColumn("_slice", F.pmod(F.xxhash64("_slice_seed"), "_slices"))
-    copies = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    # Naming the columns anew lets Spark tell them from those of the rows, which may come from the same table.
-    repeated = lookup(catalogue.toDF(*catalogue.columns), slices, "block", "inner").withColumn("_slice", copies)
+def _map_shuffled(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
+    packed = checkpoint(rows.select("block", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
+    slices = packed.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("slices"))
+    # A unit of work is one slice of a block's rows. Its number has the block in the upper half.
+    first = F.shiftleft(F.col("block").cast("long"), 32)
+    spread = lookup(packed, slices, "block").select((first + F.pmod(F.xxhash64("id"), "slices")).alias("unit"), "row")
+    entries = lookup(catalogue.select("block", F.struct("*").alias("entry")), slices, "block", "inner")
+    repeated = entries.select(F.explode(F.sequence(first, first + F.col("slices") - 1)).alias("unit"), "entry")
 
-    def apply(own: pa.Table, entries: pa.Table) -> pa.Table:
-        results = []
-        if own.num_rows and entries.num_rows:
-            results = list(function(pa.concat_batches(own.to_batches()), pa.concat_batches(entries.to_batches())))
-        return pa.Table.from_batches(results) if results else pa.table({})
-
-    return spread.groupBy("block", "_slice").cogroup(repeated.groupBy("block", "_slice")).applyInArrow(apply, schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in _split(batch, "unit"))
+        for _, unit in groupby(pieces, key=itemgetter(0)):
+            block = []
+            for _, piece in unit:
+                block.append(piece["entry"].drop_null())
+                own = piece["row"].drop_null()
+                if len(own) and len(block[0]):
+                    yield from function(pa.record_batch(own), pa.record_batch(pa.concat_arrays(block)))
+
+    # Within a unit, the catalogue entries sort before the rows.
+    units = spread.unionByName(repeated, allowMissingColumns=True).repartition("unit")
+    return units.sortWithinPartitions("unit", F.col("row").isNotNull()).mapInArrow(apply, schema)

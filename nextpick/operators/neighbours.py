@@ -37,8 +37,8 @@ Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 def nearest_neighbours(vectors: DataFrame, k: int, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """``(item_id, place, similar_id, similarity)`` of each item's ``k`` nearest others; the lower id wins a tie.
 
-    Every distinct vector meets every block in a matrix product, so the arithmetic, though not the data moved,
-    grows with the square of the catalogue. Zero vectors take no part.
+    Every distinct vector meets every block in a matrix product, so the work grows with the square of the
+    catalogue, though only ``k + 1`` rows per vector and block are formed. Zero vectors take no part.
     """
     return _neighbours(vectors, k, partial(_search_all, k=k + 1, items_per_block=items_per_block), ["place"])
 

@@ -42,12 +42,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def spark_without_broadcasts(spark):
-    """A session that treats small tables like huge ones: nothing is broadcast, and partitions are not merged."""
+    """A session that treats small tables like huge ones: no broadcasts, several partitions, many Arrow batches."""
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
     return session
 
 
