@@ -30,6 +30,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, built from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="nextpick", description="Content-based recommendation on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -49,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, result_path = all_jobs()[options.pop("job")], options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

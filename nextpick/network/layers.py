@@ -38,18 +38,22 @@ class Shape(NamedTuple):
 
     @property
     def content_buckets(self) -> int:
+        """Hash buckets of the content id: one more than there are listed ids."""
         return self.content_ids + 1
 
     @property
     def author_buckets(self) -> int:
+        """Hash buckets of the author: one more than there are listed authors."""
         return self.authors + 1
 
     @property
     def category_slots(self) -> int:
+        """One indicator per listed category, and one for all others."""
         return self.categories + 1
 
     @property
     def cross_slots(self) -> int:
+        """Hash slots for category by month bucket. There are more combinations, so some share a slot."""
         return len(MONTH_BOUNDARIES) * self.category_slots
 
     @property
@@ -66,6 +70,7 @@ class Shape(NamedTuple):
 
     @property
     def size(self) -> int:
+        """The length of the flat parameter vector."""
         return sum(rows * (width + 1) for rows, width in self.tensors.values())
 
     def views(self, vector: np.ndarray) -> list[np.ndarray]:
@@ -101,9 +106,11 @@ class Inputs(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch | pa.Table, dtype: type = np.float64) -> Inputs:
+        """The inputs in a non-empty batch of encoded articles."""
         return cls(*(np.asarray(batch[name]) for name in cls._fields[:-1]), to_matrix(batch["title_vector"], dtype))
 
     def take(self, rows: np.ndarray) -> Inputs:
+        """The articles at the given positions."""
         return self._make(column[rows] for column in self)
 
 

@@ -58,6 +58,7 @@ class Model:
 
     @classmethod
     def from_network(cls, network: Network, vocabularies: DataFrame) -> Model:
+        """The tables of a network that is held in memory."""
         return cls(network.shape, tensor_table(vocabularies.sparkSession, *network), vocabularies)
 
     def network(self) -> Network:

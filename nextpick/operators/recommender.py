@@ -35,6 +35,7 @@ class Scores(NamedTuple):
     rated: np.ndarray
 
     def cells(self, users: np.ndarray, items: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        """Result rows for the given positions: their ids, followed by ``columns``."""
         ids = {name: self.items[name].take(items) for name in ("item_id", "item_no")}
         return pa.record_batch({"user_id": self.users["user_id"].take(users), **ids, **columns})
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,9 @@ QUANTILE_ACCURACY = 2_000
 MERGE_GROUPS = 256
 
 
-def _distinct_sketch(*values: Column) -> Column:
-    """Aggregate: a sketch of the combinations without nulls. They are hashed first, as it would skip empty text."""
-    complete = F.concat(*values).isNotNull()
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*values)), LOG_REGISTERS)
+def _hashed(*values: Column) -> Column:
+    """What a sketch counts in place of the values, as it would skip empty text; null if any of them is."""
+    return F.when(reduce(and_, (value.isNotNull() for value in values)), F.xxhash64(*values))
 
 
 def _estimate(sketch: Column) -> Column:
@@ -47,8 +49,9 @@ def estimate_sizes(hits: DataFrame) -> DataFrame:
         "visitors": [visitor_id],
         "visitor_articles": [visitor_id, content_id],
     }
-    sketches = (_distinct_sketch(*values).alias(name) for name, values in quantities.items())
-    partial = _merge_groups(page_hits(hits)).groupBy("_group").agg(*sketches)
+    hashes = page_hits(hits).select(*(_hashed(*values).alias(name) for name, values in quantities.items()))
+    sketches = (F.hll_sketch_agg(name, LOG_REGISTERS).alias(name) for name in quantities)
+    partial = _merge_groups(hashes).groupBy("_group").agg(*sketches)
     estimates = partial.agg(*(_estimate(F.hll_union_agg(name)).alias(name) for name in quantities))
     return estimates.unpivot([], list(quantities), "quantity", "estimate")
 
@@ -56,7 +59,8 @@ def estimate_sizes(hits: DataFrame) -> DataFrame:
 def daily_reader_sketches(hits: DataFrame) -> DataFrame:
     """``(content_id, day, readers)``: a mergeable summary of each article's visitors on each day."""
     reads = page_hits(hits, "visitor_id", "content_id").withColumn("day", F.col("visit_start").cast("date"))
-    return reads.groupBy("content_id", "day").agg(_distinct_sketch(F.col("visitor_id")).alias("readers"))
+    readers = F.hll_sketch_agg(_hashed(F.col("visitor_id")), LOG_REGISTERS)
+    return reads.groupBy("content_id", "day").agg(readers.alias("readers"))
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:

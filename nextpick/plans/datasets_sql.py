@@ -2,6 +2,7 @@
 
 
 def text_hash(text: str) -> str:
+    """The first 15 hex digits of the MD5, as a number."""
     return f"('0x' || substr(md5({text}), 1, 15))::BIGINT"
 
 
@@ -33,6 +34,7 @@ def hits_of(sessions: str) -> str:
 
 
 def reads_of(sessions: str) -> str:
+    """The hits that count as article reads, with cleaned titles."""
     return f"""
     SELECT * REPLACE (replace(title, ',', '') AS title) FROM ({hits_of(sessions)})
     WHERE hit_type = 'PAGE' AND visitor_id IS NOT NULL AND content_id IS NOT NULL AND hit_time <> 0"""

@@ -8,6 +8,7 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
 
 
 def lines_in(vocabulary: str) -> str:
+    """The size of a stored vocabulary."""
     return f"(SELECT count(*) FROM vocabulary_lines WHERE file_name = '{vocabulary}.txt')"
 
 

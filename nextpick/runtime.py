@@ -52,7 +52,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a new folder under the shared one when the caller names none."""
     folder = output_dir or f"{shared_folder(spark)}/nextpick-{uuid.uuid4().hex}"
     log.info("Writing to %s", folder)
-    return folder.rstrip("/")
+    return str(folder).rstrip("/")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

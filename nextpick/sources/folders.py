@@ -35,6 +35,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._location)
 
     def names(self) -> list[str]:

@@ -35,6 +35,9 @@ TABLES = {
     "rating_matrix": "viewer_id bigint, ratings array<float>",
 }
 
+# Stored types that Spark reads as a declared type without loss. Times with a zone are read in UTC.
+_ALSO_READ_AS = {"bigint": ("tinyint", "smallint", "int"), "timestamp_ntz": ("timestamp",)}
+
 
 def misfits(declared: DataType, stored: DataType, where: str = "") -> Iterator[str]:
     """Describe every declared field, at any depth, that the stored type lacks or holds with another type."""
@@ -47,5 +50,5 @@ def misfits(declared: DataType, stored: DataType, where: str = "") -> Iterator[s
                 yield f"{name} is missing"
     elif isinstance(declared, ArrayType) and isinstance(stored, ArrayType):
         yield from misfits(declared.elementType, stored.elementType, where)
-    elif declared != stored:
+    elif declared != stored and stored.simpleString() not in _ALSO_READ_AS.get(declared.simpleString(), ()):
         yield f"{where} is {stored.simpleString()}, not {declared.simpleString()}"

@@ -21,7 +21,7 @@ class SchemaError(ValueError):
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies: a Parquet file or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -81,6 +81,14 @@ def test_sessions_that_do_not_fit_the_schema_are_refused(spark, small_site, tmp_
         datasets.build_datasets(spark, f"{tmp_path}/other")
 
 
+def test_narrower_integers_and_zoned_times_are_read_without_loss(spark, small_site, tmp_path):
+    sessions = read_table(spark, small_site, "web_sessions")
+    zoned = F.concat(F.col("visit_start").cast("string"), F.lit("Z")).cast("timestamp")
+    recast = sessions.withColumns({"visit_id": F.col("visit_id").cast("int"), "visit_start": zoned})
+    recast.write.parquet(f"{tmp_path}/web_sessions.parquet")
+    assert bag(read_hits(spark, tmp_path)) == bag(read_hits(spark, f"{small_site}/"))
+
+
 def test_examples_survive_csv_unchanged(spark, tmp_path):
     rows = [(text, text, text, text * 2000, f"{text},{text}", -5, text) for text in TEXTS if text] + [(None,) * 7]
     write_examples(frame(spark, rows, schemas.EXAMPLES).repartition(40, "visitor_id"), str(tmp_path))
