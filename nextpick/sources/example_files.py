@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators.examples import EXAMPLE_FIELDS, decode_lines, fill_defaults
@@ -29,30 +29,49 @@ RECORDS_PER_FILE = 1_000_000
 _GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": "\\\\"})
 
 
-def write_examples(examples: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write the seven example fields in place of earlier files, with a sub-folder per ``partition_by`` value."""
-    folders = [partition_by] if partition_by else []
-    writer = replacing(examples.select(*EXAMPLE_FIELDS, *folders)).partitionBy(folders)
-    # Readers drop a byte order mark that opens a file. Declaring it the comment sign gets such a field quoted.
-    writer.options(**CSV_DIALECT, emptyValue="", comment=BYTE_ORDER_MARK, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+def write_examples(examples: DataFrame, path: str) -> None:
+    """Write the seven example fields in place of earlier files."""
+    _writer(examples.select(*EXAMPLE_FIELDS)).csv(path)
 
 
-def read_examples(spark: SparkSession, pattern: str, partition_by: str | None = None) -> DataFrame:
+def read_examples(spark: SparkSession, pattern: str) -> DataFrame:
     """Read what :func:`write_examples` wrote. Empty fields are null, and a broken record fails the job."""
-    schema = f"{schemas.EXAMPLES}, {partition_by} string" if partition_by else schemas.EXAMPLES
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(pattern)
+    return _reader(spark).schema(schemas.EXAMPLES).csv(pattern)
+
+
+def write_sets(examples: DataFrame, path: str) -> None:
+    """Write the examples of each ``set_name`` to a sub-folder like ``set=training_set``, all in one pass."""
+    folder = F.concat("set_name", F.lit("_set")).alias("set")
+    _writer(examples.select(*EXAMPLE_FIELDS, folder)).partitionBy("set").csv(path)
+
+
+def read_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_sets` wrote, with the ``set_name``."""
+    stored = _reader(spark).schema(f"{schemas.EXAMPLES}, `set` string").csv(path)
+    return stored.select(*EXAMPLE_FIELDS, F.substring_index("set", "_set", 1).alias("set_name"))
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # Readers drop a byte order mark that opens a file. Declaring it the comment sign gets such a field quoted.
+    quirks = {"emptyValue": "", "comment": BYTE_ORDER_MARK}
+    return replacing(rows).options(**CSV_DIALECT, **quirks, maxRecordsPerFile=RECORDS_PER_FILE)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
 
 
 class ExampleFiles:
     """The lines of the example files whose names match ``pattern``, in which ``*`` and ``?`` are wildcards.
 
     They come from the folder ``examples_dir`` if one is named, else from the ``example_lines`` table in ``data_dir``.
+    A matching sub-folder, also one from :func:`write_sets`, stands for the files in it.
     Each line stands alone, so files can be split anywhere and a broken line spoils no other.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, examples_dir: str | None, pattern: str):
         if examples_dir:
-            lines = read_lines(spark, f"{examples_dir}/{pattern}")
+            lines = read_lines(spark, f"{examples_dir}/{{{pattern},set={pattern}}}")
         else:
             # The prefix is implied by the pattern, but only the prefix can be pushed down to Parquet.
             name, prefix = F.col("file_name"), re.split(r"[*?]", pattern)[0]

@@ -64,8 +64,8 @@ def test_build_datasets_writes_plain_files_in_place_of_earlier_ones(spark, awkwa
     assert lines_of(tmp_path / "vocabularies/vocabulary=categories") == ["Lifestyle", "News", "Stars"]
     assert lines_of(tmp_path / "vocabularies/vocabulary=authors") == ["Anna A"]
     training = ["v1,c2,News,Wien Graz Linz,Anna A,574,c3", "v1,c3,Lifestyle,,,,9"]
-    assert sorted(lines_of(tmp_path / "examples/set_name=training")) == training
-    assert sorted(lines_of(tmp_path / "examples/set_name=test")) == ["v1,9,,,,568,c4", "v2,c5,,,,568,c5"]
+    assert sorted(lines_of(tmp_path / "examples/set=training_set")) == training
+    assert sorted(lines_of(tmp_path / "examples/set=test_set")) == ["v1,9,,,,568,c4", "v2,c5,,,,568,c5"]
 
 
 def test_strict_date_validation_names_the_date(spark, small_site):
