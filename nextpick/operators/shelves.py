@@ -29,15 +29,18 @@ def recommend_unread(ratings: DataFrame, articles: DataFrame, k: int) -> DataFra
     touched = checkpoint(_touched_shelves(lookup(ratings, placed, "content_id", "inner"), skips))
 
     # From here on a visitor has at most one row per shelf, however much they have read.
-    scored = _score_shelves(touched, shelves.select("shelf.*", "first", "last"), skips)
-    unread = F.explode(F.array(*(F.col("first") + n + F.col(skip) for n, skip in enumerate(skips))))
-    offered = scored.withColumn("slot", unread).where(F.col("slot") <= F.col("last"))
-    named = lookup(offered, slots.select("slot", "content_id"), "slot", "inner")
-    # An article is offered from two shelves at most, so the first 2k offers hold the first k articles.
-    order = [F.desc("score"), "content_id"]
-    leading = top_k(named, ["visitor_id"], order, 2 * k)
-    best = leading.groupBy("visitor_id", "content_id").agg(F.max("score").alias("score"))
-    return top_k(best, ["visitor_id"], order, k).select("visitor_id", "place", "content_id", "score")
+    weighed = _weigh_shelves(touched, shelves.select("shelf.*", "first", "last"), skips)
+    unread = [F.col("first") + n + F.col(skip) for n, skip in enumerate(skips)]
+    # A shelf with k unread articles rules out every shelf that scores less.
+    own, raw_score = Window.partitionBy("visitor_id"), F.col("raw_score")
+    bar = F.max(F.when(unread[-1] <= F.col("last"), raw_score).otherwise(0)).over(own)
+    scored = weighed.withColumns({"bar": bar, "score": raw_score / F.sum("weight").over(own)})
+    offered = scored.where(raw_score >= F.col("bar")).withColumn("slot", F.explode(F.array(*unread)))
+
+    named = lookup(offered.where(F.col("slot") <= F.col("last")), slots.select("slot", "content_id"), "slot", "inner")
+    best = named.groupBy("visitor_id", "content_id").agg(F.max("score").alias("score"))
+    ranked = top_k(best, ["visitor_id"], [F.desc("score"), "content_id"], k)
+    return ranked.select("visitor_id", "place", "content_id", "score")
 
 
 def _shelve(articles: DataFrame) -> DataFrame:
@@ -58,8 +61,8 @@ def _touched_shelves(reads: DataFrame, skips: list[str]) -> DataFrame:
     return by_shelf.agg(F.sum("rating").alias("weight"), *counts)
 
 
-def _score_shelves(touched: DataFrame, shelves: DataFrame, skips: list[str]) -> DataFrame:
-    """The touched shelves and the other shelves of their authors, with the ``score`` that the shelf's features give."""
+def _weigh_shelves(touched: DataFrame, shelves: DataFrame, skips: list[str]) -> DataFrame:
+    """The touched shelves and the other shelves of their authors, with their features' weight as ``raw_score``."""
     by_author = touched.where(F.col("author").isNotNull()).groupBy("visitor_id", "author")
     authors = lookup(by_author.agg(F.sum("weight").alias("author_weight")), shelves, "author", "inner")
     amounts = ["weight", "author_weight", *skips]
@@ -68,5 +71,4 @@ def _score_shelves(touched: DataFrame, shelves: DataFrame, skips: list[str]) ->
 
     on_category_shelf = F.when(F.col("author").isNull(), F.col("weight")).otherwise(0)
     category_weight = F.sum(on_category_shelf).over(Window.partitionBy("visitor_id", "category"))
-    total = F.sum("weight").over(Window.partitionBy("visitor_id"))
-    return merged.withColumn("score", (category_weight + F.col("author_weight")) / total)
+    return merged.withColumn("raw_score", category_weight + F.col("author_weight"))
