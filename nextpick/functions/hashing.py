@@ -31,3 +31,9 @@ def split_bucket(hashed: Column, buckets: int = SPLIT_BUCKETS) -> Column:
 def set_name(bucket: Column, training_buckets: int = TRAINING_BUCKETS) -> Column:
     """'training' for the lowest buckets, 'test' for the others and 'neither' without a bucket."""
     return F.when(bucket.isNull(), "neither").when(bucket < training_buckets, "training").otherwise("test")
+
+
+def rows_digest(*columns: Column | str) -> Column:
+    """Aggregate: 32 hex digits that stand for the rows' values in ``columns``, in whatever order the rows come."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(20, 0)"))
+    return F.md5(F.concat_ws(" ", F.count("*"), total))

@@ -6,13 +6,14 @@ resumes after a stop, and picks up new exports.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.articles import empty_to_null
+from nextpick.functions.hashing import rows_digest
 from nextpick.operators import clickstream, ratings
 from nextpick.operators.examples import EXAMPLE_FIELDS, LABEL, TEXT_FIELDS, hash_split
 from nextpick.operators.joins import lookup
@@ -25,16 +26,23 @@ from nextpick.sources.tables import read_sessions, read_table, write_table
 
 MAX_DIRECT_SCANS = 6
 
+# Sessions that agree in these columns are copies.
+EXPORT_KEY = ("visit_id", "exported_at")
+
 
 @contextmanager
-def new_batches(rows: DataFrame, period: Column, applied: set[str]) -> Iterator[dict[str, DataFrame]]:
+def new_batches(
+    rows: DataFrame, period: Column, identity: Sequence[str], applied: set[str]
+) -> Iterator[dict[str, DataFrame]]:
     """The rows of each date ``period`` that has not been applied, by label, oldest first.
 
-    A label includes the row count, so a period that has grown since it was applied comes up again.
+    A label holds an order-free digest of the columns that give the rows their ``identity``, so a period comes up
+    again whenever its rows differ from those that were applied, and a mere replay does not.
     A long backlog is first laid out in a folder per period, so that the source is not scanned once per batch.
     """
     dated = rows.withColumn("period", period)
-    labels = {f"{day}-rows-{count}": day for day, count in sorted(dated.groupBy("period").count().collect())}
+    digests = dated.groupBy("period").agg(rows_digest(*identity))
+    labels = {f"{day}-{digest}": day for day, digest in sorted(digests.collect())}
     pending = {label: day for label, day in labels.items() if label not in applied}
     source = dated.where(F.col("period").isin(list(pending.values())))
     with Folder.scratch(rows.sparkSession) as scratch:
@@ -52,7 +60,7 @@ def visit_table(spark: SparkSession, output_dir: str) -> BatchTable:
 def merge_session_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the daily session exports into a table of whole visits, each in its latest version, and list them."""
     sessions, visits = read_table(spark, data_dir, "web_sessions"), visit_table(spark, output_folder(spark, output_dir))
-    with new_batches(sessions, F.col("exported_at").cast("date"), visits.labels()) as days:
+    with new_batches(sessions, F.col("exported_at").cast("date"), EXPORT_KEY, visits.labels()) as days:
         visits.upsert_all(days)
 
     pages = F.filter("hits.hit_type", lambda hit_type: hit_type == clickstream.PAGE)
@@ -75,7 +83,7 @@ def merge_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     actions = ratings.usable_actions(rating_log, films, "received_at")
     path = f"{output_folder(spark, output_dir)}/ratings"
     table = BatchTable(path, actions.drop("received_at"), ratings.latest_actions)
-    with new_batches(actions, F.col("received_at").cast("date"), table.labels()) as days:
+    with new_batches(actions, F.col("received_at").cast("date"), actions.columns, table.labels()) as days:
         table.upsert_all(days)
     return ratings.without_withdrawals(table.read())
 
@@ -85,7 +93,7 @@ def refresh_examples(spark: SparkSession, data_dir: str, output_dir: str | None
     sessions = read_sessions(spark, data_dir)
     table = ExampleTable(f"{output_folder(spark, output_dir)}/example_table", sessions)
     day = F.col("exported_at").cast("date")
-    with new_batches(sessions, F.date_sub(day, F.weekday(day)), table.labels()) as weeks:
+    with new_batches(sessions, F.date_sub(day, F.weekday(day)), EXPORT_KEY, table.labels()) as weeks:
         for label, week in weeks.items():
             table.apply(label, week)
     return table.examples()

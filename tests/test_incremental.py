@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +13,11 @@ from nextpick.plans import merges, merges_sql
 from nextpick.sources import batch_tables
 from nextpick.sources.batch_tables import BatchTable, CommitLog, DerivedTable
 from nextpick.sources.folders import Folder
+from nextpick.sources.stages import Stages
 from nextpick.streaming import jobs as streams
 from nextpick.streaming import jobs_sql as streams_sql
 from tests.awkward_tables import tables
-from tests.helpers import assert_matches_sql, bag, frame, write_input
+from tests.helpers import START, assert_matches_sql, bag, frame, hit, session, write_input
 
 LOGS = ("web_sessions", "film_ratings")
 VERSIONED = "key long, version long"
@@ -145,3 +147,39 @@ def test_streams_resume_after_a_stop_without_losing_or_doubling_rows(spark, tmp_
 
     deliver(data_dir, 2)
     assert_matches_sql(job(spark, str(data_dir), output_dir, files_per_batch=1), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (merges.merge_session_exports, "visit_id", [1, 2, 3, 4]),
+        (merges.merge_ratings, "viewer_id", [2, 3]),
+        (merges.refresh_examples, "next_content_id", ["a2", "a3", "a4"]),
+    ],
+    ids=["visits", "ratings", "examples"],
+)
+def test_as_many_other_rows_of_an_applied_period_are_taken_in(spark, tmp_path, monkeypatch, job, column, expected):
+    # The third action withdraws the first.
+    actions = {1: (1, 7, 5.0), 2: (2, 7, 6.0), 3: (1, 7, 0.0), 4: (3, 7, 8.0)}
+
+    def run_on(*numbers):
+        data_dir = tmp_path / "-".join(map(str, numbers))
+        write_input(data_dir, "films", [(7, 0, "Film", None, None)])
+        write_input(data_dir, "film_ratings", [(n, *actions[n], START, START) for n in numbers])
+        write_input(data_dir, "web_sessions", [session(n, "v", [hit(1, n, f"a{n}")]) for n in numbers])
+        return sorted(row[column] for row in job(spark, str(data_dir), f"{tmp_path}/out").collect())
+
+    run_on(1, 2)
+    assert run_on(3, 4) == expected
+    stop_at_commit(monkeypatch, 1)
+    assert run_on(4, 3) == expected
+
+
+def test_stages_run_again_after_a_change_of_equal_size_deep_in_an_input(spark, tmp_path):
+    file, runs = tmp_path / "input/day=1/part-0", []
+    file.parent.mkdir(parents=True)
+    for text, time in [("one", 100), ("one", 100), ("two", 200)]:
+        file.write_text(text)
+        os.utime(file, (time, time))
+        Stages(spark, f"{tmp_path}/out", [f"{tmp_path}/input"], None).run("read", lambda: runs.append(file.read_text()))
+    assert runs == ["one", "two"]
