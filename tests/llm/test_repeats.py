@@ -106,7 +106,7 @@ def test_awkward_rows_and_other_columns(spark, remove, spans_of):
     result = remove(docs.withColumn("removed_words", docs.lang))
     assert result.columns == [*docs.columns, "removed_words", "removed_spans"]
     assert outcomes(result) == scanned(awkward_rows(), spans_of)
-    untouched = {row.doc_id: (row.text, row.spans, row.tags) for row in result.where("doc_id between 1 and 3").collect()}
+    untouched = {row.doc_id: (row.text, row.spans, row.tags) for row in result.where("doc_id in (1, 2, 3)").collect()}
     assert untouched == {row[0]: (row[1], "spans", {"key": 1}) for row in awkward_rows()[:3]}
 
 
