@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
-from nextpick.runtime import checkpoint, checkpoint_and_measure
+from nextpick.runtime import checkpoint, checkpoint_and_measure, log
 
 BROADCAST_BYTES_SETTING = "spark.nextpick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -17,7 +18,13 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 ESTIMATE_MARGIN = 32
 
 ROWS_PER_SALT = 500_000
-MAX_HOT_KEYS = 100_000
+# Keys are counted on a sample that holds this many rows of a key that just fills one salt.
+SAMPLED_PER_SALT = 100
+# The most keys whose number of salts is broadcast: 16 MB.
+MAX_HOT_KEYS = 1 << 20
+
+# Steps of a plan that cost less to repeat than to store.
+_NARROW_STEPS = {"Project", "Filter", "Generate", "Union"}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,13 +32,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def measure_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+def measure_for_broadcast(table: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
     """The table to use in place of ``table``, and whether it is small enough to broadcast.
 
     A table whose files are tiny beside the limit passes at once. Spark cannot tell how small an aggregate of a
     huge input is, so any other table is checkpointed and its uncompressed bytes are counted.
     """
-    limit = broadcast_limit(table.sparkSession)
+    limit = limit or broadcast_limit(table.sparkSession)
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate * ESTIMATE_MARGIN <= limit:
         return table, True
@@ -55,13 +62,15 @@ def _payload_bytes(field: StructField) -> Column | None:
     return None
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", limit: int | None = None
+) -> DataFrame:
     """Join without shuffling ``rows`` if ``table`` is small enough to broadcast, else with hot keys salted.
 
-    ``how`` is 'left', 'inner', 'semi' or 'anti'.
+    ``how`` is 'left', 'inner', 'semi' or 'anti'. ``limit`` takes the place of the session's broadcast limit.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    stored, small = measure_for_broadcast(table)
+    stored, small = measure_for_broadcast(table, limit)
     return rows.join(F.broadcast(stored), keys, how) if small else salted_join(rows, stored, keys, how)
 
 
@@ -70,17 +79,36 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each frequent key of ``rows`` over as many tasks as its count calls for.
 
-    Only the hashes of the ``MAX_HOT_KEYS`` most frequent keys are broadcast; all other keys join unsalted.
+    ``rows`` is read twice, so it is stored first unless it comes straight from a scan.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = checkpoint(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    if not _is_scan(rows._jdf.queryExecution().optimizedPlan()):
+        rows = checkpoint(rows)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))
+    hot = _hot_keys(rows.select(key_hash.alias("_key")), rows_per_salt)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_scan(plan: JavaObject) -> bool:
+    children = [plan.children().apply(number) for number in range(plan.children().size())]
+    return not children or (plan.nodeName() in _NARROW_STEPS and all(map(_is_scan, children)))
+
+
+def _hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame:
+    """``(_key, _salts)`` of the keys that need several salts. Should they be too many, all salts are made larger."""
+    share = min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    counts = keys.sample(share, seed=0).groupBy("_key").agg((F.count("*") / share).alias("_rows"))
+    while True:
+        counts, measured = checkpoint_and_measure(counts.where(F.col("_rows") > rows_per_salt), keys=F.count("*"))
+        if measured["keys"] <= MAX_HOT_KEYS:
+            return counts.select("_key", F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
+        rows_per_salt *= 2
+        log.warning("%d keys are frequent, so a salt now takes %d rows", measured["keys"], rows_per_salt)

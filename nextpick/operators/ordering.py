@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint
 
+# The runs' offsets are broadcast up to this size, a million runs or so, as a shuffle would undo the sorted layout.
+MAX_OFFSET_BYTES = 64 << 20
+
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
@@ -39,19 +41,25 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, resta
     return number_runs(ranged.withColumn("_range", F.spark_partition_id()), ["_range"], name, restart).drop("_range")
 
 
-def number_runs(rows: DataFrame, run: Sequence[str], name: str, restart: str | None = None) -> DataFrame:
+def number_runs(
+    rows: DataFrame, run: Sequence[str], name: str, restart: str | None = None, only: Column | None = None
+) -> DataFrame:
     """Number rows that already lie in order within each ``run``: a partition or a split of a file.
 
-    Only one count per run is collected and broadcast, which is no more than Spark keeps to schedule the tasks.
+    With ``only``, the other rows are counted but neither stored nor returned. The running total passes over one
+    count per run, which is less than Spark keeps to schedule the tasks.
     """
-    run = [restart, *run] if restart else list(run)
-    stored = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
-    runs = stored.groupBy(*run).agg(F.min("_id").alias("_first"), F.count("*").alias("_rows")).toArrow()
-    runs = runs.sort_by([(column, "ascending") for column in run])
-
-    numbered, shifts = Counter(), []
-    for entry in runs.to_pylist():
-        shifts.append(numbered[entry.get(restart)] - entry["_first"])
-        numbered[entry.get(restart)] += entry["_rows"]
-    offsets = rows.sparkSession.createDataFrame(runs.select(run).append_column("_shift", pa.array(shifts, pa.int64())))
-    return stored.join(F.broadcast(offsets), run).select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    restarts, ids = [restart] if restart else [], rows.withColumn("_id", F.monotonically_increasing_id())
+    run = [*restarts, *run]
+    if only is None:
+        stored = wanted = checkpoint(ids).withColumn("_rows", F.lit(1))
+    else:
+        groups = ids.groupBy(*run, F.when(only, F.struct(*ids.columns)).alias("_row"))
+        stored = checkpoint(groups.agg(F.min("_id").alias("_id"), F.count("*").alias("_rows")))
+        wanted = stored.where(F.col("_row").isNotNull()).select("_row.*")
+
+    runs = stored.groupBy(*run).agg(F.min("_id").alias("_id"), F.sum("_rows").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(*restarts).orderBy(*run)) - F.col("_rows")
+    offsets = runs.select(*run, (before - F.col("_id")).alias("_shift"))
+    shifted = lookup(wanted, offsets, run, "inner", MAX_OFFSET_BYTES)
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
