@@ -1,89 +1,87 @@
 """The long-run distribution of a reader who follows observed transitions and sometimes jumps anywhere.
 
-The shares are proportional to the solution of ``rank = 1 + inflow(rank)``. It is found by block Jacobi iteration:
-articles are hashed into blocks of bounded size, each task solves its block given the flow that arrives from the
-others, and a join carries that flow between passes. Memory per task is fixed, and blocks multiply with the graph.
+The shares are proportional to the solution of ``rank = 1 + inflow(rank)``, which is found by iterating it. A pass
+joins the ranks to the edges that leave each article, and sums what arrives. The sum is partial before its shuffle,
+so a hub's incoming edges stay spread out, and the outgoing edges of a hub are dealt into several parts.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.operators.blocks import block_of
 from nextpick.operators.examples import LABEL
-from nextpick.operators.joins import lookup
+from nextpick.operators.joins import ROWS_PER_SALT, lookup
 from nextpick.runtime import checkpoint, checkpoint_and_measure, log
 
 DAMPING = 0.85
-EDGES_PER_BLOCK = 2_000_000
-MAX_PASSES = 300
-BLOCK_TOLERANCE = 1e-13
+TOLERANCE = 1e-10
 
-_SOLVED = "content_id string, departures long, block long, rank double, change double"
+# The passes of one query share one shuffle of the edges.
+PASSES_PER_CHECKPOINT = 6
 
 
 def walk_shares(
-    counts: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
+    counts: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, edges_per_part: int = ROWS_PER_SALT
 ) -> DataFrame:
     """``(content_id, share)`` from ``(content_id, next_content_id, transitions)``.
 
-    Passes go on until no article's rank changes by more than the fraction ``tolerance``.
+    Passes go on until the change that is still to come, judged by the last, is below the fraction ``tolerance``
+    of every article's share.
     """
-    counts, measured = checkpoint_and_measure(counts, edges=F.count("*"))
-    blocks = max(1, -(-measured["edges"] // edges_per_block))
-    articles = checkpoint(_articles(counts).withColumn("block", block_of("content_id", blocks)))
-    edges = lookup(counts, articles, "content_id").select(
-        F.col("content_id").alias("source"),
-        F.col(LABEL).alias("content_id"),
-        (damping * F.col("transitions") / F.col("departures")).alias("chance"),
-        block_of(LABEL, blocks).alias("block"),
-        (F.col("block") == block_of(LABEL, blocks)).alias("inside"),
-    )
-    inside = checkpoint(edges.where("inside"))
-    across, crossing = checkpoint_and_measure(edges.where("not inside"), edges=F.count("*"))
+    counts = checkpoint(counts)
+    articles = checkpoint(_articles(counts, edges_per_part))
+    edges = checkpoint(_edges(counts, articles, damping))
 
     rank = F.col("rank")
-    ranks, scale = articles.withColumn("rank", F.lit(1.0)), 1.0
-    for pass_no in range(MAX_PASSES):
-        scaled = ranks.withColumn("rank", rank * scale).select(*articles.columns, "rank")
-        solved = _with_inflow(scaled, across).groupBy("block").cogroup(inside.groupBy("block"))
+    ranks = articles.withColumn("rank", F.lit(1.0))
+    # The error shrinks by the damping at least, so by then only rounding could keep it above the tolerance.
+    enough = math.ceil(math.log(tolerance * 2**-64) / math.log(damping))
+    for passes in range(PASSES_PER_CHECKPOINT, enough + PASSES_PER_CHECKPOINT, PASSES_PER_CHECKPOINT):
+        for _ in range(PASSES_PER_CHECKPOINT):
+            ranks = _flow(ranks, edges)
         ranks, measured = checkpoint_and_measure(
-            solved.applyInArrow(_solve_block, _SOLVED),
-            change=F.max("change"),
+            ranks,
+            change=F.max(F.abs(F.col("before") / rank - 1)),
             total=F.sum(rank),
             # In the solution, the rank that leaves by jumps averages 1. Restoring that removes the slowest error.
             jumps=F.avg(rank * F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)),
         )
-        if not crossing["edges"] or measured["change"] <= tolerance:
-            log.info("The walk settled after %d passes over %d blocks", pass_no + 1, blocks)
+        if (measured["change"] or 0) * damping / (1 - damping) <= tolerance:
+            log.info("The walk settled after %d passes", passes)
             return ranks.select("content_id", (rank / F.lit(measured["total"])).alias("share"))
-        scale = 1 / measured["jumps"]
-    raise ArithmeticError(f"The walk did not settle within {MAX_PASSES} passes.")
-
+        ranks = ranks.withColumn("rank", rank / measured["jumps"])
+    raise ArithmeticError(f"A tolerance of {tolerance} is finer than the arithmetic.")
 
-def _articles(counts: DataFrame) -> DataFrame:
-    """The articles on either side of a transition, with their number of ``departures``."""
-    ends = counts.select("content_id", "transitions").union(counts.select(LABEL, F.lit(0)))
-    return ends.groupBy("content_id").agg(F.sum("transitions").alias("departures"))
 
+def _articles(counts: DataFrame, edges_per_part: int) -> DataFrame:
+    """The articles on either side of a transition, with their ``departures`` and the ``parts`` of their edges."""
+    leaving = counts.select("content_id", "transitions", F.lit(1).alias("edges"))
+    ends = leaving.union(counts.select(LABEL, F.lit(0), F.lit(0))).groupBy("content_id")
+    parts = F.floor(F.sum("edges") / edges_per_part) + 1
+    return ends.agg(F.sum("transitions").alias("departures"), parts.alias("parts"))
 
-def _with_inflow(ranks: DataFrame, edges: DataFrame) -> DataFrame:
-    carried = lookup(edges, ranks.select(F.col("content_id").alias("source"), "rank"), "source", "inner")
-    inflow = carried.groupBy("content_id").agg(F.sum(F.col("chance") * F.col("rank")).alias("inflow"))
-    return ranks.join(inflow, "content_id", "left").fillna({"inflow": 0.0})
 
-
-def _solve_block(articles: pa.Table, edges: pa.Table) -> pa.Table:
-    source, target = (np.asarray(pc.index_in(edges[end], articles["content_id"])) for end in ("source", "content_id"))
-    chance, given = np.asarray(edges["chance"]), 1 + np.asarray(articles["inflow"])
-    rank = before = np.asarray(articles["rank"])
-    for _ in range(MAX_PASSES):
-        previous, rank = rank, given + np.bincount(target, chance * rank[source], len(rank))
-        if np.abs(rank / previous - 1).max() <= BLOCK_TOLERANCE:
-            break
-    solved = articles.select(["content_id", "departures", "block"]).append_column("rank", [rank])
-    return solved.append_column("change", [np.abs(rank / before - 1)])
+def _edges(counts: DataFrame, articles: DataFrame, damping: float) -> DataFrame:
+    """The transitions with their ``chance``, and a loop of chance 0 that carries each article through a pass."""
+    moves = lookup(counts, articles, "content_id").select(
+        "content_id",
+        F.pmod(F.xxhash64(LABEL), "parts").alias("part"),
+        LABEL,
+        (damping * F.col("transitions") / F.col("departures")).alias("chance"),
+    )
+    loops = articles.withColumns({"part": F.lit(0), LABEL: F.col("content_id"), "chance": F.lit(0.0)})
+    return moves.unionByName(loops, allowMissingColumns=True)
+
+
+def _flow(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+    """One pass: each article's new ``rank``, and its rank ``before``."""
+    sent = ranks.select("content_id", "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    arriving = edges.join(sent.hint("shuffle_hash"), ["content_id", "part"]).groupBy(F.col(LABEL).alias("content_id"))
+    return arriving.agg(
+        (1 + F.sum(F.col("chance") * F.col("rank"))).alias("rank"),
+        F.max(F.when(F.col("parts").isNotNull(), F.col("rank"))).alias("before"),
+        *(F.max(name).alias(name) for name in ("departures", "parts")),
+    )
