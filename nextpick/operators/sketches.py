@@ -18,8 +18,8 @@ LOG_REGISTERS = 14
 # Tracking this many items bounds the error of a frequent-items count at about 0.02% of all rows.
 TRACKED_ITEMS = 10_000
 
-# A quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4096
 
 # Summaries of a whole table are merged in two steps, so that no task receives one from every partition.
 MERGE_GROUPS = 256
@@ -71,10 +71,13 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 def even_boundaries(rows: DataFrame, column: str, buckets: int) -> DataFrame:
     """``(boundary_no, boundary)``: values that cut ``column`` into equal shares."""
-    quantiles = F.percentile_approx(column, [number / buckets for number in range(1, buckets)], QUANTILE_ACCURACY)
-    # These summaries can only be merged in one step, so there is one per core rather than one per file.
-    values = rows.select(column).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    listed = values.agg(quantiles.alias("all")).select(F.posexplode("all").alias("position", "boundary"))
+    values = _merge_groups(rows.select(column).dropna())
+    partial = values.groupBy("_group").agg(F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE).alias("sketch"))
+    ranks = F.array(*(F.lit(number / buckets) for number in range(1, buckets)))
+    # Grouping by a constant gives no row for an empty table, whose sketch has no quantiles.
+    merged = partial.groupBy(F.lit("all")).agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    listed = merged.select(F.posexplode(quantiles).alias("position", "boundary"))
     return listed.select((F.col("position") + 1).cast("long").alias("boundary_no"), "boundary")
 
 
