@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.articles import clean_title, custom_dimension, first_author, greatest_first, months_since_epoch
 from nextpick.operators.ordering import latest
-from nextpick.operators.successors import with_next
+from nextpick.operators.successors import ROWS_PER_SLICE, is_cut, with_next
 
 # The custom-dimension index under which the site tags each article field.
 DIMENSIONS = {"content_id": 10, "category": 7, "title": 6, "author_list": 2, "article_date": 4}
@@ -18,6 +18,8 @@ PAGE = "PAGE"
 READ_ORDER = ("hit_time", "visit_id", "hit_number", "content_id")
 VIEW_ORDER = ("viewed_at", "visit_id", "hit_number", "content_id")
 
+SESSIONS_PER_SAMPLE = 50
+
 
 def flatten_hits(sessions: DataFrame, dimensions: Mapping[str, int] = DIMENSIONS) -> DataFrame:
     """One row per hit, with the session's own columns and the custom dimensions as named columns."""
@@ -59,13 +61,24 @@ def site_history(hits: DataFrame) -> DataFrame:
     return clean_article_fields(article_reads(hits))
 
 
-def next_content(reads: DataFrame) -> DataFrame:
+def read_order(reads: DataFrame) -> list[str]:
+    """The columns that order a visitor's reads, followed by those that tell copies of a read apart."""
+    return [*READ_ORDER, *(name for name in ("exported_at", "copy_id") if name in reads.columns)]
+
+
+def sampled_cuts(sessions: DataFrame) -> DataFrame:
+    """Cuts for :func:`next_content`, from a sample of the sessions, so that few hits are flattened to find them."""
+    reads = article_reads(flatten_hits(sessions.sample(1 / SESSIONS_PER_SAMPLE, seed=0)))
+    return reads.where(is_cut(read_order(reads), ROWS_PER_SLICE // SESSIONS_PER_SAMPLE))
+
+
+def next_content(reads: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
     """Every read but a visitor's last, with the ``next_content_id`` they read next by hit time, reloads included.
 
-    Hit times count from the start of a visit, so the visits of one visitor interleave.
+    Hit times count from the start of a visit, so the visits of one visitor interleave. ``cuts`` are a few of the
+    reads, at which a long history may be divided between tasks.
     """
-    copies = [name for name in ("exported_at", "copy_id") if name in reads.columns]
-    paired = with_next(reads, "visitor_id", [*READ_ORDER, *copies], ["content_id"])
+    paired = with_next(reads, "visitor_id", read_order(reads), ["content_id"], cuts=cuts)
     return paired.where(F.col("next_content_id").isNotNull())
 
 

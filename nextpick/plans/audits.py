@@ -50,7 +50,7 @@ def validate_example_files(
     pattern: str = "*",
 ) -> DataFrame:
     """Quarantine the CSV lines that are broken or whose label is no class of the model, each with its reason."""
-    decoded = ExampleFiles(spark, data_dir, examples_dir, pattern).lines
+    decoded = ExampleFiles(spark, data_dir, examples_dir, pattern).lines()
     labelled = vocabulary.encode_labels(fill_defaults(decoded), read_stored_vocabularies(spark, data_dir))
     reason = F.coalesce("reason", F.when(F.col("label_no") == vocabulary.UNKNOWN_LABEL, "unknown_label"))
     failing = labelled.select("line_id", "file_name", "line_text", reason.alias("reason")).dropna(subset="reason")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.operators.examples import EXAMPLE_FIELDS, decode_lines, fill_defaults
 from nextpick.sources import schemas
+from nextpick.sources.folders import Folder
 from nextpick.sources.tables import quarantine, read_table, replacing
-from nextpick.sources.text_files import BYTE_ORDER_MARK, read_lines
+from nextpick.sources.text_files import BYTE_ORDER_MARK, file_columns, number_lines, read_lines
 
 TRAINING_FILES = "training_set*"
 TEST_FILES = "test_set*"
@@ -61,29 +62,49 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
 
 
+def _read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The decoded records of the matching sets that this library wrote, and the decoded lines of all other matches."""
+    sets = Folder(spark, folder).matching(f"set={pattern}")
+    if not sets:
+        return decode_lines(read_lines(spark, [f"{folder}/{pattern}"]))
+    records = _reader(spark).schema(schemas.EXAMPLES).csv(sets, recursiveFileLookup=True)
+    text = F.to_csv(F.struct(*EXAMPLE_FIELDS), CSV_DIALECT).alias("line_text")
+    decoded = records.select(text, *file_columns(), *EXAMPLE_FIELDS, F.lit(None).cast("string").alias("reason"))
+    others = [path for path in Folder(spark, folder).matching(pattern) if path not in sets]
+    return decoded.unionByName(decode_lines(read_lines(spark, others))) if others else decoded
+
+
 class ExampleFiles:
     """The lines of the example files whose names match ``pattern``, in which ``*`` and ``?`` are wildcards.
 
     They come from the folder ``examples_dir`` if one is named, else from the ``example_lines`` table in ``data_dir``.
-    A matching sub-folder, also one from :func:`write_sets`, stands for the files in it.
-    Each line stands alone, so files can be split anywhere and a broken line spoils no other.
+    A matching sub-folder stands for the files in it. Each line stands alone, so files can be split anywhere and
+    a broken line spoils no other. The sub-folders of :func:`write_sets` are known to be sound, and there a record
+    counts as one line even if a field holds line breaks.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, examples_dir: str | None, pattern: str):
+        self._pattern = pattern
         if examples_dir:
-            lines = read_lines(spark, f"{examples_dir}/{{{pattern},set={pattern}}}")
+            self._lines = _read_folder(spark, examples_dir, pattern)
         else:
             # The prefix is implied by the pattern, but only the prefix can be pushed down to Parquet.
             name, prefix = F.col("file_name"), re.split(r"[*?]", pattern)[0]
             matches = name.startswith(prefix) & name.like(pattern.translate(_GLOB_TO_LIKE))
-            lines = read_table(spark, data_dir, "example_lines").where(matches)
-        self.lines, self._pattern = decode_lines(lines), pattern
+            self._lines = decode_lines(read_table(spark, data_dir, "example_lines").where(matches))
+
+    def lines(self, only: Column | None = None) -> DataFrame:
+        """All lines or ``only`` some: ``line_id``, ``file_name``, ``line_text``, the seven fields and ``reason``."""
+        if "line_id" not in self._lines.columns:
+            return number_lines(self._lines, only)
+        return self._lines if only is None else self._lines.where(only)
 
-    def examples(self) -> DataFrame:
-        """``line_id``, ``file_name`` and the seven fields of the valid lines, with defaults filled in."""
-        return fill_defaults(self.lines.where(F.col("reason").isNull()).drop("line_text", "reason"))
+    def examples(self, numbered: bool = False) -> DataFrame:
+        """``file_name`` and the seven filled fields of the valid lines; if ``numbered``, also their ``line_id``."""
+        valid = (self.lines() if numbered else self._lines).where(F.col("reason").isNull())
+        return fill_defaults(valid.select(*["line_id"] * numbered, "file_name", *EXAMPLE_FIELDS))
 
     def report_broken(self, path: str) -> DataFrame:
         """Write the other lines with their ``reason``, and log how many there are."""
-        broken = self.lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_text", "reason")
+        broken = self.lines(F.col("reason").isNotNull()).select("line_id", "file_name", "line_text", "reason")
         return quarantine(broken, path, f"broken lines in the files matching '{self._pattern}'")

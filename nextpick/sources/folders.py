@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,6 +45,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The entries that match a glob and that Spark does not hide, as paths escaped for Spark's readers."""
+        found = self._files.globStatus((self / pattern)._location) or []
+        paths = (status.getPath() for status in found)
+        visible = (path.toString() for path in paths if not path.getName().startswith(("_", ".")))
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in visible]
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._location).getLength()

@@ -44,21 +44,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session export, with only the fields that analyses use."""
-    return read_parquet(spark, table_path(data_dir, "web_sessions"), schemas.SESSIONS)
-
-
-def read_hits(spark: SparkSession, data_dir: str, copy_ids: bool = False) -> DataFrame:
-    """Every hit of the session export, with the article dimensions as columns.
+def read_sessions(spark: SparkSession, data_dir: str, copy_ids: bool = False) -> DataFrame:
+    """The session export, with only the fields that analyses use.
 
     With ``copy_ids``, a column ``copy_id`` tells identical sessions apart by their place in the files. Jobs that
     put hits in order use it to share even a huge group of copies between tasks.
     """
-    sessions = read_sessions(spark, data_dir)
+    sessions = read_parquet(spark, table_path(data_dir, "web_sessions"), schemas.SESSIONS)
     if copy_ids:
         sessions = sessions.withColumn("copy_id", F.hash("_metadata.file_path", "_metadata.row_index"))
-    return flatten_hits(sessions)
+    return sessions
+
+
+def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit of the session export, with the article dimensions as columns."""
+    return flatten_hits(read_sessions(spark, data_dir))
 
 
 def read_filled_examples(spark: SparkSession, data_dir: str) -> DataFrame:

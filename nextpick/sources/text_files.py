@@ -12,24 +12,29 @@ from nextpick.sources.tables import read_table, replacing
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# The columns that put the splits of some files in order.
+READING_ORDER = ("file_order", "split_start")
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line, with its file and columns that put the files' splits in reading order."""
-    path = F.col("_metadata.file_path")
+
+def file_columns() -> list[Column]:
+    """For a scan of files: ``file_name``, and the columns of ``READING_ORDER``."""
     # Spark pads part numbers to five digits only, so longer ones would sort too early.
-    ordered_path = F.regexp_replace(path, r"/part-(\d{5}\D[^/]*)\z", "/part-0$1")
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.col("value").alias("line_text"),
+    ordered_path = F.regexp_replace("_metadata.file_path", r"/part-(\d{5}\D[^/]*)\z", "/part-0$1")
+    return [
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         ordered_path.alias("file_order"),
         F.col("_metadata.file_block_start").alias("split_start"),
-    )
+    ]
+
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every ``line_text`` of the files at or below the given paths or globs, with the :func:`file_columns`."""
+    return spark.read.text(paths, recursiveFileLookup=True).select(F.col("value").alias("line_text"), *file_columns())
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``(line_id, file_name, line_text)`` of the files matching a glob; ``line_id`` rises in file order."""
-    numbered = number_runs(_lines(spark, [pattern]), ["file_order", "split_start"], "line_id")
-    return numbered.select("line_id", "file_name", "line_text")
+def number_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
+    """Add ``line_id``, which counts from 0 in file order. That stores the lines, or ``only`` those asked for."""
+    return number_runs(lines, READING_ORDER, "line_id", only=only).drop(*READING_ORDER)
 
 
 def write_vocabularies(vocabularies: DataFrame, folder: str) -> None:
@@ -53,10 +58,10 @@ def read_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     names = [f"vocabulary={name}" if written else f"{name}.txt" for name in VOCABULARIES]
     if not written and not set(names) <= set(present):
         raise FileNotFoundError(f"{folder} holds neither completely written vocabularies nor {', '.join(names)}")
-    lines = _lines(spark, [folder] if written else [f"{folder}/{name}" for name in names])
+    lines = read_lines(spark, [folder] if written else [f"{folder}/{name}" for name in names])
     name_in_path = r"/vocabulary=(\w+)/[^/]+\z" if written else r"/(\w+)\.txt\z"
     lines = lines.withColumn("vocabulary", F.regexp_extract("file_order", name_in_path, 1))
-    numbered = number_runs(lines, ["file_order", "split_start"], "line_no", restart="vocabulary")
+    numbered = number_runs(lines, READING_ORDER, "line_no", restart="vocabulary")
     return numbered.select("vocabulary", F.col("line_text").alias("entry"), "line_no")
 
 

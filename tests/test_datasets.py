@@ -9,15 +9,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from nextpick.functions.fingerprint import fingerprint64
+from nextpick.operators import clickstream
 from nextpick.operators.examples import assign_batches
 from nextpick.operators.vocabulary import extend_vocabularies
 from nextpick.plans import audits, datasets, examples, predictions
+from nextpick.plans.datasets_sql import HELD_OUT_SET, TRAINING_SET
 from nextpick.sources import schemas
-from nextpick.sources.example_files import read_examples, write_examples
+from nextpick.sources.example_files import ExampleFiles, read_examples, write_examples
 from nextpick.sources.tables import SchemaError, read_hits, read_table
-from nextpick.sources.text_files import read_lines, read_vocabularies, write_vocabularies
+from nextpick.sources.text_files import number_lines, read_lines, read_vocabularies, write_vocabularies
 from tests.awkward_tables import TEXTS
-from tests.helpers import bag, frame, hit, session, write_input
+from tests.helpers import assert_matches_sql, bag, frame, hit, session, write_input
 
 
 @pytest.fixture
@@ -128,7 +130,9 @@ def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path):
     names = ["part-99999-a b+.txt", "part-100000-a b+.txt"]
     for number, name in enumerate(names):
         (tmp_path / name).write_text("".join(f"{line}\n" for line in range(400 * number, 400 * number + 400)))
-    assert bag(read_lines(small_splits, f"{tmp_path}/*")) == bag([(n, names[n // 400], str(n)) for n in range(800)])
+    lines, expected = read_lines(small_splits, [f"{tmp_path}/*"]), [(str(n), names[n // 400], n) for n in range(800)]
+    assert bag(number_lines(lines)) == bag(expected)
+    assert bag(number_lines(lines, only=F.col("line_text").endswith("99"))) == bag(expected[99::100])
 
 
 def test_example_files_are_read_by_pattern_and_broken_lines_reported(spark, tmp_path):
@@ -185,6 +189,35 @@ def test_fingerprint_split_of_sessions_moves_examples_but_keeps_them_all(spark,
     assert len(rows) == dict(audits.hit_filter_audit(spark, awkward_dir).drop("share").collect())["example"]
     assert all((side == "test") == (abs(fingerprint) % 10 == 9) for side, fingerprint in rows)
 
+    as_written = split.replace("", None)
+    assert_matches_sql(as_written.drop("set_name"), f"({TRAINING_SET}) UNION ALL ({HELD_OUT_SET})", awkward_dir)
+    exported = datasets.export_test_set(spark, awkward_dir, split_hash="fingerprint")
+    assert bag(exported) == bag(as_written.where("set_name = 'test'").drop("set_name"))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_every_built_example_is_read_back_beside_foreign_files(spark, data_root, awkward_dir, tmp_path, tables):
+    data_dir, folder = f"{data_root}/sf0.1" if tables == "sample" else awkward_dir, f"{tmp_path}/examples"
+    records = {row[0]: row["records"] for row in datasets.build_datasets(spark, data_dir, str(tmp_path)).collect()}
+    assert_matches_sql(read_examples(spark, f"{folder}/set=test_set"), HELD_OUT_SET, data_dir)
+    training = ExampleFiles(spark, "", folder, "training_set*").examples()
+    assert training.count() == records["training_set"] and training.where(F.col("title").contains("\n")).count() > 0
+
+    (tmp_path / "examples/foreign.csv").write_text('a,b,c,d,e,1,f\ntorn,"line\n')
+    everything = ExampleFiles(spark, "", folder, "*").lines()
+    counts = everything.agg(F.count_distinct("line_id"), F.count("line_text"), F.count("reason")).first()
+    assert counts == (records["training_set"] + records["test_set"] + 2,) * 2 + (1,)
+
+
+def test_cuts_from_sampled_sessions_spread_a_crawler_and_change_no_example(spark_without_broadcasts, monkeypatch):
+    monkeypatch.setattr(clickstream, "ROWS_PER_SLICE", 100)
+    rows = [session(n, "crawler", [hit(1, 2 * n + 1, f"{n}a"), hit(2, 2 * n + 2, f"{n}b")]) for n in range(3000)]
+    paired = datasets.split_examples(frame(spark_without_broadcasts, rows, schemas.TABLES["web_sessions"]))
+    found = paired.select("content_id", "next_content_id", F.spark_partition_id()).collect()
+    ids = [f"{n}{letter}" for n in range(3000) for letter in "ab"]
+    assert bag([row[:2] for row in found]) == bag(list(zip(ids, ids[1:])))
+    assert max(bag([row[2:] for row in found]).values()) < 3300
+
 
 def test_training_feed_is_a_fresh_shuffle_per_epoch(spark, data_root):
     feed = sorted(examples.training_batches(spark, f"{data_root}/sf0.001").collect(), key=lambda row: row["slot"])

@@ -9,7 +9,7 @@ import pytest
 from nextpick import cli
 from nextpick.plans import audits, datasets, examples, films, predictions
 from nextpick.sources.example_files import ExampleFiles
-from nextpick.sources.tables import read_hits
+from nextpick.sources.tables import read_sessions
 from tests.helpers import plan_of
 
 
@@ -18,7 +18,7 @@ def shuffles(plan: str) -> int:
 
 
 def test_examples_take_one_shuffle_and_no_python(spark, data_root):
-    plan = plan_of(datasets.split_examples(read_hits(spark, f"{data_root}/sf0.1", copy_ids=True)))
+    plan = plan_of(datasets.split_examples(read_sessions(spark, f"{data_root}/sf0.1", copy_ids=True)))
     assert shuffles(plan) == 1
     assert re.search(r"Exchange hashpartitioning\(visitor_id#\d+, _slice#\d+", plan)
     assert "Python" not in plan and "Arrow" not in plan
