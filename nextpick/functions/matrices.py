@@ -28,6 +28,17 @@ def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Arra
     return np.asarray(pc.list_parent_indices(lists)), pc.list_flatten(lists)
 
 
+def bounds_of(counts: np.ndarray) -> np.ndarray:
+    """Where each of several adjacent runs starts, followed by the end of the last."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every element of adjacent runs of the given lengths: its run, and its place in that run."""
+    runs = np.repeat(np.arange(len(counts)), counts)
+    return runs, np.arange(len(runs)) - bounds_of(counts)[runs]
+
+
 def in_slices(batch: pa.RecordBatch, cells_per_row: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into non-empty slices that each need at most ``MATRIX_CELLS`` cells, or a single row."""
     step = max(1, MATRIX_CELLS // max(1, cells_per_row))
@@ -51,7 +62,7 @@ def best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def count_above(scores: np.ndarray, rows: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each threshold, how many scores of its row are strictly greater. ``rows`` must be ascending."""
+    """How many scores are strictly above each threshold. ``thresholds[i]`` concern ``rows[i]``, which ascend."""
     per_row = np.split(thresholds, np.searchsorted(rows, np.arange(1, len(scores))))
     at_most = [np.searchsorted(ordered, own, side="right") for ordered, own in zip(np.sort(scores), per_row)]
     return scores.shape[1] - np.concatenate(at_most)

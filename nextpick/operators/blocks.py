@@ -16,6 +16,10 @@ from nextpick.runtime import checkpoint
 
 ROWS_PER_TASK = 50_000
 
+# A task scores about this many pairs, or more if there would be more tasks than Spark schedules well.
+PAIRS_PER_TASK = 1 << 29
+MAX_TASKS = 1 << 17
+
 # Takes some rows of one block and the catalogue's whole block, and yields result rows.
 BlockFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
@@ -30,15 +34,20 @@ def every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
 
 
-def map_blocks(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
+def map_blocks(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str, pairs: int) -> DataFrame:
     """Apply ``function`` to all rows, each with the catalogue entries of the same ``block``.
 
     The caller bounds the size of a catalogue block; a block may have any number of rows. A catalogue within the
-    broadcast limit goes to the rows where they are. A larger one is shuffled, with a copy of each block for every
+    broadcast limit goes to the rows. A larger one is shuffled, with a copy of each block for every
     ``ROWS_PER_TASK`` of its rows. Either way, rows and results stream through the task.
+
+    Few bytes of rows can be much work, so the tasks follow ``pairs``: about how many rows and entries will meet.
     """
+    tasks = min(max(pairs // PAIRS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism), MAX_TASKS)
     stored, small = measure_for_broadcast(catalogue)
-    return (_map_broadcast if small else _map_shuffled)(rows, stored, function, schema)
+    if small:
+        return _map_broadcast(rows.repartition(tasks), stored, function, schema)
+    return _map_shuffled(rows, stored, function, schema, tasks)
 
 
 def _split(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -63,7 +72,7 @@ def _map_broadcast(rows: DataFrame, catalogue: DataFrame, function: BlockFunctio
     return (rows.sortWithinPartitions("block") if len(by_block) > 1 else rows).mapInArrow(apply, schema)
 
 
-def _map_shuffled(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
+def _map_shuffled(rows: DataFrame, catalogue: DataFrame, function: BlockFunction, schema: str, tasks: int) -> DataFrame:
     packed = checkpoint(rows.select("block", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
     slices = packed.groupBy("block").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("slices"))
     # A unit of work is one slice of a block's rows. Its number has the block in the upper half.
@@ -83,5 +92,5 @@ def _map_shuffled(rows: DataFrame, catalogue: DataFrame, function: BlockFunction
                     yield from function(pa.record_batch(own), pa.record_batch(pa.concat_arrays(block)))
 
     # Within a unit, the catalogue entries sort before the rows.
-    units = spread.unionByName(repeated, allowMissingColumns=True).repartition("unit")
+    units = spread.unionByName(repeated, allowMissingColumns=True).repartition(tasks, "unit")
     return units.sortWithinPartitions("unit", F.col("row").isNotNull()).mapInArrow(apply, schema)

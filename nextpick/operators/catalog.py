@@ -20,10 +20,18 @@ _TAGS = {"title": "title", "category": "category", "author": "author_list", "mon
 
 def article_facts(hits: DataFrame, facts: Sequence[str] = FACTS) -> DataFrame:
     """Per ``content_id``, the non-null value of each fact on most of its page hits; the greatest on ties."""
+    return prevailing_facts(count_variants(hits, facts), facts)
+
+
+def count_variants(hits: DataFrame, facts: Sequence[str], *by: str) -> DataFrame:
+    """The ``page_hits`` per article, combination of the tags behind ``facts``, and value of ``by``."""
     tags = [_TAGS[fact] for fact in facts]
-    variants = page_hits(hits, "content_id").groupBy("content_id", *tags).agg(F.count("*").alias("page_hits"))
-    votes = _votes(variants, facts, ["page_hits"])
-    return votes.groupBy("content_id").agg(*(_prevailing(fact) for fact in facts))
+    return page_hits(hits, "content_id").groupBy("content_id", *tags, *by).agg(F.count("*").alias("page_hits"))
+
+
+def prevailing_facts(variants: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """:func:`article_facts` from the result of :func:`count_variants`."""
+    return _votes(variants, facts, ["page_hits"]).groupBy("content_id").agg(*(_prevailing(fact) for fact in facts))
 
 
 def article_catalog(hits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from given centres, refills empty cells, and gives the same grouping however the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,6 @@ from pyspark.sql.types import StructType
 from nextpick.functions.matrices import in_slices, to_matrix
 from nextpick.operators.reduction import sum_over_partitions
 
-MAX_CENTRE_VALUES = 1 << 22
-
 # Centres keep this many decimals, so that the order in which a mean was summed cannot tip a tie.
 CENTRE_DECIMALS = 10
 SAME_POINT = 1e-16
@@ -38,15 +37,17 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres**2).sum(axis=1) / 2
 
 
-def lloyd(points: DataFrame, centres: np.ndarray, max_steps: int, settled: float, refill: bool = True) -> Clustering:
+def lloyd(
+    points: DataFrame, centres: np.ndarray, settled: float, steps: int | None = None, refill: bool = True
+) -> Clustering:
     """Improve ``centres`` until at most the share ``settled`` of the points is nearer to another cell's mean.
 
-    With ``refill``, a cell stays empty only if there are fewer distinct vectors than cells.
+    Every step lowers the squared distances, so that point is always reached; ``steps`` is for callers who need
+    only rough cells. With ``refill``, a cell stays empty only if there are fewer distinct vectors than cells.
+    What is broadcast is as large as two rows of the table per cell.
     """
-    if centres.size > MAX_CENTRE_VALUES:
-        raise ValueError(f"{len(centres)} centres of {centres.shape[1]} values are too many to broadcast.")
     current, _ = _assign(points, centres, centres)
-    for _ in range(max_steps):
+    for _ in count() if steps is None else range(steps):
         centres, empty = current.means.copy(), np.flatnonzero(current.sizes == 0)
         outlier = _farthest(points, current) if refill and len(empty) else None
         if outlier is not None:

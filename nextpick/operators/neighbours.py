@@ -26,7 +26,6 @@ ITEMS_PER_BLOCK = 20_000
 RANKING_DECIMALS = 9
 REPORTED_DECIMALS = 12
 
-MAX_CELLS = 16_384
 CELL_STEPS = 3
 CALIBRATION_QUERIES = 400
 
@@ -70,7 +69,7 @@ def _neighbours(vectors: DataFrame, k: int, search: Search, order: list[Column |
     return others.select("item_id", "place", "similar_id", "similarity")
 
 
-def _best_in_blocks(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def _best_in_blocks(queries: DataFrame, items: DataFrame, k: int, pairs: int) -> DataFrame:
     """Each query's ``k`` best items over the blocks that it is listed for."""
 
     def best(own: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -85,13 +84,15 @@ def _best_in_blocks(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
             yield pa.record_batch({**ids, "similarity": similarity, "key": keys[rows, columns]})
 
     schema = f"query_id string, similar_id {dict(items.dtypes)['similar_id']}, similarity double, key double"
-    return top_k(map_blocks(queries, items, best, schema), ["query_id"], [F.desc("key"), "similar_id"], k).drop("key")
+    found = map_blocks(queries, items, best, schema, pairs)
+    return top_k(found, ["query_id"], [F.desc("key"), "similar_id"], k).drop("key")
 
 
 def _search_all(queries: DataFrame, items: DataFrame, count: int, k: int, items_per_block: int) -> DataFrame:
     blocks = max(1, math.ceil(count / items_per_block))
     everywhere = queries.withColumn("block", every_block(blocks))
-    return _best_in_blocks(everywhere, items.withColumn("block", block_of("similar_id", blocks)), k)
+    placed = items.withColumn("block", block_of("similar_id", blocks))
+    return _best_in_blocks(everywhere, placed, k, queries.count() * count)
 
 
 def _search_cells(
@@ -99,9 +100,10 @@ def _search_cells(
 ) -> DataFrame:
     if count <= k:
         return _search_all(queries, items, count, k, items_per_block)
-    # Query ids are digests, so the lowest ones are a repeatable random choice.
-    seeds = queries.orderBy("query_id").limit(min(math.isqrt(count), MAX_CELLS)).toArrow()
-    cells = lloyd(items, to_matrix(seeds["vector"]), CELL_STEPS, settled=0.05, refill=False)
+    # Query ids are digests, so the lowest ones are a repeatable random choice. The centres grow with the root of
+    # the catalogue: 13 MB for a billion vectors of 50 values.
+    seeds = queries.orderBy("query_id").limit(math.isqrt(count)).toArrow()
+    cells = lloyd(items, to_matrix(seeds["vector"]), settled=0.05, steps=CELL_STEPS, refill=False)
 
     sample = checkpoint(queries.orderBy(F.desc("query_id")).limit(CALIBRATION_QUERIES))
     placed = checkpoint(with_cells(items, cells).drop("squared_distance"))
@@ -110,7 +112,7 @@ def _search_cells(
     probes = _probes_for(wanted.select("vector", "cell").toArrow(), cells.centres, recall)
     log.info("Searching %d of %d cells per item", probes, len(cells.centres))
 
-    # A crowded cell is cut into several blocks; block numbers run through the at most MAX_CELLS cells.
+    # A crowded cell is cut into several blocks; block numbers run through the cells.
     parts = np.ceil(cells.sizes / items_per_block).astype(np.int64)
     layout = pa.table({"cell": np.arange(len(parts)), "first": np.cumsum(parts) - parts, "parts": parts})
     layout = F.broadcast(queries.sparkSession.createDataFrame(layout).where(F.col("parts") > 0))
@@ -122,6 +124,7 @@ def _search_cells(
         probing.select("query_id", "vector", F.explode(F.sequence(first, first + parts - 1)).alias("block")),
         placed.join(layout, "cell").select("similar_id", "vector", own_block),
         k,
+        count * probes * math.isqrt(count),
     )
 
 

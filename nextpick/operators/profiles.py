@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextpick.operators.joins import lookup
+from nextpick.operators.ordering import number_rows
 from nextpick.runtime import checkpoint_and_measure
 
-# Listing every feature for every user only makes sense for a short list, such as genres.
-MAX_DENSE_FEATURES = 2_000
-
 
 def user_feature_weights(ratings: DataFrame, item_features: DataFrame) -> DataFrame:
     """``(user_id, feature_id, raw_weight)``: the product of the rating matrix and the feature matrix."""
@@ -37,23 +35,34 @@ def build_profiles(ratings: DataFrame, item_features: DataFrame) -> DataFrame:
     return normalize_profiles(user_feature_weights(ratings, item_features))
 
 
-def dense_profiles(profiles: DataFrame, features: DataFrame) -> DataFrame:
-    """``(user_id, profile)``, listing every row of ``features`` in id order with its ``weight``, zeros included."""
-    stored, measured = checkpoint_and_measure(features, count=F.count("*"))
-    if measured["count"] > MAX_DENSE_FEATURES:
-        raise ValueError(f"{measured['count']} features are too many to list per user; use the sparse profiles.")
-    listed = F.struct("feature_id", *(name for name in features.columns if name != "feature_id"))
-    every_feature = stored.agg(F.sort_array(F.collect_list(listed))).scalar()
+def _by_feature_number(profiles: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Each user's ``own`` weights by ``feature_no``, the features with that number, and a list of all numbers."""
+    numbered, measured = checkpoint_and_measure(number_rows(features, ["feature_id"], "feature_no"), count=F.count("*"))
+    weights = lookup(profiles, numbered.select("feature_id", "feature_no"), "feature_id", "inner")
+    own = F.collect_list(F.when(F.col("weight") != 0, F.struct("feature_no", "weight"))).alias("own")
+    numbers = F.slice(F.sequence(F.lit(0).cast("long"), F.lit(measured["count"])), 1, measured["count"])
+    return weights.groupBy("user_id").agg(own), numbered, numbers
+
+
+def _all_weights(numbers: Column) -> Column:
+    """A user's ``own`` entries, followed by one of weight 0 for every other feature."""
+    others = F.array_except(numbers, F.col("own.feature_no"))
+    return F.concat("own", F.transform(others, lambda no: F.struct(no.alias("feature_no"), F.lit(0.0).alias("weight"))))
 
-    own = F.map_from_entries(F.collect_list(F.struct("feature_id", "weight"))).alias("own")
-    users = profiles.groupBy("user_id").agg(own).withColumn("features", every_feature)
-    profile = F.transform(
-        "features", lambda entry: entry.withField("weight", F.coalesce(F.col("own")[entry["feature_id"]], F.lit(0.0)))
-    )
-    return users.select("user_id", profile.alias("profile"))
+
+def dense_profiles(profiles: DataFrame, features: DataFrame) -> DataFrame:
+    """``(user_id, vector)``, with the weight of every row of ``features`` in id order, zeros included."""
+    users, _, numbers = _by_feature_number(profiles, features)
+    return users.select("user_id", F.sort_array(_all_weights(numbers))["weight"].alias("vector"))
 
 
 def rank_user_features(profiles: DataFrame, features: DataFrame) -> DataFrame:
-    """``(user_id, ranking)``: :func:`dense_profiles` by falling weight, the lower ``feature_id`` first on ties."""
-    keyed = F.transform("profile", lambda entry: F.struct((-entry["weight"]).alias("order"), entry.alias("entry")))
-    return dense_profiles(profiles, features).select("user_id", F.sort_array(keyed)["entry"].alias("ranking"))
+    """Every row of ``features`` for every user, with its ``weight``, zeros included, and its ``place`` from 1.
+
+    Places go by falling weight, and the lower ``feature_id`` wins a tie. Only the sparse profiles are shuffled.
+    """
+    users, numbered, numbers = _by_feature_number(profiles, features)
+    keyed = F.transform(_all_weights(numbers), lambda entry: F.struct(-entry["weight"], entry.alias("entry")))
+    ranked = users.select("user_id", F.posexplode(F.sort_array(keyed)["entry"]).alias("position", "entry"))
+    placed = ranked.select("user_id", (F.col("position") + 1).cast("long").alias("place"), "entry.*")
+    return lookup(placed, numbered, "feature_no").drop("feature_no")

@@ -1,7 +1,8 @@
 """The profile recommender: an item's score is the sum of the user's weights over the item's features.
 
-Spark builds the profiles and cuts the catalogue into blocks. A task multiplies a slice of profiles with one block
-and reduces the product at once, so the user-by-item pairs never become rows unless they are the result.
+Spark builds the profiles and cuts the catalogue into blocks. A task adds each weight of a slice of profiles to
+the items that one block lists for its feature, and reduces the scores at once. So the user-by-item pairs never
+become rows unless they are the result, and features that a user lacks cost nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import best_cells, in_slices, list_entries
+from nextpick.functions.matrices import best_cells, bounds_of, expand, in_slices, list_entries
 from nextpick.operators.blocks import block_of, every_block, map_blocks
 from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import top_k
@@ -23,7 +24,6 @@ from nextpick.operators.profiles import build_profiles
 from nextpick.runtime import checkpoint, checkpoint_and_measure
 
 CELLS_PER_BLOCK = 20_000
-FEATURES_PER_PRODUCT = 256
 
 
 class Scores(NamedTuple):
@@ -57,7 +57,10 @@ class ProfileRecommender:
         self._features = stored.where(F.col("feature_id").isNotNull())
         item_id = F.col("item_id").cast(items.schema["item_id"].dataType)
         self.ratings = checkpoint(ratings.select("user_id", item_id, "rating"))
-        self.profiles = checkpoint(build_profiles(self.ratings, self._features.drop("item_no")))
+        profiles = build_profiles(self.ratings, self._features.drop("item_no"))
+        # Each user's weights add up to 1.
+        self.profiles, weighed = checkpoint_and_measure(profiles, users=F.sum("weight").try_cast("long"))
+        self._pairs = (weighed["users"] or 0) * measured["cells"]
         types = dict(self.ratings.dtypes)
         self._user = f"user_id {types['user_id']}"
         self._cell = f"{self._user}, item_id {types['item_id']}, item_no long, score double"
@@ -147,7 +150,7 @@ class ProfileRecommender:
         users = self._user_blocks()
         if per_user is not None:
             users = users.join(per_user, "user_id")
-        return map_blocks(users, self._catalogue, apply, schema)
+        return map_blocks(users, self._catalogue, apply, schema, self._pairs)
 
     def _user_blocks(self) -> DataFrame:
         """Per user and block, the ``weights`` and ``rated`` items that concern the block, which bounds both lists."""
@@ -185,19 +188,20 @@ def _score_block(users: pa.RecordBatch, cells: pa.RecordBatch, by_item: bool) ->
 
 
 def _score_tiles(users: pa.RecordBatch, items: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[Scores]:
-    features = cells["feature_id"].unique()
-    item_side = _positions(cells["item_id"], items["item_id"]), _positions(cells["feature_id"], features)
-    item_values = np.asarray(cells["value"])
+    cells = cells.sort_by("feature_id")
+    features, list_lengths = cells["feature_id"].value_counts().flatten()
+    listed_items, listed_values = _positions(cells["item_id"], items["item_id"]), np.asarray(cells["value"])
+    # The last list is empty, for the features that none of these items has.
+    list_starts, list_lengths = bounds_of(np.asarray(list_lengths)), np.append(list_lengths, 0)
 
-    for some in in_slices(users, items.num_rows + min(len(features), FEATURES_PER_PRODUCT)):
+    for some in in_slices(users, max(items.num_rows, cells.num_rows)):
         rows, weights = list_entries(some["weights"])
-        user_side = rows, _positions(weights.field("feature_id"), features)
-        values = np.zeros((some.num_rows, items.num_rows))
-        for start in range(0, len(features), FEATURES_PER_PRODUCT):
-            chosen = range(start, min(start + FEATURES_PER_PRODUCT, len(features)))
-            profiles = _dense(*user_side, np.asarray(weights.field("raw_weight")), some.num_rows, chosen)
-            values += profiles @ _dense(*item_side, item_values, items.num_rows, chosen).T
-        values /= np.asarray(some["total"])[:, None]
+        lists = _positions(weights.field("feature_id"), features)
+        weight, place = expand(list_lengths[lists])
+        cell = list_starts[lists][weight] + place
+        terms = np.asarray(weights.field("raw_weight"))[weight] * listed_values[cell]
+        sums = np.bincount((rows * items.num_rows)[weight] + listed_items[cell], terms, some.num_rows * items.num_rows)
+        values = sums.reshape(some.num_rows, -1) / np.asarray(some["total"])[:, None]
 
         rated = np.zeros(values.shape, bool)
         rows, rated_ids = list_entries(some["rated"])
@@ -209,10 +213,3 @@ def _score_tiles(users: pa.RecordBatch, items: pa.RecordBatch, cells: pa.RecordB
 def _positions(ids: pa.Array, listed: pa.Array) -> np.ndarray:
     """Where each id stands in ``listed``, or -1."""
     return np.asarray(pc.index_in(ids, listed).fill_null(-1))
-
-
-def _dense(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, chosen: range) -> np.ndarray:
-    """The ``chosen`` columns of a sparse matrix."""
-    matrix, inside = np.zeros((height, len(chosen))), (columns >= chosen.start) & (columns < chosen.stop)
-    matrix[rows[inside], columns[inside] - chosen.start] = values[inside]
-    return matrix

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.matrices import to_lists
-from nextpick.functions.vectors import vector_sum
 from nextpick.operators.kmeans import Clustering, lloyd, with_cells
 from nextpick.operators.profiles import dense_profiles
 from nextpick.runtime import checkpoint_and_measure
 
-MAX_STEPS = 200
 SETTLED_SHARE = 0.01
 
 
@@ -22,9 +20,8 @@ def segment_users(profiles: DataFrame, features: DataFrame, segments: int) -> tu
 
     No segment is empty, and there are fewer than ``segments`` only if there are fewer distinct profiles.
     """
-    vectors = dense_profiles(profiles, features).select("user_id", F.col("profile.weight").alias("vector"))
-    points, measured = checkpoint_and_measure(vectors, width=F.max(F.size("vector")))
-    found = lloyd(points, _favourite_means(points, segments, measured["width"] or 1), MAX_STEPS, SETTLED_SHARE)
+    points, measured = checkpoint_and_measure(dense_profiles(profiles, features), width=F.max(F.size("vector")))
+    found = lloyd(points, _favourite_means(points, segments, measured["width"] or 1), SETTLED_SHARE)
     used = Clustering(*(part[found.sizes > 0] for part in found))
 
     members = with_cells(points, used).select("user_id", F.col("cell").alias("segment_no"), "squared_distance")
@@ -37,12 +34,12 @@ def _favourite_means(points: DataFrame, segments: int, width: int) -> np.ndarray
 
     k-means only improves on its start, so the segments are never worse than this plain grouping.
     """
-    favourite = F.array_position("vector", F.array_max("vector")).alias("favourite")
-    by_favourite = points.groupBy(favourite).agg(F.count("*").alias("users"), vector_sum("vector", width).alias("sums"))
-    # At most one row per feature, and dense profiles have a checked number of features.
-    groups = sorted(by_favourite.collect(), key=lambda group: (-group["users"], group["favourite"]))
-    sums, users = np.zeros((segments, width)), np.zeros((segments, 1))
-    for place, group in enumerate(groups):
-        sums[min(place, segments - 1)] += group["sums"]
-        users[min(place, segments - 1)] += group["users"]
-    return sums / np.maximum(users, 1)
+    favourite = F.array_position("vector", F.array_max("vector"))
+    counts = points.groupBy(favourite.alias("favourite")).count()
+    commonest = [row["favourite"] for row in counts.orderBy(F.desc("count"), "favourite").take(segments - 1)]
+    group = F.pmod(F.array_position(F.lit(commonest).cast("array<long>"), favourite) - 1, segments).alias("group")
+    weights = points.select(group, "vector").select("group", F.posexplode("vector").alias("feature", "weight"))
+    group, feature, mean = map(np.asarray, weights.groupBy("group", "feature").avg("weight").toArrow().columns)
+    means = np.zeros((segments, width))
+    means[group, feature] = mean
+    return means

@@ -8,13 +8,15 @@ The result is exact, and the work grows with what was read rather than with visi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import number_rows, top_k
 from nextpick.runtime import checkpoint
 
+SLOTS_PER_SECTION = 1 << 16
+
 
 def recommend_unread(ratings: DataFrame, articles: DataFrame, k: int) -> DataFrame:
     """``(visitor_id, place, content_id, score)`` of each visitor's ``k`` best unread articles with a positive score.
@@ -25,19 +27,17 @@ def recommend_unread(ratings: DataFrame, articles: DataFrame, k: int) -> DataFra
     slots = _shelve(articles)
     shelves = slots.groupBy("shelf").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
     placed = slots.join(shelves, "shelf").select("content_id", "slot", "shelf.*", "first", "last")
-    skips = [f"skip_{n}" for n in range(k)]
-    touched = checkpoint(_touched_shelves(lookup(ratings, placed, "content_id", "inner"), skips))
+    touched = checkpoint(_touched_shelves(lookup(ratings, placed, "content_id", "inner"), k))
+    weighed = checkpoint(_weigh_shelves(touched, shelves.select("shelf.*", "first", "last"), k))
 
-    # From here on a visitor has at most one row per shelf, however much they have read.
-    weighed = _weigh_shelves(touched, shelves.select("shelf.*", "first", "last"), skips)
-    unread = [F.col("first") + n + F.col(skip) for n, skip in enumerate(skips)]
     # A shelf with k unread articles rules out every shelf that scores less.
-    own, raw_score = Window.partitionBy("visitor_id"), F.col("raw_score")
-    bar = F.max(F.when(unread[-1] <= F.col("last"), raw_score).otherwise(0)).over(own)
-    scored = weighed.withColumns({"bar": bar, "score": raw_score / F.sum("weight").over(own)})
-    offered = scored.where(raw_score >= F.col("bar")).withColumn("slot", F.explode(F.array(*unread)))
-
-    named = lookup(offered.where(F.col("slot") <= F.col("last")), slots.select("slot", "content_id"), "slot", "inner")
+    raw_score = F.col("raw_score")
+    bar = F.max(F.when(F.size("unread") == k, raw_score).otherwise(0)).alias("bar")
+    scored = lookup(weighed, weighed.groupBy("visitor_id").agg(bar, F.sum("weight").alias("total")), "visitor_id")
+    offered = scored.where(raw_score >= F.col("bar")).select(
+        "visitor_id", (raw_score / F.col("total")).alias("score"), F.explode("unread").alias("slot")
+    )
+    named = lookup(offered, slots.select("slot", "content_id"), "slot", "inner")
     best = named.groupBy("visitor_id", "content_id").agg(F.max("score").alias("score"))
     ranked = top_k(best, ["visitor_id"], [F.desc("score"), "content_id"], k)
     return ranked.select("visitor_id", "place", "content_id", "score")
@@ -52,23 +52,47 @@ def _shelve(articles: DataFrame) -> DataFrame:
     return number_rows(shelved.where(F.col("shelf").isNotNull()), ["shelf", "content_id"], "slot")
 
 
-def _touched_shelves(reads: DataFrame, skips: list[str]) -> DataFrame:
-    """Per visitor and shelf, the sum of their ratings and how many read slots precede each first unread one."""
-    in_order = Window.partitionBy("visitor_id", "first").orderBy("slot")
-    gaps = reads.withColumn("unread_before", F.col("slot") - F.col("first") + 1 - F.row_number().over(in_order))
-    counts = (F.count_if(F.col("unread_before") <= n).alias(skip) for n, skip in enumerate(skips))
-    by_shelf = gaps.groupBy("visitor_id", "category", "author", "first", "last")
-    return by_shelf.agg(F.sum("rating").alias("weight"), *counts)
+def _first_missing(taken: Column, first: Column, last: Column, k: int) -> Column:
+    """The ``k`` lowest numbers from ``first`` to ``last`` that the list ``taken`` lacks, or all that it lacks."""
+    return F.slice(F.array_except(F.sequence(first, F.least(first + F.size(taken) + k - 1, last)), taken), 1, k)
+
+
+def _touched_shelves(reads: DataFrame, k: int) -> DataFrame:
+    """Per visitor and shelf, the sum of their ratings as ``weight``, and the first ``k`` slots left ``unread``.
+
+    A shelf is cut into sections, so that the reads of a visitor who has been all over it are spread over tasks.
+    Only ``k`` slots per section go on.
+    """
+    shelf, first, last = ["visitor_id", "category", "author", "first", "last"], F.col("first"), F.col("last")
+
+    def unread(section: Column, slots: Column) -> Column:
+        start = first + section * SLOTS_PER_SECTION
+        return _first_missing(slots, start, F.least(start + SLOTS_PER_SECTION - 1, last), k)
+
+    located = reads.groupBy(*shelf, F.floor((F.col("slot") - first) / SLOTS_PER_SECTION).alias("section"))
+    sections = located.agg(F.sum("rating").alias("weight"), F.collect_list("slot").alias("slots"))
+    in_sections = F.flatten(F.collect_list(unread(F.col("section"), F.col("slots"))))
+    unopened = _first_missing(F.collect_list("section"), F.lit(0), F.floor((last - first) / SLOTS_PER_SECTION), k)
+    elsewhere = F.flatten(F.transform(unopened, lambda section: unread(section, _no_slots())))
+    earliest = F.slice(F.sort_array(F.concat(in_sections, elsewhere)), 1, k)
+    return sections.groupBy(*shelf).agg(F.sum("weight").alias("weight"), earliest.alias("unread"))
+
+
+def _no_slots() -> Column:
+    return F.array().cast("array<long>")
 
 
-def _weigh_shelves(touched: DataFrame, shelves: DataFrame, skips: list[str]) -> DataFrame:
+def _weigh_shelves(touched: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     """The touched shelves and the other shelves of their authors, with their features' weight as ``raw_score``."""
-    by_author = touched.where(F.col("author").isNotNull()).groupBy("visitor_id", "author")
-    authors = lookup(by_author.agg(F.sum("weight").alias("author_weight")), shelves, "author", "inner")
-    amounts = ["weight", "author_weight", *skips]
-    rows = touched.unionByName(authors, allowMissingColumns=True).fillna(0, amounts).repartition("visitor_id")
-    merged = rows.groupBy("visitor_id", *shelves.columns).agg(*(F.sum(name).alias(name) for name in amounts))
-
-    on_category_shelf = F.when(F.col("author").isNull(), F.col("weight")).otherwise(0)
-    category_weight = F.sum(on_category_shelf).over(Window.partitionBy("visitor_id", "category"))
-    return merged.withColumn("raw_score", category_weight + F.col("author_weight"))
+    of_categories, of_authors = (touched.where(F.col("author").isNull() == kind) for kind in (True, False))
+    authors = of_authors.groupBy("visitor_id", "author").agg(F.sum("weight").alias("author_weight"))
+    opened = of_authors.select("visitor_id", "first", "weight", "unread")
+    reached = lookup(authors, shelves, "author", "inner").join(opened, ["visitor_id", "first"], "left")
+    categories = of_categories.select("visitor_id", "category", F.col("weight").alias("category_weight"))
+    by_author = lookup(reached, categories, ["visitor_id", "category"]).select(
+        "visitor_id",
+        "weight",
+        F.coalesce("unread", _first_missing(_no_slots(), F.col("first"), F.col("last"), k)).alias("unread"),
+        (F.col("author_weight") + F.coalesce("category_weight", F.lit(0))).alias("raw_score"),
+    )
+    return by_author.union(of_categories.select("visitor_id", "weight", "unread", "weight"))

@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.articles import clean_title
 from nextpick.operators import clickstream, neighbours, transitions
-from nextpick.operators.catalog import article_facts
+from nextpick.operators.catalog import article_facts, count_variants, prevailing_facts
 from nextpick.operators.examples import LABEL
 from nextpick.operators.shelves import recommend_unread
 from nextpick.operators.text_vectors import embed_text
 from nextpick.operators.walk import walk_shares
+from nextpick.runtime import checkpoint
 from nextpick.sources.example_files import TEST_FILES, TRAINING_FILES, ExampleFiles
-from nextpick.sources.tables import read_hits, read_table
+from nextpick.sources.tables import read_hits, read_sessions, read_table
 
 
 def top_article_transitions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List for each article the ``k`` articles most often read next."""
-    reads = clickstream.article_reads(read_hits(spark, data_dir, copy_ids=True))
-    examples = clickstream.next_content(reads.select("visitor_id", *clickstream.READ_ORDER, "copy_id"))
+    return transition_lists(read_sessions(spark, data_dir, copy_ids=True), k)
+
+
+def transition_lists(sessions: DataFrame, k: int) -> DataFrame:
+    """:func:`top_article_transitions` for any sessions with a ``copy_id``."""
+    reads = clickstream.article_reads(clickstream.flatten_hits(sessions))
+    keys = reads.select("visitor_id", *clickstream.READ_ORDER, "copy_id")
+    examples = clickstream.next_content(keys, clickstream.sampled_cuts(sessions))
     return transitions.top_transitions(transitions.count_transitions(examples), k)
 
 
@@ -39,9 +46,15 @@ def article_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_articles_by_profile(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Recommend ``k`` unread articles to every visitor, from the categories and authors they read."""
-    hits = read_hits(spark, data_dir)
-    reads = clickstream.page_hits(hits, "visitor_id", "content_id").groupBy("visitor_id", "content_id")
-    return recommend_unread(reads.agg(F.count("*").alias("rating")), article_facts(hits, ["category", "author"]), k)
+    return profile_lists(read_hits(spark, data_dir), k)
+
+
+def profile_lists(hits: DataFrame, k: int) -> DataFrame:
+    """:func:`recommend_articles_by_profile` for any hits, which are read once."""
+    features = ["category", "author"]
+    variants = checkpoint(count_variants(hits, features, "visitor_id"))
+    reads = variants.dropna(subset="visitor_id").groupBy("visitor_id", "content_id")
+    return recommend_unread(reads.agg(F.sum("page_hits").alias("rating")), prevailing_facts(variants, features), k)
 
 
 def similar_articles_by_title(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -56,6 +69,11 @@ def approx_similar_articles(spark: SparkSession, data_dir: str, k: int = 5, reca
 
 
 def _title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles = article_facts(read_hits(spark, data_dir), ["title"]).withColumn("title", clean_title("title"))
-    embedded = embed_text(titles, "title", read_table(spark, data_dir, "word_vectors"))
+    return title_vectors(read_hits(spark, data_dir), read_table(spark, data_dir, "word_vectors"))
+
+
+def title_vectors(hits: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """``(item_id, vector)`` of each article's usual title."""
+    titles = article_facts(hits, ["title"]).withColumn("title", clean_title("title"))
+    embedded = embed_text(titles, "title", word_vectors)
     return embedded.select(F.col("content_id").alias("item_id"), F.col("title_vector").alias("vector"))

@@ -47,6 +47,14 @@ def _genre_profiles(current: DataFrame, films: DataFrame, genres: DataFrame) ->
     return build_profiles(_generic(current), _generic(ratings.film_genres(films, genres)))
 
 
+def _named_genre_ranking(profiles: DataFrame, genres: DataFrame, viewers: DataFrame) -> DataFrame:
+    named = profiles.join(_generic(viewers), "user_id", "left")
+    # The name travels as part of the user, so that it is joined before each viewer becomes a row per genre.
+    ranked = rank_user_features(named.withColumn("user_id", F.struct("user_id", "viewer_name")), _generic(genres))
+    columns = "user_id.user_id", "place", "user_id.viewer_name", "feature_id", "genre_name", "weight"
+    return _in_film_terms(ranked.select(*columns))
+
+
 def viewer_profiles(current: DataFrame, films: DataFrame, genres: DataFrame) -> DataFrame:
     """``(viewer_id, genre_no, raw_weight, weight)`` from the ratings in force."""
     return _in_film_terms(_genre_profiles(current, films, genres)).drop("total")
@@ -78,10 +86,8 @@ def _publish(current: DataFrame, films: DataFrame, data_dir: str, folder: str, k
     recommender = _genre_recommender(current, films, genres)
 
     def write_genres() -> DataFrame:
-        rankings = _in_film_terms(rank_user_features(recommender.profiles, _generic(genres)))
-        ranked = rankings.join(viewers, "viewer_id", "left")
-        names = F.col("ranking.genre_name").alias("genre_names")
-        return write_table(ranked.select("viewer_id", "viewer_name", names), f"{folder}/viewer_genres")
+        ranked = _named_genre_ranking(recommender.profiles, genres, viewers)
+        return write_table(ranked.drop("genre_no", "weight"), f"{folder}/viewer_genres")
 
     def write_films() -> DataFrame:
         best = _in_film_terms(recommender.top_k_items(k)).join(viewers, "viewer_id", "left")
@@ -179,16 +185,7 @@ def rank_viewer_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all genres for every viewer by their weight in the viewer's profile, with names."""
     films, current = _films_and_ratings(spark, data_dir)
     genres = read_table(spark, data_dir, "genres")
-    ranked = _in_film_terms(rank_user_features(_genre_profiles(current, films, genres), _generic(genres)))
-    named = ranked.join(read_table(spark, data_dir, "viewers"), "viewer_id", "left")
-    return named.select("viewer_id", "viewer_name", F.posexplode("ranking").alias("position", "genre")).select(
-        "viewer_id",
-        (F.col("position") + 1).cast("long").alias("place"),
-        "viewer_name",
-        F.col("genre.feature_id").alias("genre_no"),
-        "genre.genre_name",
-        "genre.weight",
-    )
+    return _named_genre_ranking(_genre_profiles(current, films, genres), genres, read_table(spark, data_dir, "viewers"))
 
 
 def cluster_viewer_profiles(

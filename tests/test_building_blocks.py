@@ -88,6 +88,20 @@ def test_salted_join_equals_a_plain_join(spark_without_broadcasts, how):
     assert bag(joins.salted_join(rows, table, ["key"], how, rows_per_salt=10)) == bag(rows.join(table, "key", how))
 
 
+def test_salted_join_computes_an_expensive_side_once_and_outgrows_too_many_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = frame(spark, skewed_events(300), EVENTS).mapInArrow(counted, EVENTS)
+    joined = joins.salted_join(rows, frame(spark, [("hot", 1)], "key string, n long"), ["key"], "left", 10)
+    assert len(joined.collect()) == computed.value == 300
+
+
 def test_salted_join_shares_a_hot_key_between_tasks(spark_without_broadcasts):
     rows = spark_without_broadcasts.range(3000).withColumn("key", F.floor(F.col("id") / 2999))
     table = spark_without_broadcasts.range(2).toDF("key")
@@ -112,11 +126,13 @@ def test_map_blocks_meets_every_row_with_its_whole_block(either_spark, monkeypat
         yield pa.record_batch({"_row": own["_row"], "total": [sum(block["value"].to_pylist())] * own.num_rows})
 
     table = frame(either_spark, rows, "_row long, block long")
-    result = blocks.map_blocks(table, catalogue, add_sum, "_row long, total long")
+    result = blocks.map_blocks(table, catalogue, add_sum, "_row long, total long", pairs=140)
     assert bag(result) == bag([(number, {0: 3, 3: 30}[block]) for number, block in rows if block in (0, 3)])
 
 
-def test_sum_over_partitions_through_a_tree_of_pieces(spark, monkeypatch):
+@pytest.mark.parametrize("collected_values", [1000, 4])
+def test_sum_over_partitions_through_a_tree_of_pieces(spark, monkeypatch, collected_values):
+    monkeypatch.setattr(reduction, "MAX_COLLECTED_VALUES", collected_values)
     monkeypatch.setattr(reduction, "FAN_IN", 3)
     monkeypatch.setattr(reduction, "VALUES_PER_PIECE", 2)
 

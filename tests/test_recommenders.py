@@ -7,14 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from nextpick.operators import neighbours, profiles
+from nextpick.operators import neighbours, shelves
 from nextpick.operators.recommender import ProfileRecommender
 from nextpick.operators.segments import segment_users
 from nextpick.operators.shelves import recommend_unread
 from nextpick.operators.walk import walk_shares
 from nextpick.plans import articles, films
 from nextpick.sources.tables import read_table
-from tests.helpers import bag, frame, write_input
+from tests.helpers import START, bag, frame, write_input
 
 
 def sparse(spark, matrix: np.ndarray, schema: str):
@@ -43,8 +43,8 @@ def test_a_small_panel_by_hand(spark, tmp_path):
     assert [row["film_id"] for row in best] == [3, 5, 3, 0, 0, 3, 4, 2, 5, 0]
     scores = [26 / 40, 14 / 40, 23 / 34, 14 / 34, 1, 13 / 29, 12 / 67, 10 / 67, 17 / 36, 0]
     assert [row["score"] for row in best] == scores
-    orders = spark.read.parquet(f"{tmp_path}/out/viewer_genres").orderBy("viewer_id").collect()
-    assert ["".join(row["genre_names"]) for row in orders] == ["ABCDE", "ECDAB", "AEBCD", "ABECD", "ABECD"]
+    orders = spark.read.parquet(f"{tmp_path}/out/viewer_genres").orderBy("viewer_id", "place").collect()
+    assert "".join(row["genre_name"] for row in orders) == "".join(["ABCDE", "ECDAB", "AEBCD", "ABECD", "ABECD"])
     assert bag(spark.read.parquet(f"{tmp_path}/out/misshapen_rating_lists")) == bag([(4, 5, 6)])
 
 
@@ -68,6 +68,7 @@ def test_profile_recommender_equals_dense_matrix_products(either_spark, features
         cells_per_block,
     )
     assert bag(recommender.score_items()) == bag([(*cell[:3], zeroed[cell[:2]]) for cell in ranked(scores, 30)])
+    assert recommender.score_items().rdd.getNumPartitions() == either_spark.sparkContext.defaultParallelism
     assert bag(recommender.top_k_items(4)) == bag(ranked(zeroed, 4))
     assert bag(recommender.top_k_items(4, rated="drop")) == bag(ranked(dropped, 4))
     audiences = recommender.top_k_users(3).select("item_id", "user_id", "score", "place")
@@ -78,13 +79,24 @@ def test_profile_recommender_equals_dense_matrix_products(either_spark, features
     assert dict(recommender.places(hidden).collect()) == {user: place for user, (_, place) in targets.items()}
 
 
-def test_dense_profiles_refuse_a_long_feature_list(spark):
-    with pytest.raises(ValueError, match="too many"):
-        profiles.dense_profiles(spark.range(0), spark.range(profiles.MAX_DENSE_FEATURES + 1).toDF("feature_id"))
+def test_film_jobs_take_thousands_of_genres(spark, tmp_path):
+    own_genres, folder = [2000, 0, 1000], str(tmp_path)
+    write_input(tmp_path, "films", [(n, n, None, np.eye(2001)[own].tolist(), None) for n, own in enumerate(own_genres)])
+    write_input(tmp_path, "genres", [(number, f"g{number}") for number in range(2001)])
+    write_input(tmp_path, "viewers", [])
+    write_input(tmp_path, "film_ratings", [(n, n, n, 5.0, START, START) for n in range(3)])
+    write_input(tmp_path, "rating_matrix", list(enumerate((5 * np.eye(3)).tolist())))
 
+    for job in (films.recommend_films, films.recommend_films_from_matrix):
+        assert job(spark, folder).count() == 6
+    ranking = films.rank_viewer_genres(spark, folder).where("viewer_id = 0").orderBy("place").collect()
+    assert [row["genre_name"] for row in ranking] == [f"g{number}" for number in (2000, *range(2000))]
+    assert sorted(row[1:] for row in films.cluster_viewer_profiles(spark, folder).collect()) == [(0, 0), (1, 0), (2, 0)]
 
-@pytest.mark.parametrize("k", [1, 3])
-def test_shelves_find_what_scoring_every_article_finds(spark, k):
+
+@pytest.mark.parametrize(("k", "slots_per_section"), [(1, 1000), (3, 1000), (3, 2)])
+def test_shelves_find_what_scoring_every_article_finds(spark, monkeypatch, k, slots_per_section):
+    monkeypatch.setattr(shelves, "SLOTS_PER_SECTION", slots_per_section)
     random, names = np.random.default_rng(k), [None, "", "a", "b", "c", "d"]
     facts = np.column_stack([random.integers(0, 4, 60), random.integers(0, 6, 60)])
     values = np.hstack([facts[:, [kind]] == np.arange(1, 6) for kind in (0, 1)])
@@ -150,13 +162,14 @@ def test_walk_rank_of_awkward_examples(spark, awkward_dir):
     assert dict(shares.collect()) == pytest.approx(stationary_shares(moves), rel=1e-10)
 
 
-def test_walk_over_several_blocks_with_a_hub_and_a_dead_end(spark):
+def test_walk_on_several_tasks_with_a_hub_and_a_dead_end(spark_without_broadcasts):
     ends = np.random.default_rng(3).integers(0, 12, (200, 2)).astype(str).tolist()
     moves = Counter([*map(tuple, ends), *((source, "hub") for source, _ in ends[:90]), ("hub", "dead end")])
     rows = [(*move, count) for move, count in moves.items()]
-    counts = frame(spark, rows, "content_id string, next_content_id string, transitions long")
-    shares = walk_shares(counts, tolerance=1e-5, edges_per_block=20)
-    assert dict(shares.collect()) == pytest.approx(stationary_shares(moves), rel=1e-4)
+    counts = frame(spark_without_broadcasts, rows, "content_id string, next_content_id string, transitions long")
+    shares = walk_shares(counts, edges_per_part=4)
+    assert shares.rdd.getNumPartitions() == 3
+    assert dict(shares.collect()) == pytest.approx(stationary_shares(moves), rel=1e-10)
     assert walk_shares(counts.limit(0)).count() == 0
 
 
