@@ -18,9 +18,9 @@ from nextpick.operators import clickstream, ratings
 from nextpick.operators.examples import EXAMPLE_FIELDS, LABEL, TEXT_FIELDS, hash_split
 from nextpick.operators.joins import lookup
 from nextpick.operators.successors import relink
-from nextpick.runtime import checkpoint, output_folder
+from nextpick.runtime import checkpoint, concurrently, output_folder
 from nextpick.sources import schemas
-from nextpick.sources.batch_tables import BatchTable, DerivedTable, signed
+from nextpick.sources.batch_tables import BUCKET, BUCKETS, BatchTable, DerivedTable, in_buckets, key_bucket, signed
 from nextpick.sources.folders import Folder
 from nextpick.sources.tables import read_sessions, read_table, write_table
 
@@ -29,6 +29,8 @@ MAX_DIRECT_SCANS = 6
 # Sessions that agree in these columns are copies.
 EXPORT_KEY = ("visit_id", "exported_at")
 
+_DETAILS = ("category", "title", "author", "months_since_epoch")
+
 
 @contextmanager
 def new_batches(
@@ -102,12 +104,18 @@ def refresh_examples(spark: SparkSession, data_dir: str, output_dir: str | None
 class ExampleTable:
     """The examples of each visit's latest export, for sessions with the columns of ``like``.
 
-    It stores every read with its label, which is null for a visitor's last. Each visit also has one row without a
-    ``content_id`` that records its export, so a batch changes versions and labels in a single commit.
+    It stores the keys of every read with its label, which is null for a visitor's last, laid out by visitor. The
+    article's texts lie in a table of their own, so that relabelling never moves them. Each visit also has one row
+    without a ``content_id`` that records its export. Those rows lie apart from the reads, laid out by visit, but in
+    the same table, so a batch changes versions and labels in a single commit.
     """
 
     def __init__(self, path: str, like: DataFrame):
-        self._rows = DerivedTable(path, self._reads(like).withColumn(LABEL, F.col("content_id")))
+        reads = self._reads(like)
+        articles = reads.select("article", *_DETAILS)
+        self._articles = BatchTable(f"{path}/articles", articles, lambda rows: rows.distinct())
+        layout = {BUCKET: F.when(F.col("content_id").isNull(), _visit_bucket()).otherwise(key_bucket("visitor_id"))}
+        self._rows = DerivedTable(f"{path}/reads", reads.drop(*_DETAILS).withColumn(LABEL, F.col("content_id")), layout)
 
     def labels(self) -> set[str]:
         """The labels of the batches that have been applied."""
@@ -115,29 +123,47 @@ class ExampleTable:
 
     def apply(self, label: str, sessions: DataFrame) -> None:
         """Relabel the reads of the visitors whom the batch concerns, and store only the rows that changed."""
-        known = self._stored(F.col("content_id").isNull(), sessions.select("visit_id").distinct())
+        exports = checkpoint(sessions.groupBy("visit_id").agg(F.max("exported_at").alias("exported_at")))
+        known = self._stored(exports.select("visit_id"), _visit_bucket())
         versions = known.select("visit_id", F.struct("exported_at", "visitor_id").alias("old"))
-        compared = clickstream.latest_exports(sessions).join(versions, "visit_id", "left")
+        compared = exports.join(versions, "visit_id", "left")
         newer = checkpoint(compared.where(F.col("old").isNull() | (F.col("exported_at") > F.col("old.exported_at"))))
-        new_versions = newer.select("visit_id", "exported_at", F.col("full_visitor_id").alias("visitor_id"))
-        old_versions = checkpoint(newer.where(F.col("old").isNotNull()).select("visit_id", "old.*"))
-        version_changes = signed(new_versions, 1).union(signed(old_versions, -1))
+        old_versions = newer.where(F.col("old").isNotNull()).select("visit_id", "old.*")
 
-        old = checkpoint(self._stored(F.col("content_id").isNotNull(), version_changes.select("visitor_id").distinct()))
+        visits = checkpoint(clickstream.latest_exports(lookup(sessions, newer.drop("old"), EXPORT_KEY, "semi")))
+        new_versions = visits.select("visit_id", "exported_at", F.col("full_visitor_id").alias("visitor_id"))
+        version_changes = signed(new_versions, 1).union(signed(old_versions, -1))
+        added, old = concurrently(
+            sessions.sparkSession,
+            lambda: self._with_articles_stored(label, self._reads(visits)),
+            lambda: checkpoint(self._stored(version_changes.select("visitor_id").distinct(), key_bucket("visitor_id"))),
+        )
         kept, dropped = (lookup(old, old_versions.select("visit_id"), "visit_id", how) for how in ("anti", "semi"))
-        relinked = relink(kept, self._reads(newer.drop("old")), "visitor_id", clickstream.READ_ORDER, ["content_id"])
+        relinked = relink(kept, added, "visitor_id", clickstream.READ_ORDER, ["content_id"])
         changes = relinked.unionByName(signed(dropped, -1)).unionByName(version_changes, allowMissingColumns=True)
         self._rows.change(label, changes)
 
     def examples(self) -> DataFrame:
         """The seven example fields, with empty text as null, and the ``set_name``."""
-        examples = hash_split(self._rows.read(lambda rows: rows.where(F.col(LABEL).isNotNull())))
+        labelled = self._rows.read(lambda rows: rows.where(F.col(LABEL).isNotNull()))
+        examples = hash_split(lookup(labelled, self._articles.read(), "article"))
         texts = {name: empty_to_null(name) for name in TEXT_FIELDS}
         return examples.withColumns(texts).select(*EXAMPLE_FIELDS, "set_name")
 
-    def _stored(self, kind: Column, keys: DataFrame) -> DataFrame:
-        return self._rows.read(lambda rows: lookup(rows.where(kind), keys, keys.columns, "semi"))
+    def _stored(self, keys: DataFrame, bucket: Column) -> DataFrame:
+        return self._rows.read(lambda rows: lookup(rows, keys, keys.columns, "semi"), in_buckets(keys, bucket))
+
+    def _with_articles_stored(self, label: str, reads: DataFrame) -> DataFrame:
+        """Should the batch stop after this, the articles that no read refers to do no harm."""
+        reads = checkpoint(reads)
+        self._articles.upsert(label, reads.select("article", *_DETAILS))
+        return reads.drop(*_DETAILS)
 
     @staticmethod
     def _reads(sessions: DataFrame) -> DataFrame:
-        return clickstream.site_history(clickstream.flatten_hits(sessions))
+        reads = clickstream.site_history(clickstream.flatten_hits(sessions))
+        return reads.withColumn("article", F.unhex(F.md5(F.to_json(F.struct(*_DETAILS)))))
+
+
+def _visit_bucket() -> Column:
+    return BUCKETS + key_bucket("visit_id")

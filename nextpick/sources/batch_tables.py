@@ -10,20 +10,42 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.runtime import in_background, log
 from nextpick.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
+Layout = dict[str, Column]
 
 SNAPSHOT = "snapshot"
 MIN_COMMITS_PER_SNAPSHOT = 16
 
+# The layout column of tables that are read by key, how many values it has, and the ranges of them in one filter.
+BUCKET = "key_bucket"
+BUCKETS = 1 << 16
+BUCKET_RANGES = 32
+ROWS_PER_PAGE = 2_000
+
+
+def key_bucket(key: str) -> Column:
+    """The bucket of a key, for a ``BUCKET`` column."""
+    return F.pmod(F.xxhash64(key), BUCKETS).cast("int")
+
+
+def in_buckets(rows: DataFrame, bucket: Column) -> Column:
+    """A condition on ``BUCKET`` that covers the ``bucket`` of all ``rows``, and leaves out the widest gaps."""
+    buckets = np.sort(np.asarray(rows.select(bucket).distinct().toArrow()[0]))
+    gaps = np.sort(np.argsort(-np.diff(buckets))[: BUCKET_RANGES - 1])
+    runs = (run for run in np.split(buckets, gaps + 1) if len(run))
+    return reduce(or_, (F.col(BUCKET).between(int(run[0]), int(run[-1])) for run in runs), F.lit(False))
+
 
 class Commit(NamedTuple):
     """The three parts of a marker's name."""
@@ -65,16 +87,23 @@ class BatchTable:
 
     ``merge`` keeps the columns and must not care how its input was grouped into earlier merges, as when it
     keeps the latest row per key.
+
+    ``layout`` names further columns, computed from each row, by which the files are sorted. A reader that puts a
+    condition on them skips the other Parquet pages unread.
     """
 
-    def __init__(self, path: str, like: DataFrame, merge: Transform | None = None):
-        self._spark, self._schema, self._merge = like.sparkSession, like.schema, merge
+    def __init__(self, path: str, like: DataFrame, merge: Transform | None = None, layout: Layout | None = None):
+        self._spark, self._columns, self._merge, self._layout = like.sparkSession, like.columns, merge, layout or {}
+        self._schema = like.withColumns(self._layout).schema
         self._log = CommitLog(self._spark, path)
 
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows. ``narrow`` runs before the merge, so it must keep or drop whole keys."""
+    def read(self, narrow: Transform | None = None, within: Column | None = None) -> DataFrame:
+        """The current rows, or those ``within`` a part of the layout.
+
+        That condition and ``narrow`` apply before the merge, so they must keep or drop whole keys.
+        """
         live = self._log.live()
-        rows = narrow(self._rows(live)) if narrow else self._rows(live)
+        rows = narrow(self._rows(live, within)) if narrow else self._rows(live, within)
         return self._merged(rows) if len(live) > 1 else rows
 
     def read_batch(self, label: str) -> DataFrame:
@@ -117,13 +146,17 @@ class BatchTable:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows) if self._merge else rows
 
-    def _rows(self, commits: list[Commit]) -> DataFrame:
+    def _rows(self, commits: list[Commit], within: Column | None = None) -> DataFrame:
         paths = (f"{self._log.data.path}/{commit.folder}" for commit in commits)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        stored = self._spark.read.schema(self._schema).parquet(*paths)
+        return (stored if within is None else stored.where(within)).select(self._columns)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.select(self._schema.names).write.parquet(f"{self._log.data.path}/{folder}")
+        folder, writer = uuid.uuid4().hex, rows.select(self._columns).write
+        if self._layout:
+            ordered = rows.select(self._columns).withColumns(self._layout).sortWithinPartitions(*self._layout)
+            writer = ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.parquet(f"{self._log.data.path}/{folder}")
         return folder
 
 
@@ -133,14 +166,14 @@ class DerivedTable:
     A batch stores only the difference: each row that appeared or vanished, with its change in ``copies``.
     """
 
-    def __init__(self, path: str, like: DataFrame):
+    def __init__(self, path: str, like: DataFrame, layout: Layout | None = None):
         self._columns = like.columns
-        self._changes = BatchTable(path, signed(like, 1), self._balance)
+        self._changes = BatchTable(path, signed(like, 1), self._balance, layout)
 
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may filter them in any way, before they are shuffled."""
+    def read(self, narrow: Transform | None = None, within: Column | None = None) -> DataFrame:
+        """The current rows. ``narrow`` and ``within`` may filter them in any way, before they are shuffled."""
         repeated = F.explode(F.sequence(F.lit(1), "copies"))
-        return self._changes.read(narrow).withColumn("copies", repeated).select(self._columns)
+        return self._changes.read(narrow, within).withColumn("copies", repeated).select(self._columns)
 
     def labels(self) -> set[str]:
         """The labels of the batches that have been committed."""

@@ -1,11 +1,14 @@
 """Streaming jobs. Each takes in the files that are new since its last run with the same ``output_dir``.
 
 No row is ever too late, so there are no watermarks and state would never expire. It is therefore kept in Parquet
-tables, not in the state store, and each micro-batch recomputes only the keys that it touches.
+tables, not in the state store, and each micro-batch recomputes only the keys that it touches. The tables are sorted
+by time or by a hash of the key, so that a small batch reads a small part of them.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from nextpick.operators.vocabulary import seen_entries
 from nextpick.plans.films import viewer_profiles
 from nextpick.runtime import checkpoint, checkpoint_and_measure, output_folder
 from nextpick.sources import schemas
-from nextpick.sources.batch_tables import BatchTable, DerivedTable
+from nextpick.sources.batch_tables import BUCKET, BatchTable, DerivedTable, in_buckets, key_bucket
 from nextpick.sources.tables import read_table, table_path
 from nextpick.streaming.runner import drain, read_stream
 
@@ -55,14 +58,17 @@ def stream_next_article_pairs(
     folder = f"{output_folder(spark, output_dir)}/article_pairs"
     views = clickstream.article_views(_hit_stream(spark, data_dir, files_per_batch)).dropna(subset="visitor_id")
     linked = views.withColumns({"next_viewed_at": F.col("viewed_at"), LABEL: F.col("content_id")})
-    links = DerivedTable(f"{folder}/links", linked)
+    last_day = F.coalesce(F.col("next_viewed_at").cast("date"), F.lit(date.max))
+    links = DerivedTable(f"{folder}/links", linked, {"last_day": last_day, BUCKET: key_bucket("visitor_id")})
 
     def link(label: str, batch: DataFrame) -> None:
         batch = checkpoint(batch.distinct())
         earliest = batch.groupBy("visitor_id").agg(F.min("viewed_at").alias("earliest"))
+        earliest, measured = checkpoint_and_measure(earliest, first_day=F.min("earliest").cast("date"))
         # Links that end before a visitor's earliest new view cannot change, so a long history is not sorted again.
         is_open = F.col("next_viewed_at").isNull() | (F.col("next_viewed_at") >= F.col("earliest"))
-        old = checkpoint(links.read(lambda rows: lookup(rows, earliest, "visitor_id", "inner").where(is_open)))
+        near = (F.col("last_day") >= F.lit(measured["first_day"])) & in_buckets(earliest, key_bucket("visitor_id"))
+        old = checkpoint(links.read(lambda rows: lookup(rows, earliest, "visitor_id", "inner").where(is_open), near))
         # Structs are equal even where their fields are null.
         view = F.struct(*views.columns).alias("view")
         added = lookup(batch.select(view), old.select(view), "view", "anti").select("view.*")
@@ -142,8 +148,9 @@ def stream_viewer_profiles(
     log_path = table_path(data_dir, "film_ratings")
     rating_log = read_stream(spark, log_path, schemas.TABLES["film_ratings"], files_per_batch)
     like = rating_log.select(*ratings.RATING_KEY, F.col("rating").cast("double"), *ratings.RATING_VERSION)
-    actions = BatchTable(f"{folder}/ratings", like, ratings.latest_actions)
-    profiles = DerivedTable(f"{folder}/profiles", viewer_profiles(actions.read(), films, genres))
+    by_viewer = {BUCKET: key_bucket("viewer_id")}
+    actions = BatchTable(f"{folder}/ratings", like, ratings.latest_actions, by_viewer)
+    profiles = DerivedTable(f"{folder}/profiles", viewer_profiles(actions.read(), films, genres), by_viewer)
 
     def rebuild(label: str, batch: DataFrame) -> None:
         actions.upsert(label, ratings.usable_actions(batch, films))
@@ -152,8 +159,9 @@ def stream_viewer_profiles(
         def concerned(rows: DataFrame) -> DataFrame:
             return lookup(rows, viewers, "viewer_id", "semi")
 
-        current = ratings.without_withdrawals(actions.read(concerned))
-        profiles.replace(label, profiles.read(concerned), viewer_profiles(current, films, genres))
+        near = in_buckets(viewers, by_viewer[BUCKET])
+        current = ratings.without_withdrawals(actions.read(concerned, near))
+        profiles.replace(label, profiles.read(concerned, near), viewer_profiles(current, films, genres))
 
     drain(rating_log, f"{folder}/progress", rebuild)
     return profiles.read()

@@ -183,3 +183,43 @@ def test_stages_run_again_after_a_change_of_equal_size_deep_in_an_input(spark, t
         os.utime(file, (time, time))
         Stages(spark, f"{tmp_path}/out", [f"{tmp_path}/input"], None).run("read", lambda: runs.append(file.read_text()))
     assert runs == ["one", "two"]
+
+
+def rows_read(rows) -> int:
+    """How many rows the Parquet reader decodes to give ``rows``."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (merges.refresh_examples, merges_sql.CURRENT_EXAMPLES),
+        (streams.stream_next_article_pairs, streams_sql.CLOCK_ORDER_PAIRS),
+        (streams.stream_viewer_profiles, streams_sql.GENRE_PROFILES),
+    ],
+    ids=["examples", "pairs", "profiles"],
+)
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch, job, sql):
+    data_dir, scans, scan = tmp_path / "in", [], BatchTable._rows
+
+    def deliver_and_run(numbers, day):
+        visits = [session(n, str(n % 20_000), [hit(1, 5, "a"), hit(2, 9, "b")], day, 24 * day) for n in numbers]
+        write_input(data_dir, "web_sessions", visits)
+        write_input(data_dir, "film_ratings", [(n, n % 20_000, 7, 1.0 + day, START, START) for n in numbers])
+        return job(spark, str(data_dir), f"{tmp_path}/out")
+
+    def recorded(table, commits, within=None):
+        scans.append((scan(table, commits, within), scan(table, commits)))
+        return scans[-1][0]
+
+    monkeypatch.setattr(batch_tables, "ROWS_PER_PAGE", 100)
+    write_input(data_dir, "films", [(7, 0, "Film", [1.0], None)])
+    write_input(data_dir, "genres", [(0, "Genre")])
+    deliver_and_run(range(20_000), day=0)
+    monkeypatch.setattr(BatchTable, "_rows", recorded)
+    assert_matches_sql(deliver_and_run([5, 20_006], day=8), sql, data_dir)
+    # The last scan of a large table gives the job's result.
+    *by_batch, _ = [rows_read(part) / size for part, whole in scans if (size := whole.count()) >= 20_000]
+    assert by_batch and max(by_batch) < 0.1
