@@ -7,21 +7,47 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from nextpick.plans import articles, audits, datasets, estimates, examples, films, merges, predictions, training
+from nextpick.plans import (
+    articles,
+    audits,
+    chains,
+    comparisons,
+    datasets,
+    estimates,
+    examples,
+    films,
+    merges,
+    predictions,
+    training,
+)
 from nextpick.runtime import build_session, log
 from nextpick.streaming import jobs as streams
 
-JOB_MODULES = (datasets, examples, audits, training, predictions, films, articles, estimates, merges, streams)
+JOB_MODULES = (
+    datasets,
+    examples,
+    audits,
+    training,
+    chains,
+    predictions,
+    comparisons,
+    films,
+    articles,
+    estimates,
+    merges,
+    streams,
+)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -29,11 +55,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser, built from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="nextpick", description="Content-based recommendation on Spark.")
+    parser = argparse.ArgumentParser(prog="nextpick", description="Runs one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,10 +75,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, result_path = all_jobs()[options.pop("job")], options.pop("master"), options.pop("result")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, master, result_path = all_jobs(modules)[options.pop("job")], options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     result = job(build_session(master), **options)

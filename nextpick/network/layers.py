@@ -20,26 +20,30 @@ CONTENT_WIDTH = 10
 AUTHOR_WIDTH = 3
 HIDDEN_UNITS = (200, 100, 50)
 
-# A training task holds the whole network. This allows about a million articles and is 512 MB in doubles.
-MAX_PARAMETERS = 1 << 26
+# The output layer is computed for this many classes at a time: 32 MB of logits for a usual batch.
+CLASSES_PER_PRODUCT = 1 << 14
 
 # Odds below exp(-60) change no sum, but would turn into subnormal floats, which are very slow to multiply.
 LOWEST_EXPONENT = -60.0
 
 
 class Shape(NamedTuple):
-    """The sizes of the three vocabularies and of the layers, from which all other sizes follow."""
+    """The sizes of the three vocabularies and of the layers, from which all other sizes follow.
+
+    The last ``added_classes`` content ids came after the embeddings were laid out, and have no part in their size.
+    """
 
     content_ids: int
     categories: int
     authors: int
     hidden_units: tuple[int, ...] = HIDDEN_UNITS
     title_width: int = WORD_VECTOR_WIDTH
+    added_classes: int = 0
 
     @property
     def content_buckets(self) -> int:
-        """Hash buckets of the content id: one more than there are listed ids."""
-        return self.content_ids + 1
+        """Hash buckets of the content id: one more than there were listed ids at first."""
+        return self.content_ids - self.added_classes + 1
 
     @property
     def author_buckets(self) -> int:
@@ -56,6 +60,17 @@ class Shape(NamedTuple):
         """Hash slots for category by month bucket. There are more combinations, so some share a slot."""
         return len(MONTH_BOUNDARIES) * self.category_slots
 
+    @property
+    def input_blocks(self) -> dict[str, int]:
+        """The widths of the parts of the first layer's input, in order."""
+        return {
+            "content": CONTENT_WIDTH,
+            "author": AUTHOR_WIDTH,
+            "category": self.category_slots,
+            "title": self.title_width,
+            "cross": self.cross_slots,
+        }
+
     @property
     def tensors(self) -> dict[str, tuple[int, int]]:
         """Rows and width, without the bias, of both embeddings and then of each layer."""
@@ -63,7 +78,7 @@ class Shape(NamedTuple):
             "content_embedding": (self.content_buckets, CONTENT_WIDTH),
             "author_embedding": (self.author_buckets, AUTHOR_WIDTH),
         }
-        width = CONTENT_WIDTH + AUTHOR_WIDTH + self.category_slots + self.title_width + self.cross_slots
+        width = sum(self.input_blocks.values())
         for number, units in enumerate(self.hidden_units, start=1):
             tensors[f"hidden{number}"], width = (units, width), units
         return tensors | {"logits": (self.content_ids, width)}
@@ -82,14 +97,8 @@ class Shape(NamedTuple):
         return matrices
 
 
-def require_fit_in_task(parameters: int) -> None:
-    """Fail unless this many parameters may be held in memory and broadcast."""
-    if parameters > MAX_PARAMETERS:
-        raise ValueError(f"A task can hold at most {MAX_PARAMETERS} network parameters, not {parameters}.")
-
-
 class Network(NamedTuple):
-    """A network in memory. Whatever makes one checks its size with :func:`require_fit_in_task`."""
+    """A network in memory: 62 parameters per article with the usual layers, however many examples there are."""
 
     shape: Shape
     parameters: np.ndarray
@@ -116,7 +125,6 @@ class Inputs(NamedTuple):
 
 def fresh_network(shape: Shape, seed: int) -> Network:
     """Embeddings from a normal distribution cut at two deviations, Glorot-uniform layers and zero biases."""
-    require_fit_in_task(shape.size)
     random, parameters = np.random.default_rng(seed), np.zeros(shape.size, np.float32)
     content, author, *layers = (tensor[:, :-1] for tensor in shape.views(parameters))
     for table in (content, author):
@@ -129,6 +137,16 @@ def fresh_network(shape: Shape, seed: int) -> Network:
     return Network(shape, parameters)
 
 
+def add_classes(network: Network, count: int, seed: int) -> Network:
+    """The network with ``count`` fresh output units after its own. Every other weight stays as it is."""
+    old = network.shape
+    shape = old._replace(content_ids=old.content_ids + count, added_classes=old.added_classes + count)
+    grown = fresh_network(shape, seed)
+    # The output layer comes last in the flat vector.
+    grown.parameters[: old.size] = network.parameters
+    return grown
+
+
 def layer_inputs(network: Network, inputs: Inputs) -> list[np.ndarray]:
     """What each layer reads, with a last column of ones that meets the bias."""
     shape = network.shape
@@ -164,26 +182,51 @@ def add_gradient(
     content_gradient, author_gradient, *layer_gradients = network.shape.views(gradient)
     signals = layer_inputs(network, inputs)
 
-    odds = signals[-1] @ layers[-1].T
-    odds -= odds.max(axis=1, keepdims=True)
-    label_logits = odds[rows, labels]
-    if odds.min() < LOWEST_EXPONENT:
-        odds.clip(LOWEST_EXPONENT, 0, out=odds)
-    totals = np.exp(odds, out=odds) @ np.ones(odds.shape[1], odds.dtype)
-    loss = weights @ (np.log(totals)[rows] - label_logits)
-
-    # The error at the logits is scale * odds. Scaling the narrow matrices instead saves a pass over the wide one.
-    scale = (np.bincount(rows, weights) / totals).astype(odds.dtype)[:, None]
-    np.subtract.at(odds, (rows, labels), (weights / scale[rows, 0]).astype(odds.dtype))
-    layer_gradients[-1] += odds.T @ (signals[-1] * scale)
-    error = (odds @ layers[-1]) * scale
+    loss, error = _add_output_gradient(signals[-1], layers[-1], rows, labels, weights, layer_gradients[-1])
     for depth in reversed(range(len(layers) - 1)):
         error = error[:, :-1] * (signals[depth + 1][:, :-1] > 0)
         layer_gradients[depth] += error.T @ signals[depth]
         error = error @ (layers[depth] if depth else layers[0][:, : CONTENT_WIDTH + AUTHOR_WIDTH])
     np.add.at(content_gradient[:, :-1], inputs.content_bucket, error[:, :CONTENT_WIDTH])
     np.add.at(author_gradient[:, :-1], inputs.author_bucket, error[:, CONTENT_WIDTH : CONTENT_WIDTH + AUTHOR_WIDTH])
-    return float(loss)
+    return loss
+
+
+def _add_output_gradient(
+    signal: np.ndarray, units: np.ndarray, rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, out: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Add the output layer's gradient to ``out``. Returns the loss, and the error at the layer's ``signal``.
+
+    The softmax is exact, though only one block of classes is in memory. A first sweep finds each row's total odds,
+    and a second goes back over the blocks, starting with the one that it still holds.
+    """
+    blocks = [slice(start, start + CLASSES_PER_PRODUCT) for start in range(0, len(units), CLASSES_PER_PRODUCT)]
+    top, totals = np.full(len(signal), -np.inf, signal.dtype), np.zeros(len(signal), signal.dtype)
+    for block in blocks:
+        logits = signal @ units[block].T
+        earlier_top, top = top, np.maximum(top, logits.max(axis=1))
+        odds = _to_odds(logits, top)
+        totals = totals * np.exp(earlier_top - top) + odds @ np.ones(odds.shape[1], odds.dtype)
+    loss = weights @ ((top + np.log(totals))[rows] - np.einsum("ij,ij->i", signal[rows], units[labels]))
+
+    # The error at the logits is scale * odds. Scaling the narrow matrices instead saves a pass over the wide one.
+    scale, error = (np.bincount(rows, weights) / totals).astype(odds.dtype), np.zeros_like(signal)
+    for block in reversed(blocks):
+        if block != blocks[-1]:
+            odds = _to_odds(signal @ units[block].T, top)
+        own = (block.start <= labels) & (labels < block.stop)
+        np.subtract.at(odds, (rows[own], labels[own] - block.start), (weights / scale[rows])[own].astype(odds.dtype))
+        out[block] += odds.T @ (signal * scale[:, None])
+        error += odds @ units[block]
+    return float(loss), error * scale[:, None]
+
+
+def _to_odds(logits: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Turn logits, in place, into odds relative to each row's ``top``."""
+    logits -= top[:, None]
+    if logits.min() < LOWEST_EXPONENT:
+        logits.clip(LOWEST_EXPONENT, 0, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def adagrad_step(parameters: np.ndarray, accumulators: np.ndarray, gradient: np.ndarray, rate: float) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.functions.matrices import to_lists, to_matrix
-from nextpick.network.layers import HIDDEN_UNITS, Network, Shape, require_fit_in_task
+from nextpick.network.layers import HIDDEN_UNITS, Network, Shape
 from nextpick.operators.text_vectors import WORD_VECTOR_WIDTH
 from nextpick.operators.vocabulary import vocabulary_sizes
 from nextpick.runtime import concurrently
@@ -40,11 +40,12 @@ class Model:
         vocabularies: DataFrame,
         hidden_units: Sequence[int] = HIDDEN_UNITS,
         title_width: int = WORD_VECTOR_WIDTH,
+        added_classes: int = 0,
     ) -> Model:
         """Check that the tensors are exactly those that the vocabularies and layer sizes call for."""
         checks = partial(vocabulary_sizes, vocabularies), partial(_found, weights)
         sizes, found = concurrently(weights.sparkSession, *checks)
-        shape = Shape(**sizes, hidden_units=tuple(hidden_units), title_width=title_width)
+        shape = Shape(**sizes, hidden_units=tuple(hidden_units), title_width=title_width, added_classes=added_classes)
         expected = {name: f"{rows} x {width}" for name, (rows, width) in shape.tensors.items()}
         problems = [
             f"{name} is {found.get(name, 'absent')} but should be {expected.get(name, 'absent')}"
@@ -62,7 +63,7 @@ class Model:
         return cls(network.shape, tensor_table(vocabularies.sparkSession, *network), vocabularies)
 
     def network(self) -> Network:
-        """Collect the weights, provided that they fit in a task."""
+        """Collect the weights."""
         return Network(self.shape, flat_vector(self.shape, self.weights))
 
     def hidden_layers(self) -> list[np.ndarray]:
@@ -123,8 +124,7 @@ def flat_vector(shape: Shape, tensors: DataFrame) -> np.ndarray:
 
 
 def _collect(shape: Shape, tensors: DataFrame, names: list[str]) -> list[np.ndarray]:
-    """The named tensors as matrices with the bias last, provided that they fit in a task."""
-    require_fit_in_task(sum(rows * (width + 1) for rows, width in map(shape.tensors.get, names)))
+    """The named tensors as matrices with the bias last."""
     table = tensors.where(F.col("tensor").isin(names)).toArrow().sort_by("row_no")
     parts = (table.filter(pc.field("tensor") == name) for name in names)
     return [np.column_stack([to_matrix(part["weights"]), part["bias"]]) for part in parts]

@@ -7,16 +7,18 @@ The two scorers give the same results: one broadcasts the network, the other is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextpick.functions.matrices import best_cells, count_above, in_slices, list_entries, to_lists, to_matrix
 from nextpick.network.features import with_features
-from nextpick.network.layers import Inputs, Network, layer_inputs, through_layers
+from nextpick.network.layers import Inputs, Network, Shape, layer_inputs, through_layers
 from nextpick.network.model import Model
 from nextpick.operators.blocks import every_block, map_blocks
 from nextpick.operators.joins import broadcast_limit, lookup
@@ -26,33 +28,86 @@ from nextpick.runtime import checkpoint
 
 CLASSES_PER_BLOCK = 50_000
 
-# Two ways of summing the same logit may differ by this share of it.
+# Two ways of summing the same logit differ by less than this share of the sizes of its terms.
 SUMMATION_NOISE = 1e-12
 
+
+class Logits(NamedTuple):
+    """The ``values`` that output ``units`` give for ``signals``. The units end in their bias, the signals in 1."""
+
+    values: np.ndarray
+    signals: np.ndarray
+    units: np.ndarray
+
+    def log_softmax(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log-probabilities of the given cells among these units."""
+        shifted = self.values - self.values.max(axis=1, keepdims=True)
+        chosen = shifted[rows, classes]
+        return chosen - np.log(np.exp(shifted, out=shifted).sum(axis=1))[rows]
+
+    def summed_in_order(self, rows: np.ndarray | int, classes: np.ndarray) -> np.ndarray:
+        """Logits added up from the first term to the last, which gives the same bits wherever it is done."""
+        return np.cumsum(self.signals[rows] * self.units[classes], axis=1)[:, -1]
+
+    def strictly_above(self, rows: np.ndarray, targets: np.ndarray, among_units: np.ndarray | bool) -> np.ndarray:
+        """For each target, a class's logit summed in order, how many classes of its row exceed it. ``rows`` ascend.
+
+        A matrix product sums in any order, so other classes that it puts very close to the target are summed again.
+        ``among_units`` says whether the target's own class is one of these units.
+        """
+        noise = SUMMATION_NOISE * (np.abs(self.signals) @ np.abs(self.units).max(axis=0))[rows]
+        bounds = np.column_stack([targets - noise, targets + noise])
+        not_below, above = count_above(self.values, rows, bounds).T
+        for entry in np.flatnonzero(not_below > above + among_units):
+            own, (low, high) = self.values[rows[entry]], bounds[entry]
+            close = np.flatnonzero((low < own) & (own <= high))
+            above[entry] += (self.summed_in_order(rows[entry], close) > targets[entry]).sum()
+        return above
+
+
 # Takes a batch and its logits; gives the batch row behind each output row, and the new columns.
-Reduction = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, list]]
+Reduction = Callable[[pa.RecordBatch, Logits], tuple[np.ndarray, list]]
+
+
+class Scorer:
+    """What both scorers share. Used in a ``with`` block, a scorer frees its broadcasts when the block ends."""
+
+    def __init__(self) -> None:
+        self._broadcasts: list[Broadcast] = []
 
+    def __enter__(self) -> Self:
+        return self
 
-class BroadcastScorer:
+    def __exit__(self, *_: object) -> None:
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()
+
+    def _broadcast(self, spark: SparkSession, value: object) -> Broadcast:
+        self._broadcasts.append(shared := spark.sparkContext.broadcast(value))
+        return shared
+
+
+class BroadcastScorer(Scorer):
     """Sends the whole network to every task."""
 
     def __init__(self, network: Network):
+        super().__init__()
         self._network = network
 
     def score_logits(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns to ``keep`` with all ``logits``. Meant for inspecting a few rows."""
 
-        def whole(_: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-            return np.arange(len(logits)), [to_lists(logits)]
+        def whole(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
+            return np.arange(batch.num_rows), [to_lists(logits.values)]
 
         return self._reduce(encoded, keep, whole, "logits array<double>")
 
     def top_classes(self, encoded: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
         """Each row's ``k`` best classes as ``(place, class_no, logit, probability)``; the lower class wins a tie."""
 
-        def best(_: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-            rows, classes, places = best_cells(logits, k)
-            return rows, [places, classes, logits[rows, classes], np.exp(_log_softmax_at(logits, rows, classes))]
+        def best(_: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
+            rows, classes, places = best_cells(logits.values, k)
+            return rows, [places, classes, logits.values[rows, classes], np.exp(logits.log_softmax(rows, classes))]
 
         return self._reduce(encoded, keep, best, "place long, class_no long, logit double, probability double")
 
@@ -62,13 +117,13 @@ class BroadcastScorer:
         Tied classes share the better rank. The three measures are null for unknown labels.
         """
 
-        def measure(batch: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
+        def measure(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
             rows, entries = list_entries(batch["labels"])
             labels = np.asarray(entries.field("label_no"))
             measures = [
-                np.abs(_log_softmax_at(logits, rows, labels)),
-                1 + count_above(logits, rows, logits[rows, labels]),
-                logits.argmax(axis=1)[rows] == labels,
+                np.abs(logits.log_softmax(rows, labels)),
+                1 + logits.strictly_above(rows, logits.summed_in_order(rows, labels), among_units=True),
+                logits.values.argmax(axis=1)[rows] == labels,
             ]
             masked = [pa.array(values, mask=labels == UNKNOWN_LABEL) for values in measures]
             return rows, [labels, entries.field("examples"), *masked]
@@ -80,7 +135,7 @@ class BroadcastScorer:
         self, encoded: DataFrame, keep: Sequence[str], reduction: Reduction, added: str, reads: Sequence[str] = ()
     ) -> DataFrame:
         shape = self._network.shape
-        parameters = encoded.sparkSession.sparkContext.broadcast(self._network.parameters)
+        parameters = self._broadcast(encoded.sparkSession, self._network.parameters)
         schema = StructType([*(encoded.schema[name] for name in keep), *StructType.fromDDL(added)])
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +149,7 @@ class BroadcastScorer:
         return encoded.select(*dict.fromkeys([*keep, *reads, *Inputs._fields])).mapInArrow(score, schema)
 
 
-class BlockScorer:
+class BlockScorer(Scorer):
     """Keeps the tensors that grow with the catalogue in tables.
 
     Embeddings are looked up by joins, the output layer is scored in blocks of classes, and Spark merges the
@@ -102,13 +157,14 @@ class BlockScorer:
     """
 
     def __init__(self, model: Model, classes_per_block: int = CLASSES_PER_BLOCK):
+        super().__init__()
         self._model, self._block_size = model, classes_per_block
 
     def score_logits(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """See :meth:`BroadcastScorer.score_logits`."""
 
-        def whole(batch: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-            return np.arange(len(logits)), [batch["block"], to_lists(logits)]
+        def whole(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
+            return np.arange(batch.num_rows), [batch["block"], to_lists(logits.values)]
 
         signals = self._signals(encoded, keep)
         pieces = self._reduce(signals.select("_row", "signal"), whole, "block long, logits array<double>")
@@ -125,17 +181,19 @@ class BlockScorer:
         signals = self._signals(labelled, [*keep, "labels"])
         entries = signals.select("_row", "signal", *keep, F.inline("labels"))
         units = lookup(entries, self._model.tensor("logits").withColumnRenamed("row_no", "label_no"), "label_no")
-        logit = F.aggregate(F.zip_with("signal", "weights", lambda x, w: x * w), F.col("bias"), lambda a, b: a + b)
+        terms = F.zip_with("signal", "weights", lambda signal, weight: signal * weight)
+        logit, block_size = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) + F.col("bias"), self._block_size
         labels = checkpoint(units.select("_row", *keep, "label_no", "examples", logit.alias("label_logit")))
 
-        def outrank(batch: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
+        def outrank(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
             rows, targets = list_entries(batch["targets"])
-            own = np.asarray(targets.field("label_logit"))
-            return rows, [targets.field("label_no"), count_above(logits, rows, own + SUMMATION_NOISE * (1 + abs(own)))]
+            classes, own = (np.asarray(targets.field(name)) for name in ("label_no", "label_logit"))
+            in_block = classes // block_size == batch["block"][0].as_py()
+            return rows, [classes, logits.strictly_above(rows, own, in_block)]
 
         known = labels.dropna(subset="label_logit").groupBy("_row")
         targets = known.agg(F.collect_list(F.struct("label_no", "label_logit")).alias("targets"))
-        targets = targets.join(signals.select("_row", "signal"), "_row")
+        targets = checkpoint(targets.join(signals.select("_row", "signal"), "_row"))
         above = self._reduce(targets, outrank, "label_no long, above long")
         ranks = above.groupBy("_row", "label_no").agg((F.sum("above") + 1).alias("label_rank"))
         compared = labels.join(ranks.join(self._best(signals, 1), "_row"), ["_row", "label_no"], "left")
@@ -145,7 +203,7 @@ class BlockScorer:
 
     def _signals(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Numbered rows with the ``signal`` that leaves the last hidden layer."""
-        layers = encoded.sparkSession.sparkContext.broadcast(self._model.hidden_layers())
+        layers = self._broadcast(encoded.sparkSession, self._model.hidden_layers())
 
         @F.arrow_udf("array<double>")
         def signal(features: pa.Array) -> pa.Array:
@@ -157,11 +215,13 @@ class BlockScorer:
     def _best(self, signals: DataFrame, k: int) -> DataFrame:
         block_size = self._block_size
 
-        def best(batch: pa.RecordBatch, logits: np.ndarray) -> tuple[np.ndarray, list]:
-            rows, classes, places = best_cells(logits, k)
+        def best(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
+            rows, classes, places = best_cells(logits.values, k)
             # A block's first class carries the whole block's odds, as a multiple of its own.
-            odds = np.exp(-_log_softmax_at(logits, rows, classes), out=np.zeros(len(rows)), where=places == 1)
-            return rows, [classes + batch["block"][0].as_py() * block_size, logits[rows, classes], odds]
+            odds = np.exp(-logits.log_softmax(rows, classes), out=np.zeros(len(rows)), where=places == 1)
+            # Equal classes of different blocks must tie, so their logits are summed in the same order.
+            comparable = logits.summed_in_order(rows, classes)
+            return rows, [classes + batch["block"][0].as_py() * block_size, comparable, odds]
 
         candidates = self._reduce(signals.select("_row", "signal"), best, "class_no long, logit double, odds double")
         same_row = Window.partitionBy("_row")
@@ -184,27 +244,29 @@ class BlockScorer:
 
         blocks = -(-self._model.shape.content_ids // self._block_size)
         units = self._model.tensor("logits").withColumn("block", F.floor(F.col("row_no") / self._block_size))
-        return map_blocks(rows.withColumn("block", every_block(blocks)), units, score, schema)
-
-
-Scorer = BroadcastScorer | BlockScorer
+        pairs = rows.count() * self._model.shape.content_ids
+        return map_blocks(rows.withColumn("block", every_block(blocks)), units, score, schema, pairs)
 
 
 def scorer_for(model: Model) -> Scorer:
     """The scorer that suits the model's size."""
-    fits = model.shape.size * np.float64().itemsize <= broadcast_limit(model.weights.sparkSession)
-    return BroadcastScorer(model.network()) if fits else BlockScorer(model)
+    return BroadcastScorer(model.network()) if _fits(model.shape, model.vocabularies) else BlockScorer(model)
+
 
+def scorer_for_network(network: Network, vocabularies: DataFrame) -> Scorer:
+    """Like :func:`scorer_for`, for a network that is in memory already."""
+    if _fits(network.shape, vocabularies):
+        return BroadcastScorer(network)
+    return BlockScorer(Model.from_network(network, vocabularies))
 
-def _output_layer(weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+
+def _fits(shape: Shape, vocabularies: DataFrame) -> bool:
+    return shape.size * np.float64().itemsize <= broadcast_limit(vocabularies.sparkSession)
+
+
+def _output_layer(weights: np.ndarray) -> Callable[[np.ndarray], Logits]:
     """From signals to logits. Classes with equal weights must tie exactly, which a matrix product does not promise."""
     units, unit_of_class = np.unique(weights, axis=0, return_inverse=True)
     if len(units) == len(weights):
-        return lambda signals: signals @ weights.T
-    return lambda signals: (signals @ units.T)[:, unit_of_class]
-
-
-def _log_softmax_at(logits: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    chosen = shifted[rows, classes]
-    return chosen - np.log(np.exp(shifted, out=shifted).sum(axis=1))[rows]
+        return lambda signals: Logits(signals @ weights.T, signals, weights)
+    return lambda signals: Logits((signals @ units.T)[:, unit_of_class], signals, weights)

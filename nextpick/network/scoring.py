@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.vectors import predicted_class, softmax
-from nextpick.network.features import encode_articles, example_count, once_per_distinct
+from nextpick.network.features import encode_articles, example_count, labelled_articles, once_per_distinct
 from nextpick.network.model import Model
 from nextpick.network.scorers import Scorer, scorer_for
-from nextpick.operators.examples import ARTICLE_FIELDS
+from nextpick.operators.examples import ARTICLE_FIELDS, LABEL
 from nextpick.operators.vocabulary import UNKNOWN_LABEL, decode_ids
 from nextpick.runtime import checkpoint
 
@@ -37,6 +37,13 @@ def predict_in_full(examples: DataFrame, model: Model, word_vectors: DataFrame)
     return scored.withColumns({"probabilities": softmax(logits), "best_class": predicted_class(logits)})
 
 
+def label_scores(examples: DataFrame, model: Model, word_vectors: DataFrame) -> DataFrame:
+    """``loss``, ``label_rank`` and ``correct`` for each distinct article and known label of filled examples."""
+    labelled = labelled_articles(examples, model.vocabularies, word_vectors, model.shape)
+    scored = scorer_for(model).score_labels(labelled, ARTICLE_FIELDS)
+    return decode_ids(scored, model.vocabularies, "content_ids", "label_no", LABEL).drop("label_no", "examples")
+
+
 def scored_examples() -> Column:
     """Aggregate over scored labels: the examples with a known label, which the metrics average over."""
     return F.coalesce(F.sum(F.when(F.col("label_no") != UNKNOWN_LABEL, F.col("examples"))), F.lit(0))

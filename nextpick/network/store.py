@@ -26,6 +26,9 @@ PART_SCHEMAS = {
     "settings": "settings string",
 }
 
+# The parts of a network's shape that its vocabularies do not tell.
+_LAYOUT = ("hidden_units", "title_width", "added_classes")
+
 
 def save_model(
     model: Model, path: str, settings: dict[str, Any] | None = None, accumulators: DataFrame | None = None
@@ -36,7 +39,7 @@ def save_model(
     if foreign:
         raise ModelError(f"{path} is not a model folder: it holds {', '.join(foreign[:5])}")
 
-    layout = {"hidden_units": model.shape.hidden_units, "title_width": model.shape.title_width}
+    layout = {name: getattr(model.shape, name) for name in _LAYOUT}
     noted = spark.range(1, numPartitions=1).select(F.lit(json.dumps((settings or {}) | layout)).alias("settings"))
     parts = {"weights": model.weights, "vocabularies": model.vocabularies, "settings": noted}
     if accumulators is not None:
@@ -68,7 +71,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
     """Restore a model. A half-written one, or one whose shapes do not fit its vocabularies, is refused."""
     settings = load_settings(spark, path)
     weights, vocabularies = read_part(spark, path, "weights"), read_part(spark, path, "vocabularies")
-    return Model.from_tables(weights, vocabularies, settings["hidden_units"], settings["title_width"])
+    return Model.from_tables(weights, vocabularies, **{name: settings[name] for name in _LAYOUT if name in settings})
 
 
 def open_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Model:

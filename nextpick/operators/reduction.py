@@ -7,51 +7,63 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextpick.functions.matrices import to_lists, to_matrix
+from nextpick.runtime import checkpoint
 
 FAN_IN = 16
 VALUES_PER_PIECE = 1 << 19
 MAX_COLLECTED_VALUES = 1 << 24
 
-_PIECES = "part long, start long, values array<double>"
-
 
 def sum_over_partitions(
-    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch], Any], np.ndarray], shared: Any, size: int
+    rows: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch], Any], np.ndarray],
+    shared: Any,
+    size: int,
+    dtype: type = np.float64,
 ) -> np.ndarray:
-    """The sum over all partitions of ``summarize(batches, shared)``, a vector of ``size`` values.
+    """The sum over all partitions of ``summarize(batches, shared)``, a vector of ``size`` values of ``dtype``.
 
-    ``shared`` is broadcast, so the caller must have bounded it. Vectors are added in a tree, piece by piece, so
-    neither a task nor the application receives more than ``FAN_IN`` of them. The order of additions is fixed:
-    the same partitions give the same bits. ``rows`` should be checkpointed.
+    ``shared`` is broadcast, so it must not grow with ``rows``. Vectors are added in a tree, piece by piece, so no
+    task receives more than ``FAN_IN`` pieces, and no job returns more than ``MAX_COLLECTED_VALUES``. The order of
+    additions is fixed: the same partitions give the same bits. ``rows`` should be stored.
     """
     broadcast = rows.sparkSession.sparkContext.broadcast(shared)
+    schema = f"part long, start long, values array<{'float' if dtype == np.float32 else 'double'}>"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.asarray(summarize(batches, broadcast.value), np.float64)
+        vector, part = np.asarray(summarize(batches, broadcast.value), dtype), TaskContext.get().partitionId()
         for start in range(0, size, VALUES_PER_PIECE):
             values = to_lists(vector[None, start : start + VALUES_PER_PIECE])
-            yield pa.record_batch({"part": [0], "start": [start], "values": values})
+            yield pa.record_batch({"part": [part], "start": [start], "values": values})
 
     def add(group: pa.Table) -> pa.Table:
-        total = to_matrix(group.sort_by("part")["values"]).sum(axis=0, keepdims=True)
+        total = to_matrix(group.sort_by("part")["values"]).sum(axis=0, keepdims=True).astype(dtype)
         return pa.table({"part": group["parent"][:1], "start": group["start"][:1], "values": to_lists(total)})
 
-    partial = rows.mapInArrow(pieces, _PIECES).withColumn("part", F.spark_partition_id().cast("long"))
-    parts = rows.rdd.getNumPartitions()
+    partial, parts = rows.mapInArrow(pieces, schema), rows.rdd.getNumPartitions()
     while parts > FAN_IN or (parts > 1 and parts * size > MAX_COLLECTED_VALUES):
         partial = partial.withColumn("parent", F.floor(F.col("part") / FAN_IN))
-        partial = partial.groupBy("parent", "start").applyInArrow(add, _PIECES)
+        partial = partial.groupBy("parent", "start").applyInArrow(add, schema)
         parts = -(-parts // FAN_IN)
+
+    result = np.zeros(size, dtype)
     try:
-        collected = partial.toArrow().sort_by("part")
+        for portion in _portions(partial, size):
+            collected = portion.toArrow().sort_by("part")
+            for start, values in zip(collected["start"].to_pylist(), collected["values"]):
+                result[start : start + len(values)] += values.values.to_numpy()
     finally:
         broadcast.destroy()
-
-    result = np.zeros(size)
-    for start, values in zip(collected["start"].to_pylist(), collected["values"]):
-        result[start : start + len(values)] += values.values.to_numpy()
     return result
+
+
+def _portions(pieces: DataFrame, size: int) -> list[DataFrame]:
+    if size <= MAX_COLLECTED_VALUES:
+        return [pieces]
+    stored, starts = checkpoint(pieces), range(0, size, MAX_COLLECTED_VALUES)
+    return [stored.where(F.col("start").between(start, start + MAX_COLLECTED_VALUES - 1)) for start in starts]

@@ -54,7 +54,7 @@ def recommend_next_with_titles(
     files = ExampleFiles(spark, data_dir, examples_dir, pattern)
     predicted, titles, _ = concurrently(
         spark,
-        lambda: scoring.predict(files.examples(), *_model_and_words(spark, data_dir, model_dir)),
+        lambda: scoring.predict(files.examples(numbered=True), *_model_and_words(spark, data_dir, model_dir)),
         lambda: article_titles(read_hits(spark, data_dir)),
         lambda: files.report_broken(f"{folder}/broken_lines"),
     )
@@ -73,7 +73,7 @@ def predict_first_five(
 ) -> DataFrame:
     """Write the first five training examples as a sample for inspection, and show every class's logit for them."""
     folder = output_folder(spark, output_dir)
-    examples = ExampleFiles(spark, data_dir, examples_dir, pattern).examples()
+    examples = ExampleFiles(spark, data_dir, examples_dir, pattern).examples(numbered=True)
     sample = checkpoint(first_examples(examples, "line_id", 5))
     write_examples(sample, f"{folder}/sample")
     replacing(sample.select("content_id")).text(f"{folder}/sample_content_ids")
@@ -97,15 +97,18 @@ def top_ten_next_articles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, k: int = 10
 ) -> DataFrame:
     """Write a serving table with the network's ``k`` best other articles for every article on the site."""
-    model, words = _model_and_words(spark, data_dir, model_dir)
-    facts = article_facts(read_hits(spark, data_dir))
-    articles = fill_defaults(facts.withColumns({"own_id": F.col("content_id"), "title": clean_title("title")}))
-    best = scoring.recommend(articles, model, words, ["own_id"], k + 1)
-    others = top_k(best.where(F.col("recommended_id") != F.col("own_id")), ["own_id"], ["place"], k)
-    serving = others.select(F.col("own_id").alias("content_id"), "place", "recommended_id", "probability")
+    serving = network_lists(read_hits(spark, data_dir), *_model_and_words(spark, data_dir, model_dir), k)
     return write_table(serving, f"{output_folder(spark, output_dir)}/next_articles")
 
 
+def network_lists(hits: DataFrame, model: Model, words: DataFrame, k: int) -> DataFrame:
+    """The rows of :func:`top_ten_next_articles` for the articles of any hits."""
+    facts = article_facts(hits).withColumns({"own_id": F.col("content_id"), "title": clean_title("title")})
+    best = scoring.recommend(fill_defaults(facts), model, words, ["own_id"], k + 1)
+    others = top_k(best.where(F.col("recommended_id") != F.col("own_id")), ["own_id"], ["place"], k)
+    return others.select(F.col("own_id").alias("content_id"), "place", "recommended_id", "probability")
+
+
 def evaluate_stored_model(
     spark: SparkSession,
     data_dir: str,
@@ -138,12 +141,9 @@ def evaluate_by_category(spark: SparkSession, data_dir: str, model_dir: str | No
 
 def example_losses(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give each example with a known label its loss and the rank of its true next article."""
-    model, words = _model_and_words(spark, data_dir, model_dir)
     examples = read_filled_examples(spark, data_dir)
-    labelled = labelled_articles(examples, model.vocabularies, words, model.shape)
-    scored = scorer_for(model).score_labels(labelled, ARTICLE_FIELDS)
-    named = decode_ids(scored, model.vocabularies, "content_ids", "label_no", LABEL).drop("label_no", "examples")
-    return lookup(examples, named, [*ARTICLE_FIELDS, LABEL], "inner").select(
+    scores = scoring.label_scores(examples, *_model_and_words(spark, data_dir, model_dir))
+    return lookup(examples, scores, [*ARTICLE_FIELDS, LABEL], "inner").select(
         "example_id", "loss", "label_rank", (F.col("label_rank") <= 10).alias("in_top_10"), "correct"
     )
 
