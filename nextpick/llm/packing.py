@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextpick.functions.matrices import bounds_of, expand
 from nextpick.llm.batches import text_batches
 from nextpick.llm.documents import doc_id, text
 from nextpick.llm.tokens import TOKEN_ID, Encoder
-from nextpick.llm.words import binary_column, bounds_of, expand
+from nextpick.llm.words import binary_column
 
 CAPACITY = 1024
 MAX_PADDING = 0.01

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextpick.llm.words import GOLDEN, Words, bounds_of, expand, run_hashes, scramble
+from nextpick.functions.matrices import bounds_of, expand
+from nextpick.llm.words import GOLDEN, Words, run_hashes, scramble
 
 _EMPTY = np.iinfo(np.uint64).max
 

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import list_entries
+from nextpick.functions.matrices import bounds_of, list_entries
 from nextpick.llm.batches import text_batches
 from nextpick.llm.documents import KEY, with_decisions
-from nextpick.llm.words import Words, bounds_of
+from nextpick.llm.words import Words
 from nextpick.runtime import checkpoint
 
 _SPANS = "array<struct<start: long, end: long>>"

@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import list_entries
+from nextpick.functions.matrices import expand, list_entries
 from nextpick.llm.batches import group_starts, text_batches, whole_groups
 from nextpick.llm.documents import KEY, KEY_SCHEMA, key_columns, text
 from nextpick.llm.spans import later_occurrences, remove_spans
-from nextpick.llm.words import Words, expand, pack_rows, run_hashes, scramble, unpack_rows
+from nextpick.llm.words import Words, pack_rows, run_hashes, scramble, unpack_rows
 from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint
 

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from nextpick.llm.words import binary_column, bounds_of, raw_bytes
+from nextpick.functions.matrices import bounds_of
+from nextpick.llm.words import binary_column, raw_bytes
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 128 << 20

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nextpick.functions.matrices import bounds_of, expand
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -29,17 +31,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """Where each of several adjacent runs starts, followed by the end of the last."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of adjacent runs of the given lengths: its run, and its place in that run."""
-    runs = np.repeat(np.arange(len(counts)), counts)
-    return runs, np.arange(len(runs)) - bounds_of(counts)[runs]
-
-
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined bytes of a string or binary column, and the bounds of its values. Null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
