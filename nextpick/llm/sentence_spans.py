@@ -25,12 +25,12 @@ CLOSERS = b"\"')]"
 class SpanRule:
     """How far the span that starts at a sentence reaches.
 
-    It has ``sentences`` sentences. It takes more until it has ``min_words``, as a few curt sentences recur by
-    chance, and fewer once it has ``enough_words``, as a passage may consist of one or two long ones.
+    It has ``sentences`` sentences. It takes more until it has ``min_words``, as greetings and other curt sentences
+    recur in unrelated texts, and fewer once it has ``enough_words``, as a passage may consist of two long ones.
     """
 
     sentences: int = 3
-    min_words: int = 12
+    min_words: int = 20
     enough_words: int = 30
 
     def __post_init__(self) -> None:
