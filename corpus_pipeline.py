@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
-Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
+Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
+but the last return the columns that they were given, whatever those are called. Texts are read whole, a null id
+comes after all others, a null source or language is one like any other, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -19,32 +21,45 @@ from nextpick.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, given their site."""
+    """Drop the documents that the classifier rejects, given their site, and those that are null or wordless.
+
+    Repeated rows share their verdict.
+    """
     return drop_low_quality(docs, jobs.read_corpus_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep one row with the smallest id of each group of near copies or repeated rows. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur earlier, count the characters anew, and drop the documents that this empties."""
+    """Cut out passages that occur earlier, count the characters anew, and drop the documents that this empties.
+
+    Texts that were null or empty before stay, and rows with the same id and text are cut alike.
+    """
     cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     shortened = F.col("removed_words") > 0
-    n_chars = F.when(shortened, F.length("text")).otherwise(F.col("rest.n_chars"))
-    row = F.col("rest").withField("text", F.col("text")).withField("n_chars", n_chars)
+    row = F.col("rest").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("rest.n_chars")))
     left = cut.where(~shortened | (F.col("text") != "")).select(row.alias("row"))
     return left.select(*(F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that every source has its share of the words."""
+    """Drop and repeat documents so that every source has its share of the words.
+
+    Copies keep their id. Null and empty texts count for no words, and repeated rows each count.
+    """
     return mix_documents(docs, jobs.rotating_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences. Each piece has its ids and their checksum."""
+    """Tokenise the documents and place their pieces in sequences. Each piece has its ids and their checksum.
+
+    A null or empty text is the end id alone, and ``row_id`` tells the copies of a document apart.
+    """
     return pack_documents(docs, jobs.default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
