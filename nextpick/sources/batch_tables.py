@@ -106,6 +106,10 @@ class BatchTable:
         rows = narrow(self._rows(live, within)) if narrow else self._rows(live, within)
         return self._merged(rows) if len(live) > 1 else rows
 
+    def empty(self) -> DataFrame:
+        """The table's columns without any rows, to derive other tables' columns from."""
+        return self._rows([])
+
     def read_batch(self, label: str) -> DataFrame:
         """What one batch stored."""
         return self._rows([commit for commit in self._log.commits() if commit.label == label])

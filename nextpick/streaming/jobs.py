@@ -97,7 +97,7 @@ def stream_hourly_article_views(
         return rows.groupBy(cell).agg(*(F.max(name).alias(name) for name in ("view_count", "visitors")))
 
     distinct_views = BatchTable(f"{folder}/views", views, lambda rows: rows.distinct())
-    counts = BatchTable(f"{folder}/counts", count(distinct_views.read()), highest)
+    counts = BatchTable(f"{folder}/counts", count(distinct_views.empty()), highest)
 
     def recount(label: str, batch: DataFrame) -> None:
         distinct_views.upsert(label, batch)
@@ -150,7 +150,7 @@ def stream_viewer_profiles(
     like = rating_log.select(*ratings.RATING_KEY, F.col("rating").cast("double"), *ratings.RATING_VERSION)
     by_viewer = {BUCKET: key_bucket("viewer_id")}
     actions = BatchTable(f"{folder}/ratings", like, ratings.latest_actions, by_viewer)
-    profiles = DerivedTable(f"{folder}/profiles", viewer_profiles(actions.read(), films, genres), by_viewer)
+    profiles = DerivedTable(f"{folder}/profiles", viewer_profiles(actions.empty(), films, genres), by_viewer)
 
     def rebuild(label: str, batch: DataFrame) -> None:
         actions.upsert(label, ratings.usable_actions(batch, films))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.fingerprint import fingerprint64
 from nextpick.operators import clickstream
-from nextpick.operators.examples import assign_batches
+from nextpick.operators.examples import TEXT_FIELDS, assign_batches
 from nextpick.operators.vocabulary import extend_vocabularies
 from nextpick.plans import audits, datasets, examples, predictions
 from nextpick.plans.datasets_sql import HELD_OUT_SET, TRAINING_SET
@@ -201,7 +201,8 @@ def test_every_built_example_is_read_back_beside_foreign_files(spark, data_root,
     records = {row[0]: row["records"] for row in datasets.build_datasets(spark, data_dir, str(tmp_path)).collect()}
     assert_matches_sql(read_examples(spark, f"{folder}/set=test_set"), HELD_OUT_SET, data_dir)
     training = ExampleFiles(spark, "", folder, "training_set*").examples()
-    assert training.count() == records["training_set"] and training.where(F.col("title").contains("\n")).count() > 0
+    assert training.count() == records["training_set"]
+    assert training.where(F.concat(*TEXT_FIELDS).contains("\n")).count() > 0
 
     (tmp_path / "examples/foreign.csv").write_text('a,b,c,d,e,1,f\ntorn,"line\n')
     everything = ExampleFiles(spark, "", folder, "*").lines()
