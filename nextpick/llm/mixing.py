@@ -26,7 +26,7 @@ from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint, checkpoint_and_measure
 
 MAX_REPEATS = 3
-BLOCK_DOCUMENTS = 4096
+BLOCK_DOCUMENTS = 2048
 
 # Words and documents are balanced, so a flight leaves two probabilities open at most.
 CONSTRAINTS = 2
@@ -134,39 +134,47 @@ def _draw(
 
 
 def _fly_block(block: pa.Table) -> pa.Table:
-    """Round a block's ``copies``. Large documents go first, which leaves small ones for the landing."""
+    """Round a block's ``copies``: all of them if it ``lands``, else all but two."""
     block = block.sort_by([("size", "descending"), ("luck", "ascending")])
     whole, chances = np.divmod(np.asarray(block["copies"]), 1)
-    sizes, draws = np.asarray(block["size"]), (np.asarray(block["luck"]).view(np.uint64) >> 11) / 2**53
-    chances = fly(chances.tolist(), sizes.tolist(), draws.tolist())
+    sizes, seed = np.asarray(block["size"]), np.asarray(block["luck"]).view(np.uint64).sum()
+    chances = fly(chances, sizes, np.random.default_rng(seed))
     if block["lands"][0].as_py():
         chances = land(chances, sizes)
     return block.set_column(block.schema.get_field_index("copies"), "copies", pa.array(whole + chances))
 
 
-def fly(chances: list[float], sizes: list[int], draws: list[float]) -> np.ndarray:
-    """The flight phase on one block, given a uniform draw per document.
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The flight phase on one block, whose documents come largest first.
 
-    Three open probabilities at a time move along the direction that keeps their sum and their size-weighted sum,
-    forwards or backwards, until one reaches 0 or 1. The odds of the two ways make the expected move zero.
+    The open probabilities move forwards or backwards along a balanced direction until one reaches 0 or 1. The odds
+    of the two ways make the expected move zero.
     """
-    chances, moving = list(chances), []
-    for unit, draw in enumerate(draws):
-        moving = [member for member in (*moving, unit) if DECIDED < chances[member] < 1 - DECIDED]
-        if len(moving) <= CONSTRAINTS:
-            continue
-        first, second, third = (sizes[member] for member in moving)
-        direction = (1, -1, 0) if first == second == third else (second - third, third - first, first - second)
-        forwards = backwards = math.inf
-        for member, slope in zip(moving, direction):
-            if slope:
-                to_zero, to_one = -chances[member] / slope, (1 - chances[member]) / slope
-                forwards, backwards = min(forwards, max(to_zero, to_one)), min(backwards, -min(to_zero, to_one))
-        step = forwards if draw * (forwards + backwards) < backwards else -backwards
-        for member, slope in zip(moving, direction):
-            chances[member] += step * slope
-    flown = np.array(chances)
-    return np.where((DECIDED < flown) & (flown < 1 - DECIDED), flown, flown.round())
+    chances, moving = chances.copy(), np.arange(len(chances))
+    while len(moving := moving[np.abs(chances[moving] - 0.5) < 0.5 - DECIDED]) > CONSTRAINTS:
+        own = chances[moving]
+        direction = _balanced_direction(own, sizes[moving])
+        ahead, speed = np.where(direction > 0, 1 - own, own), np.abs(direction)
+        forwards, backwards = 1 / (speed / ahead).max(), 1 / (speed / (1 - ahead)).max()
+        step = forwards if random.random() < backwards / (forwards + backwards) else -backwards
+        chances[moving] = own + step * direction
+    flown = np.abs(chances.round())
+    flown[moving] = chances[moving]
+    return flown
+
+
+def _balanced_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A vector in the null space of both totals that moves the first document, and the others as little as it can.
+
+    So large documents are decided while many others can still make up for them, and small ones are left to land.
+    """
+    if sizes[0] != sizes[1] == sizes[-1]:
+        return np.append(0.0, _balanced_direction(chances[1:], sizes[1:]))
+    slack = chances[1:] * (1 - chances[1:])
+    slack /= slack.sum()
+    excess = sizes - slack @ sizes[1:]
+    tilt = excess[0] / (slack @ excess[1:] ** 2) if sizes[1] != sizes[-1] else 0.0
+    return np.append(1.0, -slack * (1 + tilt * excess[1:]))
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:

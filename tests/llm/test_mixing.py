@@ -84,12 +84,20 @@ def test_no_rows_give_no_mix(spark):
 def test_a_flight_keeps_both_totals_and_every_expectation():
     generator = np.random.default_rng(2)
     chances, sizes = generator.random(12), np.array([900, 300, 80, 80, 80, 80, 40, 20, 9, 3, 0, 0])
-    flights = np.array([fly(chances.tolist(), sizes.tolist(), generator.random(12).tolist()) for _ in range(4000)])
+    flights = np.array([fly(chances, sizes, generator) for _ in range(4000)])
     np.testing.assert_allclose(flights.sum(axis=1), chances.sum())
     np.testing.assert_allclose(flights @ sizes, chances @ sizes)
     np.testing.assert_allclose(flights.mean(axis=0), chances, atol=0.03)
     assert (flights % 1 > 0).sum(axis=1).max() <= 2
 
 
+def test_a_very_long_document_is_decided_in_flight_and_not_left_to_the_landing():
+    generator = np.random.default_rng(3)
+    sizes = np.append(20_000, -np.sort(-generator.lognormal(5.5, 1, 500).astype(int)))
+    for _ in range(20):
+        taken = land(fly(np.full(len(sizes), 0.5), sizes, generator), sizes) @ sizes
+        assert taken == pytest.approx(sizes.sum() / 2, rel=0.005)
+
+
 def test_the_landing_comes_closest_to_the_words():
     assert land(np.array([1, 0.3, 0.4, 0]), np.array([5, 100, 50, 7])).tolist() == [1, 0, 1, 0]
