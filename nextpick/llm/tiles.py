@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from nextpick.llm.batches import group_starts, whole_groups
 
+# Two blocks meet in a task, which compares them this many rows by this many at a time.
+TILE_ROWS = 512
+# The size of a block for wide rows.
 BLOCK_ROWS = 512
 
 _TILE = ("group", "low", "high")
 
-# Takes a batch and its tiles, each as the rows of its two blocks. A block that meets itself is given twice.
+# Takes a batch and its tiles, each as two ranges of rows. A range that meets itself is given twice.
 TileFunction = Callable[[pa.RecordBatch, list[tuple[slice, slice]]], Iterator[pa.RecordBatch]]
 
 
 def map_tiles(members: DataFrame, block: Column, partners: Column, function: TileFunction, schema: str) -> DataFrame:
     """Apply ``function`` to pairs of blocks of the same ``group``.
 
-    A member lies in ``block`` and meets the blocks from 0 up to ``partners``. Tiles are dealt out one by one, so
-    a large group is the work of many tasks. Their number is fixed, as the bytes of a tile understate its work.
+    A member lies in ``block`` and meets the blocks from 0 up to ``partners``. Each meeting is dealt out on its
+    own, so a large group is the work of many tasks. Their number is fixed, as bytes understate this work.
     """
     placed = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiled = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -41,11 +44,14 @@ def map_tiles(members: DataFrame, block: Column, partners: Column, function: Til
 
 
 def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
-    """The tiles that hold at least one pair."""
     block, low, high = (np.asarray(batch[name]) for name in ("block", "low", "high"))
     for start, end in pairwise([*np.flatnonzero(group_starts(batch, _TILE)).tolist(), batch.num_rows]):
         middle = start + int(np.searchsorted(block[start:end], high[start]))
-        if start < middle < end:
-            yield slice(start, middle), slice(middle, end)
-        elif low[start] == high[start] and end - start > 1:
-            yield slice(start, end), slice(start, end)
+        if low[start] != high[start]:
+            yield from product(_ranges(start, middle), _ranges(middle, end))
+        elif end - start > 1:
+            yield from combinations_with_replacement(_ranges(start, end), 2)
+
+
+def _ranges(start: int, end: int) -> list[slice]:
+    return [slice(first, min(first + TILE_ROWS, end)) for first in range(start, end, TILE_ROWS)]

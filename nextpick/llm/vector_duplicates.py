@@ -20,14 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from nextpick.functions.matrices import in_slices, to_lists, to_matrix
+from nextpick.functions.matrices import MATRIX_CELLS, expand, in_slices, to_lists, to_matrix
 from nextpick.llm.components import LINKS, connected_components, spanning_stars, with_component_ids
-from nextpick.llm.tiles import BLOCK_ROWS, map_tiles
+from nextpick.llm.tiles import map_tiles
 from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint, checkpoint_and_measure
 
 MIN_COSINE = 0.9
 
+# A list of up to this many vectors goes to one task. A longer one is shuffled once for each such block.
+BLOCK_ROWS = 8192
+# Vectors meet the pivots at least this many at a time, however many pivots there are.
+VECTORS_PER_PRODUCT = 16
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -110,7 +115,8 @@ def _describe(nodes: DataFrame, index: PivotIndex, count: int) -> DataFrame:
             widths = np.asarray(pc.list_value_length(batch["vector"]))
             for width in np.unique(widths).tolist():
                 pivots = index.pivots(count, width)
-                for part in in_slices(batch.filter(widths == width), len(pivots)):
+                cells = min(len(pivots), MATRIX_CELLS // VECTORS_PER_PRODUCT)
+                for part in in_slices(batch.filter(widths == width), cells):
                     nearness = _rescaled(part["vector"]).astype(np.float32) @ pivots.T
                     nearest = np.argpartition(nearness, -index.described, axis=1)[:, -index.described :]
                     order = np.argsort(-np.take_along_axis(nearness, nearest, axis=1), axis=1)
@@ -122,16 +128,12 @@ def _describe(nodes: DataFrame, index: PivotIndex, count: int) -> DataFrame:
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each description on the left has in common with each on the right. Negative ones are blanks."""
-    common = np.intersect1d(left[left >= 0], right)
-
-    def flags(descriptions: np.ndarray) -> np.ndarray:
-        row, place = np.nonzero(np.isin(descriptions, common))
-        matrix = np.zeros((len(descriptions), len(common)), np.float32)
-        matrix[row, np.searchsorted(common, descriptions[row, place])] = 1
-        return matrix
-
-    own = flags(left)
-    return own @ (own if np.array_equal(left, right) else flags(right)).T
+    by_pivot = np.argsort(right, axis=None)
+    row, place = np.nonzero(left >= 0)
+    first, end = (np.searchsorted(right.ravel()[by_pivot], left[row, place], side) for side in ("left", "right"))
+    entry, step = expand(end - first)
+    column = by_pivot[first[entry] + step] // right.shape[1]
+    return np.bincount(row[entry] * len(right) + column, minlength=len(left) * len(right)).reshape(len(left), -1)
 
 
 def _search_lists(described: DataFrame, min_cosine: float, index: PivotIndex, block_rows: int) -> DataFrame:
@@ -147,8 +149,9 @@ def _search_lists(described: DataFrame, min_cosine: float, index: PivotIndex, bl
         node, copies, pivot = (np.asarray(batch[name]) for name in ("node", "copies", "pivot"))
         pivots = to_matrix(batch["pivots"], np.int32)
         lower_lists = np.where(pivots[:, : index.listed] < pivot[:, None], pivots[:, : index.listed], -1)
+        further = np.where(pivots == pivot[:, None], -1, pivots)
         for rows, columns in tiles:
-            candidates = _shared_pivots(pivots[rows], pivots[columns]) >= index.shared
+            candidates = _shared_pivots(further[rows], further[columns]) >= index.shared - 1
             candidates &= _shared_pivots(lower_lists[rows], lower_lists[columns]) == 0
             row, column = np.nonzero(np.triu(candidates, 1) if rows == columns else candidates)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from nextpick.llm import tiles
 from nextpick.llm.components import connected_components
 from nextpick.llm.near_duplicates import Resemblance, drop_near_duplicates, group_near_duplicates
 from nextpick.llm.shingles import ShingleSets, similarity_sketches
@@ -115,8 +116,9 @@ def compared_vectors(rows):
     return [(own, int(count), least, own == least) for own, count, least in zip(ids, linked.sum(1) - 1, components)]
 
 
-@pytest.mark.parametrize("block_rows", [512, 32])
-def test_vectors_are_counted_and_grouped_as_by_comparing_all_pairs(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "tile_rows"), [(512, 512), (32, 10)])
+def test_vectors_are_counted_and_grouped_as_by_comparing_all_pairs(spark, monkeypatch, block_rows, tile_rows):
+    monkeypatch.setattr(tiles, "TILE_ROWS", tile_rows)
     generator = np.random.default_rng(1)
     centres = generator.standard_normal((200, 48))
     near = centres[[0] * 120 + [1, 2, 3] * 5] + 0.1 * generator.standard_normal((135, 48))
