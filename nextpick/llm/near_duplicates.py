@@ -3,7 +3,8 @@
 Documents with equal sets become one *node*, and nodes whose sketches agree in a band share a *bucket*. The pairs
 of a bucket are never listed. First each member is verified against the bucket's leader alone, which joins a
 family of any size with a number of comparisons in proportion to it. Then the buckets that still hold several
-components compare their strays' sketches with all their members', in tiles, and the close ones are verified too.
+components compare their strays' sketches with all their members', in tiles. The members that have a close partner
+there are tiled once more with their whole sets, and only the links that join two components come out.
 """
 
 from __future__ import annotations
@@ -63,6 +64,11 @@ class Resemblance:
                 return agreeing
         return self.bins
 
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two whole shingle sets overlap enough."""
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+
 
 def group_near_duplicates(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), block_rows: int = BLOCK_ROWS
@@ -107,8 +113,8 @@ def _grouped(docs: DataFrame, resemblance: Resemblance, block_rows: int) -> Data
     with_leaders = members.select("node", F.col("leader").alias("other")).where(F.col("node") != F.col("other"))
     components = connected_components(_verify(with_leaders.distinct(), sets, resemblance))
 
-    close = _close_strays(with_roots(members.drop("leader"), components), nodes, resemblance, block_rows)
-    if not (further := _verify(close, sets, resemblance)).isEmpty():
+    further = _link_strays(with_roots(members.drop("leader"), components), nodes, sets, resemblance, block_rows)
+    if not further.isEmpty():
         components = connected_components(further.union(components))
 
     named = with_component_ids(nodes.select("node", "digest", "doc_id"), components, "doc_id")
@@ -157,15 +163,12 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, resemblance: Resemblance)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The ``pairs`` whose whole sets overlap enough, stored."""
+    """The ``pairs`` whose whole sets overlap enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for own, other in zip(_unpack_sets(batch["shingles"]), _unpack_sets(batch["other_shingles"])):
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                linked.append(100 * shared >= resemblance.percent * (len(own) + len(other) - shared))
-            yield batch.select(["node", "other"]).filter(linked)
+            linked = map(resemblance.links, _unpack_sets(batch["shingles"]), _unpack_sets(batch["other_shingles"]))
+            yield batch.select(["node", "other"]).filter(list(linked))
 
     loaded = pairs.join(sets.toDF("other", "other_shingles"), "other").join(sets, "node")
     return checkpoint(loaded.mapInArrow(confirm, LINKS))
@@ -176,11 +179,12 @@ def _unpack_sets(column: pa.Array) -> list[np.ndarray]:
     return ShingleSets(data.view(np.uint64), bounds // 8).split()
 
 
-def _close_strays(members: DataFrame, nodes: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
-    """The pairs of a bucket that are in different components, and whose sizes and sketches allow a link.
+def _link_strays(
+    members: DataFrame, nodes: DataFrame, sets: DataFrame, resemblance: Resemblance, block_rows: int
+) -> DataFrame:
+    """The links between the roots of components that meet in a bucket, stored.
 
     The strays, all but the bucket's largest component, fill the first blocks; the other blocks meet only those.
-    A pair is reported by the first band that it shares.
     """
     members = checkpoint(members)
     sizes = members.groupBy("group", "root").count().groupBy("group")
@@ -192,21 +196,52 @@ def _close_strays(members: DataFrame, nodes: DataFrame, resemblance: Resemblance
     mixed = members.join(checkpoint(buckets.where(F.col("stray_blocks") > 0)), "group")
     stray, strays, settled = F.col("root") != F.col("largest"), F.col("stray_blocks"), F.col("settled_blocks")
     block = F.when(stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), settled))
-    least_agreement = resemblance.least_agreement
+    partners = F.when(stray, strays + settled).otherwise(strays)
+    sketched = mixed.join(nodes.select("node", "n_shingles", "sketch"), "node")
+    member_columns = sketched.columns
 
     def screen(batch: pa.RecordBatch, tiles: list[tuple[slice, slice]]) -> Iterator[pa.RecordBatch]:
-        node, root, size, band = (np.asarray(batch[name]) for name in ("node", "root", "n_shingles", "band"))
-        sketches = unpack_rows(batch["sketch"], np.uint16)
-        for rows, columns in tiles:
-            agree = sketches[rows, None] == sketches[columns]
-            close = (agree.sum(axis=2, dtype=np.int32) >= least_agreement) & (root[rows, None] != root[columns])
-            smaller, larger = np.minimum.outer(size[rows], size[columns]), np.maximum.outer(size[rows], size[columns])
-            close &= 100 * smaller >= resemblance.percent * larger
-            row, column = np.nonzero(np.triu(close) if rows == columns else close)
-            if len(row):
-                shared_bands = agree[row, column].reshape(len(row), resemblance.bands, -1).all(axis=2)
-                here = shared_bands.argmax(axis=1) == band[rows.start]
-                yield pa.record_batch({"node": node[columns][column[here]], "other": node[rows][row[here]]})
+        close = np.zeros(batch.num_rows, bool)
+        for pairs in _close_pairs(batch, tiles, resemblance):
+            close[pairs] = True
+        yield batch.select(member_columns).filter(close)
 
-    sketched = mixed.join(nodes.select("node", "n_shingles", "sketch"), "node")
-    return map_tiles(sketched, block, F.when(stray, strays + settled).otherwise(strays), screen, LINKS)
+    def confirm(batch: pa.RecordBatch, tiles: list[tuple[slice, slice]]) -> Iterator[pa.RecordBatch]:
+        root, shingles, merged = batch["root"].to_pylist(), _unpack_sets(batch["shingles"]), {}
+
+        def current(component: int) -> int:
+            while component in merged:
+                component = merged[component]
+            return component
+
+        for pairs in _close_pairs(batch, tiles, resemblance):
+            for one, other in pairs.tolist():
+                lower, higher = sorted((current(root[one]), current(root[other])))
+                if lower != higher and resemblance.links(shingles[one], shingles[other]):
+                    merged[higher] = lower
+        yield pa.record_batch({"node": np.fromiter(merged, np.int64), "other": np.fromiter(merged.values(), np.int64)})
+
+    suspects = map_tiles(sketched, block, partners, screen, sketched.schema.toNullable().toDDL())
+    loaded = suspects.dropDuplicates(["group", "node"]).join(sets, "node")
+    return checkpoint(map_tiles(loaded, block, partners, confirm, LINKS))
+
+
+def _close_pairs(
+    batch: pa.RecordBatch, tiles: list[tuple[slice, slice]], resemblance: Resemblance
+) -> Iterator[np.ndarray]:
+    """Per tile, the pairs of rows that are in different components, and whose sizes and sketches allow a link.
+
+    A pair belongs to the first band that it shares.
+    """
+    root, size, band = (np.asarray(batch[name]) for name in ("root", "n_shingles", "band"))
+    sketches, least_agreement = unpack_rows(batch["sketch"], np.uint16), resemblance.least_agreement
+    for rows, columns in tiles:
+        agree = sketches[rows, None] == sketches[columns]
+        close = (agree.sum(axis=2, dtype=np.int32) >= least_agreement) & (root[rows, None] != root[columns])
+        smaller, larger = np.minimum.outer(size[rows], size[columns]), np.maximum.outer(size[rows], size[columns])
+        close &= 100 * smaller >= resemblance.percent * larger
+        row, column = np.nonzero(np.triu(close) if rows == columns else close)
+        if len(row):
+            shared_bands = agree[row, column].reshape(len(row), resemblance.bands, -1).all(axis=2)
+            here = shared_bands.argmax(axis=1) == band[rows.start]
+            yield np.column_stack([row + rows.start, column + columns.start])[here]
