@@ -11,7 +11,6 @@ source (Chauvet, "Stratified balanced sampling", 2009).
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from itertools import product
 

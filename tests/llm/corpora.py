@@ -63,7 +63,7 @@ def awkward_rows() -> list[tuple]:
         (9, prose(generator, 60), "fr", ""),
         (9, prose(generator, 65), "fr", ""),
         (10, prose(generator, 150_000) + "\n" + shared, "en", "b"),
-        (11, "x" * 70_000 + " no break   \x1c \x00 \U0001f600 <|endoftext|>  it's\n\n 42 ", "en", "a"),
+        (11, "x" * 70_000 + " no\xa0break \u2003 \x1c \x00 \U0001f600 <|endoftext|>  it's\n\n 42 ", "en", "a"),
     ]
 
 

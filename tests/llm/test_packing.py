@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from nextpick.llm.jobs import default_tokenizer, packing_manifest
+from nextpick.llm.jobs import default_tokenizer, packed_pieces, packing_manifest, training_sequences
 from nextpick.llm.packing import assemble_sequences, difference, pack_documents, plan_sequences
 from nextpick.llm.tokens import Encoder
 from tests.helpers import frame, plan_of
@@ -71,10 +71,17 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, text,
     assert [unpack(row.ids) for row in assemble_sequences(pieces, 8, pad_id=9).collect()] == [ids]
 
 
+def test_the_manifest_locates_every_piece_in_the_training_sequences(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    sequences = {row.sequence_id: row.ids for row in training_sequences(spark, data_dir).collect()}
+    for piece in packed_pieces(spark, data_dir).collect():
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     path, generator = Path(os.environ["TOKENIZER_DIR"], name), random.Random(2)
-    parts = [*"    \n\t\x1c\x85  aZé中7.'\x00", "'s", "the", "<|endoftext|>", "\U0001f600"]
+    parts = [*"    \n\t\x1c\x85\xa0\u2003aZé中7.'\x00", "'s", "the", "<|endoftext|>", "\U0001f600"]
     texts = [None, *("".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(5000))]
     ids, bounds = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
     expected = Tokenizer.from_file(str(path)).encode_batch([text or "" for text in texts], add_special_tokens=False)
