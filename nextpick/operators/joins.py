@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
-from nextpick.runtime import checkpoint, checkpoint_and_measure, log
+from nextpick.runtime import checkpoint, checkpoint_and_measure, estimated_bytes, log
 
 BROADCAST_BYTES_SETTING = "spark.nextpick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -39,8 +39,7 @@ def measure_for_broadcast(table: DataFrame, limit: int | None = None) -> tuple[D
     huge input is, so any other table is checkpointed and its uncompressed bytes are counted.
     """
     limit = limit or broadcast_limit(table.sparkSession)
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate * ESTIMATE_MARGIN <= limit:
+    if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
         return table, True
 
     row_bytes = F.lit(16 * len(table.columns)).cast("long")

@@ -16,6 +16,9 @@ log = logging.getLogger("nextpick")
 
 CONCURRENT_ACTIONS = 8
 
+# Spark's estimate for a table of which it knows nothing.
+UNKNOWN_BYTES = (1 << 63) - 1
+
 T = TypeVar("T")
 
 
@@ -55,10 +58,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(folder).rstrip("/")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark's planner takes the size of ``rows`` to be."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) <= UNKNOWN_BYTES:
+        return stored
+    # A checkpoint keeps its plan's estimate, and every join multiplies two, so their digits would keep doubling.
+    scan = stored._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan, stored._jdf.schema(), False), spark)
 
 
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

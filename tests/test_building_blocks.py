@@ -150,6 +150,13 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_estimates_do_not_compound_over_checkpointed_self_joins(spark):
+    rows = spark.range(5)
+    for _ in range(6):
+        rows = runtime.checkpoint(rows.join(rows, "id"))
+    assert runtime.estimated_bytes(rows) <= runtime.UNKNOWN_BYTES and bag(rows) == bag(spark.range(5))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
