@@ -38,12 +38,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "other": roots}).filter(nodes != roots)
 
 
-def _without_estimates(stored: DataFrame) -> DataFrame:
-    """A checkpoint keeps its estimated size, and each self-join squares that, until planning is all arithmetic."""
-    spark = stored.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.javaRDD(), stored._jdf.schema()), spark)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that ``links`` join to a smaller one; ``root`` is the smallest it reaches.
 
@@ -55,7 +49,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         by_node = links.mapInArrow(_contract, LINKS).repartition("node").sortWithinPartitions("node")
         stars = checkpoint(by_node.mapInArrow(lambda batches: _contract(whole_groups(batches, ["node"])), LINKS))
-        stars = _without_estimates(stars)
 
         ends = stars.unionByName(stars.select(F.col("other").alias("node")), allowMissingColumns=True)
         nodes = ends.groupBy("node").agg(
