@@ -7,7 +7,9 @@ end. Sums of ratings are exact in doubles, so mathematically equal weights and s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextpick.operators.joins import lookup
@@ -35,34 +37,41 @@ def build_profiles(ratings: DataFrame, item_features: DataFrame) -> DataFrame:
     return normalize_profiles(user_feature_weights(ratings, item_features))
 
 
-def _by_feature_number(profiles: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
-    """Each user's ``own`` weights by ``feature_no``, the features with that number, and a list of all numbers."""
-    numbered, measured = checkpoint_and_measure(number_rows(features, ["feature_id"], "feature_no"), count=F.count("*"))
-    weights = lookup(profiles, numbered.select("feature_id", "feature_no"), "feature_id", "inner")
-    own = F.collect_list(F.when(F.col("weight") != 0, F.struct("feature_no", "weight"))).alias("own")
-    numbers = F.slice(F.sequence(F.lit(0).cast("long"), F.lit(measured["count"])), 1, measured["count"])
-    return weights.groupBy("user_id").agg(own), numbered, numbers
+class NumberedFeatures(NamedTuple):
+    """A stored table of features with their ``feature_no``, from 0 in id order, and how many there are."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, features: DataFrame) -> NumberedFeatures:
+        """Number a table with a unique ``feature_id``."""
+        rows, measured = checkpoint_and_measure(number_rows(features, ["feature_id"], "feature_no"), count=F.count("*"))
+        return cls(rows, measured["count"])
 
 
-def _all_weights(numbers: Column) -> Column:
-    """A user's ``own`` entries, followed by one of weight 0 for every other feature."""
-    others = F.array_except(numbers, F.col("own.feature_no"))
-    return F.concat("own", F.transform(others, lambda no: F.struct(no.alias("feature_no"), F.lit(0.0).alias("weight"))))
+def _with_zeros(profiles: DataFrame, features: NumberedFeatures) -> DataFrame:
+    """``(user_id, entries)``, with the ``feature_no`` and ``weight`` of every feature. Zeros are never shuffled."""
+    weights = lookup(profiles, features.rows.select("feature_id", "feature_no"), "feature_id", "inner")
+    own = F.collect_list(F.when(F.col("weight") != 0, F.struct("feature_no", "weight")))
+    numbers = F.slice(F.sequence(F.lit(0).cast("long"), F.lit(features.count)), 1, features.count)
+    others = F.array_except(numbers, own["feature_no"])
+    zeros = F.transform(others, lambda number: F.struct(number.alias("feature_no"), F.lit(0.0).alias("weight")))
+    return weights.groupBy("user_id").agg(F.concat(own, zeros).alias("entries"))
 
 
-def dense_profiles(profiles: DataFrame, features: DataFrame) -> DataFrame:
-    """``(user_id, vector)``, with the weight of every row of ``features`` in id order, zeros included."""
-    users, _, numbers = _by_feature_number(profiles, features)
-    return users.select("user_id", F.sort_array(_all_weights(numbers))["weight"].alias("vector"))
+def dense_profiles(profiles: DataFrame, features: NumberedFeatures) -> DataFrame:
+    """``(user_id, vector)``, with the weight of every feature in id order, zeros included."""
+    return _with_zeros(profiles, features).select("user_id", F.sort_array("entries")["weight"].alias("vector"))
 
 
-def rank_user_features(profiles: DataFrame, features: DataFrame) -> DataFrame:
-    """Every row of ``features`` for every user, with its ``weight``, zeros included, and its ``place`` from 1.
+def rank_user_features(profiles: DataFrame, features: NumberedFeatures) -> DataFrame:
+    """Every feature's row for every user, with its ``weight``, zeros included, and its ``place`` from 1.
 
-    Places go by falling weight, and the lower ``feature_id`` wins a tie. Only the sparse profiles are shuffled.
+    Places go by falling weight, and the lower ``feature_id`` wins a tie.
     """
-    users, numbered, numbers = _by_feature_number(profiles, features)
-    keyed = F.transform(_all_weights(numbers), lambda entry: F.struct(-entry["weight"], entry.alias("entry")))
-    ranked = users.select("user_id", F.posexplode(F.sort_array(keyed)["entry"]).alias("position", "entry"))
+    keyed = F.transform("entries", lambda entry: F.struct(-entry["weight"], entry.alias("entry")))
+    ranking = F.posexplode(F.sort_array(keyed)["entry"]).alias("position", "entry")
+    ranked = _with_zeros(profiles, features).select("user_id", ranking)
     placed = ranked.select("user_id", (F.col("position") + 1).cast("long").alias("place"), "entry.*")
-    return lookup(placed, numbered, "feature_no").drop("feature_no")
+    return lookup(placed, features.rows, "feature_no").drop("feature_no")

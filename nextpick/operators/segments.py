@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.matrices import to_lists
 from nextpick.operators.kmeans import Clustering, lloyd, with_cells
-from nextpick.operators.profiles import dense_profiles
+from nextpick.operators.profiles import NumberedFeatures, dense_profiles
 from nextpick.runtime import checkpoint_and_measure
 
 SETTLED_SHARE = 0.01
@@ -20,7 +20,8 @@ def segment_users(profiles: DataFrame, features: DataFrame, segments: int) -> tu
 
     No segment is empty, and there are fewer than ``segments`` only if there are fewer distinct profiles.
     """
-    points, measured = checkpoint_and_measure(dense_profiles(profiles, features), width=F.max(F.size("vector")))
+    vectors = dense_profiles(profiles, NumberedFeatures.of(features))
+    points, measured = checkpoint_and_measure(vectors, width=F.max(F.size("vector")))
     found = lloyd(points, _favourite_means(points, segments, measured["width"] or 1), SETTLED_SHARE)
     used = Clustering(*(part[found.sizes > 0] for part in found))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextpick.operators import ratings
 from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import latest
-from nextpick.operators.profiles import build_profiles, rank_user_features
+from nextpick.operators.profiles import NumberedFeatures, build_profiles, rank_user_features
 from nextpick.operators.recommender import ProfileRecommender
 from nextpick.operators.segments import segment_users
 from nextpick.runtime import checkpoint, concurrently, output_folder
@@ -47,10 +47,10 @@ def _genre_profiles(current: DataFrame, films: DataFrame, genres: DataFrame) ->
     return build_profiles(_generic(current), _generic(ratings.film_genres(films, genres)))
 
 
-def _named_genre_ranking(profiles: DataFrame, genres: DataFrame, viewers: DataFrame) -> DataFrame:
+def _named_genre_ranking(profiles: DataFrame, genres: NumberedFeatures, viewers: DataFrame) -> DataFrame:
     named = profiles.join(_generic(viewers), "user_id", "left")
     # The name travels as part of the user, so that it is joined before each viewer becomes a row per genre.
-    ranked = rank_user_features(named.withColumn("user_id", F.struct("user_id", "viewer_name")), _generic(genres))
+    ranked = rank_user_features(named.withColumn("user_id", F.struct("user_id", "viewer_name")), genres)
     columns = "user_id.user_id", "place", "user_id.viewer_name", "feature_id", "genre_name", "weight"
     return _in_film_terms(ranked.select(*columns))
 
@@ -83,10 +83,12 @@ def recommend_films_from_matrix(
 def _publish(current: DataFrame, films: DataFrame, data_dir: str, folder: str, k: int) -> DataFrame:
     spark = films.sparkSession
     genres, viewers = read_table(spark, data_dir, "genres"), read_table(spark, data_dir, "viewers")
-    recommender = _genre_recommender(current, films, genres)
+    recommender, numbered = concurrently(
+        spark, lambda: _genre_recommender(current, films, genres), lambda: NumberedFeatures.of(_generic(genres))
+    )
 
     def write_genres() -> DataFrame:
-        ranked = _named_genre_ranking(recommender.profiles, genres, viewers)
+        ranked = _named_genre_ranking(recommender.profiles, numbered, viewers)
         return write_table(ranked.drop("genre_no", "weight"), f"{folder}/viewer_genres")
 
     def write_films() -> DataFrame:
@@ -185,7 +187,8 @@ def rank_viewer_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all genres for every viewer by their weight in the viewer's profile, with names."""
     films, current = _films_and_ratings(spark, data_dir)
     genres = read_table(spark, data_dir, "genres")
-    return _named_genre_ranking(_genre_profiles(current, films, genres), genres, read_table(spark, data_dir, "viewers"))
+    profiles, viewers = _genre_profiles(current, films, genres), read_table(spark, data_dir, "viewers")
+    return _named_genre_ranking(profiles, NumberedFeatures.of(_generic(genres)), viewers)
 
 
 def cluster_viewer_profiles(

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "6g",
+        # Queries on tiny tables end before optimised machine code would pay for its compilation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight saving and a half-hour offset exposes any result that depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
