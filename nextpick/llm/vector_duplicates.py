@@ -38,8 +38,9 @@ VECTORS_PER_PRODUCT = 16
 class PivotIndex:
     """A description has ``described`` pivots, of which ``listed`` post the vector; candidates share ``shared``.
 
-    The defaults find about 99% of the pairs at a cosine of 0.9, and more above it. A task makes the pivots from
-    the ``seed``, and holds at most ``pivot_bytes`` of them; fewer pivots mean longer lists, never fewer links.
+    Of the pairs right at a cosine of 0.9, the defaults find over 99% among 50,000 vectors and about 95% among
+    billions; closer pairs are found more surely. A task makes the pivots from the ``seed``, and holds at most
+    ``pivot_bytes`` of them. That bound makes the lists longer, and costs no recall.
     """
 
     described: int = 16
