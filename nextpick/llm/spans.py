@@ -43,7 +43,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     marked = with_decisions(docs, spans.groupBy(*KEY).agg(F.collect_set(packed).alias("spans")), "left")
 
     text, touched = F.col("row.text").cast("string"), F.col("spans").isNotNull()
-    shortened = F.arrow_udf(_cut, _CUT)(F.when(touched, text), "spans")
+    # Unless the function is marked like this, a later filter on the text runs it a second time, in a second worker.
+    shortened = F.arrow_udf(_cut, _CUT).asNondeterministic()(F.when(touched, text), "spans")
     cut = marked.select("row", touched.alias("touched"), shortened.alias("cut"))
     removed = F.aggregate("cut.removed_spans", F.lit(0).cast("long"), lambda words, span: words + span.end - span.start)
     row = F.col("row").withField("text", F.when(F.col("touched"), F.col("cut.text")).otherwise(text))
