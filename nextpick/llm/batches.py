@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,8 +16,16 @@ TEXT_BYTES = 1 << 20
 ROW_BYTES = 256
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow and NumPy would each go on holding the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches, each ending with the row that brings its ``text`` to ``limit`` bytes."""
+    _release_freed_memory()
     held, room = [], limit
     for batch in batches:
         filled = np.cumsum(np.asarray(pc.binary_length(batch["text"]).fill_null(0), np.int64) + ROW_BYTES)
@@ -28,6 +38,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES) ->
             room -= filled[-1] - taken
     if held:
         yield pa.concat_batches(held)
+    _release_freed_memory()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -49,3 +60,4 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield joined[:last_group]
         held = [joined[last_group:]]
     yield from held
+    _release_freed_memory()
