@@ -23,7 +23,7 @@ from nextpick.llm.words import binary_column
 
 CAPACITY = 1024
 MAX_PADDING = 0.01
-POOL_BYTES = 8 << 20
+POOL_BYTES = 4 << 20
 
 # The padding allowance is spent in about this many rises of the window count.
 RISES = 3

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched, filterfalse
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +12,16 @@ from nextpick.functions.matrices import bounds_of
 from nextpick.llm.words import binary_column, raw_bytes
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 128 << 20
-CACHE_ENTRY_BYTES = 160
+# A task remembers the ids of about a million distinct words.
+CACHE_BYTES = 32 << 20
 CHUNKS_PER_CALL = 512
 
+# Marks that are cut from the word before them, so that the word is encoded once whatever follows it.
+MARKS = ".,:;!?)\"#$%&*"
+
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The length in bytes of each token, if none can reach from a visible character into a space after it."""
+    """The length in bytes of each token, if none can reach across one of the :func:`_chunk_starts`."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
     vocabulary = tokenizer.get_vocab()
     by_words = (
@@ -30,7 +32,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(tokenizer.model, models.BPE)
         and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(" " in token.content or token.content[0].isalpha() or token.rstrip for token in added.values())
+        and not any(set(token.content) & {" ", *MARKS} or token.content[0].isalpha() for token in added.values())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
     )
     if not by_words:
         return None
@@ -40,11 +43,27 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return lengths
 
 
+def _chunk_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """For every byte of some joined texts, and their end: whether it is sure to open a new token.
+
+    That holds for a mark after a letter, and for a space unless it may lie within a run of white space, which only
+    an ASCII neighbour rules out.
+    """
+    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
+    letter = np.append((data | 0x20) - np.uint8(ord("a")) <= ord("z") - ord("a"), False)
+    starts = np.zeros(len(data) + 1, bool)
+    after_word = np.flatnonzero(letter[:-2] & visible[1:] & ~letter[1:-1]) + 1
+    starts[after_word] = np.isin(data[after_word], list(MARKS.encode()))
+    letter[text_bounds] = False
+    starts[:-1] |= (data == ord(" ")) & (np.append(False, visible)[:-1] | letter[1:])
+    return starts
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
     A byte-level tokenizer treats each word with the space before it on its own. Texts are cut into such chunks,
-    and each distinct chunk is encoded once. With any other tokenizer a chunk is a whole text.
+    and each distinct chunk is encoded once. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -52,46 +71,39 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._chunks = self._chunk_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them. A null text has none."""
         data, text_bounds = raw_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        if self._token_bytes is not None and len(data) > 2:
-            # Only ASCII neighbours are sure not to be white space, which would form one token with the space.
-            after_visible = data[:-2] - np.uint8(ord("!")) <= ord("~") - ord("!")
-            before_letter = (data[2:] | 0x20) - np.uint8(ord("a")) <= ord("z") - ord("a")
-            cut[1:-2] = (data[1:-1] == ord(" ")) & (after_visible | before_letter)
+        if self._token_bytes is None:
+            return self._tokenize(data, text_bounds)
+        cut = _chunk_starts(data, text_bounds)
         cut[text_bounds] = True
         cuts = np.flatnonzero(cut)
-
-        chunks = binary_column(data, cuts).dictionary_encode()
-        encoded = self._ids_of(chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids, chunk_bounds = raw_bytes(encoded.take(chunks.indices))
+        ids, chunk_bounds = raw_bytes(self._ids_of(binary_column(data, cuts)))
         return ids.view(TOKEN_ID), chunk_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, chunks: list[str]) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words, others = [], []
-        for chunk in filterfalse(self._cache.__contains__, chunks):
-            is_word = self._token_bytes is not None and chunk[0] == " " and not chunk[-1].isspace()
-            (words if is_word else others).append(chunk)
-        for some in batched(words, CHUNKS_PER_CALL):
-            # Words cost half as much in one text as one by one. The tokens' lengths tell where each word ends.
-            (ids,) = self._tokenize(["".join(some)])
-            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(pa.array(some))[1])
-            self._remember(some, binary_column(ids, bounds).to_numpy(zero_copy_only=False).tolist())
-        for some in batched(others, CHUNKS_PER_CALL):
-            self._remember(some, [ids.tobytes() for ids in self._tokenize(some)])
-        return pa.array(list(map(self._cache.__getitem__, chunks)), pa.large_binary())
-
-    def _tokenize(self, texts: Sequence[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
-
-    def _remember(self, chunks: Sequence[str], ids: list[bytes]) -> None:
-        self._cache.update(zip(chunks, ids))
-        self._cached_bytes += CACHE_ENTRY_BYTES * len(chunks) + sum(map(len, chunks)) + sum(map(len, ids))
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._chunk_ids.nbytes > CACHE_BYTES:
+            self._chunks = self._chunk_ids = pa.array([], pa.binary())
+        # A dictionary lists values as they first appear, so the known chunks keep their places.
+        known, coded = len(self._chunks), pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        self._chunks = coded.dictionary
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(coded.dictionary[known:])])
+        return self._chunk_ids.take(coded.indices[known:])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Words cost half as much in one text as one by one. The tokens' lengths tell where each word ends."""
+        data, bounds = raw_bytes(chunks)
+        joined = _chunk_starts(data, bounds)[bounds]
+        joined[::CHUNKS_PER_CALL] = False
+        ids, _ = self._tokenize(data, bounds[~joined])
+        return binary_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _tokenize(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.empty(0, TOKEN_ID)]
+        for start, end in pairwise(bounds.tolist()):
+            (encoding,) = self._tokenizer.encode_batch_fast([str(data[start:end], "utf-8")], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, TOKEN_ID))
+        return np.concatenate(ids), np.cumsum([len(own) for own in ids])

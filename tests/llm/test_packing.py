@@ -81,7 +81,7 @@ def test_the_manifest_locates_every_piece_in_the_training_sequences(spark, data_
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     path, generator = Path(os.environ["TOKENIZER_DIR"], name), random.Random(2)
-    parts = [*"    \n\t\x1c\x85\xa0\u2003aZé中7.'\x00", "'s", "the", "<|endoftext|>", "\U0001f600"]
+    parts = [*"    \n\t\x1c\x85\xa0\u2003aZé中7.'\x00", "'s", "the", ",", "#", "<|endoftext|>", "\U0001f600"]
     texts = [None, *("".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(5000))]
     ids, bounds = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
     expected = Tokenizer.from_file(str(path)).encode_batch([text or "" for text in texts], add_special_tokens=False)
