@@ -5,6 +5,9 @@ A span is a row with the document's key, ``start`` and ``end``: word positions f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,12 +15,11 @@ from pyspark.sql import functions as F
 
 from nextpick.functions.matrices import bounds_of, list_entries
 from nextpick.llm.batches import text_batches
-from nextpick.llm.documents import KEY, with_decisions
+from nextpick.llm.documents import KEY, KEY_SCHEMA, with_decisions
 from nextpick.llm.words import Words
 from nextpick.runtime import checkpoint
 
 _SPANS = "array<struct<start: long, end: long>>"
-_CUT = f"struct<text: string, removed_spans: {_SPANS}>"
 
 
 def later_occurrences(spans: DataFrame) -> DataFrame:
@@ -40,44 +42,48 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     their inner white space, and are joined by a line break if the cut took one, else by a space.
     """
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    marked = with_decisions(docs, spans.groupBy(*KEY).agg(F.collect_set(packed).alias("spans")), "left")
+    listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
+    marked = with_decisions(docs, listed.mapInArrow(_merge_overlaps, f"{KEY_SCHEMA}, spans {_SPANS}"), "left")
 
     text, touched = F.col("row.text").cast("string"), F.col("spans").isNotNull()
     # Unless the function is marked like this, a later filter on the text runs it a second time, in a second worker.
-    shortened = F.arrow_udf(_cut, _CUT).asNondeterministic()(F.when(touched, text), "spans")
-    cut = marked.select("row", touched.alias("touched"), shortened.alias("cut"))
-    removed = F.aggregate("cut.removed_spans", F.lit(0).cast("long"), lambda words, span: words + span.end - span.start)
-    row = F.col("row").withField("text", F.when(F.col("touched"), F.col("cut.text")).otherwise(text))
-    row = row.withField("removed_words", removed).withField("removed_spans", F.col("cut.removed_spans"))
+    cut = marked.withColumn("cut", F.arrow_udf(_cut, "string").asNondeterministic()(F.when(touched, text), "spans"))
+    removed = F.coalesce("spans", F.array().cast(_SPANS))
+    words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    row = F.col("row").withField("text", F.when(touched, F.col("cut")).otherwise(text))
+    row = row.withField("removed_words", words).withField("removed_spans", removed)
     return cut.select(row.alias("row")).select("row.*")
 
 
+def _merge_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each document's sorted and packed ``spans`` to ones that neither overlap nor touch."""
+    for batch in batches:
+        rows, packed = list_entries(batch["spans"])
+        # Each document's positions are lifted above those of the one before, so one sweep serves for all.
+        origin = rows.astype(np.int64) << 32
+        starts, ends = np.divmod(np.asarray(packed), 1 << 32) + origin
+        reach = np.maximum.accumulate(ends)
+        opens = starts > np.append(-1, reach[:-1])
+        merged = [(starts - origin)[opens], (reach - origin)[np.roll(opens, -1)]]
+        bounds = bounds_of(np.bincount(rows[opens], minlength=batch.num_rows))
+        spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(merged, ["start", "end"]))
+        yield batch.select(KEY).append_column("spans", spans)
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = pa.record_batch({"text": texts, "spans": spans})
-    return pa.concat_arrays([_cut_batch(batch) for batch in text_batches([rows])])
+    return pa.array([text for batch in text_batches([rows]) for text in _remainders(batch)], pa.string())
 
 
-def _cut_batch(batch: pa.RecordBatch) -> pa.StructArray:
+def _remainders(batch: pa.RecordBatch) -> Iterator[bytes]:
     words = Words.of(batch["text"])
-    rows, packed = list_entries(batch["spans"])
-    starts, ends = np.divmod(np.asarray(packed), 1 << 32) + words.bounds[rows]
-    size = len(words.starts) + 1
-    covered = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
-
-    # Stretches of words of one text that all go or all stay.
-    edges = np.union1d(np.flatnonzero(np.diff(covered)) + 1, words.bounds)
-    first, end, gone = edges[:-1], edges[1:], covered[edges[:-1]]
-    row = np.searchsorted(words.bounds, first, side="right") - 1
-
-    data, parts, previous = words.data.tobytes(), [[] for _ in range(batch.num_rows)], 0
-    for owner, start, stop in zip(row[~gone], words.starts[first[~gone]], words.ends[end[~gone] - 1]):
-        if parts[owner]:
-            parts[owner].append(b"\n" if b"\n" in data[previous:start] else b" ")
-        parts[owner].append(data[start:stop])
-        previous = stop
-
-    origin = words.bounds[row[gone]]
-    removed = pa.StructArray.from_arrays([first[gone] - origin, end[gone] - origin], ["start", "end"])
-    per_row = pa.ListArray.from_arrays(bounds_of(np.bincount(row[gone], minlength=batch.num_rows)), removed)
-    texts = pa.array([b"".join(own) for own in parts], pa.string())
-    return pa.StructArray.from_arrays([texts, per_row], ["text", "removed_spans"])
+    data = words.data.tobytes()
+    for (origin, stop), spans in zip(pairwise(words.bounds.tolist()), batch["spans"].to_pylist()):
+        edges = [origin, *(origin + span[edge] for span in spans or () for edge in ("start", "end")), stop]
+        parts, previous = [], 0
+        for first, end in batched(edges, 2):
+            if first < end:
+                gap = b"\n" if parts and b"\n" in data[previous : words.starts[first]] else b" "
+                previous = words.ends[end - 1]
+                parts += [gap, data[words.starts[first] : previous]]
+        yield b"".join(parts[1:])
