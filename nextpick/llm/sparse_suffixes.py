@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import expand, list_entries
+from nextpick.functions.matrices import bounds_of, expand, list_entries
 from nextpick.llm.batches import group_starts, text_batches, whole_groups
 from nextpick.llm.documents import KEY, KEY_SCHEMA, key_columns, text
 from nextpick.llm.spans import later_occurrences, remove_spans
-from nextpick.llm.words import Words, pack_rows, run_hashes, scramble, unpack_rows
+from nextpick.llm.words import Words, binary_column, pack_rows, raw_bytes, run_hashes, scramble, unpack_rows
 from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint
 
@@ -106,9 +106,9 @@ def _anchors(words: Words, hashes: np.ndarray, min_words: int, seed_words: int)
 
 
 def _recurring_anchors(texts: DataFrame, min_words: int, seed_words: int, slice_rows: int) -> DataFrame:
-    """For each document that has any, the ``anchors`` whose seed recurs.
+    """For each document with a seed that recurs, ``marks``: a byte per anchor, up to the last such.
 
-    Each is its number in the document, in the upper half of a long, and the number of slices of its seed.
+    It is 0 for a seed that occurs once, and otherwise ``n`` for a seed whose suffixes lie in ``2 ** (n - 1)`` slices.
     """
 
     def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,23 +121,36 @@ def _recurring_anchors(texts: DataFrame, min_words: int, seed_words: int, slice_
     seeds = listed.select(*KEY, F.posexplode("seeds").alias("anchor", "seed"))
     counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
     # Both sides are stored, so adaptive execution can split the join on a frequent seed.
-    recurring = checkpoint(counts.select("seed", F.ceil(F.col("count") / slice_rows).alias("slices")))
-    packed = F.shiftleft(F.col("anchor").cast("long"), 32) + F.col("slices")
-    return seeds.join(recurring, "seed").groupBy(*KEY).agg(F.collect_set(packed).alias("anchors"))
+    mark = F.ceil(F.log2(F.ceil(F.col("count") / slice_rows))) + 1
+    recurring = seeds.join(checkpoint(counts.select("seed", mark.alias("mark"))), "seed")
+    packed = recurring.groupBy(*KEY).agg(F.collect_set(F.col("anchor").cast("long") * 256 + F.col("mark")).alias("all"))
+    return packed.mapInArrow(_lay_out_marks, f"{KEY_SCHEMA}, marks binary")
+
+
+def _lay_out_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, packed = list_entries(batch["all"])
+        anchor, mark = np.divmod(np.asarray(packed), 256)
+        lengths = np.zeros(batch.num_rows, np.int64)
+        np.maximum.at(lengths, rows, anchor + 1)
+        bounds, marks = bounds_of(lengths), np.zeros(lengths.sum(), np.uint8)
+        marks[bounds[rows] + anchor] = mark
+        yield batch.select(KEY).append_column("marks", binary_column(marks, bounds))
 
 
 def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
-    """The suffixes at the batch's listed ``anchors``, with as many words on either side as their windows hold."""
+    """The suffixes at the batch's marked anchors, with as many words on either side as their windows hold."""
     words = Words.of(batch["text"])
     hashes = words.hashes()
     anchors, codes = _anchors(words, hashes, min_words, seed_words), hashes.astype(np.uint32)
-    rows, packed = list_entries(batch["anchors"])
-    steps = np.arange(min_words - seed_words)
-
-    for start in range(0, len(rows), SUFFIXES_PER_BATCH):
-        row = rows[start : start + SUFFIXES_PER_BATCH]
-        number, slices = np.divmod(np.asarray(packed[start : start + SUFFIXES_PER_BATCH]), 1 << 32)
-        anchor = anchors.bounds[row] + number
+    marks, mark_bounds = raw_bytes(batch["marks"])
+    rows, numbers = expand(np.diff(mark_bounds))
+    marked, steps = np.flatnonzero(marks), np.arange(min_words - seed_words)
+
+    for start in range(0, len(marked), SUFFIXES_PER_BATCH):
+        some = marked[start : start + SUFFIXES_PER_BATCH]
+        row, slices = rows[some], 1 << (marks[some].astype(np.int32) - 1)
+        anchor = anchors.bounds[row] + numbers[some]
         position = anchors.positions[anchor]
         least_left, most_left = position - anchors.last_windows[anchor], position - anchors.first_windows[anchor]
         left = codes.take(position[:, None] - 1 - steps, mode="clip") * (steps < most_left[:, None])
@@ -145,7 +158,7 @@ def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Iterato
         columns = {
             "position": (position - words.bounds[row]).astype(np.int32),
             "seed": anchors.seeds[anchor],
-            "slices": slices.astype(np.int32),
+            "slices": slices,
             "least_left": least_left.astype(np.int32),
             "most_left": most_left.astype(np.int32),
             "left": pack_rows(left),
