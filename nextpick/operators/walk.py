@@ -8,7 +8,9 @@ so a hub's incoming edges stay spread out, and the outgoing edges of a hub are d
 from __future__ import annotations
 
 import math
+from itertools import pairwise, product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ TOLERANCE = 1e-10
 
 # The passes of one query share one shuffle of the edges.
 PASSES_PER_CHECKPOINT = 6
+RIDGE = 1e-14
 
 
 def walk_shares(
@@ -35,27 +38,46 @@ def walk_shares(
     articles = checkpoint(_articles(counts, edges_per_part))
     edges = checkpoint(_edges(counts, articles, damping))
 
-    rank = F.col("rank")
-    ranks = articles.withColumn("rank", F.lit(1.0))
+    rank, numbers = F.col("rank"), range(PASSES_PER_CHECKPOINT)
+    trail = [*(F.col(f"before_{number}") for number in numbers), rank]
+    changes = [(after - before) / rank for before, after in pairwise(trail)]
+    products = F.array(*(F.sum(one * other) for one, other in product(changes, repeat=2)))
+
+    ranks, least_moved = articles.withColumn("rank", F.lit(1.0)), math.inf
     # The error shrinks by the damping at least, so by then only rounding could keep it above the tolerance.
-    enough = math.ceil(math.log(tolerance * 2**-64) / math.log(damping))
+    enough = math.ceil(math.log(tolerance * 2**-128) / math.log(damping))
     for passes in range(PASSES_PER_CHECKPOINT, enough + PASSES_PER_CHECKPOINT, PASSES_PER_CHECKPOINT):
-        for _ in range(PASSES_PER_CHECKPOINT):
-            ranks = _flow(ranks, edges)
+        for number in numbers:
+            ranks = _flow(ranks.withColumn(f"before_{number}", rank), edges)
         ranks, measured = checkpoint_and_measure(
             ranks,
-            change=F.max(F.abs(F.col("before") / rank - 1)),
+            change=F.max(F.abs(changes[-1])),
+            moved=F.sum(F.abs(rank - trail[-2])),
             total=F.sum(rank),
-            # In the solution, the rank that leaves by jumps averages 1. Restoring that removes the slowest error.
-            jumps=F.avg(rank * F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)),
+            products=products,
         )
         if (measured["change"] or 0) * damping / (1 - damping) <= tolerance:
             log.info("The walk settled after %d passes", passes)
             return ranks.select("content_id", (rank / F.lit(measured["total"])).alias("share"))
-        ranks = ranks.withColumn("rank", rank / measured["jumps"])
+        # Plain passes always converge, so they take over whenever a leap has not paid off.
+        leap = _leap(trail[1:], measured["products"]) if measured["moved"] < least_moved / 2 else rank
+        ranks = ranks.select("content_id", "parts", leap.alias("rank"))
+        least_moved = min(least_moved, measured["moved"])
     raise ArithmeticError(f"A tolerance of {tolerance} is finer than the arithmetic.")
 
 
+def _leap(ranks: list[Column], products: list[float]) -> Column:
+    """The mix of successive ``ranks`` whose changes cancel best, given the changes' inner ``products``.
+
+    This is reduced rank extrapolation. It removes the errors that circle in closed groups of articles, which passes
+    alone wear down only slowly.
+    """
+    gram = np.reshape(products, (len(ranks), -1))
+    weights = np.linalg.solve(gram / gram.trace() + RIDGE * np.eye(len(ranks)), np.ones(len(ranks)))
+    steps = ((rank - ranks[-1]) * weight for rank, weight in zip(ranks, (weights / weights.sum()).tolist()))
+    return F.greatest(sum(steps, ranks[-1]), F.lit(1.0))
+
+
 def _articles(counts: DataFrame, edges_per_part: int) -> DataFrame:
     """The articles on either side of a transition, with their ``departures`` and the ``parts`` of their edges."""
     leaving = counts.select("content_id", "transitions", F.lit(1).alias("edges"))
@@ -73,15 +95,14 @@ def _edges(counts: DataFrame, articles: DataFrame, damping: float) -> DataFrame:
         (damping * F.col("transitions") / F.col("departures")).alias("chance"),
     )
     loops = articles.withColumns({"part": F.lit(0), LABEL: F.col("content_id"), "chance": F.lit(0.0)})
-    return moves.unionByName(loops, allowMissingColumns=True)
+    return moves.unionByName(loops.drop("departures"), allowMissingColumns=True)
 
 
 def _flow(ranks: DataFrame, edges: DataFrame) -> DataFrame:
-    """One pass: each article's new ``rank``, and its rank ``before``."""
-    sent = ranks.select("content_id", "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    """One pass: each article's new ``rank``. Its loop carries its ``parts`` and its ranks from before."""
+    before = [name for name in ranks.columns if name.startswith("before_")]
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    sent = ranks.select("content_id", "rank", *before, part)
     arriving = edges.join(sent.hint("shuffle_hash"), ["content_id", "part"]).groupBy(F.col(LABEL).alias("content_id"))
-    return arriving.agg(
-        (1 + F.sum(F.col("chance") * F.col("rank"))).alias("rank"),
-        F.max(F.when(F.col("parts").isNotNull(), F.col("rank"))).alias("before"),
-        *(F.max(name).alias(name) for name in ("departures", "parts")),
-    )
+    carried = (F.max(F.when(F.col("parts").isNotNull(), F.col(name))).alias(name) for name in ("parts", *before))
+    return arriving.agg((1 + F.sum(F.col("chance") * F.col("rank"))).alias("rank"), *carried)
