@@ -8,7 +8,9 @@ and the matches are extended to the left and right of the seed until they cover
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,7 @@ _SUFFIXES = (
     f"{KEY_SCHEMA}, position int, seed long, slices int, least_left int, most_left int, left binary, right binary"
 )
 _SLICE = ("seed", "slice")
+_SPANS = "array<struct<start: int, end: int, digest: long>>"
 
 
 def remove_repeated_passages(
@@ -69,10 +72,12 @@ def remove_repeated_passages(
     suffixes = anchored.mapInArrow(cut_suffixes, _SUFFIXES)
     sliced = suffixes.withColumn("slice", F.pmod(F.xxhash64(*KEY, "position"), "slices")).repartition(*_SLICE)
     suffix_array = sliced.distinct().sortWithinPartitions(*_SLICE, "right")
-    found = checkpoint(suffix_array.mapInArrow(match, f"{KEY_SCHEMA}, start int, end int, digest long"))
+    found = checkpoint(suffix_array.mapInArrow(match, f"{KEY_SCHEMA}, core long, spans {_SPANS}"))
 
-    within_slices = found.where(F.col("digest").isNull()).drop("digest")
-    across_slices = later_occurrences(found.where(F.col("digest").isNotNull()))
+    within_slices = found.where(F.col("core").isNull()).select(*KEY, F.inline("spans")).drop("digest")
+    undecided = found.where(F.col("core").isNotNull())
+    recurring = checkpoint(undecided.groupBy("core").count().where(F.col("count") > 1))
+    across_slices = later_occurrences(checkpoint(undecided.join(recurring, "core").select(*KEY, F.inline("spans"))))
     return remove_spans(docs, within_slices.unionByName(across_slices))
 
 
@@ -181,8 +186,9 @@ def _corpus_order(batch: pa.RecordBatch) -> np.ndarray:
 def _matches(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     """The spans of whole slices of the suffix array.
 
-    A span without a ``digest`` repeats an earlier one. A span with one is a window that is the first in its
-    slice, but may have an earlier equal in another slice of its seed.
+    Spans without a ``core`` repeat earlier ones. The others are windows that are the first in their slice, but may
+    have an earlier equal in another slice of their seed. Such windows come a few neighbours to a row, and ``core``
+    is a digest of the words that all of them hold: unless it recurs, none of them does.
     """
     position, seed, slices, least_left, most_left = (
         np.asarray(batch[name]) for name in ("position", "seed", "slices", "least_left", "most_left")
@@ -196,27 +202,34 @@ def _matches(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     left_rank, in_corpus = np.argsort(left_order), _corpus_order(batch)
     weights = scramble(np.arange(1, reach + 1, dtype=np.uint64)) | np.uint64(1)
 
-    def spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        columns = {"start": starts.astype(np.int32), "end": ends.astype(np.int32), "digest": digests}
-        return pa.record_batch({name: batch[name].take(rows) for name in KEY} | columns)
+    def digests(rows: np.ndarray, before: int, after: int) -> np.ndarray:
+        around = np.hstack([left[rows, :before], right[rows, :after]]) @ weights[: before + after]
+        return scramble(around + scramble((seed[rows] + before).view(np.uint64))).view(np.int64)
+
+    def listed(rows: np.ndarray, spans: list[np.ndarray], band: tuple[int, ...] = ()) -> pa.RecordBatch:
+        order, (owners, counts) = np.argsort(rows), np.unique(rows, return_counts=True)
+        entries = pa.StructArray.from_arrays([field[order] for field in spans], ["start", "end", "digest"])
+        cores = digests(owners, band[0], reach - band[-1]) if band else pa.nulls(len(owners), pa.int64())
+        columns = {"core": cores, "spans": pa.ListArray.from_arrays(bounds_of(counts), entries)}
+        return pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
     start, end = position.copy(), position.copy()
-    for before in range(reach + 1):
-        # Windows are equal if their suffixes lie in the same run of matching neighbours, in both directions.
-        rows = in_corpus[((least_left <= before) & (before <= most_left))[in_corpus]]
-        left_run = np.cumsum(shared_left < before)[left_rank[rows]]
-        right_run = np.cumsum(shared_right < reach - before)[rows]
-        firsts = np.unique(left_run << 32 | right_run, return_index=True)[1]
-
-        repeats = np.delete(rows, firsts)
-        start[repeats] = position[repeats] - before
-        end[repeats] = np.maximum(end[repeats], start[repeats] + min_words)
-
-        if len(undecided := rows[firsts][slices[rows[firsts]] > 1]):
-            around = np.hstack([left[undecided, :before], right[undecided, : reach - before]])
-            digests = scramble(around @ weights + scramble((seed[undecided] + before).view(np.uint64)))
-            window = position[undecided] - before
-            yield spans(undecided, window, window + min_words, pa.array(digests.view(np.int64)))
+    for band in batched(range(reach + 1), math.isqrt(reach) + 1):
+        undecided = []
+        for before in band:
+            # Windows are equal if their suffixes lie in the same run of matching neighbours, in both directions.
+            rows = in_corpus[((least_left <= before) & (before <= most_left))[in_corpus]]
+            left_run = np.cumsum(shared_left < before)[left_rank[rows]]
+            right_run = np.cumsum(shared_right < reach - before)[rows]
+            firsts = np.unique(left_run << 32 | right_run, return_index=True)[1]
+
+            repeats, sliced = np.delete(rows, firsts), rows[firsts][slices[rows[firsts]] > 1]
+            start[repeats] = position[repeats] - before
+            end[repeats] = np.maximum(end[repeats], start[repeats] + min_words)
+            undecided.append((sliced, position[sliced] - before, digests(sliced, before, reach - before)))
+        rows, starts, of_windows = map(np.concatenate, zip(*undecided))
+        if len(rows):
+            yield listed(rows, [starts, starts + min_words, of_windows], band)
 
     repeats = np.flatnonzero(end > start)
-    yield spans(repeats, start[repeats], end[repeats], pa.nulls(len(repeats), pa.int64()))
+    yield listed(repeats, [start[repeats], end[repeats], np.zeros(len(repeats), np.int64)])
