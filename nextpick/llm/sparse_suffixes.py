@@ -70,7 +70,9 @@ def remove_repeated_passages(
             yield from _matches(batch, min_words)
 
     suffixes = anchored.mapInArrow(cut_suffixes, _SUFFIXES)
-    sliced = suffixes.withColumn("slice", F.pmod(F.xxhash64(*KEY, "position"), "slices")).repartition(*_SLICE)
+    # Periodic text has an anchor in every period. Neighbouring ones share a slice, where their spans merge.
+    stretch = F.xxhash64(*KEY, F.floor(F.col("position") / slice_rows))
+    sliced = suffixes.withColumn("slice", F.pmod(stretch, "slices")).repartition(*_SLICE)
     suffix_array = sliced.distinct().sortWithinPartitions(*_SLICE, "right")
     found = checkpoint(suffix_array.mapInArrow(match, f"{KEY_SCHEMA}, core long, spans {_SPANS}"))
 
@@ -231,5 +233,8 @@ def _matches(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
         if len(rows):
             yield listed(rows, [starts, starts + min_words, of_windows], band)
 
-    repeats = np.flatnonzero(end > start)
-    yield listed(repeats, [start[repeats], end[repeats], np.zeros(len(repeats), np.int64)])
+    repeats = in_corpus[(end > start)[in_corpus]]
+    opens = group_starts(batch.select(KEY).take(repeats), KEY)
+    opens[1:] |= start[repeats[1:]] > end[repeats[:-1]]
+    first, last = repeats[opens], repeats[np.roll(opens, -1)]
+    yield listed(first, [start[first], end[last], np.zeros(len(first), np.int64)])
