@@ -4,6 +4,9 @@ A *window* is a run of ``min_words`` words, and its *anchor* is the place of its
 ``seed_words`` words with the smallest hash. Equal windows have their anchors at the same offset, so only the
 suffixes at anchors, about one in sixteen, are kept. Those whose seed recurs are sorted, neighbours are compared,
 and the matches are extended to the left and right of the seed until they cover a window.
+
+Text with a short period has an anchor in every period. Such a *run* of anchors with one seed is counted and joined as
+one row, and its equal suffixes are folded into the first of them before they are shuffled.
 """
 
 from __future__ import annotations
@@ -33,9 +36,10 @@ SLICE_ROWS = 1024
 SUFFIXES_PER_BATCH = 1 << 14
 
 # ``left`` and ``right`` hold 32-bit codes of the words on either side of the seed, nearest first. The windows of
-# an anchor start from ``least_left`` to ``most_left`` words before it.
+# an anchor start from ``least_left`` to ``most_left`` words before it, and the next ``echoes`` windows repeat them.
 _SUFFIXES = (
-    f"{KEY_SCHEMA}, position int, seed long, slices int, least_left int, most_left int, left binary, right binary"
+    f"{KEY_SCHEMA}, position int, seed long, slices int, least_left int, most_left int, echoes int, "
+    "left binary, right binary"
 )
 _SLICE = ("seed", "slice")
 _SPANS = "array<struct<start: int, end: int, digest: long>>"
@@ -70,7 +74,7 @@ def remove_repeated_passages(
             yield from _matches(batch, min_words)
 
     suffixes = anchored.mapInArrow(cut_suffixes, _SUFFIXES)
-    # Periodic text has an anchor in every period. Neighbouring ones share a slice, where their spans merge.
+    # Neighbouring anchors of one seed share a slice, where their spans merge.
     stretch = F.xxhash64(*KEY, F.floor(F.col("position") / slice_rows))
     sliced = suffixes.withColumn("slice", F.pmod(stretch, "slices")).repartition(*_SLICE)
     suffix_array = sliced.distinct().sortWithinPartitions(*_SLICE, "right")
@@ -84,12 +88,16 @@ def remove_repeated_passages(
 
 
 class _Anchors(NamedTuple):
-    """The anchors of some texts in order, with the first and last window of each. ``bounds`` divides them by text."""
+    """The anchors of some texts in order, with the first and last window of each.
+
+    ``runs`` divides the anchors wherever the seed or the text changes, and ``bounds`` divides the runs by text.
+    """
 
     positions: np.ndarray
     seeds: np.ndarray
     first_windows: np.ndarray
     last_windows: np.ndarray
+    runs: np.ndarray
     bounds: np.ndarray
 
 
@@ -108,12 +116,13 @@ def _anchors(words: Words, hashes: np.ndarray, min_words: int, seed_words: int)
     chosen = (least[windows] & np.uint64(0xFFFFFFFF)).view(np.int64)
     first, last = np.flatnonzero(np.diff(chosen, prepend=-1)), np.flatnonzero(np.diff(chosen, append=-1))
     positions = chosen[first]
-    by_text = np.searchsorted(positions, words.bounds)
-    return _Anchors(positions, seeds[positions].view(np.int64), windows[first], windows[last], by_text)
+    seeds, by_text = seeds[positions].view(np.int64), np.searchsorted(positions, words.bounds)
+    runs = np.union1d(np.flatnonzero(seeds[1:] != seeds[:-1]) + 1, by_text)
+    return _Anchors(positions, seeds, windows[first], windows[last], runs, np.searchsorted(runs, by_text))
 
 
 def _recurring_anchors(texts: DataFrame, min_words: int, seed_words: int, slice_rows: int) -> DataFrame:
-    """For each document with a seed that recurs, ``marks``: a byte per anchor, up to the last such.
+    """For each document with a seed that recurs, ``marks``: a byte per run of anchors, up to the last such.
 
     It is 0 for a seed that occurs once, and otherwise ``n`` for a seed whose suffixes lie in ``2 ** (n - 1)`` slices.
     """
@@ -122,29 +131,48 @@ def _recurring_anchors(texts: DataFrame, min_words: int, seed_words: int, slice_
         for batch in text_batches(batches):
             words = Words.of(batch["text"])
             anchors = _anchors(words, words.hashes(), min_words, seed_words)
-            yield batch.select(KEY).append_column("seeds", pa.ListArray.from_arrays(anchors.bounds, anchors.seeds))
-
-    listed = checkpoint(texts.mapInArrow(list_seeds, f"{KEY_SCHEMA}, seeds array<long>"))
-    seeds = listed.select(*KEY, F.posexplode("seeds").alias("anchor", "seed"))
-    counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
+            runs = {"seed": anchors.seeds[anchors.runs[:-1]], "anchors": np.diff(anchors.runs).astype(np.int32)}
+            lists = {name: pa.ListArray.from_arrays(anchors.bounds, values) for name, values in runs.items()}
+            yield pa.record_batch({name: batch[name] for name in KEY} | lists)
+
+    listed = checkpoint(texts.mapInArrow(list_seeds, f"{KEY_SCHEMA}, seed array<long>, anchors array<int>"))
+    entries = listed.select(*KEY, F.posexplode(F.arrays_zip("seed", "anchors")).alias("run", "entry"))
+    seeds = entries.select(*KEY, "run", "entry.*")
+    counts = seeds.groupBy("seed").agg(F.sum("anchors").alias("count")).where(F.col("count") > 1)
     # Both sides are stored, so adaptive execution can split the join on a frequent seed.
     mark = F.ceil(F.log2(F.ceil(F.col("count") / slice_rows))) + 1
     recurring = seeds.join(checkpoint(counts.select("seed", mark.alias("mark"))), "seed")
-    packed = recurring.groupBy(*KEY).agg(F.collect_set(F.col("anchor").cast("long") * 256 + F.col("mark")).alias("all"))
+    packed = recurring.groupBy(*KEY).agg(F.collect_set(F.col("run").cast("long") * 256 + F.col("mark")).alias("all"))
     return packed.mapInArrow(_lay_out_marks, f"{KEY_SCHEMA}, marks binary")
 
 
 def _lay_out_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, packed = list_entries(batch["all"])
-        anchor, mark = np.divmod(np.asarray(packed), 256)
+        run, mark = np.divmod(np.asarray(packed), 256)
         lengths = np.zeros(batch.num_rows, np.int64)
-        np.maximum.at(lengths, rows, anchor + 1)
+        np.maximum.at(lengths, rows, run + 1)
         bounds, marks = bounds_of(lengths), np.zeros(lengths.sum(), np.uint8)
-        marks[bounds[rows] + anchor] = mark
+        marks[bounds[rows] + run] = mark
         yield batch.select(KEY).append_column("marks", binary_column(marks, bounds))
 
 
+def _fold_echoes(
+    anchors: _Anchors, runs: np.ndarray, hashes: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of some ``runs``, without those whose windows all equal the ones of the anchor before.
+
+    Returns for each its place in ``runs``, its number, and how many windows were left out after it. Those are
+    repeats whatever the rest of the corpus holds, and never the first of their kind.
+    """
+    run, place = expand(np.diff(anchors.runs)[runs])
+    anchor = anchors.runs[runs[run]] + place
+    first, last = anchors.first_windows[anchor], anchors.last_windows[anchor]
+    covered = run_hashes(hashes, first, last + min_words)
+    new = (place == 0) | (covered != np.roll(covered, 1))
+    return run[new], anchor[new], last[np.roll(new, -1)] - last[new]
+
+
 def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
     """The suffixes at the batch's marked anchors, with as many words on either side as their windows hold."""
     words = Words.of(batch["text"])
@@ -153,11 +181,12 @@ def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Iterato
     marks, mark_bounds = raw_bytes(batch["marks"])
     rows, numbers = expand(np.diff(mark_bounds))
     marked, steps = np.flatnonzero(marks), np.arange(min_words - seed_words)
+    runs, chosen, echoes = _fold_echoes(anchors, anchors.bounds[rows[marked]] + numbers[marked], hashes, min_words)
 
-    for start in range(0, len(marked), SUFFIXES_PER_BATCH):
-        some = marked[start : start + SUFFIXES_PER_BATCH]
-        row, slices = rows[some], 1 << (marks[some].astype(np.int32) - 1)
-        anchor = anchors.bounds[row] + numbers[some]
+    for start in range(0, len(chosen), SUFFIXES_PER_BATCH):
+        some = slice(start, start + SUFFIXES_PER_BATCH)
+        anchor, mark = chosen[some], marked[runs[some]]
+        row, slices = rows[mark], 1 << (marks[mark].astype(np.int32) - 1)
         position = anchors.positions[anchor]
         least_left, most_left = position - anchors.last_windows[anchor], position - anchors.first_windows[anchor]
         left = codes.take(position[:, None] - 1 - steps, mode="clip") * (steps < most_left[:, None])
@@ -168,6 +197,7 @@ def _suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Iterato
             "slices": slices,
             "least_left": least_left.astype(np.int32),
             "most_left": most_left.astype(np.int32),
+            "echoes": echoes[some].astype(np.int32),
             "left": pack_rows(left),
             "right": pack_rows(right),
         }
@@ -192,8 +222,8 @@ def _matches(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     have an earlier equal in another slice of their seed. Such windows come a few neighbours to a row, and ``core``
     is a digest of the words that all of them hold: unless it recurs, none of them does.
     """
-    position, seed, slices, least_left, most_left = (
-        np.asarray(batch[name]) for name in ("position", "seed", "slices", "least_left", "most_left")
+    position, seed, slices, least_left, most_left, echoes = (
+        np.asarray(batch[name]) for name in ("position", "seed", "slices", "least_left", "most_left", "echoes")
     )
     left, right = unpack_rows(batch["left"], np.uint32), unpack_rows(batch["right"], np.uint32)
     reach, new_slice = right.shape[1], group_starts(batch, _SLICE)
@@ -233,6 +263,10 @@ def _matches(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
         if len(rows):
             yield listed(rows, [starts, starts + min_words, of_windows], band)
 
+    last_window = position - least_left
+    start = np.where((echoes > 0) & (start == end), last_window + 1, start)
+    end = np.where(echoes > 0, last_window + echoes + min_words, end)
+
     repeats = in_corpus[(end > start)[in_corpus]]
     opens = group_starts(batch.select(KEY).take(repeats), KEY)
     opens[1:] |= start[repeats[1:]] > end[repeats[:-1]]

@@ -80,6 +80,22 @@ def test_passages_are_exact_on_periodic_text_with_tied_minimisers(spark_without_
     assert outcomes(result) == scanned(rows, windows(12))
 
 
+@pytest.mark.parametrize("slice_rows", [1024, 16])
+def test_passages_are_exact_on_stutters_of_every_period_and_length(spark, slice_rows):
+    # Made-up stuttering texts: a phrase repeats for a while, alone or between other words.
+    generator, rows = random.Random(4), []
+    phrases = [invent_words(generator, period) for period in (1, 2, 3, 7, 19, 30, 31, 32, 55)]
+    for doc_id in generator.sample(range(1000), 150):
+        words = []
+        for phrase in generator.choices([*phrases, invent_words(generator, 2)], k=generator.randint(1, 3)):
+            stutter = (phrase * 300)[generator.randrange(5) : generator.choice((50, 52, 55, 90, 300))]
+            words += invent_words(generator, generator.choice((0, 1, 40))) + stutter
+        rows.append((doc_id, " ".join(words)))
+    rows += [*rows[:20], *[(1000, "tick tock " * 20_000)] * 2]
+    result = remove_repeated_passages(documents(spark, rows), slice_rows=slice_rows)
+    assert outcomes(result) == scanned(rows, windows(50))
+
+
 def test_sentences_are_exactly_those_of_repeated_spans(either_spark):
     rows = patchwork(3, 120)
     assert outcomes(remove_repeated_sentences(documents(either_spark, rows))) == scanned(rows, sentence_runs)
