@@ -2,6 +2,7 @@
 
 Every word is hidden in turn and predicted from the words on both sides. As in Goodman (2001), the network gives
 the probability of the word's frequency class, and exact corpus counts give the word's share of that class.
+Only the frequent words, the head, are broadcast. The counts of all others, the tail, stay in a table that is joined.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.llm.batches import text_batches
+from nextpick.functions.matrices import bounds_of
+from nextpick.llm.batches import group_starts, text_batches
 from nextpick.llm.documents import doc_id, text
 from nextpick.llm.window_network import WindowShape, fresh_parameters, log_probabilities, loss_gradient
 from nextpick.llm.words import Words
@@ -32,6 +34,10 @@ STRETCHES_PER_STEP = 16
 STRETCH_WORDS = 124
 WINDOWS_PER_CALL = 2048
 INITIAL_ACCUMULATOR = 1e-4
+# What a word that the corpus lacks counts for: less than any word that it has.
+UNSEEN_USES = 0.5
+# Logarithms are added up across tasks as whole numbers of this unit, so that their order cannot change the sum.
+LOG_UNIT = 2.0**-24
 
 # The corpus is dealt into parts by hash, and the tasks' networks are averaged after each of these numbers of parts.
 # Early averages give the tasks a common start, from which they no longer drift apart.
@@ -42,8 +48,8 @@ AVERAGE_AFTER = (1, 4, 16)
 class ModelSettings:
     """The size of the model, and how it is trained.
 
-    At most ``max_words`` words, seen at least twice, are told apart; the rarer ones share one class equally. The
-    ``embedded_words`` commonest are read as themselves, and the others as their class.
+    The head has at most ``max_words`` words, seen at least twice. The tail is one more class, in which every word
+    has its exact share as well. The ``embedded_words`` commonest are read as themselves, and the others as their class.
     """
 
     max_words: int = 1 << 19
@@ -58,7 +64,10 @@ class ModelSettings:
 
 
 class Lexicon(NamedTuple):
-    """The hashes of the known words, commonest first. The other arrays have a last entry for all unknown words."""
+    """The hashes of the head's words, commonest first.
+
+    The other arrays have a last entry for all other words. Its share is that of a word which the corpus lacks.
+    """
 
     hashes: np.ndarray
     symbols: np.ndarray
@@ -67,11 +76,16 @@ class Lexicon(NamedTuple):
 
 
 class MaskedModel(NamedTuple):
-    """A trained model. Its size follows from the settings and not from the corpus: about 10 MB by default."""
+    """A trained model. The lexicon and the network are broadcast: about 10 MB by default.
+
+    ``tail`` has the hash (``word``) and the ``uses`` of every other word of the corpus. It grows with the corpus,
+    and lies in a checkpoint of the session that trained the model.
+    """
 
     lexicon: Lexicon
     shape: WindowShape
     parameters: np.ndarray
+    tail: DataFrame
 
 
 def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
@@ -81,7 +95,7 @@ def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     Repeated rows count each time. Without any words, the model gives every word the same probability.
     """
     texts = docs.select(text())
-    lexicon, class_log_shares = _build_lexicon(texts, settings)
+    lexicon, tail, class_log_shares = _build_lexicon(texts, settings)
     # The last symbol stands for the places before and after a text.
     symbols = int(lexicon.symbols.max()) + 2
     shape = WindowShape(symbols, len(class_log_shares), settings.radius, settings.embedding, settings.hidden)
@@ -105,7 +119,7 @@ def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         if total[-1]:
             state = (total[:-1] / total[-1]).astype(np.float32).reshape(state.shape)
     shared_lexicon.destroy()
-    return MaskedModel(lexicon, shape, state[0])
+    return MaskedModel(lexicon, shape, state[0], tail)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -130,9 +144,19 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             of_word = of_class[stream.places] + lexicon.log_shares[stream.entries]
             tokens = np.bincount(stream.rows, minlength=batch.num_rows)
             sums = np.bincount(stream.rows, of_word, batch.num_rows).astype(np.float64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens, "pseudo_log_likelihood": sums})
-
-    scored = docs.select(doc_id(), text()).mapInArrow(score, "doc_id long, n_tokens long, pseudo_log_likelihood double")
+            tail = _tail_words(stream, batch.num_rows)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens, "base": sums, **tail})
+
+    # ``base`` scores every word outside the head as unseen. Those that the tail has then gain by their uses.
+    schema = "doc_id long, n_tokens long, base double, word array<long>, times array<int>"
+    rows = docs.select(doc_id(), text()).mapInArrow(score, schema)
+    rows = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
+    found = rows.select("row", F.inline(F.arrays_zip("word", "times"))).join(model.tail, "word")
+    gain = F.rint(F.log(F.col("uses") / UNSEEN_USES) / LOG_UNIT).cast("long")
+    gains = found.groupBy("row").agg(F.sum(gain * F.col("times")).alias("gain"))
+
+    likelihood = (F.col("base") + F.coalesce("gain", F.lit(0)) * LOG_UNIT).alias("pseudo_log_likelihood")
+    scored = rows.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
@@ -143,30 +167,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "uses": counts})
 
 
-def _build_lexicon(texts: DataFrame, settings: ModelSettings) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon, and the logarithm of each class's share of the corpus."""
+def _build_lexicon(texts: DataFrame, settings: ModelSettings) -> tuple[Lexicon, DataFrame, np.ndarray]:
+    """The head's lexicon, the tail's counts, and the logarithm of each class's share of the corpus."""
     partial = texts.mapInArrow(_count_words, "word long, uses long")
     counts = checkpoint(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
 
-    # Words by band of frequency, of which there are a few hundred at most, tell how rare a known word may be.
+    # Words by band of frequency, of which there are a few hundred at most, tell where the head ends.
     bands = counts.groupBy(F.floor(8 * F.log2("uses"))).agg(F.min("uses"), F.count("*"), F.sum("uses")).collect()
     least, words, uses = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 4).T[1:]
     fits = (np.cumsum(words) <= settings.max_words) & (least > 1)
-    known = counts.where(F.col("uses") >= int(least[fits].min(initial=np.iinfo(np.int64).max))).toArrow()
-    known = known.sort_by([("uses", "descending"), ("word", "ascending")])
-    # One more unknown word, seen once, leaves room for words that the corpus lacks.
-    unknown_words, uses = words[~fits].sum() + 1, np.append(np.asarray(known["uses"]), uses[~fits].sum() + 1)
+    in_head = F.col("uses") >= int(least[fits].min(initial=np.iinfo(np.int64).max))
+    head = counts.where(in_head).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    # One more word in the tail's class leaves room for words that the corpus lacks.
+    uses = np.append(np.asarray(head["uses"]), uses[~fits].sum() + UNSEEN_USES)
 
     classes = _frequency_classes(uses[:-1], settings.classes - 1)
     classes = np.append(classes, classes.max(initial=-1) + 1)
     class_uses = np.bincount(classes, uses)
-    log_shares = np.log(uses / class_uses[classes])
-    log_shares[-1] -= np.log(unknown_words)
+    log_shares = np.log(np.append(uses[:-1], UNSEEN_USES) / class_uses[classes])
 
-    embedded = min(settings.embedded_words, known.num_rows)
+    embedded = min(settings.embedded_words, head.num_rows)
     symbols = np.concatenate([np.arange(embedded), embedded + classes[embedded:]])
     columns = symbols.astype(np.int32), classes.astype(np.int32), log_shares.astype(np.float32)
-    return Lexicon(np.asarray(known["word"]), *columns), np.log(class_uses / class_uses.sum())
+    return Lexicon(np.asarray(head["word"]), *columns), counts.where(~in_head), np.log(class_uses / class_uses.sum())
 
 
 def _frequency_classes(uses: np.ndarray, classes: int) -> np.ndarray:
@@ -179,13 +202,14 @@ def _frequency_classes(uses: np.ndarray, classes: int) -> np.ndarray:
 
 
 class _Stream(NamedTuple):
-    """Texts in one sequence, with blanks of class -1 around each; and every word's place, text and lexicon entry."""
+    """Texts in one sequence, with blanks of class -1 around each; and every word's place, text, entry and hash."""
 
     symbols: np.ndarray
     classes: np.ndarray
     places: np.ndarray
     rows: np.ndarray
     entries: np.ndarray
+    hashes: np.ndarray
 
 
 class _Reader:
@@ -194,12 +218,24 @@ class _Reader:
 
     def read(self, texts: pa.Array) -> _Stream:
         words, radius = Words.of(texts), self._shape.radius
-        entries = self._index.get_indexer(words.hashes().view(np.int64))
+        hashes = words.hashes().view(np.int64)
+        entries = self._index.get_indexer(hashes)
         rows = np.repeat(np.arange(len(texts)), words.counts)
         places, length = np.arange(len(rows)) + (rows + 1) * radius, len(rows) + (len(texts) + 1) * radius
         symbols, classes = np.full(length, self._shape.symbols - 1), np.full(length, -1)
         symbols[places], classes[places] = self._lexicon.symbols[entries], self._lexicon.classes[entries]
-        return _Stream(symbols, classes, places, rows, entries)
+        return _Stream(symbols, classes, places, rows, entries, hashes)
+
+
+def _tail_words(stream: _Stream, texts: int) -> dict[str, pa.ListArray]:
+    """For each text, every distinct ``word`` outside the head, and the ``times`` that the text has it."""
+    outside = stream.entries < 0
+    rows, hashes = stream.rows[outside], stream.hashes[outside]
+    hashes = hashes[np.lexsort((hashes, rows))]
+    firsts = np.flatnonzero(group_starts(pa.record_batch({"row": rows, "word": hashes}), ("row", "word")))
+    bounds = bounds_of(np.bincount(rows[firsts], minlength=texts))
+    columns = {"word": hashes[firsts], "times": np.diff(firsts, append=len(rows)).astype(np.int32)}
+    return {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
 
 
 def _shuffled_steps(stream: _Stream, shape: WindowShape, random: np.random.Generator) -> Iterator[tuple]:

@@ -38,15 +38,17 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
 
 
 def word_by_word(model, text):
-    lexicon, shape, parameters = model
+    lexicon, shape, parameters, tail = model
     embeddings, hidden, output = shape.views(parameters.astype(float))
     known = {word: entry for entry, word in enumerate(lexicon.hashes.tolist())}
-    entries = [known.get(word, -1) for word in Words.of(pa.array([text])).hashes().view(np.int64).tolist()]
+    words, uses = Words.of(pa.array([text])).hashes().view(np.int64).tolist(), dict(tail.collect())
+    entries, tail_uses = [known.get(word, -1) for word in words], sum(uses.values()) + 0.5
     symbols, total = [shape.symbols - 1] * 2 + lexicon.symbols[entries].tolist() + [shape.symbols - 1] * 2, 0.0
     for place, entry in enumerate(entries):
         context = np.concatenate([*(embeddings[:, symbols[place + shift]] for shift in (0, 1, 3, 4)), [1]])
         odds = np.exp(output @ np.append(np.maximum(hidden @ context, 0), 1))
-        total += math.log(odds[lexicon.classes[entry]] / odds.sum()) + float(lexicon.log_shares[entry])
+        share = math.exp(lexicon.log_shares[entry]) if entry >= 0 else uses.get(words[place], 0.5) / tail_uses
+        total += math.log(odds[lexicon.classes[entry]] / odds.sum() * share)
     return total
 
 
@@ -60,13 +62,36 @@ def test_scores_are_the_sums_over_every_word_whatever_texts_lie_beside(spark, mo
 
 def test_every_word_is_counted_and_the_shares_of_a_class_add_up(spark):
     rows = [(number, f"w{number} " * number) for number in range(1, 31)]
-    lexicon = train_masked_model(documents(spark, rows), ModelSettings(max_words=20, classes=4)).lexicon
+    lexicon, _, _, tail = train_masked_model(documents(spark, rows), ModelSettings(max_words=20, classes=4))
     assert len(lexicon.hashes) == 20
-    # Ten words are too rare to be known, and one more stands for all that the corpus lacks.
-    shares = np.exp(lexicon.log_shares) * ([1] * 20 + [11])
+    assert sorted(row.uses for row in tail.collect()) == list(range(1, 11))
+    # The tail's ten words have 55 uses, and half a use stands for all words that the corpus lacks.
+    shares = np.exp(lexicon.log_shares) * ([1] * 20 + [55.5 / 0.5])
     np.testing.assert_allclose(np.bincount(lexicon.classes, shares), [1] * 4, rtol=1e-5)
 
 
+def test_words_beyond_a_small_head_keep_their_exact_counts(either_spark):
+    rows = [(number, f"w{number} " * number) for number in range(1, 31)]
+    model = train_masked_model(documents(either_spark, rows), ModelSettings(max_words=5, classes=4))
+    alone = documents(either_spark, [(number, f"w{number}") for number in range(31)])
+    scored = score_pseudo_likelihood(alone, model).orderBy("doc_id").collect()
+    chances = np.exp([row.pseudo_log_likelihood for row in scored])
+    # The corpus lacks w0. All these words have the same neighbours, so together they are certain.
+    np.testing.assert_allclose(chances[:26] / chances[1], [0.5, *range(1, 26)], rtol=1e-5)
+    assert len(model.lexicon.hashes) <= 5 and chances.sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_tail_words_are_summed_for_each_row_whatever_its_id(either_spark):
+    generator, words = random.Random(6), [f"w{number}" for number in range(60)]
+    texts = [" ".join(generator.choices(words, range(1, 61), k=length)) for length in (1, 30, 200, 700)]
+    model = train_masked_model(documents(either_spark, list(enumerate(texts))), ModelSettings(max_words=8, classes=4))
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in ("", "unseen w30 unseen", *texts)]
+    scored = score_pseudo_likelihood(documents(either_spark, rows), model).collect()
+    assert bag([row[:2] for row in scored]) == bag([(doc_id, len(words_of(text))) for doc_id, text in rows])
+    expected = {len(words_of(text)): word_by_word(model, text) for _, text in rows[:6]}
+    assert [row[2] for row in scored] == pytest.approx([expected[row.n_tokens] for row in scored], rel=1e-5)
+
+
 def test_awkward_rows_are_trained_on_and_scored(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     scored = score_pseudo_likelihood(docs, train_masked_model(docs)).collect()
