@@ -61,6 +61,16 @@ def best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.n
     return row, columns[found], place + 1
 
 
+def leading_cells(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`best_cells` for finite scores, where each row has a positive depth of its own, however large."""
+    depths, columns = np.minimum(depths, scores.shape[1]), []
+    for row, depth in zip(scores, depths.tolist()):
+        close = np.flatnonzero(row >= np.partition(row, -depth)[-depth])
+        columns.append(close[np.argsort(-row[close], kind="stable")[:depth]])
+    rows, places = expand(depths)
+    return rows, np.concatenate(columns), places + 1
+
+
 def count_above(scores: np.ndarray, rows: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """How many scores are strictly above each threshold. ``thresholds[i]`` concern ``rows[i]``, which ascend."""
     per_row = np.split(thresholds, np.searchsorted(rows, np.arange(1, len(scores))))

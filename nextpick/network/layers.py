@@ -1,7 +1,7 @@
 """The network's shape, and the arithmetic that a task does on one batch of inputs.
 
-All parameters live in one flat vector, which is easy to broadcast and to average. Each tensor is a view of it
-with a row per unit or bucket, and the bias as its last column.
+Within a task, all parameters live in one flat vector. Each tensor is a view of it with a row per unit or bucket, and
+the bias as its last column.
 """
 
 from __future__ import annotations
@@ -23,6 +23,12 @@ HIDDEN_UNITS = (200, 100, 50)
 # The output layer is computed for this many classes at a time: 32 MB of logits for a usual batch.
 CLASSES_PER_PRODUCT = 1 << 14
 
+# Fresh weights are drawn for this many rows of every tensor at a time, from a random stream of their own.
+ROWS_PER_DRAW = 1 << 14
+
+# Adagrad updates this many values at a time, which keeps its temporary arrays in a core's cache.
+VALUES_PER_UPDATE = 1 << 15
+
 # Odds below exp(-60) change no sum, but would turn into subnormal floats, which are very slow to multiply.
 LOWEST_EXPONENT = -60.0
 
@@ -88,6 +94,19 @@ class Shape(NamedTuple):
         """The length of the flat parameter vector."""
         return sum(rows * (width + 1) for rows, width in self.tensors.values())
 
+    @property
+    def parameter_count(self) -> int:
+        """The weights of the embeddings, whose biases are unused, and the weights and biases of the layers."""
+        return self.size - self.content_buckets - self.author_buckets
+
+    def stretches(self, length: int) -> int:
+        """How many stretches of ``length`` rows it takes to cover the longest tensor."""
+        return -(-max(rows for rows, _ in self.tensors.values()) // length)
+
+    def stretch(self, number: int, length: int) -> list[tuple[int, int]]:
+        """The rows that each tensor has in one such stretch, and its width."""
+        return [(min(max(rows - number * length, 0), length), width) for rows, width in self.tensors.values()]
+
     def views(self, vector: np.ndarray) -> list[np.ndarray]:
         """The tensors as writable views of a flat vector."""
         matrices, start = [], 0
@@ -123,28 +142,22 @@ class Inputs(NamedTuple):
         return self._make(column[rows] for column in self)
 
 
-def fresh_network(shape: Shape, seed: int) -> Network:
-    """Embeddings from a normal distribution cut at two deviations, Glorot-uniform layers and zero biases."""
-    random, parameters = np.random.default_rng(seed), np.zeros(shape.size, np.float32)
-    content, author, *layers = (tensor[:, :-1] for tensor in shape.views(parameters))
+def fresh_rows(shape: Shape, seed: int, draw: int) -> list[np.ndarray]:
+    """One stretch of ``ROWS_PER_DRAW`` rows of each tensor of an untrained network, with zero biases.
+
+    Embeddings come from a normal distribution cut at two deviations, and layers are Glorot-uniform.
+    """
+    random = np.random.default_rng([seed, draw])
+    matrices = [np.zeros((rows, width + 1), np.float32) for rows, width in shape.stretch(draw, ROWS_PER_DRAW)]
+    content, author, *layers = (matrix[:, :-1] for matrix in matrices)
     for table in (content, author):
         draws = random.standard_normal(table.shape)
         while (outside := np.abs(draws) > 2).any():
             draws[outside] = random.standard_normal(outside.sum())
         table[:] = draws / np.sqrt(table.shape[1])
-    for weights in layers:
-        weights[:] = random.uniform(-1, 1, weights.shape) * np.sqrt(6 / sum(weights.shape))
-    return Network(shape, parameters)
-
-
-def add_classes(network: Network, count: int, seed: int) -> Network:
-    """The network with ``count`` fresh output units after its own. Every other weight stays as it is."""
-    old = network.shape
-    shape = old._replace(content_ids=old.content_ids + count, added_classes=old.added_classes + count)
-    grown = fresh_network(shape, seed)
-    # The output layer comes last in the flat vector.
-    grown.parameters[: old.size] = network.parameters
-    return grown
+    for weights, whole in zip(layers, list(shape.tensors.values())[2:]):
+        weights[:] = random.uniform(-1, 1, weights.shape) * np.sqrt(6 / sum(whole))
+    return matrices
 
 
 def layer_inputs(network: Network, inputs: Inputs) -> list[np.ndarray]:
@@ -231,5 +244,7 @@ def _to_odds(logits: np.ndarray, top: np.ndarray) -> np.ndarray:
 
 def adagrad_step(parameters: np.ndarray, accumulators: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """Update parameters and accumulators in place (Duchi, Hazan and Singer, 2011)."""
-    accumulators += gradient * gradient
-    parameters -= rate * gradient / np.sqrt(accumulators)
+    for start in range(0, len(parameters), VALUES_PER_UPDATE):
+        part = slice(start, start + VALUES_PER_UPDATE)
+        accumulators[part] += gradient[part] * gradient[part]
+        parameters[part] -= rate * gradient[part] / np.sqrt(accumulators[part])

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import to_lists, to_matrix
-from nextpick.network.layers import HIDDEN_UNITS, Network, Shape
+from nextpick.functions.matrices import to_lists
+from nextpick.network.layers import HIDDEN_UNITS, ROWS_PER_DRAW, Network, Shape, fresh_rows
 from nextpick.operators.text_vectors import WORD_VECTOR_WIDTH
 from nextpick.operators.vocabulary import vocabulary_sizes
 from nextpick.runtime import concurrently
@@ -60,15 +60,37 @@ class Model:
     @classmethod
     def from_network(cls, network: Network, vocabularies: DataFrame) -> Model:
         """The tables of a network that is held in memory."""
-        return cls(network.shape, tensor_table(vocabularies.sparkSession, *network), vocabularies)
+        rows = pa.table(tensor_rows(network.shape, network.shape.views(network.parameters)))
+        return cls(network.shape, vocabularies.sparkSession.createDataFrame(rows), vocabularies)
+
+    @classmethod
+    def fresh(cls, shape: Shape, vocabularies: DataFrame, seed: int) -> Model:
+        """An untrained model. Tasks draw its weights, which depend on the shape and the seed alone."""
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                yield tensor_rows(shape, fresh_rows(shape, seed, number), number * ROWS_PER_DRAW)
+
+        draws = shape.stretches(ROWS_PER_DRAW)
+        weights = vocabularies.sparkSession.range(draws, numPartitions=draws).mapInArrow(draw, TENSOR_SCHEMA)
+        return cls(shape, weights, vocabularies)
+
+    def with_classes(self, count: int, vocabularies: DataFrame, seed: int) -> Model:
+        """The model with ``count`` fresh output units after its own, which ``vocabularies`` list as well."""
+        old = self.shape
+        shape = old._replace(content_ids=old.content_ids + count, added_classes=old.added_classes + count)
+        added = (F.col("tensor") == "logits") & (F.col("row_no") >= old.content_ids)
+        units = Model.fresh(shape, vocabularies, seed).weights.where(added)
+        return Model(shape, self.weights.unionByName(units), vocabularies)
 
     def network(self) -> Network:
         """Collect the weights."""
-        return Network(self.shape, flat_vector(self.shape, self.weights))
+        matrices = self._collect(list(self.shape.tensors))
+        return Network(self.shape, np.concatenate([matrix.ravel() for matrix in matrices]))
 
     def hidden_layers(self) -> list[np.ndarray]:
         """Collect the ReLU layers alone, which do not grow with the number of articles."""
-        return _collect(self.shape, self.weights, [name for name in self.shape.tensors if name.startswith("hidden")])
+        return self._collect([name for name in self.shape.tensors if name.startswith("hidden")])
 
     def tensor(self, name: str) -> DataFrame:
         """``(row_no, weights, bias)`` of one tensor."""
@@ -87,6 +109,9 @@ class Model:
             F.sum(magnitude).alias("abs_sum"),
         )
 
+    def _collect(self, names: list[str]) -> list[np.ndarray]:
+        return tensor_matrices(self.shape, self.weights.where(F.col("tensor").isin(names)).toArrow(), names)
+
 
 def _found(weights: DataFrame) -> dict[str, str]:
     """Each tensor's size as 'rows x width', or what is wrong with it."""
@@ -102,29 +127,27 @@ def _found(weights: DataFrame) -> dict[str, str]:
     return dict(weights.groupBy("tensor").agg(verdict).collect())
 
 
-def tensor_table(spark: SparkSession, shape: Shape, vector: np.ndarray) -> DataFrame:
-    """A flat vector of parameters or accumulators as rows of ``TENSOR_SCHEMA``."""
-    tables = [
-        pa.table(
+def tensor_rows(shape: Shape, matrices: Sequence[np.ndarray], first_row: int = 0) -> pa.RecordBatch:
+    """Rows of ``TENSOR_SCHEMA``, numbered from ``first_row``, for a matrix per tensor that has the bias last."""
+    batches = [
+        pa.record_batch(
             {
-                "tensor": pa.repeat(name, len(tensor)),
-                "row_no": np.arange(len(tensor)),
-                "weights": to_lists(tensor[:, :-1]),
-                "bias": tensor[:, -1],
+                "tensor": pa.repeat(name, len(matrix)),
+                "row_no": first_row + np.arange(len(matrix)),
+                "weights": to_lists(matrix[:, :-1].astype(np.float64)),
+                "bias": matrix[:, -1].astype(np.float64),
             }
         )
-        for name, tensor in zip(shape.tensors, shape.views(vector.astype(np.float64)))
+        for name, matrix in zip(shape.tensors, matrices)
     ]
-    return spark.createDataFrame(pa.concat_tables(tables))
-
-
-def flat_vector(shape: Shape, tensors: DataFrame) -> np.ndarray:
-    """The inverse of :func:`tensor_table`."""
-    return np.concatenate([matrix.ravel() for matrix in _collect(shape, tensors, list(shape.tensors))])
+    return pa.concat_batches(batches)
 
 
-def _collect(shape: Shape, tensors: DataFrame, names: list[str]) -> list[np.ndarray]:
-    """The named tensors as matrices with the bias last."""
-    table = tensors.where(F.col("tensor").isin(names)).toArrow().sort_by("row_no")
-    parts = (table.filter(pc.field("tensor") == name) for name in names)
-    return [np.column_stack([to_matrix(part["weights"]), part["bias"]]) for part in parts]
+def tensor_matrices(shape: Shape, rows: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+    """The inverse of :func:`tensor_rows`, for the named tensors."""
+    ordered, matrices = rows.sort_by("row_no"), []
+    for name in names:
+        own = ordered.filter(pc.field("tensor") == name)
+        weights = np.asarray(pc.list_flatten(own["weights"])).reshape(own.num_rows, shape.tensors[name][1])
+        matrices.append(np.column_stack([weights, own["bias"]]))
+    return matrices

@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextpick.functions.matrices import best_cells, count_above, in_slices, list_entries, to_lists, to_matrix
+from nextpick.functions.matrices import (
+    best_cells,
+    count_above,
+    in_slices,
+    leading_cells,
+    list_entries,
+    to_lists,
+    to_matrix,
+)
 from nextpick.network.features import with_features
-from nextpick.network.layers import Inputs, Network, Shape, layer_inputs, through_layers
+from nextpick.network.layers import Inputs, Network, layer_inputs, through_layers
 from nextpick.network.model import Model
 from nextpick.operators.blocks import every_block, map_blocks
 from nextpick.operators.joins import broadcast_limit, lookup
@@ -68,6 +76,9 @@ class Logits(NamedTuple):
 # Takes a batch and its logits; gives the batch row behind each output row, and the new columns.
 Reduction = Callable[[pa.RecordBatch, Logits], tuple[np.ndarray, list]]
 
+# How many classes to rank: a number for all rows, or the name of a column with each row's own.
+Depth = int | str
+
 
 class Scorer:
     """What both scorers share. Used in a ``with`` block, a scorer frees its broadcasts when the block ends."""
@@ -102,14 +113,15 @@ class BroadcastScorer(Scorer):
 
         return self._reduce(encoded, keep, whole, "logits array<double>")
 
-    def top_classes(self, encoded: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
+    def top_classes(self, encoded: DataFrame, keep: Sequence[str], k: Depth) -> DataFrame:
         """Each row's ``k`` best classes as ``(place, class_no, logit, probability)``; the lower class wins a tie."""
 
-        def best(_: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
-            rows, classes, places = best_cells(logits.values, k)
+        def best(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
+            rows, classes, places = _best_cells(batch, logits, k)
             return rows, [places, classes, logits.values[rows, classes], np.exp(logits.log_softmax(rows, classes))]
 
-        return self._reduce(encoded, keep, best, "place long, class_no long, logit double, probability double")
+        added = "place long, class_no long, logit double, probability double"
+        return self._reduce(encoded, keep, best, added, reads=_depth_columns(k))
 
     def score_labels(self, labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``(label_no, examples, loss, label_rank, correct)`` for each entry of the articles' ``labels``.
@@ -171,10 +183,10 @@ class BlockScorer(Scorer):
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "logits")))["logits"])
         return signals.join(pieces.groupBy("_row").agg(in_order.alias("logits")), "_row").select(*keep, "logits")
 
-    def top_classes(self, encoded: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
+    def top_classes(self, encoded: DataFrame, keep: Sequence[str], k: Depth) -> DataFrame:
         """See :meth:`BroadcastScorer.top_classes`."""
-        signals = self._signals(encoded, keep)
-        return signals.drop("signal").join(self._best(signals, k), "_row").drop("_row")
+        signals = self._signals(encoded, list(dict.fromkeys([*keep, *_depth_columns(k)])))
+        return signals.select("_row", *keep).join(self._best(signals, k), "_row").drop("_row")
 
     def score_labels(self, labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """See :meth:`BroadcastScorer.score_labels`."""
@@ -212,22 +224,26 @@ class BlockScorer(Scorer):
         rows = with_features(encoded, self._model).select(*keep, signal("features").alias("signal"))
         return checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
 
-    def _best(self, signals: DataFrame, k: int) -> DataFrame:
+    def _best(self, signals: DataFrame, k: Depth) -> DataFrame:
         block_size = self._block_size
 
         def best(batch: pa.RecordBatch, logits: Logits) -> tuple[np.ndarray, list]:
-            rows, classes, places = best_cells(logits.values, k)
+            rows, classes, places = _best_cells(batch, logits, k)
             # A block's first class carries the whole block's odds, as a multiple of its own.
             odds = np.exp(-logits.log_softmax(rows, classes), out=np.zeros(len(rows)), where=places == 1)
             # Equal classes of different blocks must tie, so their logits are summed in the same order.
             comparable = logits.summed_in_order(rows, classes)
             return rows, [classes + batch["block"][0].as_py() * block_size, comparable, odds]
 
-        candidates = self._reduce(signals.select("_row", "signal"), best, "class_no long, logit double, odds double")
+        asked = signals.select("_row", "signal", *_depth_columns(k))
+        candidates = self._reduce(asked, best, "class_no long, logit double, odds double")
+        if isinstance(k, str):
+            candidates = candidates.join(asked.drop("signal"), "_row")
         same_row = Window.partitionBy("_row")
         scaled = candidates.withColumn("scale", F.exp(F.col("logit") - F.max("logit").over(same_row)))
         probability = F.col("scale") / F.sum(F.col("scale") * F.col("odds")).over(same_row)
-        ranked = top_k(scaled.withColumn("probability", probability), ["_row"], [F.desc("logit"), "class_no"], k)
+        depth = F.col(k) if isinstance(k, str) else k
+        ranked = top_k(scaled.withColumn("probability", probability), ["_row"], [F.desc("logit"), "class_no"], depth)
         return ranked.select("_row", "place", "class_no", "logit", "probability")
 
     def _reduce(self, rows: DataFrame, reduction: Reduction, added: str) -> DataFrame:
@@ -250,18 +266,16 @@ class BlockScorer(Scorer):
 
 def scorer_for(model: Model) -> Scorer:
     """The scorer that suits the model's size."""
-    return BroadcastScorer(model.network()) if _fits(model.shape, model.vocabularies) else BlockScorer(model)
+    fits = model.shape.size * np.float64().itemsize <= broadcast_limit(model.weights.sparkSession)
+    return BroadcastScorer(model.network()) if fits else BlockScorer(model)
 
 
-def scorer_for_network(network: Network, vocabularies: DataFrame) -> Scorer:
-    """Like :func:`scorer_for`, for a network that is in memory already."""
-    if _fits(network.shape, vocabularies):
-        return BroadcastScorer(network)
-    return BlockScorer(Model.from_network(network, vocabularies))
+def _depth_columns(k: Depth) -> list[str]:
+    return [k] if isinstance(k, str) else []
 
 
-def _fits(shape: Shape, vocabularies: DataFrame) -> bool:
-    return shape.size * np.float64().itemsize <= broadcast_limit(vocabularies.sparkSession)
+def _best_cells(batch: pa.RecordBatch, logits: Logits, k: Depth) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return leading_cells(logits.values, np.asarray(batch[k])) if isinstance(k, str) else best_cells(logits.values, k)
 
 
 def _output_layer(weights: np.ndarray) -> Callable[[np.ndarray], Logits]:

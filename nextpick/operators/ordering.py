@@ -14,7 +14,7 @@ from nextpick.runtime import checkpoint
 MAX_OFFSET_BYTES = 64 << 20
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int | Column) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
     Spark trims each group to ``k`` rows per task before the shuffle, so a large group is no bottleneck.

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextpick import runtime
-from nextpick.operators import blocks, joins, ordering, reduction, successors
+from nextpick.operators import blocks, exchange, joins, ordering, reduction, successors
 from tests.helpers import bag, frame, plan_of
 
 EVENTS = "key string, time long, value string, copy long"
@@ -143,6 +143,17 @@ def test_sum_over_partitions_through_a_tree_of_pieces(spark, monkeypatch, collec
     assert total.tolist() == [0, 36, 72, 108, 144]
 
 
+@pytest.mark.parametrize("workers", [1, 3, 11])
+def test_blocks_reach_every_worker_once_and_come_back_summed(spark, monkeypatch, workers):
+    monkeypatch.setattr(exchange, "FAN", 3)
+    table = frame(spark, [(block, np.arange(block + 1.0).tobytes()) for block in range(3)], "block int, values binary")
+    copies = exchange.to_every_worker(table, workers)
+    assert bag(copies.select("block", "worker")) == bag([(block, own) for block in range(3) for own in range(workers)])
+    summed = exchange.sum_over_workers(copies.withColumn("one", F.lit(1.0)), workers, ["values"], np.float64)
+    found = [(row.block, np.frombuffer(row["values"]).tolist(), row.one) for row in sorted(summed.collect())]
+    assert found == [(block, [workers * value for value in range(block + 1)], workers) for block in range(3)]
+
+
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.output_folder(spark, None).startswith(shared)
