@@ -19,6 +19,7 @@ from nextpick.plans import (
     datasets,
     estimates,
     examples,
+    film_history,
     films,
     merges,
     predictions,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     articles,
     estimates,
     merges,
+    film_history,
     streams,
 )
 

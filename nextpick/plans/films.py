@@ -60,6 +60,11 @@ def viewer_profiles(current: DataFrame, films: DataFrame, genres: DataFrame) ->
     return _in_film_terms(_genre_profiles(current, films, genres)).drop("total")
 
 
+def best_films(current: DataFrame, films: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+    """``(viewer_id, film_id, score, place)`` of each viewer's ``k`` best films, from the ratings in force."""
+    return _in_film_terms(_genre_recommender(current, films, genres).top_k_items(k))
+
+
 def recommend_films(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
     """From the rating log, write each viewer's genres in order of weight and their ``k`` best films, with names.
 

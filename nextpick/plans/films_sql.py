@@ -106,6 +106,28 @@ LEFT JOIN (SELECT place FROM unrated JOIN hidden USING (viewer_id, film_id)) ON
 GROUP BY cutoff
 """
 
+_DAYS = "(SELECT DISTINCT received_at::DATE AS day FROM film_ratings)"
+
+# A viewer as of the end of a day counts as a viewer of their own.
+_RATINGS_BY_DAY = CURRENT_RATINGS.replace(
+    "FROM film_ratings",
+    f"""FROM (
+        SELECT * REPLACE (if(viewer_id IS NULL, NULL, {{'id': viewer_id, 'day': day}}) AS viewer_id)
+        FROM film_ratings JOIN {_DAYS} ON received_at::DATE <= day
+    )""",
+)
+
+RECOMMENDATION_HISTORY = f"""{_scoring(_RATINGS_BY_DAY)},
+picks AS (SELECT viewer_id['id'] AS viewer_id, viewer_id['day'] AS day, place, film_id, score FROM best),
+changes AS (
+    FROM (FROM (SELECT DISTINCT viewer_id, place FROM picks), {_DAYS}) LEFT JOIN picks USING (viewer_id, place, day)
+    QUALIFY film_id IS DISTINCT FROM lag(film_id) OVER (PARTITION BY viewer_id, place ORDER BY day)
+)
+SELECT viewer_id, place, day AS valid_from, lead(day) OVER (PARTITION BY viewer_id, place ORDER BY day) AS valid_to,
+    film_id, score
+FROM changes QUALIFY film_id IS NOT NULL
+"""
+
 KEYWORD_FLAGS = f"""
 SELECT film_id, feature AS keyword, dense_rank() OVER (ORDER BY feature) - 1 AS keyword_no, 1::DOUBLE AS flag
 FROM ({_KEYWORDS})

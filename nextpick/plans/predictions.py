@@ -13,8 +13,10 @@ from nextpick.network import scoring
 from nextpick.network.features import labelled_articles
 from nextpick.network.model import Model
 from nextpick.network.scorers import scorer_for
+from nextpick.network.serving import best_unread
 from nextpick.network.store import load_model, open_model, save_model
 from nextpick.operators.catalog import article_facts, article_titles, lookup_titles
+from nextpick.operators.clickstream import page_hits
 from nextpick.operators.examples import ARTICLE_FIELDS, LABEL, fill_defaults, first_examples
 from nextpick.operators.joins import lookup
 from nextpick.operators.ordering import top_k
@@ -109,6 +111,28 @@ def network_lists(hits: DataFrame, model: Model, words: DataFrame, k: int) -> Da
     return others.select(F.col("own_id").alias("content_id"), "place", "recommended_id", "probability")
 
 
+def serve_visitor_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, k: int = 2
+) -> DataFrame:
+    """Write for every visitor the ``k`` best titled articles to follow the one they viewed last, none viewed before.
+
+    Every page hit on an article is a view, in every export. Only articles that the sessions show are offered.
+    """
+    hits, moment = read_hits(spark, data_dir), F.max(F.struct("visit_start", "visit_id", "hit_number")).alias("moment")
+    views = page_hits(hits, "visitor_id", "content_id").groupBy("visitor_id", "content_id").agg(moment)
+    views, facts, (model, words) = concurrently(
+        spark,
+        lambda: checkpoint(views),
+        lambda: checkpoint(article_facts(hits)),
+        lambda: _model_and_words(spark, data_dir, model_dir),
+    )
+    articles = fill_defaults(facts.withColumns({"current_id": F.col("content_id"), "title": clean_title("title")}))
+    titles = {"current_id": "current_title", "recommended_id": "recommended_title"}
+    titled = lookup_titles(best_unread(views, articles, model, words, k), facts.select("content_id", "title"), titles)
+    offers = titled.select("visitor_id", "place", *(name for pair in titles.items() for name in pair), "probability")
+    return write_table(offers, f"{output_folder(spark, output_dir)}/visitor_recommendations")
+
+
 def evaluate_stored_model(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """What the prediction jobs return, in DuckDB SQL over views named after the input tables."""
 
-from nextpick.plans.datasets_sql import ARTICLE_CATALOG
+from nextpick.plans.datasets_sql import ARTICLE_CATALOG, hits_of
 from nextpick.plans.examples_sql import ARTICLE, CLASSES, FILLED_ROWS, VALID_LINES, filled, lines_in, with_features
 
 
@@ -83,6 +83,28 @@ SELECT * FROM (
 WHERE place <= 10
 """
 
+UNREAD_NEXT_ARTICLES = f"""{scoring(filled(_SITE_ARTICLES))}, known AS ({ARTICLE_CATALOG}),
+views AS (
+    FROM ({hits_of("web_sessions")}) WHERE hit_type = 'PAGE' AND visitor_id IS NOT NULL AND content_id IS NOT NULL
+),
+last_views AS (
+    SELECT visitor_id, content_id AS own_id FROM views
+    QUALIFY row_number() OVER (
+        PARTITION BY visitor_id ORDER BY visit_start DESC, visit_id DESC, hit_number DESC NULLS LAST, content_id DESC
+    ) = 1
+),
+offers AS (
+    SELECT last_views.visitor_id, row_number() OVER (PARTITION BY last_views.visitor_id ORDER BY scores.place) AS place,
+        own_id AS current_id, shown.title AS current_title, entry AS recommended_id,
+        offered.title AS recommended_title, probability
+    FROM last_views JOIN given USING (own_id) JOIN scores USING (article_no)
+    JOIN known shown ON shown.content_id = own_id
+    JOIN known offered ON offered.content_id = entry
+    ANTI JOIN views ON views.visitor_id = last_views.visitor_id AND views.content_id = entry
+)
+FROM offers WHERE place <= 2
+"""
+
 HELD_OUT_METRICS = f"""{scoring(_lines("test_set"))}
 SELECT count(entry) AS examples, count(*) - count(entry) AS skipped, {_METRICS}
 FROM given LEFT JOIN scores ON {_LABELLED}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from nextpick.network.layers import Shape
-from nextpick.plans import articles, audits, comparisons, datasets, examples, films, predictions
+from nextpick.plans import articles, audits, comparisons, datasets, examples, film_history, films, predictions
 from tests.helpers import START, bag, hit, session, write_input
 
 # The network gives these logits to any article, except that the category 'Sport' lifts the last class to 4.
@@ -186,10 +187,97 @@ def test_the_backtest_offers_only_what_the_past_knew(spark, site):
     assert_rows(comparisons.backtest_article_recommenders(spark, folder), [*expected, ("profile", 3, 1, 1, 1, 1 / 3)])
 
 
+def test_flat_hits_take_the_greatest_value_of_a_dimension(spark, site):
+    hits = [hit(1, 0, "10", "EVENT", [(10, "9"), (10, None)], title="a,b"), None]
+    hits.append(hit(None, None, kind=None, category=""))
+    flat = datasets.flatten_hits(spark, site(session(1, None, hits), session(2, "v", []), session(3, "v", None)))
+    tagged = [(1, "EVENT", 0, "9", None, "a,b", None, None), (None, None, None, None, "", None, None, None)]
+    assert bag(flat) == bag([(1, START, None, *fields) for fields in tagged])
+
+
+def test_vocabularies_and_their_sizes(spark, site):
+    hits = [hit(1, 0, "b", category="", author_list="Bo,Ann"), hit(2, None, "B", category="x\ny", author_list=",Cy")]
+    folder = site(session(1, None, hits), session(2, "v", [*hits, hit(3, 1, "e", "EVENT"), hit(4, 1, "")]))
+    expected = [("content_ids", entry, line_no) for line_no, entry in enumerate(["", "B", "b"])]
+    expected += [("categories", "", 0), ("authors", "Bo", 0)]
+    assert bag(datasets.build_vocabularies(spark, folder)) == bag(expected)
+    assert dict(datasets.vocabulary_sizes(spark, folder).collect()) == {"content_ids": 3, "categories": 1, "authors": 1}
+
+
+def test_examples_interleave_visits_and_are_split_by_visitor_and_article(spark, site):
+    tags = {"title": "x, y", "author_list": "Bo,Ann", "article_date": "1971.02.03", "category": ""}
+    first, second = [hit(1, 0, "landing"), hit(2, 10, "a", **tags), hit(3, 30, "c")], [hit(1, 20, "b"), hit(2, 30, "c")]
+    folder, blank = site(session(1, "v", first), session(2, "v", second)), [None] * 4
+    rows = [("v", "a", None, "x y", "Bo", 13, "b"), ("v", "b", *blank, "c"), ("v", "c", *blank, "c")]
+    training = [row for row in rows if bucket(row[0] + row[1], 10) < 9]
+    assert training and bag(datasets.export_training_set(spark, folder)) == bag(training)
+
+
+def test_rejected_lines_get_the_first_reason_that_fits(spark, site, tmp_path):
+    # Made-up example lines, all but the first two broken on purpose.
+    lines = ['v,a,,"x, ""y""",,640.0,b', ",,,,,,", "", 'v,a"', "v,a,b", "v,a,,,,6.5,gone", "v,a,,,,,gone"]
+    write_input(tmp_path, "example_lines", [(number, "f", line) for number, line in enumerate(lines)])
+    reasons = enumerate(["blank", "bad_quotes", "field_count", "bad_months", "unknown_label"], start=2)
+    expected = [(number, "f", lines[number], reason) for number, reason in reasons]
+    assert bag(audits.validate_example_files(spark, site())) == bag(expected)
+
+
+def test_the_restored_tensors(spark, site):
+    sizes = {"content_embedding": (13, 10), "author_embedding": (2, 3), "hidden1": (200, 95), "hidden2": (100, 200)}
+    sizes |= {"hidden3": (50, 100), "logits": (12, 50)}
+    sums = [780 + 13 * 45 / 16, 21, 1, 1, 1, 11]
+    expected = [(name, *size, *size, total) for (name, size), total in zip(sizes.items(), sums)]
+    assert_rows(predictions.save_and_restore_model(spark, site()), expected)
+
+
+def test_category_and_month_codes(spark, site):
+    codes = {1: (0, 0), 2: (0, 0), 3: (1, 7), 4: (1, 0), 5: (1, 7), 6: (1, 7)}
+    slots = {own: bucket(f"{category}_{month}", 30) for own, (category, month) in codes.items()}
+    vectors = {own: (np.eye(2)[codes[own][0]].tolist(), np.eye(30)[slots[own]].tolist()) for own in codes}
+    expected = [(own, *codes[own], slots[own], *vectors[own]) for own in codes]
+    assert sorted(map(tuple, examples.encode_category_and_month(spark, site()).collect())) == expected
+
+
+def test_titles_stand_beside_the_recommendations(spark, site, tmp_path):
+    lines = [(1, "test_set-0", "v,a,Sport,,,,x"), (2, "test_set-1", "v,,,,,,"), (3, "training_set-0", "v,a,,,,,b")]
+    write_input(tmp_path, "example_lines", lines)
+    folder = site(session(1, None, [hit(1, 0, "a", title="A, a"), hit(2, 0, "b", title=""), hit(3, 0, "c11")]))
+    expected = [(1, "a", "A, a", "c11", None), (2, "Unknown", None, "b", "")]
+    assert bag(predictions.recommend_next_with_titles(spark, folder)) == bag(expected)
+
+
+def test_unread_articles_by_category_and_author(spark, site):
+    tags = {"a": ("News", "Ann"), "b": ("News", "Bo"), "c": ("Sport", "Ann"), "d": ("News", "Ann"), "e": ("Art", None)}
+
+    def views(ids):
+        return [hit(1, 0, own, category=tags[own][0], author_list=tags[own][1]) for own in ids]
+
+    folder = site(session(1, "v", views("aab")), session(2, "w", views("e")), session(3, None, views("cd")))
+    assert_rows(articles.recommend_articles_by_profile(spark, folder), [("v", 1, "d", 5 / 6), ("v", 2, "c", 2 / 6)])
+
+
+def test_visitors_are_offered_the_best_unread_articles_that_are_on_the_site(either_spark, site):
+    folder = site(
+        session(1, "v", [hit(2, None, "c3", category="Sport"), hit(None, 9, "a", title="A, a")]),
+        session(2, "w", [hit(1, 0, "new")], start_hour=1),
+        session(3, "w", [hit(1, 0, own) for own in ("b", "c3", "c11")]),
+        session(4, "crawler", [hit(1, 0, own) for own in ("a", "b", "c3", "c11")]),
+        session(5, None, [hit(1, 0, "b", title="B"), hit(2, 0, "c4", "EVENT")]),
+    )
+    expected = [
+        ("v", 1, "c3", None, "c11", None, math.exp(4) / total_odds(SPORT_LIFT)),
+        ("v", 2, "c3", None, "b", "B", math.exp(2) / total_odds(SPORT_LIFT)),
+        ("w", 1, "new", None, "a", "A, a", math.exp(2) / total_odds(0)),
+    ]
+    assert_rows(predictions.serve_visitor_recommendations(either_spark, folder), expected)
+
+
 @pytest.fixture
 def cinema(tmp_path):
     flags = {40: [1, 0], 30: [1, 1], 20: [0, 1], 10: [1, 1], 50: [0, 0]}
-    write_input(tmp_path, "films", [(own, n, "" if n else None, flags[own], None) for n, own in enumerate(flags)])
+    keywords = {40: ["sea", "sea", "", None], 30: ["Sea", "sea"], 20: ["Sea"], 10: [], 50: None}
+    rows = [(own, number, "" if number else None, flags[own], keywords[own]) for number, own in enumerate(flags)]
+    write_input(tmp_path, "films", rows)
     write_input(tmp_path, "genres", [(0, "A"), (1, "B")])
 
     def with_ratings(*actions) -> str:
@@ -211,3 +299,55 @@ def test_equal_contributions_go_to_the_earlier_film(spark, cinema):
     folder = cinema((1, 1, 40, 4.0), (2, 1, 30, 2.0), (3, 1, 50, 9.0), *((own, 2, own, 1.0) for own in (10, 20, 30)))
     expected = [(1, 1, 10, 1, 40, None, 0.5, 2), (1, 2, 20, 0.25, 30, "", 0.25, 1), (2, 1, 40, 0.4, 30, "", 0.2, 2)]
     assert_rows(films.explain_film_recommendations(spark, folder), expected)
+
+
+def test_profiles_and_what_follows_from_them(spark, cinema):
+    withdrawn = (4, 2, 40, 3.0), (5, 2, 40, 0.0)
+    folder = cinema((1, 1, 40, 4.0), (2, 1, 30, 2.0), (3, 2, 20, 5.0), *withdrawn, (6, 3, 50, 9.0))
+    assert_rows(films.viewer_genre_profiles(spark, folder), [(1, 0, 6, 0.75), (1, 1, 2, 0.25), (2, 1, 5, 1)])
+    unrated = [(1, 1, 10, 1), (1, 2, 20, 0.25), (1, 3, 50, 0), (2, 1, 30, 1), (2, 2, 10, 1), (2, 3, 40, 0)]
+    assert_rows(films.recommend_unrated_films(spark, folder), [*unrated, (2, 4, 50, 0)])
+    assert_rows(films.film_audiences(spark, folder), [(10, 1, 1, 1), (10, 2, 2, 1), (20, 1, 1, 0.25), (30, 1, 2, 1)])
+    by_keywords = [(1, 1, 20, 0.25), (1, 2, 40, 0), (2, 1, 30, 1), (2, 2, 40, 0)]
+    assert_rows(films.recommend_films_by_keywords(spark, folder), by_keywords)
+
+
+def test_keyword_flags(spark, cinema):
+    expected = [(40, "sea", 1, 1), (30, "Sea", 0, 1), (30, "sea", 1, 1), (20, "Sea", 0, 1)]
+    assert bag(films.film_keywords_k_hot(spark, cinema())) == bag(expected)
+
+
+def test_the_score_matrix_of_a_rating_sheet(spark, cinema, tmp_path):
+    write_input(tmp_path, "rating_matrix", [(7, [4, 2, 0, 11, None, 5]), (8, [0, 0, 0, 0, 9]), (9, None)])
+    expected = [(7, 40, 0.75, 0), (7, 30, 1, 0), (7, 20, 0.25, 0.25), (7, 10, 1, 1), (7, 50, 0, 0)]
+    assert_rows(films.score_all_films(spark, cinema()), expected)
+
+
+def test_hidden_films_are_found_at_their_place(spark, cinema):
+    folder = cinema((1, 1, 40, 4.0), (2, 1, 30, 2.0), (3, 2, 20, 5.0), (4, 3, 40, 1.0), (5, 3, 20, 1.0))
+    expected = [(1, 2, 1, 0.5), (2, 2, 1, 0.5), (10, 2, 2, 1), (100, 2, 2, 1)]
+    assert_rows(films.evaluate_film_recommendations(spark, folder), expected)
+
+
+def test_the_history_follows_changes_withdrawals_late_ratings_and_days_delivered_in_parts(spark, cinema, tmp_path):
+    def day(number):
+        return None if number is None else (START + timedelta(days=number)).date()
+
+    def history_after(*actions):
+        rows = [(own, 1, *rest[:2], *(START + timedelta(days=n) for n in rest[2:])) for own, *rest in actions]
+        write_input(tmp_path, "film_ratings", rows)
+        return bag(film_history.film_recommendation_history(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    def held(*runs):
+        return bag([(1, place, day(start), day(end), film, score) for place, start, end, film, score in runs])
+
+    # Each action is an id, a film, a rating, and the days on which it was made and received.
+    actions = [(1, 40, 4.0, 0, 0), (2, 20, 4.0, 1, 1), (3, 30, 2.0, 2, 2), (4, 30, 0.0, 3, 3), (5, 30, 9.0, 2, 4)]
+    actions += [(6, 40, 0.0, 5, 5), (7, 20, 0.0, 5, 5), (8, 20, 1.0, 6, 6), (9, 30, 1.0, 7, 7)]
+    past = [(1, 0, 2, 30, 1), (1, 2, 3, 10, 1), (1, 3, 5, 30, 1), (2, 0, 2, 10, 1), (2, 2, 3, 40, 0), (2, 3, 5, 10, 1)]
+    recent = [(1, 6, 7, 30, 1), (2, 6, 7, 10, 1), (1, 7, None, 10, 1), (2, 7, None, 40, 1 / 3)]
+    assert history_after(*actions) == held(*past, *recent)
+    # The rest of the last day undoes its change, and a file for an earlier day counts for the last one.
+    assert history_after((10, 30, 0.0, 7, 7)) == held(*past, (1, 6, None, 30, 1), (2, 6, None, 10, 1))
+    late = history_after((11, 10, 1.0, 1, 1), actions[0])
+    assert late == held(*past, (1, 6, None, 30, 1), (2, 6, 7, 10, 1), (2, 7, None, 40, 1 / 3))

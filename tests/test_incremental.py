@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nextpick.operators.ordering import latest
-from nextpick.plans import merges, merges_sql
+from nextpick.plans import film_history, films_sql, merges, merges_sql
 from nextpick.sources import batch_tables
 from nextpick.sources.batch_tables import BatchTable, CommitLog, DerivedTable
 from nextpick.sources.folders import Folder
@@ -223,3 +223,18 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, monk
     # The last scan of a large table gives the job's result.
     *by_batch, _ = [rows_read(part) / size for part, whole in scans if (size := whole.count()) >= 20_000]
     assert by_batch and max(by_batch) < 0.1
+
+
+def test_the_film_history_resumes_after_a_stop_and_ignores_copies(spark, awkward_dir, tmp_path, monkeypatch):
+    def run(data_dir):
+        return film_history.film_recommendation_history(spark, str(data_dir), f"{tmp_path}/out")
+
+    monkeypatch.setattr(film_history, "BATCHES_PER_PASS", 9)
+    stop_at_commit(monkeypatch, 4)
+    with pytest.raises(InterruptedError):
+        run(awkward_dir)
+    so_far = film_history.RecommendationHistory(spark, f"{tmp_path}/out/film_history").read()
+    assert {row.valid_from.day for row in so_far.collect()} == {1, 2, 3}
+    assert_matches_sql(run(awkward_dir), films_sql.RECOMMENDATION_HISTORY, awkward_dir)
+    deliver(tmp_path, 0)
+    assert_matches_sql(run(tmp_path), films_sql.RECOMMENDATION_HISTORY, awkward_dir)
