@@ -9,9 +9,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from nextpick.functions.matrices import bounds_of
-from nextpick.llm.words import binary_column, raw_bytes
+from nextpick.llm.words import TOKEN_ID, binary_column, raw_bytes
 
-TOKEN_ID = np.dtype("<u4")
 # A task remembers the ids of about a million distinct words.
 CACHE_BYTES = 32 << 20
 CHUNKS_PER_CALL = 512

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from nextpick.functions.matrices import bounds_of, expand
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+TOKEN_ID = np.dtype("<u4")
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -93,10 +94,18 @@ class Words(NamedTuple):
         return scramble(hashes)
 
 
+class RunHasher:
+    """Gives an order-sensitive hash of any run ``hashes[start:end]``, at a cost that does not depend on its length."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._inverse_powers = np.cumprod(np.full(len(hashes) + 1, pow(GOLDEN, -1, 1 << 64), np.uint64))
+        self._sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN, np.uint64)), out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+
+
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """An order-sensitive hash of each run ``hashes[start:end]``, at a cost that does not depend on its length."""
-    powers = np.cumprod(np.full(len(hashes), GOLDEN, np.uint64))
-    inverse_powers = np.cumprod(np.full(len(hashes), pow(GOLDEN, -1, 1 << 64), np.uint64))
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers, out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * inverse_powers[starts])
+    """The hashes that a :class:`RunHasher` gives for some runs."""
+    return RunHasher(hashes)(starts, ends)
