@@ -38,3 +38,12 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str, *also_read:
     The texts stay where they are if the decisions are measured to be small enough to broadcast.
     """
     return lookup(docs.select(*key_columns(*also_read), F.struct("*").alias("row")), decisions, KEY, how)
+
+
+def join_once(rows: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
+    """Join each of the stored ``decisions`` to one of the equal ``rows`` that have its ``key``.
+
+    A decision says whether its row is ``repeated``, and only those rows are shuffled to drop their copies.
+    """
+    single, repeated = (lookup(rows, decisions.where(F.col("repeated") == own), key, "inner") for own in (False, True))
+    return single.unionByName(repeated.dropDuplicates([key]))
