@@ -1,84 +1,75 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model trained on the corpus itself.
 
-Every word is hidden in turn and predicted from the words on both sides. As in Goodman (2001), the network gives
-the probability of the word's frequency class, and exact corpus counts give the word's share of that class.
-Only the frequent words, the head, are broadcast. The counts of all others, the tail, stay in a table that is joined.
+Every word is hidden in turn and predicted from the words on both sides. For training, a hash of their content deals
+the texts to *shards* of a fixed size. The shards of a *wave* all start from the same network, take a fixed number of
+steps each and are averaged. The waves have 1, 7, 19 and ever more shards, so a larger corpus adds both depth and
+width. Nothing depends on how the input is stored or on the size of the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import bounds_of
-from nextpick.llm.batches import group_starts, text_batches
+from nextpick.functions.matrices import bounds_of, expand
+from nextpick.llm.batches import group_starts, text_batches, whole_groups
 from nextpick.llm.documents import doc_id, text
+from nextpick.llm.lexicon import KINDS, UNSEEN_USES, Lexicon, build_lexicon
 from nextpick.llm.window_network import WindowShape, fresh_parameters, log_probabilities, loss_gradient
-from nextpick.llm.words import Words
+from nextpick.llm.words import binary_column, raw_bytes
 from nextpick.network.layers import adagrad_step
+from nextpick.operators.blocks import MAX_TASKS
 from nextpick.operators.reduction import sum_over_partitions
 from nextpick.runtime import checkpoint
+from nextpick.sources.folders import Folder
 
-POOL_BYTES = 8 << 20
-# A training step reads this many stretches of this many words, drawn from all over a pool of text.
-STRETCHES_PER_STEP = 16
+# Texts are dealt in passages of at most this many words, and a step draws stretches from all over its shard.
+PASSAGE_WORDS = 4096
 STRETCH_WORDS = 124
+SHARDS_PER_FILE = 8
+
 WINDOWS_PER_CALL = 2048
-INITIAL_ACCUMULATOR = 1e-4
-# What a word that the corpus lacks counts for: less than any word that it has.
-UNSEEN_USES = 0.5
-# Logarithms are added up across tasks as whole numbers of this unit, so that their order cannot change the sum.
-LOG_UNIT = 2.0**-24
+INITIAL_ACCUMULATOR = 1e-6
 
-# The corpus is dealt into parts by hash, and the tasks' networks are averaged after each of these numbers of parts.
-# Early averages give the tasks a common start, from which they no longer drift apart.
-AVERAGE_AFTER = (1, 4, 16)
+# Parameters and logarithms are added up as whole numbers of these units, so that their order cannot change a sum.
+PARAMETER_UNIT = 2.0**-30
+LOG_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The size of the model, and how it is trained.
 
-    The head has at most ``max_words`` words, seen at least twice. The tail is one more class, in which every word
-    has its exact share as well. The ``embedded_words`` commonest are read as themselves, and the others as their class.
+    The network tells at most ``max_words`` words apart; every other word has its exact share among those of its kind.
+    A shard has enough words for ``average_every`` steps of ``step_words`` each.
     """
 
     max_words: int = 1 << 19
-    embedded_words: int = 2048
-    classes: int = 48
+    embedded_words: int = 4096
     radius: int = 2
-    embedding: int = 12
+    embedding: int = 16
     hidden: int = 31
-    learning_rate: float = 0.05
+    learning_rate: float = 0.1
+    step_words: int = 2048
+    average_every: int = 512
     epochs: int = 1
     seed: int = 1
 
 
-class Lexicon(NamedTuple):
-    """The hashes of the head's words, commonest first.
-
-    The other arrays have a last entry for all other words. Its share is that of a word which the corpus lacks.
-    """
-
-    hashes: np.ndarray
-    symbols: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-
-
 class MaskedModel(NamedTuple):
-    """A trained model. The lexicon and the network are broadcast: about 10 MB by default.
+    """A trained model. The lexicon and the network are broadcast; their size is bounded by the settings.
 
-    ``tail`` has the hash (``word``) and the ``uses`` of every other word of the corpus. It grows with the corpus,
+    ``tail`` has the key (``word``) and the ``uses`` of every other word of the corpus. It grows with the corpus,
     and lies in a checkpoint of the session that trained the model.
     """
 
@@ -91,34 +82,35 @@ class MaskedModel(NamedTuple):
 def train_masked_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
     """Count every word of ``docs``, and train on every word once per epoch.
 
-    Each task takes Adagrad steps through its own texts, and the networks are averaged by the words they saw.
-    Repeated rows count each time. Without any words, the model gives every word the same probability.
+    The same texts give the same model, bit for bit, in whatever order and partitions. Repeated rows count each time,
+    and their copies are spread over the shards. Without any words, the model gives every word the same probability.
     """
-    texts = docs.select(text())
-    lexicon, tail, class_log_shares = _build_lexicon(texts, settings)
-    # The last symbol stands for the places before and after a text.
-    symbols = int(lexicon.symbols.max()) + 2
-    shape = WindowShape(symbols, len(class_log_shares), settings.radius, settings.embedding, settings.hidden)
-    start = fresh_parameters(shape, class_log_shares, settings.seed)
-    state = np.stack([start, np.full_like(start, INITIAL_ACCUMULATOR)])
-    shared_lexicon = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
-
-    def train(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> np.ndarray:
-        own, seen, random = shared.copy(), 0, np.random.default_rng(settings.seed)
-        reader = _Reader(Lexicon(*shared_lexicon.value), shape)
-        for pool in text_batches(batches, POOL_BYTES):
-            stream = reader.read(pool["text"])
-            seen += len(stream.places)
-            for step in _shuffled_steps(stream, shape, random):
-                adagrad_step(*own, loss_gradient(shape, own[0], *step), settings.learning_rate)
-        return np.append(own.ravel(), 1.0) * seen
-
-    part = F.pmod(F.xxhash64("text", F.lit(settings.seed)), AVERAGE_AFTER[-1])
-    for first, end in list(pairwise((0, *AVERAGE_AFTER))) * settings.epochs:
-        total = sum_over_partitions(texts.where(part.between(first, end - 1)), train, state, state.size + 1)
-        if total[-1]:
-            state = (total[:-1] / total[-1]).astype(np.float32).reshape(state.shape)
-    shared_lexicon.destroy()
+    spark, texts = docs.sparkSession, docs.select(text())
+    lexicon, tail, words = build_lexicon(texts, settings.max_words, settings.embedded_words)
+    symbols = int(lexicon.symbols.max()) + 1
+    shape = WindowShape(symbols, lexicon.levels, settings.radius, settings.embedding, settings.hidden)
+    start = fresh_parameters(shape, settings.seed)
+    state, shared = np.stack([start, np.full_like(start, INITIAL_ACCUMULATOR)]), _share(docs, lexicon)
+
+    def train(epoch: int, batches: Iterator[pa.RecordBatch], common: np.ndarray) -> np.ndarray:
+        known, total = Lexicon(*shared.value), np.zeros(common.size + 1)
+        for shard, leaves in (row for batch in batches for row in zip(batch["shard"], batch["leaves"])):
+            own, random = common.copy(), np.random.default_rng([settings.seed, epoch, shard.as_py()])
+            for step in _shuffled_steps(np.frombuffer(leaves.as_buffer(), np.int32), known, settings, random):
+                adagrad_step(*own, loss_gradient(shape, known.tree, own[0], *step), settings.learning_rate)
+            total += np.append(np.rint(own.ravel() / np.float64(PARAMETER_UNIT)), 1)
+        return total
+
+    shards = _deal(texts, shared, settings, max(-(-words // (settings.step_words * settings.average_every)), 1))
+    with Folder.scratch(spark) as scratch:
+        stored, waves = scratch / "shards", shards.withColumn("wave", F.floor(F.cbrt("shard")))
+        waves.write.option("maxRecordsPerFile", SHARDS_PER_FILE).parquet(stored.path, partitionBy="wave")
+        numbers = sorted(int(name.removeprefix("wave=")) for name in stored.names() if name.startswith("wave="))
+        for epoch, number in product(range(settings.epochs), numbers):
+            wave = spark.read.schema(shards.schema).parquet(f"{stored.path}/wave={number}")
+            total = sum_over_partitions(wave, partial(train, epoch), state, state.size + 1)
+            state = (total[:-1] * PARAMETER_UNIT / total[-1]).astype(np.float32).reshape(state.shape)
+    shared.destroy()
     return MaskedModel(lexicon, shape, state[0], tail)
 
 
@@ -129,22 +121,22 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     given its neighbours. A null or wordless text has the sum 0 and no perplexity. Equal texts get equal scores,
     repeated rows each get one, and a null id is passed on. Other columns are ignored, and no rows give no rows.
     """
-    shape, shared = model.shape, docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), model.parameters))
+    shape, parameters, shared = model.shape, model.parameters, _share(docs, model.lexicon)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, parameters = Lexicon(*shared.value[0]), shared.value[1]
-        reader, margin = _Reader(lexicon, shape), shape.radius
+        lexicon, margin = Lexicon(*shared.value), shape.radius
         for batch in text_batches(batches):
-            stream = reader.read(batch["text"])
-            classes, of_class = np.maximum(stream.classes, 0), np.zeros(len(stream.classes))
-            for start in range(margin, len(classes) - margin, WINDOWS_PER_CALL):
-                end = min(start + WINDOWS_PER_CALL, len(classes) - margin)
-                symbols = stream.symbols[start - margin : end + margin]
-                of_class[start:end] = log_probabilities(shape, parameters, symbols, classes[start:end])
-            of_word = of_class[stream.places] + lexicon.log_shares[stream.entries]
-            tokens = np.bincount(stream.rows, minlength=batch.num_rows)
-            sums = np.bincount(stream.rows, of_word, batch.num_rows).astype(np.float64)
-            tail = _tail_words(stream, batch.num_rows)
+            leaves, places, rows, keys = lexicon.read(batch["text"], margin)
+            symbols, of_leaf = lexicon.symbols[leaves], np.zeros(len(leaves))
+            for start in range(margin, len(leaves) - margin, WINDOWS_PER_CALL):
+                end = min(start + WINDOWS_PER_CALL, len(leaves) - margin)
+                window = symbols[start - margin : end + margin]
+                of_leaf[start:end] = log_probabilities(shape, lexicon.tree, parameters, window, leaves[start:end])
+            of_word, in_tail = of_leaf[places], leaves[places] < KINDS
+            of_word[in_tail] += lexicon.unseen_log_shares[keys[in_tail] % KINDS]
+            tokens = np.bincount(rows, minlength=batch.num_rows)
+            sums = np.bincount(rows, of_word, batch.num_rows).astype(np.float64)
+            tail = _distinct_words(rows[in_tail], keys[in_tail], batch.num_rows)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens, "base": sums, **tail})
 
     # ``base`` scores every word outside the head as unseen. Those that the tail has then gain by their uses.
@@ -160,96 +152,62 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pool in text_batches(batches, POOL_BYTES):
-        hashes = np.concatenate([Words.of(batch["text"]).hashes() for batch in text_batches([pool])])
-        words, counts = np.unique(hashes.view(np.int64), return_counts=True)
-        yield pa.record_batch({"word": words, "uses": counts})
-
-
-def _build_lexicon(texts: DataFrame, settings: ModelSettings) -> tuple[Lexicon, DataFrame, np.ndarray]:
-    """The head's lexicon, the tail's counts, and the logarithm of each class's share of the corpus."""
-    partial = texts.mapInArrow(_count_words, "word long, uses long")
-    counts = checkpoint(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-
-    # Words by band of frequency, of which there are a few hundred at most, tell where the head ends.
-    bands = counts.groupBy(F.floor(8 * F.log2("uses"))).agg(F.min("uses"), F.count("*"), F.sum("uses")).collect()
-    least, words, uses = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 4).T[1:]
-    fits = (np.cumsum(words) <= settings.max_words) & (least > 1)
-    in_head = F.col("uses") >= int(least[fits].min(initial=np.iinfo(np.int64).max))
-    head = counts.where(in_head).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    # One more word in the tail's class leaves room for words that the corpus lacks.
-    uses = np.append(np.asarray(head["uses"]), uses[~fits].sum() + UNSEEN_USES)
-
-    classes = _frequency_classes(uses[:-1], settings.classes - 1)
-    classes = np.append(classes, classes.max(initial=-1) + 1)
-    class_uses = np.bincount(classes, uses)
-    log_shares = np.log(np.append(uses[:-1], UNSEEN_USES) / class_uses[classes])
-
-    embedded = min(settings.embedded_words, head.num_rows)
-    symbols = np.concatenate([np.arange(embedded), embedded + classes[embedded:]])
-    columns = symbols.astype(np.int32), classes.astype(np.int32), log_shares.astype(np.float32)
-    return Lexicon(np.asarray(head["word"]), *columns), counts.where(~in_head), np.log(class_uses / class_uses.sum())
-
-
-def _frequency_classes(uses: np.ndarray, classes: int) -> np.ndarray:
-    """Divide words, commonest first, so that each class takes an equal part of the uses that are left."""
-    before, starts = np.concatenate([[0], np.cumsum(uses)]), [0]
-    for left in range(classes, 1, -1):
-        spent = before[starts[-1]]
-        starts.append(int(np.searchsorted(before, spent + (before[-1] - spent) / left)))
-    return np.searchsorted(starts, np.arange(len(uses)), side="right") - 1
-
-
-class _Stream(NamedTuple):
-    """Texts in one sequence, with blanks of class -1 around each; and every word's place, text, entry and hash."""
-
-    symbols: np.ndarray
-    classes: np.ndarray
-    places: np.ndarray
-    rows: np.ndarray
-    entries: np.ndarray
-    hashes: np.ndarray
-
-
-class _Reader:
-    def __init__(self, lexicon: Lexicon, shape: WindowShape):
-        self._lexicon, self._shape, self._index = lexicon, shape, pd.Index(lexicon.hashes)
-
-    def read(self, texts: pa.Array) -> _Stream:
-        words, radius = Words.of(texts), self._shape.radius
-        hashes = words.hashes().view(np.int64)
-        entries = self._index.get_indexer(hashes)
-        rows = np.repeat(np.arange(len(texts)), words.counts)
-        places, length = np.arange(len(rows)) + (rows + 1) * radius, len(rows) + (len(texts) + 1) * radius
-        symbols, classes = np.full(length, self._shape.symbols - 1), np.full(length, -1)
-        symbols[places], classes[places] = self._lexicon.symbols[entries], self._lexicon.classes[entries]
-        return _Stream(symbols, classes, places, rows, entries, hashes)
-
-
-def _tail_words(stream: _Stream, texts: int) -> dict[str, pa.ListArray]:
-    """For each text, every distinct ``word`` outside the head, and the ``times`` that the text has it."""
-    outside = stream.entries < 0
-    rows, hashes = stream.rows[outside], stream.hashes[outside]
-    hashes = hashes[np.lexsort((hashes, rows))]
-    firsts = np.flatnonzero(group_starts(pa.record_batch({"row": rows, "word": hashes}), ("row", "word")))
-    bounds = bounds_of(np.bincount(rows[firsts], minlength=texts))
-    columns = {"word": hashes[firsts], "times": np.diff(firsts, append=len(rows)).astype(np.int32)}
-    return {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+def _share(docs: DataFrame, lexicon: Lexicon) -> Broadcast:
+    """As a plain tuple, the lexicon can be loaded by executors that lack this package."""
+    return docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
+
+
+def _deal(texts: DataFrame, lexicon: Broadcast, settings: ModelSettings, shards: int) -> DataFrame:
+    """One row per ``shard``, with the ``leaves`` of its passages. Those that are only context have their bits flipped.
 
+    The copies of a passage go to the shards in turn, so the commonest one cannot overload any of them.
+    """
+    margin, copies, turn = settings.radius, F.col("count"), F.col("turn")
 
-def _shuffled_steps(stream: _Stream, shape: WindowShape, random: np.random.Generator) -> Iterator[tuple]:
-    """The symbols, classes and weights of training steps that together predict each word of the stream once."""
-    radius, width = shape.radius, STRETCH_WORDS + 2 * shape.radius
-    symbols, classes = (
-        sliding_window_view(np.pad(values, (0, STRETCH_WORDS), constant_values=blank), width)[::STRETCH_WORDS]
-        for values, blank in ((stream.symbols, shape.symbols - 1), (stream.classes, -1))
-    )
-    order = random.permutation(len(symbols))
-    for start in range(0, len(order), STRETCHES_PER_STEP):
-        chosen = order[start : start + STRETCHES_PER_STEP]
-        targets = classes[chosen]
-        targets[:, :radius] = targets[:, -radius:] = -1
-        targets = targets.ravel()[radius:-radius]
-        weights = (targets >= 0) / np.float32(STRETCHES_PER_STEP * STRETCH_WORDS)
-        yield symbols[chosen].ravel(), np.maximum(targets, 0), weights
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            stream = Lexicon(*lexicon.value).read(batch["text"], margin)
+            counts = np.bincount(stream.rows)
+            row, number = expand(-(-counts // PASSAGE_WORDS))
+            starts = stream.places[bounds_of(counts)[row] + number * PASSAGE_WORDS] - margin
+            bounds = bounds_of(np.minimum(counts[row] - number * PASSAGE_WORDS, PASSAGE_WORDS) + 2 * margin)
+            leaves = stream.leaves[np.repeat(starts - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])]
+            leaves[bounds[:-1, None] + np.arange(-margin, margin)] ^= -1
+            yield pa.record_batch({"passage": binary_column(leaves, bounds)})
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["shard"]):
+            for own in np.split(np.arange(batch.num_rows), np.flatnonzero(group_starts(batch, ["shard"]))[1:]):
+                leaves, _ = raw_bytes(batch["passage"].take(np.repeat(own, np.asarray(batch["copies"])[own])))
+                yield pa.record_batch({"shard": batch["shard"].take(own[:1]), "leaves": [leaves.tobytes()]})
+
+    passages = texts.mapInArrow(cut, "passage binary").groupBy("passage").count()
+    turns = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(shards)) - 1))
+    dealt = passages.withColumn("luck", F.xxhash64("passage", F.lit(settings.seed))).withColumn("turn", turns)
+    shard = ((F.pmod("luck", shards) + turn) % shards).cast("int").alias("shard")
+    placed = dealt.select(shard, "luck", "passage", F.ceil((copies - turn) / shards).alias("copies"))
+    ordered = placed.repartitionById(min(shards, MAX_TASKS), "shard").sortWithinPartitions("shard", "luck")
+    return ordered.mapInArrow(join, "shard int, leaves binary")
+
+
+def _shuffled_steps(
+    shard: np.ndarray, lexicon: Lexicon, settings: ModelSettings, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The symbols, leaves and weights of training steps that together predict each word of a shard once."""
+    margin, padded = settings.radius, np.pad(shard, (0, STRETCH_WORDS), constant_values=-1)
+    stretches = sliding_window_view(padded, STRETCH_WORDS + 2 * margin)[::STRETCH_WORDS]
+    for chosen in np.array_split(random.permutation(len(stretches)), min(settings.average_every, len(stretches))):
+        read = stretches[chosen]
+        hidden, leaves = read >= 0, np.maximum(read, ~read).ravel()
+        hidden[:, :margin] = hidden[:, -margin:] = False
+        weights = hidden.ravel()[margin:-margin] / np.float32(len(chosen) * STRETCH_WORDS)
+        yield lexicon.symbols[leaves].astype(np.int64), leaves[margin:-margin], weights
+
+
+def _distinct_words(rows: np.ndarray, keys: np.ndarray, texts: int) -> dict[str, pa.ListArray]:
+    """For each text, every distinct ``word`` among its ``keys``, and the ``times`` that it comes."""
+    keys = keys[np.lexsort((keys, rows))]
+    firsts = np.flatnonzero(group_starts(pa.record_batch({"row": rows, "word": keys}), ("row", "word")))
+    bounds = bounds_of(np.bincount(rows[firsts], minlength=texts))
+    columns = {"word": keys[firsts], "times": np.diff(firsts, append=len(rows)).astype(np.int32)}
+    return {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}

@@ -1,7 +1,12 @@
-"""The arithmetic of a network that predicts a hidden word's class from the words on both sides of it.
+"""The arithmetic of a network that predicts a hidden word from the words on both sides of it.
 
-The parameters are one flat vector, which is easy to broadcast and to average. Matrices of activations have a
-column per word, so the sums over units run along whole rows.
+The words are the leaves of a tree, and a word's probability is the product of one softmax per level (Morin and
+Bengio, 2005). The nodes of a level share their output units (Li et al., "LightRNN", 2016), and each node weighs its
+branches by their counts in the corpus. So a few dozen units tell a million words apart, and an untrained network
+predicts every word by its count.
+
+The parameters are one flat vector, which is easy to broadcast and to average. Arrays of activations have the words
+as their last axis, so the sums over units run along whole rows.
 """
 
 from __future__ import annotations
@@ -10,15 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 
+BRANCH_BITS = 2
+BRANCHES = 1 << BRANCH_BITS
+
 # Odds below exp(-30) change no sum, but would turn into subnormal floats, which are very slow to multiply.
 LOWEST_EXPONENT = -30.0
 
 
 class WindowShape(NamedTuple):
-    """The numbers of input symbols and classes, of words read on each side, and the widths of the two layers."""
+    """The numbers of input symbols, of the tree's levels and of words read on each side, and the layers' widths."""
 
     symbols: int
-    classes: int
+    levels: int
     radius: int
     embedding: int
     hidden: int
@@ -26,8 +34,8 @@ class WindowShape(NamedTuple):
     @property
     def matrices(self) -> list[tuple[int, int]]:
         """The embeddings, the hidden layer and the output layer. The layers' last column is their bias."""
-        context = 2 * self.radius * self.embedding
-        return [(self.embedding, self.symbols), (self.hidden, context + 1), (self.classes, self.hidden + 1)]
+        context, outputs = 2 * self.radius * self.embedding, self.levels * BRANCHES
+        return [(self.embedding, self.symbols), (self.hidden, context + 1), (outputs, self.hidden + 1)]
 
     @property
     def size(self) -> int:
@@ -45,48 +53,84 @@ class WindowShape(NamedTuple):
         return [part.reshape(shape) for part, shape in zip(np.split(parameters, ends[:-1]), self.matrices)]
 
 
-def fresh_parameters(shape: WindowShape, class_log_shares: np.ndarray, seed: int) -> np.ndarray:
-    """A network that predicts the classes' shares of the corpus, whatever it reads."""
+class WordTree(NamedTuple):
+    """The ``log_shares`` of every node's branches, level by level. A leaf's number spells its way, last digit first."""
+
+    levels: int
+    log_shares: np.ndarray
+
+    @classmethod
+    def of(cls, uses: np.ndarray) -> WordTree:
+        """The smallest tree whose leaves have the given numbers of uses."""
+        levels, shares = max(-(-(len(uses) - 1).bit_length() // BRANCH_BITS), 1), []
+        below = np.pad(uses.astype(np.float64), (0, BRANCHES**levels - len(uses)))
+        for _ in range(levels):
+            branches = below.reshape(BRANCHES, -1)
+            below = branches.sum(axis=0)
+            shares.insert(0, np.divide(branches, below, out=np.full_like(branches, 1 / BRANCHES), where=below > 0).T)
+        shares = np.ascontiguousarray(np.vstack(shares, dtype=np.float32))
+        return cls(levels, np.log(shares, out=np.full_like(shares, -np.inf), where=shares > 0))
+
+    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By branch, level and leaf: the log-share at the leaf's node. By level and leaf: its own cell in those."""
+        bits, leaves = BRANCH_BITS * np.arange(self.levels)[:, None], leaves.astype(np.int64)
+        nodes, own = (leaves & (1 << bits) - 1) + (1 << bits) // (BRANCHES - 1), leaves >> bits & BRANCHES - 1
+        own *= own.size
+        own += np.arange(own.size).reshape(own.shape)
+        return np.moveaxis(self.log_shares.take(nodes, axis=0), -1, 0), own
+
+
+def fresh_parameters(shape: WindowShape, seed: int) -> np.ndarray:
+    """A network whose logits are all zero, whatever it reads."""
     random, parameters = np.random.default_rng(seed), np.zeros(shape.size, np.float32)
-    embeddings, hidden, output = shape.views(parameters)
-    embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+    embeddings, hidden, _ = shape.views(parameters)
+    embeddings[:] = random.normal(0, 0.1, embeddings.shape)
     hidden[:, :-1] = random.normal(0, np.sqrt(2 / hidden.shape[1]), hidden[:, :-1].shape)
-    output[:, -1] = class_log_shares
     return parameters
 
 
-def _forward(shape: WindowShape, parameters: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The inputs of both layers and the logits, less their maximum, for every whole window of ``symbols``."""
+def _forward(shape: WindowShape, parameters: np.ndarray, symbols: np.ndarray, log_shares: np.ndarray) -> list:
+    """The inputs of both layers and the logits, less each level's maximum, for every whole window of ``symbols``."""
     embeddings, hidden, output = shape.views(parameters)
     windows, embedded = len(symbols) - 2 * shape.radius, embeddings.take(symbols, axis=1)
     ones = np.ones((1, windows), parameters.dtype)
     context = np.vstack([*(embedded[:, shift : shift + windows] for shift in shape.shifts), ones])
     active = np.vstack([np.maximum(hidden @ context, 0), ones])
-    logits = output @ active
+    logits = (output @ active).reshape(log_shares.shape)
+    for own, added in zip(logits, log_shares):
+        own += added
     logits -= logits.max(axis=0)
-    return context, active, np.maximum(logits, LOWEST_EXPONENT, out=logits)
+    return [context, active, np.maximum(logits, LOWEST_EXPONENT, out=logits)]
 
 
 def log_probabilities(
-    shape: WindowShape, parameters: np.ndarray, symbols: np.ndarray, classes: np.ndarray
+    shape: WindowShape, tree: WordTree, parameters: np.ndarray, symbols: np.ndarray, leaves: np.ndarray
 ) -> np.ndarray:
-    """The log-probability of the class in the middle of each window."""
-    logits = _forward(shape, parameters, symbols)[-1]
-    return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
+    """The log-probability of the leaf in the middle of each window."""
+    log_shares, own = tree.ways(leaves)
+    logits = _forward(shape, parameters, symbols, log_shares)[-1]
+    return (logits.take(own) - np.log(np.exp(logits).sum(axis=0))).sum(axis=0)
 
 
 def loss_gradient(
-    shape: WindowShape, parameters: np.ndarray, symbols: np.ndarray, classes: np.ndarray, weights: np.ndarray
+    shape: WindowShape,
+    tree: WordTree,
+    parameters: np.ndarray,
+    symbols: np.ndarray,
+    leaves: np.ndarray,
+    weights: np.ndarray,
 ) -> np.ndarray:
     """The gradient of the weighted sum of the windows' negative log-probabilities."""
     _, hidden, output = shape.views(parameters)
     gradient = np.empty_like(parameters)
     of_embeddings, of_hidden, of_output = shape.views(gradient)
 
-    context, active, logits = _forward(shape, parameters, symbols)
+    log_shares, own = tree.ways(leaves)
+    context, active, logits = _forward(shape, parameters, symbols, log_shares)
     error = np.exp(logits, out=logits)
     error *= weights / error.sum(axis=0)
-    error[classes, np.arange(len(classes))] -= weights
+    error.ravel()[own] -= weights
+    error = error.reshape(len(output), -1)
     of_output[:] = error @ active.T
     error = output[:, :-1].T @ error
     error *= active[:-1] > 0
@@ -94,7 +138,7 @@ def loss_gradient(
 
     by_symbol = np.zeros((shape.embedding, len(symbols)), parameters.dtype)
     for shift, part in zip(shape.shifts, np.split(hidden[:, :-1].T @ error, len(shape.shifts))):
-        by_symbol[:, shift : shift + len(classes)] += part
+        by_symbol[:, shift : shift + len(leaves)] += part
     for row, values in zip(of_embeddings, by_symbol):
         row[:] = np.bincount(symbols, values, shape.symbols)
     return gradient

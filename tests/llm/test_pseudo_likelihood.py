@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextpick.llm import window_network
+from nextpick.llm import jobs, pseudo_likelihood, window_network
+from nextpick.llm.lexicon import KINDS, build_lexicon, word_keys
 from nextpick.llm.pseudo_likelihood import ModelSettings, score_pseudo_likelihood, train_masked_model
-from nextpick.llm.window_network import WindowShape
+from nextpick.llm.window_network import BRANCHES, WindowShape, WordTree
 from nextpick.llm.words import Words
+from nextpick.runtime import concurrently
 from tests.helpers import bag
 from tests.llm.corpora import awkward_rows, documents, with_clashing_columns, words_of
 
 
-def paired_text(generator, pairs):
+def paired_text(generator, pairs, kinds=10):
     """Random pairs like 'open7 close7': one word follows only from its right, the other only from its left."""
-    return " ".join(f"open{number} close{number}" for number in generator.choices(range(10), k=pairs))
+    return " ".join(f"open{number} close{number}" for number in generator.choices(range(kinds), k=pairs))
 
 
 @pytest.fixture(scope="module")
@@ -37,18 +41,74 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
     assert natural.pseudo_perplexity < 1.3 and shuffled.pseudo_perplexity > 20
 
 
+def test_two_thousand_words_of_equal_frequency_are_told_apart(spark):
+    generator = random.Random(7)
+    model = train_masked_model(documents(spark, [(own, paired_text(generator, 200, 1000)) for own in range(5000)]))
+    scored = score_pseudo_likelihood(documents(spark, [(1, paired_text(generator, 1000, 1000))]), model)
+    assert scored.first().pseudo_perplexity < 1.3
+
+
+def test_the_model_does_not_depend_on_the_partitions_or_the_order_of_the_rows(spark):
+    generator, settings = random.Random(8), ModelSettings(step_words=256, average_every=8)
+    rows = [(own, paired_text(generator, generator.choice([1, 20, 60]), 40)) for own in range(300)]
+    rows += [(300, paired_text(generator, 5000, 40)), *rows[1:3] * 100]
+
+    def scores(partitions):
+        docs = documents(spark, random.Random(partitions).sample(rows, len(rows))).repartition(partitions)
+        model = train_masked_model(docs, settings)
+        return model.parameters, [row[2] for row in sorted(score_pseudo_likelihood(docs, model).collect())]
+
+    (parameters, expected), *others = concurrently(spark, *(partial(scores, count) for count in (1, 4, 48)))
+    for own, found in others:
+        assert np.array_equal(own, parameters) and found == pytest.approx(expected, rel=1e-6)
+
+
+def test_every_word_is_trained_on_once_in_its_own_window_and_copies_are_spread(spark):
+    generator, settings = random.Random(9), ModelSettings(average_every=5)
+    texts = [paired_text(generator, pairs) for pairs in (0, 1, 70, 4500)] + [paired_text(generator, 10)] * 4000
+    docs = documents(spark, list(enumerate(texts))).select("text")
+    lexicon, _, words = build_lexicon(docs, settings.max_words, settings.embedded_words)
+    shards = pseudo_likelihood._deal(docs, spark.sparkContext.broadcast(tuple(lexicon)), settings, 8).collect()
+
+    trained = Counter()
+    for shard in shards:
+        leaves = np.frombuffer(shard.leaves, np.int32)
+        steps = list(pseudo_likelihood._shuffled_steps(leaves, lexicon, settings, np.random.default_rng(1)))
+        assert len(steps) == 5 and len(leaves) < words / 3
+        for symbols, _, weights in steps:
+            trained.update(tuple(symbols[place : place + 5]) for place in np.flatnonzero(weights))
+    stream = lexicon.read(pa.array(texts), 2)
+    symbols = lexicon.symbols[stream.leaves]
+    assert trained == Counter(tuple(symbols[place - 2 : place + 3]) for place in stream.places)
+
+
+def test_the_network_beats_plain_counts_on_held_out_sample_documents(spark, data_root):
+    docs = jobs.read_corpus_table(spark, f"{data_root}/sf0.01")
+    model = train_masked_model(docs.where("doc_id % 10 > 0"))
+    trained, counted = (
+        score_pseudo_likelihood(docs.where("doc_id % 10 = 0"), own).groupBy().sum().first()
+        for own in (model, model._replace(parameters=np.zeros_like(model.parameters)))
+    )
+    assert math.exp((counted[2] - trained[2]) / trained[1]) < 0.8
+
+
 def word_by_word(model, text):
     lexicon, shape, parameters, tail = model
     embeddings, hidden, output = shape.views(parameters.astype(float))
-    known = {word: entry for entry, word in enumerate(lexicon.hashes.tolist())}
-    words, uses = Words.of(pa.array([text])).hashes().view(np.int64).tolist(), dict(tail.collect())
-    entries, tail_uses = [known.get(word, -1) for word in words], sum(uses.values()) + 0.5
-    symbols, total = [shape.symbols - 1] * 2 + lexicon.symbols[entries].tolist() + [shape.symbols - 1] * 2, 0.0
-    for place, entry in enumerate(entries):
+    known, uses = dict(zip(lexicon.keys, lexicon.leaves.tolist())), dict(tail.collect())
+    words = word_keys(Words.of(pa.array([text]))).tolist()
+    leaves = [known.get(word, word % KINDS) for word in words]
+    tail_uses = [sum(own for word, own in uses.items() if word % KINDS == kind) + 0.5 for kind in range(KINDS)]
+    symbols, total = lexicon.symbols[[-1, -1, *leaves, -1, -1]], 0.0
+    for place, leaf in enumerate(leaves):
         context = np.concatenate([*(embeddings[:, symbols[place + shift]] for shift in (0, 1, 3, 4)), [1]])
-        odds = np.exp(output @ np.append(np.maximum(hidden @ context, 0), 1))
-        share = math.exp(lexicon.log_shares[entry]) if entry >= 0 else uses.get(words[place], 0.5) / tail_uses
-        total += math.log(odds[lexicon.classes[entry]] / odds.sum() * share)
+        logits, first_node = (output @ np.append(np.maximum(hidden @ context, 0), 1)).reshape(BRANCHES, -1), 0
+        for level in range(shape.levels):
+            above, node = divmod(leaf, BRANCHES**level)
+            odds = np.exp(logits[:, level] + lexicon.log_shares[first_node + node])
+            odds = np.maximum(odds, odds.max() * math.exp(window_network.LOWEST_EXPONENT))
+            total, first_node = total + math.log(odds[above % BRANCHES] / odds.sum()), first_node + BRANCHES**level
+        total += math.log(uses.get(words[place], 0.5) / tail_uses[leaf]) if leaf < KINDS else 0
     return total
 
 
@@ -60,31 +120,31 @@ def test_scores_are_the_sums_over_every_word_whatever_texts_lie_beside(spark, mo
     assert [row.pseudo_log_likelihood for row in scored.collect()] == pytest.approx(expected, rel=1e-4)
 
 
-def test_every_word_is_counted_and_the_shares_of_a_class_add_up(spark):
+def test_every_word_is_counted_and_an_untrained_network_predicts_the_counts(spark):
     rows = [(number, f"w{number} " * number) for number in range(1, 31)]
-    lexicon, _, _, tail = train_masked_model(documents(spark, rows), ModelSettings(max_words=20, classes=4))
-    assert len(lexicon.hashes) == 20
-    assert sorted(row.uses for row in tail.collect()) == list(range(1, 11))
-    # The tail's ten words have 55 uses, and half a use stands for all words that the corpus lacks.
-    shares = np.exp(lexicon.log_shares) * ([1] * 20 + [55.5 / 0.5])
-    np.testing.assert_allclose(np.bincount(lexicon.classes, shares), [1] * 4, rtol=1e-5)
+    model = train_masked_model(documents(spark, rows), ModelSettings(max_words=20, epochs=0))
+    assert len(model.lexicon.keys) == 20
+    assert sorted(row.uses for row in model.tail.collect()) == list(range(1, 11))
+    # The words have 465 uses, and for each kind half a use stands for all words that the corpus lacks.
+    scored = score_pseudo_likelihood(documents(spark, rows), model).orderBy("doc_id").collect()
+    np.testing.assert_allclose([row.pseudo_perplexity for row in scored], 467 / np.arange(1, 31), rtol=1e-5)
 
 
 def test_words_beyond_a_small_head_keep_their_exact_counts(either_spark):
     rows = [(number, f"w{number} " * number) for number in range(1, 31)]
-    model = train_masked_model(documents(either_spark, rows), ModelSettings(max_words=5, classes=4))
-    alone = documents(either_spark, [(number, f"w{number}") for number in range(31)])
+    model = train_masked_model(documents(either_spark, rows), ModelSettings(max_words=5))
+    alone = documents(either_spark, list(enumerate([*(f"w{number}" for number in range(31)), "W", "w.", "W."])))
     scored = score_pseudo_likelihood(alone, model).orderBy("doc_id").collect()
     chances = np.exp([row.pseudo_log_likelihood for row in scored])
-    # The corpus lacks w0. All these words have the same neighbours, so together they are certain.
+    # The corpus lacks w0 and the other kinds. All these words have the same neighbours, so together they are certain.
     np.testing.assert_allclose(chances[:26] / chances[1], [0.5, *range(1, 26)], rtol=1e-5)
-    assert len(model.lexicon.hashes) <= 5 and chances.sum() == pytest.approx(1, rel=1e-5)
+    assert len(model.lexicon.keys) <= 5 and chances.sum() == pytest.approx(1, rel=1e-5)
 
 
 def test_tail_words_are_summed_for_each_row_whatever_its_id(either_spark):
     generator, words = random.Random(6), [f"w{number}" for number in range(60)]
     texts = [" ".join(generator.choices(words, range(1, 61), k=length)) for length in (1, 30, 200, 700)]
-    model = train_masked_model(documents(either_spark, list(enumerate(texts))), ModelSettings(max_words=8, classes=4))
+    model = train_masked_model(documents(either_spark, list(enumerate(texts))), ModelSettings(max_words=8))
     rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in ("", "unseen w30 unseen", *texts)]
     scored = score_pseudo_likelihood(documents(either_spark, rows), model).collect()
     assert bag([row[:2] for row in scored]) == bag([(doc_id, len(words_of(text))) for doc_id, text in rows])
@@ -102,16 +162,19 @@ def test_awkward_rows_are_trained_on_and_scored(spark):
 def test_a_model_of_no_rows_still_scores(spark):
     empty = train_masked_model(documents(spark, []))
     assert score_pseudo_likelihood(documents(spark, []), empty).collect() == []
-    assert bag(score_pseudo_likelihood(documents(spark, [(1, "a b")]), empty)) == bag([(1, 2, 0, 1)])
+    (scored,) = score_pseudo_likelihood(documents(spark, [(1, "a B.")]), empty).collect()
+    assert tuple(scored) == pytest.approx((1, 2, -2 * math.log(KINDS), KINDS))
 
 
 def test_the_gradient_matches_finite_differences():
-    generator, shape = np.random.default_rng(5), WindowShape(symbols=5, classes=3, radius=2, embedding=2, hidden=4)
-    parameters, weights = generator.normal(size=shape.size), generator.random(8)
-    windows = generator.integers(0, 5, 12), generator.integers(0, 3, 8)
+    generator, shape = np.random.default_rng(5), WindowShape(symbols=5, levels=3, radius=2, embedding=2, hidden=4)
+    parameters, weights = generator.normal(0, 0.7, shape.size), generator.random(8)
+    tree = WordTree.of(generator.integers(1, 9, 20))
+    windows = generator.integers(0, 5, 12), generator.integers(0, 20, 8)
 
     def loss(at):
-        return -weights @ window_network.log_probabilities(shape, at, *windows)
+        return -weights @ window_network.log_probabilities(shape, tree, at, *windows)
 
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in np.eye(shape.size) * 1e-6]
-    np.testing.assert_allclose(window_network.loss_gradient(shape, parameters, *windows, weights), slopes, atol=1e-6)
+    gradient = window_network.loss_gradient(shape, tree, parameters, *windows, weights)
+    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
