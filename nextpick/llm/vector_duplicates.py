@@ -3,60 +3,35 @@
 A vector is described by its nearest pivots in order, and is posted on the inverted lists of the first few. Vectors
 on the same list are candidates if their descriptions share enough pivots, and candidates are verified exactly.
 
-The pivots are Gaussian points, ranked by inner product. The chance of finding a pair then depends on its angle
-alone. Pivots drawn from the data would crowd into a large family of copies, and split the very family to be found.
+The lists are searched on descriptions alone. A vector itself is sent only to those lists on which it has a candidate,
+and only candidates get a cosine. The pivots are fitted to a bounded sample; see :mod:`~nextpick.llm.pivots`.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from nextpick.functions.matrices import MATRIX_CELLS, expand, in_slices, to_lists, to_matrix
+from nextpick.functions.matrices import MATRIX_CELLS, in_slices, to_lists, to_matrix
 from nextpick.llm.components import LINKS, connected_components, spanning_stars, with_component_ids
+from nextpick.llm.pivots import PivotIndex, Pivots, fit_pivots, pivots_wanted, shared_pivots, unit_length
 from nextpick.llm.tiles import map_tiles
 from nextpick.operators.joins import lookup
-from nextpick.runtime import checkpoint, checkpoint_and_measure
+from nextpick.operators.ordering import top_k
+from nextpick.runtime import checkpoint, log
 
 MIN_COSINE = 0.9
 
 # A list of up to this many vectors goes to one task. A longer one is shuffled once for each such block.
 BLOCK_ROWS = 8192
-# Vectors meet the pivots at least this many at a time, however many pivots there are.
-VECTORS_PER_PRODUCT = 16
-
-
-@dataclass(frozen=True)
-class PivotIndex:
-    """A description has ``described`` pivots, of which ``listed`` post the vector; candidates share ``shared``.
-
-    Of the pairs right at a cosine of 0.9, the defaults find over 99% among 50,000 vectors and about 95% among
-    billions; closer pairs are found more surely. A task makes the pivots from the ``seed``, and holds at most
-    ``pivot_bytes`` of them. That bound makes the lists longer, and costs no recall.
-    """
-
-    described: int = 16
-    listed: int = 10
-    shared: int = 3
-    pivot_bytes: int = 128 << 20
-    seed: int = 1
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.listed <= self.described and 1 <= self.shared <= self.described):
-            raise ValueError("listed and shared must be from 1 to described.")
-
-    def pivots(self, vectors: int, width: int) -> np.ndarray:
-        """As many pivots as make describing the vectors and searching the lists cost about the same."""
-        count = min(self.listed * math.isqrt(vectors), self.pivot_bytes // (4 * width))
-        return np.random.default_rng(self.seed).standard_normal((max(count, self.described), width), np.float32)
 
 
 def group_similar_vectors(
@@ -84,11 +59,11 @@ def group_similar_vectors(
 
     summary = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(*summary)
-    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    nodes, measured = checkpoint_and_measure(numbered, nodes=F.count("*"))
+    nodes = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    described = checkpoint(_describe(nodes.select("node", "copies", "vector"), index, measured["nodes"]))
-    found = checkpoint(_search_lists(described, min_cosine, index, block_rows))
+    fitted = embeddings.sparkSession.sparkContext.broadcast(_fit(nodes, min_cosine, index))
+    found = checkpoint(_search_lists(checkpoint(_describe(nodes, fitted)), nodes, min_cosine, block_rows))
+    fitted.destroy()
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.drop("vector").join(degrees, "node", "left")
     named = with_component_ids(counted, connected_components(found), "vec_id").drop("vec_id")
@@ -108,63 +83,93 @@ def _rescaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _describe(nodes: DataFrame, index: PivotIndex, count: int) -> DataFrame:
-    """Add each vector's nearest ``pivots``, nearest first."""
+def _fit(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> dict[int, tuple]:
+    """The fields of :class:`Pivots` for each length of vector. The lengths share the sample by their bytes."""
+    luck = F.xxhash64("digest", F.lit(index.seed)).alias("luck")
+    sized = nodes.select("vector", F.size("vector").alias("width"), luck)
+    counts = dict(sized.groupBy("width").count().collect())
+    share = index.sample_bytes / max(sum(4 * width * count for width, count in counts.items()), 1)
+    quotas = [(width, n, min(pivots_wanted(n) + index.probes, int(share * n))) for width, n in counts.items()]
+    quotas = pa.table(list(np.array(quotas, np.int64).reshape(-1, 3).T), ["width", "vectors", "quota"])
+    drawn = lookup(sized, nodes.sparkSession.createDataFrame(quotas), "width")
+    drawn = drawn.where(F.pmod("luck", "vectors") < F.col("quota"))
+    sample = top_k(drawn, ["width"], ["luck"], F.col("quota")).toArrow().sort_by("luck")
+
+    fitted = {}
+    for width, count in counts.items():
+        own = sample.filter(pc.field("width") == width)["vector"]
+        pivots = fit_pivots(unit_length(_rescaled(own) if len(own) else np.empty((0, width))), count, min_cosine, index)
+        log.info("Length %d: %d pivots, %d described, %d listed, %d shared", width, len(pivots.points), *pivots[2:])
+        fitted[width] = tuple(pivots)
+    return fitted
+
+
+def _describe(nodes: DataFrame, fitted: Broadcast) -> DataFrame:
+    """Each ``node``'s nearest ``pivots``, nearest first, with its ``width`` and the settings for that."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = np.asarray(pc.list_value_length(batch["vector"]))
             for width in np.unique(widths).tolist():
-                pivots = index.pivots(count, width)
-                cells = min(len(pivots), MATRIX_CELLS // VECTORS_PER_PRODUCT)
-                for part in in_slices(batch.filter(widths == width), cells):
-                    nearness = _rescaled(part["vector"]).astype(np.float32) @ pivots.T
-                    nearest = np.argpartition(nearness, -index.described, axis=1)[:, -index.described :]
-                    order = np.argsort(-np.take_along_axis(nearness, nearest, axis=1), axis=1)
-                    ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                    yield part.append_column("pivots", to_lists(ordered))
-
-    return nodes.mapInArrow(describe, f"{nodes.schema.toDDL()}, pivots array<int>")
-
-
-def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many pivots each description on the left has in common with each on the right. Negative ones are blanks."""
-    by_pivot = np.argsort(right, axis=None)
-    row, place = np.nonzero(left >= 0)
-    first, end = (np.searchsorted(right.ravel()[by_pivot], left[row, place], side) for side in ("left", "right"))
-    entry, step = expand(end - first)
-    column = by_pivot[first[entry] + step] // right.shape[1]
-    return np.bincount(row[entry] * len(right) + column, minlength=len(left) * len(right)).reshape(len(left), -1)
-
-
-def _search_lists(described: DataFrame, min_cosine: float, index: PivotIndex, block_rows: int) -> DataFrame:
-    """Per tile of a list and linked ``node``: the rows it ``links`` with there, and the smallest ``other`` it reaches.
-
-    A pair that is on several lists is counted on that of its lowest pivot.
-    """
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed)))
-    postings = postings.withColumn("group", F.shiftleft(F.size("vector").cast("long"), 32) + F.col("pivot"))
-    lengths = postings.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-
-    def search(batch: pa.RecordBatch, tiles: list[tuple[slice, slice]]) -> Iterator[pa.RecordBatch]:
-        node, copies, pivot = (np.asarray(batch[name]) for name in ("node", "copies", "pivot"))
-        pivots = to_matrix(batch["pivots"], np.int32)
-        lower_lists = np.where(pivots[:, : index.listed] < pivot[:, None], pivots[:, : index.listed], -1)
-        further = np.where(pivots == pivot[:, None], -1, pivots)
+                pivots = Pivots(*fitted.value[width])
+                settings = {"width": width, "listed": pivots.listed, "shared": pivots.shared}
+                for part in in_slices(batch.filter(widths == width), width):
+                    nearest = to_lists(pivots.describe(unit_length(_rescaled(part["vector"]))))
+                    constants = {name: np.full(part.num_rows, value) for name, value in settings.items()}
+                    yield pa.record_batch({"node": part["node"], "pivots": nearest, **constants})
+
+    schema = "node long, pivots array<int>, width long, listed long, shared long"
+    return nodes.select("node", "vector").mapInArrow(describe, schema)
+
+
+def _candidates(batch: pa.RecordBatch, rows: slice, columns: slice) -> np.ndarray:
+    """Which pairs of a tile share enough pivots. A pair on several lists belongs to that of its lowest pivot."""
+    pivot, listed, shared = (batch[name][rows.start].as_py() for name in ("pivot", "listed", "shared"))
+    sides = [to_matrix(batch["pivots"][side], np.int32) for side in (rows, columns)]
+    lower_lists = (np.where(side[:, :listed] < pivot, side[:, :listed], -1) for side in sides)
+    found = (shared_pivots(*sides) >= shared) & (shared_pivots(*lower_lists) == 0)
+    return np.triu(found, 1) if rows == columns else found
+
+
+def _cosines(left: np.ndarray, right: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The cosines of the given pairs. Where they are most of all pairs, one matrix product gives them."""
+    if 2 * len(row) > len(left) * len(right):
+        products = (left @ right.T)[row, column]
+    else:
+        parts = np.array_split(np.arange(len(row)), 1 + 16 * len(row) * left.shape[1] // MATRIX_CELLS)
+        products = np.concatenate([np.einsum("ij,ij->i", left[row[part]], right[column[part]]) for part in parts])
+    return products / (np.linalg.norm(left, axis=1)[row] * np.linalg.norm(right, axis=1)[column])
+
+
+def _search_lists(described: DataFrame, nodes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Per tile of a list and linked ``node``: the rows it ``links`` with there, and the least ``other`` it reaches."""
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, F.col("listed").cast("int"))))
+    postings = postings.withColumn("group", F.shiftleft("width", 32) + F.col("pivot")).drop("width")
+
+    def screen(batch: pa.RecordBatch, tiles: list[tuple[slice, slice]]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(batch.num_rows, bool)
         for rows, columns in tiles:
-            candidates = _shared_pivots(further[rows], further[columns]) >= index.shared - 1
-            candidates &= _shared_pivots(lower_lists[rows], lower_lists[columns]) == 0
-            row, column = np.nonzero(np.triu(candidates, 1) if rows == columns else candidates)
+            found = _candidates(batch, rows, columns)
+            wanted[rows] |= found.any(axis=1)
+            wanted[columns] |= found.any(axis=0)
+        yield batch.select(posted).filter(wanted)
 
+    def verify(batch: pa.RecordBatch, tiles: list[tuple[slice, slice]]) -> Iterator[pa.RecordBatch]:
+        node, copies = np.asarray(batch["node"]), np.asarray(batch["copies"])
+        for rows, columns in tiles:
+            row, column = np.nonzero(_candidates(batch, rows, columns))
             left, right = _rescaled(batch["vector"][rows]), _rescaled(batch["vector"][columns])
-            norms = np.linalg.norm(left, axis=1)[row] * np.linalg.norm(right, axis=1)[column]
-            linked = (left @ right.T)[row, column] / norms >= min_cosine
-            if linked.any():
+            if (linked := _cosines(left, right, row, column) >= min_cosine).any():
                 own, other = row[linked] + rows.start, column[linked] + columns.start
-                nodes, roots = spanning_stars(node[own], node[other])
-                ends = np.searchsorted(nodes, node[np.concatenate([own, other])])
-                links = np.bincount(ends, copies[np.concatenate([other, own])]).astype(np.int64)
-                yield pa.record_batch({"node": nodes, "other": roots, "links": links})
-
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    return map_tiles(lookup(postings, lengths, "group"), block, F.col("blocks"), search, f"{LINKS}, links long")
+                ends, roots = spanning_stars(node[own], node[other])
+                places = np.searchsorted(ends, node[np.concatenate([own, other])])
+                links = np.bincount(places, copies[np.concatenate([other, own])]).astype(np.int64)
+                yield pa.record_batch({"node": ends, "other": roots, "links": links})
+
+    posted, block, blocks = postings.columns, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")
+    lengths = checkpoint(postings.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    schema = postings.schema.toNullable().toDDL()
+    suspects = map_tiles(lookup(postings, lengths, "group"), block, blocks, screen, schema)
+    suspects = suspects.repartition("node").distinct()
+    loaded = lookup(suspects.join(nodes.select("node", "copies", "vector").hint("merge"), "node"), lengths, "group")
+    return map_tiles(loaded, block, blocks, verify, f"{LINKS}, links long")
