@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.llm.batches import text_batches
+from nextpick.llm.batches import group_starts, text_batches, whole_groups
 from nextpick.llm.components import LINKS, connected_components, with_component_ids, with_roots
 from nextpick.llm.documents import KEY, KEY_SCHEMA, doc_id, key_columns, text, with_decisions
 from nextpick.llm.shingles import ShingleSets, similarity_sketches
@@ -31,6 +31,8 @@ from nextpick.runtime import checkpoint
 # The chance that the sketches of a pair at the threshold agree in too few bins for it to be verified.
 SCREENING_RISK = 1e-6
 
+_FAMILY_BLOCK = ("other", "block")
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -111,7 +113,7 @@ def _grouped(docs: DataFrame, resemblance: Resemblance, block_rows: int) -> Data
     members = _bucket_members(nodes, resemblance)
     sets = _shingle_sets(texts, nodes.select(*KEY, "node").join(members.select("node").distinct(), "node"), resemblance)
     with_leaders = members.select("node", F.col("leader").alias("other")).where(F.col("node") != F.col("other"))
-    components = connected_components(_verify(with_leaders.distinct(), sets, resemblance))
+    components = connected_components(_verify(with_leaders.distinct(), sets, resemblance, block_rows))
 
     further = _link_strays(with_roots(members.drop("leader"), components), nodes, sets, resemblance, block_rows)
     if not further.isEmpty():
@@ -162,16 +164,31 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, resemblance: Resemblance)
     return checkpoint(chosen.mapInArrow(shingle, "node long, shingles binary"))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The ``pairs`` whose whole sets overlap enough."""
+def _verify(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
+    """The ``pairs`` of a ``node`` and its leader, ``other``, whose whole sets overlap enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = map(resemblance.links, _unpack_sets(batch["shingles"]), _unpack_sets(batch["other_shingles"]))
-            yield batch.select(["node", "other"]).filter(list(linked))
+        for batch in whole_groups(batches, _FAMILY_BLOCK):
+            leads, shingles = group_starts(batch, _FAMILY_BLOCK), _unpack_sets(batch["shingles"])
+            leaders = np.flatnonzero(leads)[np.cumsum(leads) - 1].tolist()
+            linked = [row != own and resemblance.links(shingles[row], shingles[own]) for row, own in enumerate(leaders)]
+            yield batch.select(["node", "other"]).filter(linked)
+
+    return checkpoint(_family_blocks(checkpoint(pairs), sets, block_rows).mapInArrow(confirm, LINKS))
+
 
-    loaded = pairs.join(sets.toDF("other", "other_shingles"), "other").join(sets, "node")
-    return checkpoint(loaded.mapInArrow(confirm, LINKS))
+def _family_blocks(pairs: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
+    """Each leader's members with their sets, in blocks that are dealt out on their own and begin with the leader.
+
+    So a leader's set travels once per block, and a family of any size is the work of many tasks.
+    """
+    sizes = checkpoint(pairs.groupBy("other").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).alias("block")
+    members = lookup(pairs, sizes.where(F.col("blocks") > 1), "other").select("node", "other", block)
+    leaders = sizes.select(F.col("other").alias("node"), "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.union(leaders).join(sets, "node").repartition(tasks, *_FAMILY_BLOCK)
+    return dealt.sortWithinPartitions(*_FAMILY_BLOCK, F.col("node") != F.col("other"))
 
 
 def _unpack_sets(column: pa.Array) -> list[np.ndarray]:

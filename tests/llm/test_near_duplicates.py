@@ -8,10 +8,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from nextpick.llm import tiles
+from nextpick.llm import near_duplicates, tiles, vector_duplicates
 from nextpick.llm.components import connected_components
 from nextpick.llm.near_duplicates import Resemblance, drop_near_duplicates, group_near_duplicates
+from nextpick.llm.pivots import shared_pivots
 from nextpick.llm.shingles import ShingleSets, similarity_sketches
 from nextpick.llm.vector_duplicates import group_similar_vectors
 from tests.helpers import bag, frame
@@ -69,6 +71,21 @@ def test_buckets_of_many_blocks_lose_no_link(spark_without_broadcasts):
     assert bag(result) == bag(compared_texts(rows))
 
 
+def test_a_large_family_is_verified_by_many_tasks(spark, monkeypatch):
+    words, deal, loads = invent_words(random.Random(4), 200), near_duplicates._family_blocks, []
+    rows = [(own, " ".join([*words, f"end{own}"])) for own in range(3000)]
+
+    def measured(*arguments):
+        dealt = deal(*arguments)
+        loads.extend(row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    monkeypatch.setattr(near_duplicates, "_family_blocks", measured)
+    result = group_near_duplicates(documents(spark, rows), block_rows=32)
+    assert bag(result) == bag([(own, 197, 0, own == 0) for own in range(3000)])
+    assert len(loads) == 8 and max(loads) < sum(loads) / 4
+
+
 def test_awkward_texts_are_grouped(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     assert bag(group_near_duplicates(docs)) == bag(compared_texts(awkward_rows()))
@@ -140,6 +157,34 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert len(found) >= 0.98 * len(linked)
 
 
+@pytest.mark.parametrize(("mean_cosine", "topics"), [(0.5, 1), (0.7, 1), (0.7, 3)])
+def test_vectors_that_share_a_direction_are_pruned_and_still_found(spark, monkeypatch, mean_cosine, topics):
+    generator, vectors, near = np.random.default_rng(3), [], (0.9001 - mean_cosine) / (1 - mean_cosine)
+    for pair in range(2000):
+        along, across = np.linalg.qr(generator.standard_normal((125, 2)))[0].T
+        for own in (along, near * along + np.sqrt(1 - near**2) * across):
+            vectors.append(np.append(np.sqrt(mean_cosine) * np.eye(3)[pair % topics], np.sqrt(1 - mean_cosine) * own))
+    rows = list(enumerate(map(list, vectors)))
+    cosines, computed = vector_duplicates._cosines, spark.sparkContext.accumulator(0)
+
+    def counted(left, right, row, column):
+        computed.add(len(row))
+        return cosines(left, right, row, column)
+
+    monkeypatch.setattr(vector_duplicates, "_cosines", counted)
+    found = {row.vec_id for row in group_similar_vectors(frame(spark, rows, EMBEDDINGS)).collect() if row.n_links}
+    assert all(links == 1 for _, links, *_ in compared_vectors(rows))
+    assert len(found) >= 0.95 * len(rows) and computed.value < len(rows) * (len(rows) - 1) / 2 / 5
+
+
+def test_shared_pivots_are_counted_alike_whether_common_or_rare():
+    generator, chances = np.random.default_rng(4), 1 / np.arange(1, 301)
+    drawn = np.array([generator.choice(300, 9, False, chances / chances.sum()) for _ in range(110)])
+    left, right = drawn[:40], drawn[40:]
+    left[::3, 2:4] = right[::4, :2] = -1
+    assert shared_pivots(left, right).tolist() == [[len({*one} & {*other} - {-1}) for other in right] for one in left]
+
+
 def test_awkward_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 1e37]), (21, [1e-40, 0.0]), (22, [1.0, 0.0, 0.0])]
