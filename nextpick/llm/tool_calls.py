@@ -1,15 +1,14 @@
 """Turning chat logs with tool calls into checked, ordered events in canonical JSON.
 
 A conversation's events form a graph: turns follow each other, a result follows its call, and a call follows the
-results that its arguments refer to. Earlier turns are in order already, so only the calls of one message need
-sorting, and a join moves each result to its call. No step gathers a conversation, which may be of any length.
+results that its arguments refer to. Earlier turns are in order already, so only the calls of one turn need sorting,
+across all its messages, and a join moves each result to its call. No step gathers a conversation or a turn, which may
+be of any length, and the texts are joined only to the finished events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
+from collections.abc import Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from nextpick.llm import json_values
+from nextpick.llm.dependencies import SLICE_EDGES, dependency_depths
+from nextpick.llm.documents import join_once
+from nextpick.operators.joins import lookup
+from nextpick.operators.ordering import number_rows
 from nextpick.runtime import checkpoint
 
 MESSAGE_TYPES = {
@@ -32,22 +35,28 @@ MESSAGE_TYPES = {
 _CHECKED_CALLS = (
     "array<struct<call_id: string, name: string, arguments: string, problems: array<string>, needs: array<string>>>"
 )
-_LAST_TURN = (1 << 63) - 1
 
+# The depths that put a turn's messages before its calls, and its cyclic calls and unlinked results after them.
+_LAST_TURN = _STRAY_DEPTH = (1 << 63) - 1
+_MESSAGE_DEPTH, _CYCLE_DEPTH = -1, _STRAY_DEPTH - 1
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Mapping[str, Any]], slice_edges: int = SLICE_EDGES
+) -> DataFrame:
     """One row per message, call and result, from the columns of ``MESSAGE_TYPES``.
 
     ``tools`` maps each name to the JSON Schema of its arguments. A message of the role 'tool' is the result of the
     call ``tool_call_id``. An argument ``{"$result": id}`` refers to the result of another call.
 
     Returns ``conv_id``, ``turn``, ``step``, ``kind``, ``call_id``, ``source_turn``, ``problems``, ``valid`` and
-    ``json``. Sorting by the first three gives a topological order. A message has step 0 and is followed by its
-    calls, each with its result, wherever in the log that came. Nothing is dropped: ``problems`` names schema
-    violations, and unknown_tool, malformed_arguments, missing_id, duplicate_id, missing_result, circular_reference,
+    ``json``. The first three are unique and give a topological order. A turn's steps count from 0: its messages, then
+    their calls by the length of their chain of references, each with its result wherever in the log that came, and
+    last the results that belong to no call. Nothing is dropped: ``problems`` names schema violations, and
+    unknown_tool, malformed_arguments, missing_id, duplicate_id, missing_result, circular_reference,
     unresolved_reference, orphan_result, duplicate_result, result_before_call and missing_role.
 
-    Of calls or results with the same id in a conversation, the earliest is linked; a hash breaks ties of turns.
+    Of calls or results with the same id in a conversation, the earliest is linked; a hash orders tied messages.
     Equal rows are one message. A null conversation is one like any other, a null turn comes last, null arguments are
     an empty object, and a null text is JSON's null. Texts are kept whole. Other columns are ignored, and no rows
     give no rows.
@@ -56,33 +65,31 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
         json_values.require_supported(schema)
     typed = messages.select(*(F.col(name).cast(kind) for name, kind in MESSAGE_TYPES.items()))
     identified = typed.withColumn("message", F.xxhash64(F.to_json(F.struct("*"))))
-    distinct = checkpoint(identified.dropDuplicates(["conv_id", "turn", "message"]))
+    outlines = checkpoint(_outlines(identified, tools))
 
     is_result = F.col("role").eqNullSafe("tool")
-    said = distinct.where(~is_result).withColumns({"step": F.lit(0), "call_id": F.lit(None).cast("string")})
-    results = _placed(distinct.where(is_result).withColumns({"step": F.lit(0), "call_id": F.col("tool_call_id")}))
-    calls = checkpoint(_placed(_checked_calls(distinct, tools)))
-    links = checkpoint(_links(calls, results))
+    numbered = outlines.select("conv_id", "turn", "message", F.posexplode("calls").alias("number", "call"))
+    calls = _placed(numbered.select("conv_id", "turn", "message", "number", "call.*"))
+    whole = _placed(outlines.withColumns({"number": F.lit(-1), "call_id": F.when(is_result, F.col("tool_call_id"))}))
+    links = checkpoint(_links(calls, whole.where(is_result)))
 
-    problems = _problems(missing_role=F.col("role").isNull())
-    events = _events(said, "message", problems, content=F.col("text"), role=F.col("role"))
-    return events.unionByName(_call_events(calls, links)).unionByName(_result_events(results, links))
+    said = _event("message", F.lit(_MESSAGE_DEPTH), _problems(missing_role=F.col("role").isNull()), _source())
+    strays = _stray_events(whole.where(is_result), links)
+    events = whole.where(~is_result).select(said).union(_call_events(calls, links, slice_edges)).union(strays)
+    return _written(_with_steps(events.toDF("event").select("event.*")), identified)
 
 
-def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """One row per call, with its ``step``. The even steps are left for the results."""
+def _outlines(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """The distinct messages without their texts, with their checked ``calls`` and whether their row is ``repeated``."""
     arrow_type = to_arrow_type(DataType.fromDDL(_CHECKED_CALLS))
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["tool_calls"].to_pylist()
-            checked = [_in_dependency_order([_check_call(call or {}, tools) for call in own]) for own in lists]
-            yield batch.drop_columns("tool_calls").append_column("calls", pa.array(checked, arrow_type))
+    def check(lists: pa.Array) -> pa.Array:
+        checked = [[_check_call(call or {}, tools) for call in own or ()] for own in lists.to_pylist()]
+        return pa.array(checked, arrow_type)
 
-    calling = messages.where(F.size("tool_calls") > 0).select("conv_id", "turn", "message", "tool_calls")
-    checked = calling.mapInArrow(check, f"conv_id long, turn long, message long, calls {_CHECKED_CALLS}")
-    calls = checked.select("conv_id", "turn", "message", F.posexplode("calls").alias("number", "call"))
-    return calls.select("conv_id", "turn", "message", (2 * F.col("number") + 1).alias("step"), "call.*")
+    narrow = messages.drop("text")
+    distinct = narrow.groupBy(narrow.columns).agg((F.count("*") > 1).alias("repeated"))
+    return distinct.withColumn("calls", F.arrow_udf(check, _CHECKED_CALLS)("tool_calls")).drop("tool_calls")
 
 
 def _check_call(call: dict[str, str | None], tools: Mapping[str, Mapping[str, Any]]) -> dict[str, Any]:
@@ -105,102 +112,140 @@ def _check_call(call: dict[str, str | None], tools: Mapping[str, Mapping[str, An
     }
 
 
-def _in_dependency_order(calls: list[dict[str, Any]]) -> list[dict[str, Any]]:
-    """A message's calls, by the length of their chain of references and then as given. Cycles go last."""
-    numbers = {call["call_id"]: number for number, call in reversed(list(enumerate(calls)))}
-    graph = TopologicalSorter()
-    for number, call in enumerate(calls):
-        graph.add(number, *(numbers[needed] for needed in call["needs"] if needed in numbers))
-    with suppress(CycleError):
-        graph.prepare()
-    order = []
-    while ready := sorted(graph.get_ready()):
-        order += ready
-        graph.done(*ready)
-    for number in sorted(set(range(len(calls))) - set(order)):
-        calls[number]["problems"].append("circular_reference")
-        order.append(number)
-    return [calls[number] for number in order]
-
-
 def _identifier(call_id: Column) -> Column:
     """The join key of a call. As a struct, it also matches within the null conversation."""
     return F.struct("conv_id", call_id.alias("call_id"))
 
 
 def _placed(events: DataFrame) -> DataFrame:
-    place = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), "step", "message")
+    place = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), "message", "number")
     return events.withColumns({"place": place, "identifier": _identifier(F.col("call_id"))})
 
 
+def _node(place: str) -> Column:
+    """A number for a place, or for a turn, within the row's conversation."""
+    return F.xxhash64("conv_id", F.col("conv_id").isNull(), place)
+
+
+def _source() -> Column:
+    """What finds the row that holds an event's text."""
+    return F.struct("turn", "message", "repeated")
+
+
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """For each identifier, its ``first_call`` and the place of its ``first_result``, either of which may be null.
+    """For each identifier, its ``first_call`` and its ``first_result``, either of which may be null.
 
     Both sides are aggregated first, so the hash join meets every key once, however often a log repeats an id.
     """
-    named = F.col("call_id").isNotNull()
-    first_call = F.min(F.struct("place", "turn", "name")).alias("first_call")
-    called = calls.where(named).groupBy("identifier").agg(first_call)
-    answered = results.where(named).groupBy("identifier").agg(F.min("place").alias("first_result"))
+    called, answered = (side.where(F.col("call_id").isNotNull()).groupBy("identifier") for side in (calls, results))
+    called = called.agg(F.min(F.struct("place", "name")).alias("first_call"))
+    answered = answered.agg(F.min(F.struct("place", _source().alias("source"))).alias("first_result"))
     return called.join(answered.hint("shuffle_hash"), "identifier", "full")
 
 
-def _call_events(calls: DataFrame, links: DataFrame) -> DataFrame:
-    own = F.struct("conv_id", "place").alias("own")
+def _references(calls: DataFrame, links: DataFrame, slice_edges: int) -> DataFrame:
+    """For each call ``node`` that refers to results: its ``depth`` in its turn, and whether any is ``unresolved``."""
     needs = calls.select("conv_id", "place", F.explode("needs").alias("needed"))
     needs = needs.withColumn("identifier", _identifier(F.col("needed"))).join(links, "identifier", "left")
-    met = (F.col("first_call.place") < F.col("place")) & F.col("first_result").isNotNull()
-    unresolved = needs.where(~met.eqNullSafe(True)).select(own, F.lit(True).alias("unresolved")).distinct()
-
-    linked = calls.join(links, "identifier", "left").withColumn("own", own).join(unresolved, "own", "left")
-    first = F.col("first_call.place") == F.col("place")
+    own, other = F.col("place"), F.col("first_call.place")
+    edges = needs.select(
+        _node("place.turn").alias("graph"),
+        _node("place").alias("node"),
+        F.when(other["turn"] == own["turn"], _node("first_call.place")).alias("needed"),
+        (other.isNull() | F.col("first_result").isNull() | (other["turn"] > own["turn"])).alias("lacking"),
+        (other >= own).alias("ahead"),
+    )
+    edges = checkpoint(edges)
+    depths = dependency_depths(edges.select("graph", "node", "needed").dropna(), slice_edges)
+    summary = edges.groupBy("node").agg(*(F.bool_or(name).alias(name) for name in ("lacking", "ahead")))
+    joined = summary.join(depths.withColumn("depth", F.coalesce("depth", F.lit(_CYCLE_DEPTH))), "node", "left")
+    # Calls that wait for a cycle stay in the order of the log.
+    unresolved = F.col("lacking") | (F.col("ahead") & (F.col("depth") == _CYCLE_DEPTH))
+    return joined.select("node", "depth", unresolved.alias("unresolved"))
+
+
+def _call_events(calls: DataFrame, links: DataFrame, slice_edges: int) -> DataFrame:
+    """Every call, and the result that is linked to it."""
+    referring = lookup(calls.withColumn("node", _node("place")), _references(calls, links, slice_edges), "node")
+    first, result, depth = F.col("first_call.place") == F.col("place"), F.col("first_result"), F.col("depth")
     problems = _problems(
+        circular_reference=depth == _CYCLE_DEPTH,
         missing_id=F.col("call_id").isNull(),
         duplicate_id=~first,
-        missing_result=first & F.col("first_result").isNull(),
+        missing_result=first & result.isNull(),
         unresolved_reference=F.col("unresolved"),
     )
-    fields = {"arguments": F.col("arguments"), "id": F.col("call_id"), "name": F.col("name")}
-    return _events(linked, "call", F.concat("problems", problems), **fields)
+    early = _problems(result_before_call=result["place"]["turn"] < F.col("place.turn"))
+    call = _event("call", depth, F.concat("problems", problems), name=F.col("name"), arguments=F.col("arguments"))
+    answer = F.when(first & result.isNotNull(), _event("result", depth, early, result["source"], F.col("name")))
+    linked = referring.fillna(0, "depth").join(links, "identifier", "left")
+    return linked.select(F.explode(F.array_compact(F.array(call, answer))))
 
 
-def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
-    orphan, first = F.col("first_call").isNull(), F.col("first_result") == F.col("place")
+def _stray_events(results: DataFrame, links: DataFrame) -> DataFrame:
+    """The results that are linked to no call. They stay in their own turn."""
+    orphan, repeat = F.col("first_call").isNull(), F.col("first_result.place") != F.col("place")
     problems = _problems(
         orphan_result=orphan,
-        duplicate_result=~first,
+        duplicate_result=repeat,
         result_before_call=F.col("place.turn") < F.col("first_call.place.turn"),
     )
-    moved = {
-        "source_turn": F.col("turn"),
-        "turn": F.when(first & ~orphan, F.col("first_call.turn")).otherwise(F.col("turn")),
-        "step": F.when(first & ~orphan, F.col("first_call.place.step") + 1).otherwise(F.col("step")),
-    }
-    linked = results.join(links, "identifier", "left").withColumns(moved)
-    fields = {"content": F.col("text"), "id": F.col("call_id"), "name": F.col("first_call.name")}
-    return _events(linked, "result", problems, **fields)
+    strays = results.join(links, "identifier", "left").where(orphan | repeat)
+    return strays.select(_event("result", F.lit(_STRAY_DEPTH), problems, _source(), F.col("first_call.name")))
 
 
 def _problems(**found: Column) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in found.items())))
 
 
-def _events(
-    rows: DataFrame, kind: str, problems: Column, arguments: Column | None = None, **fields: Column
-) -> DataFrame:
-    """The result's columns. ``arguments`` are JSON already, and their key sorts before all others."""
-    members = (value.alias(name) for name, value in sorted((fields | {"type": F.lit(kind)}).items()))
-    written = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    if arguments is not None:
-        written = F.concat(F.lit('{"arguments":'), arguments, F.lit(","), F.substr(written, F.lit(2)))
-    return rows.select(
+def _event(
+    kind: str,
+    depth: Column,
+    problems: Column,
+    source: Column | None = None,
+    name: Column | None = None,
+    arguments: Column | None = None,
+) -> Column:
+    """An event in the turn of the row that it is made from."""
+    fields = {"kind": kind, "problems": problems, "source": source, "name": name, "arguments": arguments}
+    order = depth.cast("long").alias("depth"), "place.message", "place.number"
+    return F.struct("conv_id", "turn", *order, "call_id", *(F.lit(value).alias(own) for own, value in fields.items()))
+
+
+def _with_steps(events: DataFrame) -> DataFrame:
+    """Number the events of each turn. A call sorts before its result by their ``kind``."""
+    order = ["conv_id", "turn", "depth", "message", "number", "kind"]
+    numbered = number_rows(events, order, "position").withColumn("at_turn", F.struct("conv_id", "turn"))
+    turns = numbered.groupBy("at_turn").agg(F.min("position").alias("first"), F.count("*").alias("events"))
+    step = F.coalesce(F.col("position") - F.col("first"), F.lit(0))
+    stepped = lookup(numbered, turns.where(F.col("events") > 1).drop("events"), "at_turn").withColumn("step", step)
+    return stepped.drop("at_turn", "position", "first", *order[2:-1])
+
+
+def _written(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """The result's columns, with the texts of the ``messages``. A call's ``arguments`` are JSON already."""
+
+    def members(**fields: str) -> Column:
+        named = (F.col(column).alias(name) for name, column in sorted((fields | {"type": "kind"}).items()))
+        return F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+
+    kind, found = F.col("kind"), {"row": F.struct("conv_id", "source.message"), "repeated": F.col("source.repeated")}
+    texts = messages.select(F.struct("conv_id", "message").alias("row"), "role", "text")
+    spoken = join_once(texts, events.where(kind != "call").withColumns(found), "row")
+    others = F.substr(members(id="call_id", name="name"), F.lit(2))
+    written = (
+        F.when(kind == "call", F.concat(F.lit('{"arguments":'), "arguments", F.lit(","), others))
+        .when(kind == "result", members(content="text", id="call_id", name="name"))
+        .otherwise(members(content="text", role="role"))
+    )
+    return spoken.unionByName(events.where(kind == "call"), allowMissingColumns=True).select(
         "conv_id",
         "turn",
-        F.col("step").cast("long"),
-        F.lit(kind).alias("kind"),
+        "step",
+        "kind",
         "call_id",
-        F.col("source_turn" if "source_turn" in rows.columns else "turn").alias("source_turn"),
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
+        F.when(kind == "call", F.col("turn")).otherwise(F.col("source.turn")).alias("source_turn"),
+        "problems",
+        (F.size("problems") == 0).alias("valid"),
         written.alias("json"),
     )

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from nextpick.llm import json_values
 from nextpick.llm.tool_calls import MESSAGE_TYPES, link_tool_calls
@@ -27,9 +30,9 @@ def uses(call_id, needed):
     return call_id, "add", json.dumps({"x": {"$result": needed}})
 
 
-def linked(spark, rows):
+def linked(spark, rows, **options):
     messages = with_clashing_columns(frame(spark, rows, MESSAGES)).repartition(3)
-    return link_tool_calls(messages, TOOLS).orderBy("conv_id", "turn", "step").collect()
+    return link_tool_calls(messages, TOOLS, **options).orderBy("conv_id", "turn", "step").collect()
 
 
 def test_calls_follow_what_they_use_and_results_follow_their_calls(either_spark):
@@ -54,6 +57,78 @@ def test_calls_follow_what_they_use_and_results_follow_their_calls(either_spark)
     ]
 
 
+def linked_plainly(conv_id, log):
+    """The events of one conversation, whose rows are in order."""
+    listed = ((row.turn, call) for row in log for call in row.tool_calls or ())
+    calls = [(turn, call.id, json_values.references(json.loads(call.arguments))) for turn, call in listed]
+    results = [(row.turn, row.tool_call_id) for row in log if row.role == "tool"]
+    first_call, first_result = ({own[1]: at for at, own in reversed([*enumerate(side)])} for side in (calls, results))
+
+    depths = {}
+    for _ in calls:
+        for at, (turn, _, needs) in enumerate(calls):
+            waits = [first_call[own] for own in needs if own in first_call and calls[first_call[own]][0] == turn]
+            if all(own in depths for own in waits):
+                depths[at] = max((depths[own] + 1 for own in waits), default=0)
+
+    turns, made = defaultdict(list), set()
+    for row in (row for row in log if row.role != "tool"):
+        turns[row.turn].append(("message", None, row.turn, True))
+    for at in sorted(range(len(calls)), key=lambda at: (calls[at][0], depths.get(at, len(calls)))):
+        turn, call_id, needs = calls[at]
+        answered = first_call[call_id] == at and call_id in first_result
+        turns[turn].append(("call", call_id, turn, answered and at in depths and needs <= made))
+        if answered:
+            made.add(call_id)
+            turns[turn].append(("result", call_id, source := results[first_result[call_id]][0], source >= turn))
+    for at, (turn, call_id) in enumerate(results):
+        if call_id not in first_call or first_result[call_id] != at:
+            turns[turn].append(("result", call_id, turn, False))
+    return [(conv_id, turn, step, *event) for turn in sorted(turns) for step, event in enumerate(turns[turn])]
+
+
+def random_log(generator, conv_id, ids, turns):
+    for _ in range(ids // 2):
+        calls = []
+        for own in generator.sample(range(ids), generator.randint(0, 3)):
+            needed = [generator.randrange(max(own, 1) if generator.random() < 0.9 else ids) for _ in range(own % 3)]
+            calls.append((f"c{own}", "now", json.dumps({"of": [{"$result": f"c{other}"} for other in needed]})))
+        yield says(generator.randrange(turns), *calls, conv_id=conv_id, text=str(generator.random()))
+    for own in generator.choices(range(ids), k=3 * ids):
+        yield answers(generator.randrange(turns + 2), f"c{own}", conv_id)
+
+
+@pytest.mark.parametrize("slice_edges", [1000, 10])
+def test_random_logs_with_tied_turns_match_a_plain_linker(spark, spark_without_broadcasts, slice_edges):
+    generator = random.Random(slice_edges)
+    rows = [row for conv_id in range(60) for row in random_log(generator, conv_id, 10, 2)]
+    rows += random_log(generator, 60, 200, 1)
+    hashed = frame(spark, rows, MESSAGES).distinct().withColumn("luck", F.xxhash64(F.to_json(F.struct("*"))))
+    logs = defaultdict(list)
+    for row in hashed.orderBy("conv_id", "turn", "luck").collect():
+        logs[row.conv_id].append(row)
+
+    events = linked(spark if slice_edges > 10 else spark_without_broadcasts, rows, slice_edges=slice_edges)
+    expected = [event for log in logs.items() for event in linked_plainly(*log)]
+    assert [(*event[:6], event.valid) for event in events] == expected
+    arrived = set()
+    for event in events:
+        needs = {(event.conv_id, own) for own in json_values.references(json.loads(event.json))}
+        assert needs <= arrived or not event.valid
+        arrived |= {(event.conv_id, event.call_id)} if event.kind == "result" else set()
+
+
+def test_calls_of_tied_messages_are_ordered_together(spark):
+    def log(conv_id):
+        calls = [says(1, call, conv_id=conv_id) for call in (uses("b", "a"), ("a", "now", "{}"))]
+        return [*calls, answers(2, "a", conv_id), answers(2, "b", conv_id)]
+
+    events = linked(spark, [row for conv_id in range(6) for row in log(conv_id)])
+    order = [("message", None)] * 2 + [(kind, call_id) for call_id in "ab" for kind in ("call", "result")]
+    assert [(event.step, (event.kind, event.call_id)) for event in events] == list(enumerate(order)) * 6
+    assert all(event.valid for event in events)
+
+
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     calls = [("type", "add", '{"x": true}'), ("torn", "add", '{"x'), ("other", "sub", "{}"), (None, "now", None)]
     calls += [uses("hen", "egg"), uses("egg", "hen"), uses("ahead", "later"), uses("away", "elsewhere")]
@@ -87,10 +162,14 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     rows = [call, call, answers(None, "a", None, "x" * 500_000), answers(None, "a", None, ""), (None,) * 6]
     events = linked(spark, rows)
     assert sorted(map(repr, events)) == sorted(map(repr, linked(spark, rows[::-1])))
-    assert bag([(event.kind, event.step, *event.problems) for event in events]) == bag(
-        [("message", 0, "missing_role")] * 2
-        + [("call", 1), ("result", 2), ("result", 0, "duplicate_result"), ("call", 3, "unknown_tool", "missing_id")]
-    )
+    assert [(event.kind, event.step, *event.problems) for event in events] == [
+        ("message", 0, "missing_role"),
+        ("message", 1, "missing_role"),
+        ("call", 2),
+        ("result", 3),
+        ("call", 4, "unknown_tool", "missing_id"),
+        ("result", 5, "duplicate_result"),
+    ]
     assert {json.loads(event.json).get("content") for event in events} == {None, "", "x" * 500_000}
 
 
