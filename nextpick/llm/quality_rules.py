@@ -27,26 +27,38 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
 # The ratio of a bucket's ends, and what is added to a value so that zero has a bucket too.
-BUCKET_GROWTH = 1.02
+BUCKET_GROWTH = 1.005
 ZERO_SHIFT = 0.001
 
+# The share of a group that lies beyond each of the two quantiles from which its fences are measured.
+TAIL = 0.15
 FENCE_WIDTH = 3.0
 MIN_GROUP_DOCUMENTS = 50
 
 
 class Signal(NamedTuple):
-    """How a signal is fenced. A group's spread counts as ``least_spread`` if its quartiles are closer than that."""
+    """A document's ``count`` divided by its ``total``. One more occurrence would add ``step`` to the count."""
 
-    least_spread: float
+    count: str
+    total: str
+    step: int = 1
     two_sided: bool = False
 
+    def value(self) -> Column:
+        """The signal; null for a text without words."""
+        return F.try_divide(self.count, self.total)
+
+    def resolution(self) -> Column:
+        """How much one occurrence changes the signal of a document."""
+        return F.try_divide(F.lit(self.step), self.total)
+
 
 SIGNALS = {
-    "mean_word_length": Signal(0.8, two_sided=True),
-    "symbols_per_word": Signal(0.04),
-    "uppercase_share": Signal(0.08),
-    "duplicate_line_share": Signal(0.1),
-    "repeated_word_share": Signal(0.08),
+    "mean_word_length": Signal("word_chars", "n_words", two_sided=True),
+    "symbols_per_word": Signal("n_symbols", "n_words"),
+    "uppercase_share": Signal("n_uppercase", "word_chars"),
+    "duplicate_line_share": Signal("n_dup_lines", "n_lines"),
+    "repeated_word_share": Signal("n_repeat_words", "n_words", step=2 * REPEAT_WINDOW),
 }
 
 
@@ -81,16 +93,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.size(lines).cast("long").alias("n_lines"),
     )
     n_words = F.col("n_words")
-    return counted.withColumns(
-        {
-            "base_failed": (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words),
-            "mean_word_length": F.try_divide("word_chars", n_words),
-            "symbols_per_word": F.try_divide("n_symbols", n_words),
-            "uppercase_share": F.try_divide("n_uppercase", "word_chars"),
-            "duplicate_line_share": F.try_divide("n_dup_lines", "n_lines"),
-            "repeated_word_share": F.try_divide("n_repeat_words", n_words),
-        }
-    )
+    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+    return counted.withColumns({"base_failed": failed} | {name: signal.value() for name, signal in SIGNALS.items()})
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -114,8 +118,14 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def sketch_signals(measured: DataFrame, signals: Mapping[str, Signal] = SIGNALS) -> DataFrame:
-    """``(lang, source, signal, bucket, documents)``. The union of two corpora's sketches is the sketch of both."""
-    values = measured.unpivot(["lang", "source"], list(signals), "signal", "value").where(F.col("value").isNotNull())
+    """``(lang, source, signal, bucket, documents)``, for every signal and for its resolution.
+
+    The union of two corpora's sketches is the sketch of both.
+    """
+    sketched = {name: signal.value() for name, signal in signals.items()}
+    sketched |= {f"{name}_resolution": signal.resolution() for name, signal in signals.items()}
+    values = measured.withColumns(sketched).unpivot(["lang", "source"], list(sketched), "signal", "value")
+    values = values.where(F.col("value").isNotNull())
     bucket = F.round(F.log(F.col("value") + ZERO_SHIFT) / math.log(BUCKET_GROWTH)).cast("int")
     return values.groupBy("lang", "source", "signal", bucket.alias("bucket")).agg(F.count("*").alias("documents"))
 
@@ -138,10 +148,13 @@ def fit_thresholds(
     signals: Mapping[str, Signal] = SIGNALS,
     fence_width: float = FENCE_WIDTH,
     min_documents: int = MIN_GROUP_DOCUMENTS,
+    tail: float = TAIL,
 ) -> DataFrame:
     """For each ``group`` of language and source: its ``fences``, and the ``threshold_level`` they come from.
 
-    A fence lies ``fence_width`` spreads beyond a quartile, so a group without outliers loses nothing. A group of
+    A group's spread is the distance between its two ``tail`` quantiles, and a fence lies ``fence_width`` spreads beyond
+    each. So a group without outliers loses nothing, and junk cannot widen the fences unless it fills a whole tail.
+    Where most documents have the same value, the spread is the group's median resolution instead. A group of
     fewer than ``min_documents`` takes the fences of its language, and a small language those of the corpus.
     """
     scopes = _scopes()
@@ -154,18 +167,21 @@ def fit_thresholds(
         {"rank": F.sum("documents").over(sketch.orderBy("bucket")), "total": F.sum("documents").over(sketch)}
     )
     value = F.pow(F.lit(BUCKET_GROWTH), "bucket") - ZERO_SHIFT
-    lower, upper = (F.min(F.when(4 * F.col("rank") >= quarters * F.col("total"), value)) for quarters in (1, 3))
+    shares = {"lower": tail, "median": 0.5, "upper": 1 - tail}
+    reached = (F.min(F.when(F.col("rank") >= shares[name] * F.col("total"), value)).alias(name) for name in shares)
     large = ranked.where((F.col("total") >= min_documents) | (F.col("scope.level") == "corpus"))
-    quartiles = large.groupBy("scope", "signal").agg(lower.alias("lower"), upper.alias("upper"))
+    quantiles = large.groupBy("scope", "signal").agg(*reached)
+
+    def quantile(signal: str, name: str) -> Column:
+        return F.max(F.when(F.col("signal") == signal, F.col(name)))
 
     fences = []
     for name, signal in signals.items():
-        margin = fence_width * F.greatest(F.col("upper") - F.col("lower"), F.lit(signal.least_spread))
-        own = F.col("signal") == name
-        low = F.max(F.when(own & F.lit(signal.two_sided), F.col("lower") - margin))
-        high = F.max(F.when(own, F.col("upper") + margin))
-        fences.append(F.struct(low.alias("low"), high.alias("high")).alias(name))
-    fitted = quartiles.groupBy("scope").agg(F.struct(*fences).alias("fences"))
+        lower, upper = quantile(name, "lower"), quantile(name, "upper")
+        margin = fence_width * F.greatest(upper - lower, quantile(f"{name}_resolution", "median"))
+        low = F.when(F.lit(signal.two_sided), lower - margin)
+        fences.append(F.struct(low.alias("low"), (upper + margin).alias("high")).alias(name))
+    fitted = quantiles.groupBy("scope").agg(F.struct(*fences).alias("fences"))
 
     groups = sketches.select("lang", "source").distinct().withColumn("group", scopes["source"])
     choices = groups.select("group", F.posexplode(F.array(*scopes.values())).alias("width", "scope"))
@@ -179,20 +195,23 @@ def apply_adaptive_rules(
     signals: Mapping[str, Signal] = SIGNALS,
     fence_width: float = FENCE_WIDTH,
     min_documents: int = MIN_GROUP_DOCUMENTS,
+    tail: float = TAIL,
 ) -> DataFrame:
     """For every row of ``(doc_id, text, lang, source)``: its measures, its ``outlying`` signals, and ``kept``.
 
-    A document is kept if it passes the base rules and no signal is beyond its group's fences; a tie with a fence
-    passes. The sketches count every row that has a word, repeated ones too, and texts are read whole. A null or
-    empty text has zero counts and fails the base rules. A null language or source is a group like any other, and
-    a null id is passed on. Other columns are ignored, and no rows give no rows.
+    A document is kept if it passes the base rules and no signal is beyond its group's fences by more than a single
+    occurrence; a tie passes. The sketches count every row that has a word, repeated ones too, and texts are read
+    whole. A null or empty text has zero counts and fails the base rules. A null language or source is a group like
+    any other, and a null id is passed on. Other columns are ignored, and no rows give no rows.
     """
     measured = checkpoint(measure_texts(docs))
-    thresholds = fit_thresholds(checkpoint(sketch_signals(measured, signals)), signals, fence_width, min_documents)
+    sketches = checkpoint(sketch_signals(measured, signals))
+    thresholds = fit_thresholds(sketches, signals, fence_width, min_documents, tail)
     fenced = lookup(measured.withColumn("group", _scopes()["source"]), thresholds, "group")
 
     def beyond(name: str) -> Column:
-        return (F.col(name) < F.col(f"fences.{name}.low")) | (F.col(name) > F.col(f"fences.{name}.high"))
+        value, slack, fence = signals[name].value(), signals[name].resolution(), F.col("fences")[name]
+        return (value + slack < fence["low"]) | (value - slack > fence["high"])
 
     outlying = F.array_compact(F.array(*(F.when(beyond(name), name) for name in signals)))
     kept = ~F.col("base_failed") & (F.size(outlying) == 0)
