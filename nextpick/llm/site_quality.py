@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import to_lists
 from nextpick.llm.batches import text_batches
 from nextpick.llm.documents import KEY, KEY_SCHEMA, doc_id, key_columns, text, with_decisions
-from nextpick.llm.text_classifier import MAX_LABELS, fit_classifier, text_features
+from nextpick.llm.text_classifier import MAX_LABELS, TextClassifier, fit_classifier
 from nextpick.operators.joins import lookup
 from nextpick.runtime import checkpoint, checkpoint_and_measure
 
@@ -41,18 +40,21 @@ def score_quality(
     path: Column | str = "lang",
     threshold: float = 0.5,
     max_labels: int = MAX_LABELS,
+    reject_unfamiliar: bool = True,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``host``, ``path``, ``text_score``, both priors, ``quality`` and ``kept``.
 
     ``labels`` has ``doc_id`` and a ``quality`` of 0 or 1, and at most ``max_labels`` of them fit the classifier. The
     rates of sites cover all documents but the one being judged. It is kept if its ``quality``, the posterior chance
-    of being good, is at least ``threshold``; without labels, that holds for all at the default.
+    of being good, is at least ``threshold``; without labels, that holds for all at the default. For
+    ``reject_unfamiliar``, see :func:`~nextpick.llm.text_classifier.fit_classifier`.
 
     Texts are read whole. A null or wordless text has no scores, is not kept and does not count for its site. A null
     host or path is a group like any other, a null id has no label, and repeated rows each count and get a result.
     Other columns are ignored, and no rows give no rows.
     """
-    return _posteriors(docs, labels, _site(host, path), threshold, max_labels).drop(*KEY)
+    classifier = fit_classifier(docs, labels, max_labels, reject_unfamiliar)
+    return _posteriors(docs, classifier, _site(host, path), threshold).drop(*KEY)
 
 
 def drop_low_quality(
@@ -62,10 +64,11 @@ def drop_low_quality(
     path: Column | str = "lang",
     threshold: float = 0.5,
     max_labels: int = MAX_LABELS,
+    reject_unfamiliar: bool = True,
 ) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns."""
-    site = _site(host, path)
-    rejected = _posteriors(docs, labels, site, threshold, max_labels).where(~F.col("kept"))
+    site, classifier = _site(host, path), fit_classifier(docs, labels, max_labels, reject_unfamiliar)
+    rejected = _posteriors(docs, classifier, site, threshold).where(~F.col("kept"))
     return with_decisions(docs, rejected.select(*KEY).distinct(), "anti", *site).select("row.*")
 
 
@@ -73,23 +76,20 @@ def _site(host: Column | str, path: Column | str) -> list[Column]:
     return [(F.col(part) if isinstance(part, str) else part).cast("string") for part in (host, path)]
 
 
-def _describe(docs: DataFrame, site: list[Column]) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _classify(docs: DataFrame, classifier: TextClassifier, site: list[Column]) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(classifier))
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            words, features = text_features(batch["text"])
-            described = batch.drop_columns("text").append_column("words", pa.array(words))
-            yield described.append_column("features", to_lists(features))
+            yield batch.drop_columns("text").append_column("logit", TextClassifier(*shared.value).logits(batch["text"]))
 
     texts = docs.select(*key_columns(*site), doc_id(), site[0].alias("host"), site[1].alias("path"), text())
-    schema = f"{KEY_SCHEMA}, doc_id long, host string, path string, words long, features array<double>"
-    return texts.mapInArrow(describe, schema)
+    return texts.mapInArrow(classify, f"{KEY_SCHEMA}, doc_id long, host string, path string, logit double")
 
 
-def _posteriors(docs: DataFrame, labels: DataFrame, site: list[Column], threshold: float, max_labels: int) -> DataFrame:
-    described, has_words = checkpoint(_describe(docs, site)), F.col("words") > 0
-    *weights, intercept = fit_classifier(described.where(has_words), labels, max_labels).tolist()
-    logit = F.when(has_words, sum((F.col("features")[n] * weight for n, weight in enumerate(weights)), intercept))
-    scored = described.withColumns({"logit": logit, "text_score": _sigmoid(logit)})
+def _posteriors(docs: DataFrame, classifier: TextClassifier, site: list[Column], threshold: float) -> DataFrame:
+    scored, has_words = checkpoint(_classify(docs, classifier, site)), F.col("logit").isNotNull()
+    scored = scored.withColumn("text_score", _sigmoid(F.col("logit")))
     # As structs, the keys also match where a host or path is null.
     scored = scored.withColumns({"at_host": F.struct("host"), "at_path": F.struct("host", "path")})
 

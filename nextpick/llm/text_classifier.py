@@ -1,16 +1,33 @@
-"""A logistic classifier of text quality, on features that hold across languages and do not depend on length."""
+"""A linear classifier of text quality on hashed n-grams, fitted on a bounded sample of labelled documents.
+
+Spark counts the byte trigrams, words and word pairs of the good and the bad texts. As in Wang and Manning (2012), an
+n-gram's evidence is the logarithm of the ratio of its two frequencies. A logistic regression then weighs the mean
+evidence of each family, how unfamiliar the trigrams are, and some shares that show shouting and repetition. It sees
+each text through the counts of the other half of the sample, so it trusts the n-grams only as far as they carry over.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import to_matrix
-from nextpick.llm.documents import doc_id
-from nextpick.llm.words import Words, raw_bytes
-from nextpick.runtime import checkpoint_and_measure
+from nextpick.functions.matrices import to_lists, to_matrix
+from nextpick.llm.batches import text_batches
+from nextpick.llm.documents import doc_id, text
+from nextpick.llm.words import GOLDEN, WORD_PATTERN, Words, binary_column, raw_bytes
+from nextpick.operators.reduction import FAN_IN, sum_over_partitions
+from nextpick.runtime import checkpoint, checkpoint_and_measure
+
+FAMILIES = ("trigrams", "words", "word pairs")
+CELL_BITS = 17
+CELLS = 1 << CELL_BITS
+FOLDS = 2
 
 # Kinds of ASCII characters. Everything else, which is mostly lower-case letters, is one more kind.
 CHARACTER_KINDS = (
@@ -19,45 +36,69 @@ CHARACTER_KINDS = (
     b"!?",
     b"#$%&*+<=>@\\^_`|~",
 )
-FEATURES = len(CHARACTER_KINDS) + 2
+FEATURES = len(FAMILIES) + 1 + len(CHARACTER_KINDS) + 2
 
 # Added to a text's bytes and words, so that a share in a very short text counts for little.
 SMOOTHING_BYTES = 40
 SMOOTHING_WORDS = 8
 
+# One good text in this many also serves as a bad one, with its letters moved this far along the alphabet.
+DECOY_ODDS = 8
+DECOY_SHIFT = 11
+
 MAX_LABELS = 100_000
 RIDGE = 0.01
 NEWTON_TOLERANCE = 1e-9
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of words, and its features.
+class TextClassifier(NamedTuple):
+    """``tables`` has each family's evidence per cell, then the trigrams' novelty: 2 MB. The last weight is the bias."""
+
+    tables: np.ndarray
+    weights: np.ndarray
 
-    These are the shares of the kinds of characters, of words equal to the word before, and of repeated word pairs.
+    def logits(self, texts: pa.Array) -> pa.Array:
+        """The log-odds that each text is good; null for one without words."""
+        words = Words.of(texts)
+        logits = (text_features(texts, words, self.tables) * self.weights[:-1]).sum(axis=1) + self.weights[-1]
+        return pa.array(logits, mask=words.counts == 0)
+
+
+def text_features(texts: pa.Array, words: Words, tables: np.ndarray) -> np.ndarray:
+    """A row of ``FEATURES`` per text, none of which grows with its length.
+
+    These are the means of the ``tables`` over its n-grams, and the shares of the kinds of characters, of words equal
+    to the word before, and of repeated word pairs.
     """
+    (data, byte_bounds), hashes = raw_bytes(texts), words.hashes()
+    trigrams, single, paired = _ngram_cells(data, byte_bounds, hashes, words.bounds)
     kinds = np.zeros(256, np.uint8)
     for kind, characters in enumerate(CHARACTER_KINDS, start=1):
         kinds[list(characters)] = kind
-    data, byte_bounds = raw_bytes(texts)
     marked = kinds.take(data)
-    counts = [np.diff(np.searchsorted(np.flatnonzero(marked == kind), byte_bounds)) for kind in np.unique(kinds)[1:]]
+    by_byte = [np.diff(np.searchsorted(np.flatnonzero(marked == kind), byte_bounds)) for kind in np.unique(kinds)[1:]]
+    by_byte += [_sums(table.take(trigrams), byte_bounds) for table in tables[[0, -1]]]
 
-    words = Words.of(texts)
-    hashes, row = words.hashes(), np.repeat(np.arange(len(texts)), words.counts)
+    row = np.repeat(np.arange(len(texts)), words.counts)
     follows = np.flatnonzero(row[1:] == row[:-1])
     first, second, row = hashes[follows], hashes[follows + 1], row[follows]
     pairs = np.sort(row << 40 | ((first * np.uint64(3) + second) >> 24).view(np.int64))
     repeats = [row[first == second], pairs[1:][pairs[1:] == pairs[:-1]] >> 40]
+    by_word = [np.bincount(rows, minlength=len(texts)) for rows in repeats]
+    by_word += [_sums(table.take(cells), words.bounds) for table, cells in zip(tables[1:], (single, paired))]
 
-    shares = [count / (np.diff(byte_bounds) + SMOOTHING_BYTES) for count in counts]
-    shares += [np.bincount(rows, minlength=len(texts)) / (words.counts + SMOOTHING_WORDS) for rows in repeats]
-    return words.counts, np.column_stack(shares)
+    shares = [total / (np.diff(byte_bounds) + SMOOTHING_BYTES) for total in by_byte]
+    return np.column_stack(shares + [total / (words.counts + SMOOTHING_WORDS) for total in by_word])
 
 
-def fit_classifier(described: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> np.ndarray:
-    """The weights of the ``features`` and then the intercept, fitted on at most ``max_labels`` labelled documents.
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, reject_unfamiliar: bool = True
+) -> TextClassifier:
+    """Fit on the whole texts of at most ``max_labels`` labelled ids, which a hash chooses.
 
-    The documents are chosen by a hash of their id. Null labels are ignored, and several for one id are averaged.
+    Null labels and wordless texts are ignored, and several labels for one id are averaged. With ``reject_unfamiliar``,
+    garbled copies of some good texts count as bad ones. The classifier then also rejects junk of kinds that no label
+    shows, but needs good examples of every language that it should keep.
     """
     known = labels.select(doc_id(), F.col("quality").cast("double")).dropna()
     targets = known.groupBy("doc_id").agg(F.avg("quality").alias("target"))
@@ -65,12 +106,87 @@ def fit_classifier(described: DataFrame, labels: DataFrame, max_labels: int = MA
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(max(measured["ids"], 1)))
     chosen = targets.where(ticket < max_labels).orderBy(ticket, "doc_id").limit(max_labels)
 
-    examples = described.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "target")
-    sample = examples.agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    features = to_matrix(sample["features"]) if sample.num_rows else np.empty((0, FEATURES))
+    decoy = F.lit(reject_unfamiliar) & (F.col("target") > 0.5) & (F.hash("doc_id", F.lit(1)) % DECOY_ODDS == 0)
+    chosen = chosen.withColumns({"fold": F.pmod(F.hash("doc_id"), FOLDS), "decoy": decoy})
+    sample = docs.select(doc_id(), text()).join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike(WORD_PATTERN))
+    sample = checkpoint(sample).coalesce(FAN_IN)
+    tables = _evidence(sample)
+
+    examples = _held_out_features(sample, tables).groupBy("doc_id", "target").agg(F.min("features").alias("features"))
+    examples = examples.toArrow().sort_by([("doc_id", "ascending"), ("target", "ascending")])
+    features = to_matrix(examples["features"]) if examples.num_rows else np.empty((0, FEATURES))
     # One good example with nothing remarkable about it, so that a classifier without labels accepts everything.
     inputs = np.column_stack([np.vstack([features, np.zeros(FEATURES)]), np.ones(len(features) + 1)])
-    return _logistic_regression(inputs, np.append(np.asarray(sample["target"]), 1.0))
+    weights = _logistic_regression(inputs, np.append(np.asarray(examples["target"]), 1.0))
+    return TextClassifier(tables.mean(axis=0), weights)
+
+
+def _ngram_cells(data: np.ndarray, byte_bounds: np.ndarray, hashes: np.ndarray, word_bounds: np.ndarray) -> list:
+    """For each family, the cell of the n-gram that ends at every byte or word. None reaches into the text before."""
+
+    def earlier(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        shifted = np.pad(values, (1, 0))
+        shifted[bounds] = 0
+        return shifted[:-1]
+
+    before = earlier(data, byte_bounds)
+    trigrams = (earlier(before, byte_bounds).astype(np.uint32) << 8 | before) << 8 | data
+    trigrams = trigrams * np.uint32(GOLDEN >> 32) >> 32 - CELL_BITS
+    pairs = earlier(hashes, word_bounds) * np.uint64(GOLDEN) + hashes
+    return [trigrams.astype(np.int64), *((own >> 64 - CELL_BITS).view(np.int64) for own in (hashes, pairs))]
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    sums, filled = np.zeros(len(bounds) - 1), np.flatnonzero(np.diff(bounds))
+    sums[filled] = np.add.reduceat(values, bounds[filled])
+    return sums
+
+
+def _evidence(sample: DataFrame) -> np.ndarray:
+    """The tables of each fold. Every text has the same weight in the frequencies, whatever its length."""
+    shape = FOLDS, 2, len(FAMILIES), CELLS
+
+    def count(batches: Iterator[pa.RecordBatch], _: None) -> np.ndarray:
+        counts = np.zeros(shape)
+        for fold, batch in _by_fold(batches):
+            (data, byte_bounds), words, good = raw_bytes(batch["text"]), Words.of(batch["text"]), batch["target"]
+            for family, cells in enumerate(_ngram_cells(data, byte_bounds, words.hashes(), words.bounds)):
+                sizes = words.counts if family else np.diff(byte_bounds)
+                for label, weights in enumerate([1 - np.asarray(good), np.asarray(good)]):
+                    counts[fold, label, family] += np.bincount(cells, np.repeat(weights / sizes, sizes), CELLS)
+        return counts.ravel()
+
+    counts = sum_over_partitions(sample, count, None, int(np.prod(shape)), np.float32).reshape(shape)
+    # Frequencies are multiples of an even spread over the cells, and one such spread is added to each.
+    bad, good = (1 + CELLS * counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)).swapaxes(0, 1)
+    return np.hstack([np.log(good / bad), 1 / good[:, :1]], dtype=np.float32)
+
+
+def _held_out_features(sample: DataFrame, tables: np.ndarray) -> DataFrame:
+    """``(doc_id, target, features)`` of every text and decoy, by the tables of the fold that it is not in."""
+    shared, garbled = sample.sparkSession.sparkContext.broadcast(tables), np.arange(256, dtype=np.uint8)
+    for letters in (slice(ord("a"), ord("z") + 1), slice(ord("A"), ord("Z") + 1)):
+        garbled[letters] = np.roll(garbled[letters], -DECOY_SHIFT)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold, batch in _by_fold(batches):
+            originals = batch.filter(batch["decoy"])
+            data, bounds = raw_bytes(originals["text"])
+            decoys = binary_column(garbled[data], bounds).cast(batch["text"].type)
+            changed = pc.not_equal(decoys, originals["text"])
+            texts = pa.concat_arrays([batch["text"], decoys.filter(changed)])
+            features = text_features(texts, Words.of(texts), shared.value[(fold + 1) % FOLDS])
+            ids = pa.concat_arrays([batch["doc_id"], originals["doc_id"].filter(changed)])
+            targets = np.pad(batch["target"], (0, len(ids) - batch.num_rows))
+            yield pa.record_batch({"doc_id": ids, "target": targets, "features": to_lists(features)})
+
+    return sample.mapInArrow(describe, "doc_id long, target double, features array<double>")
+
+
+def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in text_batches(batches):
+        folds = np.asarray(batch["fold"])
+        yield from ((fold, batch.filter(folds == fold)) for fold in np.unique(folds))
 
 
 def _logistic_regression(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -5,14 +5,21 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextpick.llm import jobs, quality_rules
-from nextpick.llm.quality_rules import apply_adaptive_rules, fit_thresholds, measure_texts, sketch_signals
+from nextpick.llm import jobs
+from nextpick.llm.quality_rules import (
+    SIGNALS,
+    Signal,
+    apply_adaptive_rules,
+    fit_thresholds,
+    measure_texts,
+    sketch_signals,
+)
 from nextpick.llm.site_quality import drop_low_quality, score_quality, site_of
 from tests.helpers import bag, frame, plan_of
 from tests.llm.corpora import awkward_rows, documents, invent_words, junk, prose, with_clashing_columns, words_of
@@ -29,6 +36,76 @@ def test_the_classifier_is_accurate_on_documents_whose_labels_it_never_saw(spark
     assert kept[1] > 0.99 and kept[0] < 0.08
 
 
+def gibberish(generator, count, letters="abcdefghijklmnopqrstuvwxyz"):
+    """Made-up lower-case junk whose words and sentences are as long as those of prose."""
+    return re.sub(r"\w", lambda _: generator.choice(letters), prose(generator, count))
+
+
+def test_labelled_gibberish_and_word_order_are_learned_from_the_ngrams(spark):
+    generator, chain = random.Random(5), invent_words(random.Random(6), 60)
+
+    def phrases(ordered):
+        words = [word for start in generator.sample(range(0, 60, 5), 8) for word in chain[start : start + 5]]
+        return " ".join(words if ordered else generator.sample(words, len(words)))
+
+    fours = [(gibberish(generator, 60), prose(generator, 60), phrases(False), phrases(True)) for _ in range(300)]
+    rows = list(enumerate(text for four in fours for text in four))
+    labels = frame(spark, [(number, number % 2) for number in range(800)], LABELS)
+    held_out = score_quality(documents(spark, rows), labels, reject_unfamiliar=False).where("doc_id >= 800").collect()
+    assert sum(row.kept == row.doc_id % 2 for row in held_out) >= 0.98 * 400
+
+
+def test_junk_of_kinds_that_no_label_shows_is_rejected(spark, data_root):
+    docs, labels = (jobs.read_corpus_table(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels"))
+    strange = [gibberish(random.Random(7), 100, "bcdfghjklmnpqrstvwxz"), "a" * 50_000, ".- -.. " * 3 + "..--" * 200]
+    added = documents(spark, [(-1, text) for text in strange])
+    scored = score_quality(docs.select(added.columns).union(added), labels)
+    assert [row.kept for row in scored.where("doc_id < 0").collect()] == [False] * 3
+
+
+def posteriors_plainly(scored):
+    """Each document's two priors and its quality, from a nested analysis of variance of the text scores."""
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for row in scored:
+        hosts[row.host].append(row.text_score)
+        paths[row.host, row.path].append(row.text_score)
+    count, mean = len(scored), np.mean([row.text_score for row in scored])
+    path_sizes = sum(len(own) ** 2 / len(hosts[host]) for (host, _), own in paths.items())
+    within = sum(len(own) * np.var(own) for own in paths.values()) / (count - len(paths))
+    squares = sum(len(own) * (np.mean(own) - np.mean(hosts[host])) ** 2 for (host, _), own in paths.items())
+    among_paths = (squares - (len(paths) - len(hosts)) * within) / (count - path_sizes)
+    squares = sum(len(own) * (np.mean(own) - mean) ** 2 for own in hosts.values()) - (len(hosts) - 1) * within
+    squares -= (path_sizes - sum(len(own) ** 2 for own in paths.values()) / count) * among_paths
+    among_hosts = squares / (count - sum(len(own) ** 2 for own in hosts.values()) / count)
+
+    def shrunk(group, own, towards, strength):
+        return (sum(group) - own + strength * towards) / (len(group) - 1 + strength)
+
+    rate = (mean * count + 1) / (count + 2)
+    for row in scored:
+        host = shrunk(hosts[row.host], row.text_score, rate, (within + among_paths) / among_hosts)
+        path = shrunk(paths[row.host, row.path], row.text_score, host, within / among_paths)
+        good, bad = row.text_score * path / rate, (1 - row.text_score) * (1 - path) / (1 - rate)
+        yield host, path, good / (good + bad)
+
+
+def test_posteriors_on_the_hosts_and_paths_of_urls_match_a_plain_version(spark):
+    generator, rows, labels = random.Random(8), [], []
+    for host in range(30):
+        level = generator.uniform(0.25, 0.75)
+        for path in range(generator.randint(1, 4)):
+            share = level + generator.uniform(-0.25, 0.25)
+            for _ in range(generator.choice([1, 2, 10, 40])):
+                labels.append((len(rows), int(generator.random() < share)))
+                url = f"https://Site{host}.example.org/part{path}/{len(rows)}"
+                rows.append((len(rows), (prose if labels[-1][1] else junk)(generator, 40), url))
+    docs, labels = frame(spark, rows, "doc_id long, text string, url string"), frame(spark, labels[::2], LABELS)
+    scored = score_quality(docs, labels, *site_of("url")).collect()
+    assert len({row.host for row in scored}) == 30 and {row.path for row in scored} == {f"part{n}" for n in range(4)}
+    found = [(row.host_prior, row.path_prior, row.quality) for row in scored]
+    np.testing.assert_allclose(found, list(posteriors_plainly(scored)), rtol=1e-4)
+
+
 def sites(shares):
     """Sixty labelled documents for each host and path, good with the given chance, and one unlabelled probe."""
     generator, rows, labels = random.Random(1), [], []
@@ -129,13 +206,58 @@ def test_fences_follow_the_group_and_small_groups_fall_back(either_spark):
     ]
 
 
+RATIO = {"ratio": Signal("x", "n", two_sided=True)}
+
+
+def measures(spark, groups):
+    """Documents of a thousand words with the given ratios, by source."""
+    rows = [("en", source, 1000 * value, 1000) for source, values in groups.items() for value in values.tolist()]
+    return frame(spark, rows, "lang string, source string, x double, n long")
+
+
 def test_sketches_merge_and_give_quartiles_within_their_error(spark):
-    values, signals = np.random.default_rng(4).lognormal(0, 2, 3000), {"x": quality_rules.Signal(0, two_sided=True)}
-    measured = frame(spark, [("en", "web", value) for value in values.tolist()], "lang string, source string, x double")
-    halves = sketch_signals(measured.where("x < 3"), signals).union(sketch_signals(measured.where("x >= 3"), signals))
-    whole, merged = (fit_thresholds(own, signals, 0).first() for own in (sketch_signals(measured, signals), halves))
+    values = np.random.default_rng(4).lognormal(0, 2, 3000)
+    measured = measures(spark, {"web": values})
+    halves = sketch_signals(measured.where("x < 3000"), RATIO).union(sketch_signals(measured.where("x >= 3000"), RATIO))
+    sketches = sketch_signals(measured, RATIO), halves
+    whole, merged = (fit_thresholds(own, RATIO, fence_width=0, tail=0.25).first() for own in sketches)
     assert whole == merged
-    assert list(whole.fences.x) == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=0.012)
+    assert list(whole.fences.ratio) == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=0.012)
+
+
+def test_a_tight_and_a_wide_group_with_the_same_centre_get_different_fences(spark):
+    even = np.linspace(-1, 1, 1001)
+    groups = {"tight": 5 + 0.2 * even, "wide": 5 + even, "constant": 5 + 0 * even}
+    fitted = fit_thresholds(sketch_signals(measures(spark, groups), RATIO), RATIO).collect()
+    widths = {row.group.source: row.fences.ratio.high - row.fences.ratio.low for row in fitted}
+    assert widths == pytest.approx({"tight": 7 * 0.28, "wide": 7 * 1.4, "constant": 6 / 1000}, rel=0.1)
+
+
+def test_the_verdicts_match_exact_quantiles_within_the_error_of_the_sketches(spark, data_root):
+    verdicts, groups = jobs.quality_rule_verdicts(spark, f"{data_root}/sf0.01").collect(), defaultdict(list)
+    for row in verdicts:
+        for scope in ((row.lang, row.source), (row.lang,), ()):
+            groups[scope].append(row)
+
+    def fence(rows, signal, error):
+        ratios = np.array([[row[signal.count] / row[signal.total], signal.step / row[signal.total]] for row in rows])
+        (lower, _), (_, step), (upper, _) = np.quantile(ratios + 0.001, [0.15, 0.5, 0.85], 0, method="inverted_cdf")
+        lower, step, upper = lower * (1 - error) - 0.001, step * (1 + error) - 0.001, upper * (1 + error) - 0.001
+        margin = 3 * max(upper - lower, step)
+        return lower - margin if signal.two_sided else -math.inf, upper + margin
+
+    def kept_plainly(error):
+        large = {scope: rows for scope, rows in groups.items() if len(rows) >= 50}
+        fences = {scope: {own: fence(rows, own, error) for own in SIGNALS.values()} for scope, rows in large.items()}
+        for row in (row for row in verdicts if not row.base_failed):
+            own = fences.get((row.lang, row.source)) or fences.get((row.lang,)) or fences[()]
+            limits = ((signal, *(end * row[signal.total] for end in ends)) for signal, ends in own.items())
+            if all(low - signal.step <= row[signal.count] <= high + signal.step for signal, low, high in limits):
+                yield row.doc_id
+
+    surely, perhaps = set(kept_plainly(-0.0025)), set(kept_plainly(0.0025))
+    assert surely <= {row.doc_id for row in verdicts if row.kept} <= perhaps and len(perhaps - surely) < 5
+    assert len(perhaps) < 0.95 * sum(not row.base_failed for row in verdicts)
 
 
 def test_the_rules_run_no_python(spark):
