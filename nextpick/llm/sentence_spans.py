@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from nextpick.llm.batches import text_batches
 from nextpick.llm.documents import KEY, KEY_SCHEMA, key_columns, text
+from nextpick.llm.sentences import character_kinds, split_sentences
 from nextpick.llm.spans import later_occurrences, remove_spans
 from nextpick.llm.words import Words, run_hashes
 from nextpick.runtime import checkpoint
 
-# Marks that end a sentence, and marks that may follow them.
-FULL_STOPS = b".!?"
-CLOSERS = b"\"')]"
-
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -41,8 +38,8 @@ class SpanRule:
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove every sentence that lies in a span which occurs earlier in the corpus, in order of id and position.
 
-    A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a closing quote
-    or bracket. Spans are equal if their words are, by a 64-bit hash; case counts and white space does not.
+    Words and sentences are those of :mod:`~nextpick.llm.sentences`, in any script. Spans are equal if their words
+    are, by a 64-bit hash; case counts and white space does not.
 
     Returns every row with its new ``text``, ``removed_words`` and ``removed_spans``, as
     :func:`~nextpick.llm.spans.remove_spans` describes; other columns pass through. A null or empty text, or one
@@ -50,28 +47,20 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     Null ids come last. Rows with the same id and text are one document and get the same result, and a hash of
     the text breaks other ties of ids. No rows give no rows.
     """
+    kinds = character_kinds()
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield batch.select(KEY).append_column("spans", _spans(Words.of(batch["text"]), rule))
+            yield batch.select(KEY).append_column("spans", _spans(*split_sentences(batch["text"], kinds), rule))
 
     schema = f"{KEY_SCHEMA}, spans array<struct<digest: long, start: int, end: int>>"
     hashed = checkpoint(docs.select(*key_columns(), text()).mapInArrow(hash_spans, schema))
-    return remove_spans(docs, later_occurrences(hashed.select(*KEY, F.inline("spans"))))
-
-
-def _sentence_bounds(words: Words) -> np.ndarray:
-    """The first word of every sentence, followed by the number of words."""
-    last, before = words.data[words.ends - 1], words.data[words.ends - 2]
-    stops = np.isin(last, list(FULL_STOPS)) | (np.isin(last, list(CLOSERS)) & np.isin(before, list(FULL_STOPS)))
-    opens = np.concatenate([[True], stops])
-    opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
-    return np.flatnonzero(opens)
+    repeats = later_occurrences(hashed.select(*KEY, F.inline("spans")))
+    return remove_spans(docs, repeats, lambda texts: split_sentences(texts, kinds)[0])
 
 
-def _spans(words: Words, rule: SpanRule) -> pa.ListArray:
-    """For each text, the spans that fit into it."""
-    bounds = _sentence_bounds(words)
+def _spans(words: Words, bounds: np.ndarray, rule: SpanRule) -> pa.ListArray:
+    """For each text, the spans that fit into it, given the ``bounds`` of the sentences."""
     starts = bounds[:-1]
     reach = np.maximum(np.arange(len(starts)) + rule.sentences, np.searchsorted(bounds, starts + rule.min_words))
     reach = np.minimum(reach, np.searchsorted(bounds, starts + rule.enough_words))

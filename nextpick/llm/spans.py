@@ -5,7 +5,7 @@ A span is a row with the document's key, ``start`` and ``end``: word positions f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, pairwise
 
 import numpy as np
@@ -34,20 +34,26 @@ def later_occurrences(spans: DataFrame) -> DataFrame:
     return spans.join(repeated, "digest").where(place > F.col("first")).select(*KEY, "start", "end")
 
 
-def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document without the words of its ``spans``, which may overlap.
+def remove_spans(docs: DataFrame, spans: DataFrame, split: Callable[[pa.Array], Words] = Words.of) -> DataFrame:
+    """Every document without the words of its ``spans``, which may overlap. ``split`` says what the words are.
 
     Adds ``removed_spans``, merged and in order, and ``removed_words``, in place of any columns of those names.
     A text without spans stays as it is and never leaves the JVM. In any other, the stretches that remain keep
-    their inner white space, and are joined by a line break if the cut took one, else by a space.
+    their inner white space, and are joined by a line break if the cut took one, else by a space if it touched one.
     """
+
+    def cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        rows = pa.record_batch({"text": texts, "spans": removed})
+        remainders = (_remainders(split(batch["text"]), batch["spans"]) for batch in text_batches([rows]))
+        return pa.array([text for some in remainders for text in some], pa.string())
+
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
     marked = with_decisions(docs, listed.mapInArrow(_merge_overlaps, f"{KEY_SCHEMA}, spans {_SPANS}"), "left")
 
     text, touched = F.col("row.text").cast("string"), F.col("spans").isNotNull()
     # Unless the function is marked like this, a later filter on the text runs it a second time, in a second worker.
-    cut = marked.withColumn("cut", F.arrow_udf(_cut, "string").asNondeterministic()(F.when(touched, text), "spans"))
+    cut = marked.withColumn("cut", F.arrow_udf(cut_out, "string").asNondeterministic()(F.when(touched, text), "spans"))
     removed = F.coalesce("spans", F.array().cast(_SPANS))
     words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     row = F.col("row").withField("text", F.when(touched, F.col("cut")).otherwise(text))
@@ -70,20 +76,15 @@ def _merge_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select(KEY).append_column("spans", spans)
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = pa.record_batch({"text": texts, "spans": spans})
-    return pa.array([text for batch in text_batches([rows]) for text in _remainders(batch)], pa.string())
-
-
-def _remainders(batch: pa.RecordBatch) -> Iterator[bytes]:
-    words = Words.of(batch["text"])
+def _remainders(words: Words, removed: pa.Array) -> Iterator[bytes]:
     data = words.data.tobytes()
-    for (origin, stop), spans in zip(pairwise(words.bounds.tolist()), batch["spans"].to_pylist()):
+    for (origin, stop), spans in zip(pairwise(words.bounds.tolist()), removed.to_pylist()):
         edges = [origin, *(origin + span[edge] for span in spans or () for edge in ("start", "end")), stop]
         parts, previous = [], 0
         for first, end in batched(edges, 2):
             if first < end:
-                gap = b"\n" if parts and b"\n" in data[previous : words.starts[first]] else b" "
+                gone = data[previous : words.starts[first]] if parts else b""
+                gap = b"\n" if b"\n" in gone else b" " if gone != gone.strip() else b""
                 previous = words.ends[end - 1]
                 parts += [gap, data[words.starts[first] : previous]]
         yield b"".join(parts[1:])

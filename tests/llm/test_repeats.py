@@ -16,11 +16,25 @@ def windows(length):
     return lambda text: [(start, start + length) for start in range(len(words_of(text)) - length + 1)]
 
 
+STOP, WIDE_STOP, MARK = "[.!?。！।؟]", "[。！।؟]", """[.!?。！।؟"')\\]”“」»]"""
+
+
+def sentence_words(text):
+    """The words, cut after sentences that end inside them and before every Chinese or Japanese character."""
+
+    def cut(run):
+        ends = re.search(WIDE_STOP, run[0]) or (re.search(STOP, run[0]) and run.string[run.end() :][:1].isupper())
+        return run[0] + " " * bool(ends)
+
+    spaced = " ".join(re.sub(f"{MARK}+", cut, word) for word in words_of(text))
+    return words_of(re.sub("(?=[ぁ-ゖ一-鿿])", " ", spaced))
+
+
 def sentence_runs(text, rule=SpanRule()):
     bounds, seen = [0], 0
-    for line in map(words_of, (text or "").split("\n")):
+    for line in map(sentence_words, (text or "").split("\n")):
         for number, word in enumerate(line, start=1):
-            if number == len(line) or re.search(r"""[.!?]["')\]]?\Z""", word):
+            if number == len(line) or re.search(rf"{STOP}{MARK}*\Z", word):
                 bounds.append(seen + number)
         seen += len(line)
     for first, start in enumerate(bounds):
@@ -30,11 +44,11 @@ def sentence_runs(text, rule=SpanRule()):
                 break
 
 
-def scanned(rows, spans_of):
+def scanned(rows, spans_of, split=words_of):
     """Each row's id, remaining words and removed positions."""
     seen, outcomes = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
-        words, gone = words_of(text), set()
+        words, gone = split(text), set()
         for start, end in spans_of(text):
             if (span := tuple(words[start:end])) in seen:
                 gone.update(range(start, end))
@@ -43,12 +57,12 @@ def scanned(rows, spans_of):
     return sorted((outcomes[row[:2]] for row in rows), key=repr)
 
 
-def outcomes(result):
+def outcomes(result, split=words_of):
     found = []
     for row in result.collect():
         gone = [place for start, end in row.removed_spans for place in range(start, end)]
         assert row.removed_words == len(gone)
-        found.append((row.doc_id, words_of(row.text), gone))
+        found.append((row.doc_id, split(row.text), gone))
     return sorted(found, key=repr)
 
 
@@ -101,6 +115,28 @@ def test_sentences_are_exactly_those_of_repeated_spans(either_spark):
     assert outcomes(remove_repeated_sentences(documents(either_spark, rows))) == scanned(rows, sentence_runs)
 
 
+def test_sentences_of_other_scripts_and_without_spaces(spark):
+    generator, rows = random.Random(6), []
+
+    def sentence(ending):
+        if ending[0] in "。！":
+            return "".join(generator.choices("山川日月火水木金のにはを", k=generator.randint(6, 14))) + ending
+        return " ".join(invent_words(generator, generator.randint(6, 14))).capitalize().replace("mi", "3.5") + ending
+
+    for ending in (".” ", ".“» ", "। ", "؟ ", "؟", ".", '?")', "。", "。」", "！ "):
+        passage = [sentence(ending) for _ in range(8)]
+        for start in (0, 0, 3, 7):
+            rows.append((len(rows), "".join([sentence(ending), *passage[start:], sentence(ending)])))
+    found = outcomes(remove_repeated_sentences(documents(spark, rows)), sentence_words)
+    assert found == scanned(rows, sentence_runs, sentence_words)
+    assert all(bool(gone) == (doc_id % 4 in (1, 2)) for doc_id, _, gone in found)
+
+
+def test_a_cut_adds_no_space_to_text_without_spaces(spark):
+    result = remove_repeated_sentences(documents(spark, [(1, "山川。日月。"), (2, "火。山川。日月。水。")]), SpanRule(2, 4, 9))
+    assert {row.doc_id: row.text for row in result.collect()} == {1: "山川。日月。", 2: "火。水。"}
+
+
 def test_a_cut_keeps_the_lines_around_it(spark):
     rows = [
         (1, " A b. C d!  Rest. "),
