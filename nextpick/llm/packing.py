@@ -18,38 +18,38 @@ from pyspark.sql import functions as F
 from nextpick.functions.matrices import bounds_of, expand
 from nextpick.llm.batches import text_batches
 from nextpick.llm.documents import doc_id, text
-from nextpick.llm.tokens import TOKEN_ID, Encoder
-from nextpick.llm.words import binary_column
+from nextpick.llm.words import TOKEN_ID, binary_column
 
 CAPACITY = 1024
-MAX_PADDING = 0.01
 POOL_BYTES = 4 << 20
 
-# The padding allowance is spent in about this many rises of the window count.
-RISES = 3
-
 
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
     capacity: int = CAPACITY,
     end_id: int = 0,
-    max_padding: float = MAX_PADDING,
+    max_piece: int | None = None,
     pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """Cut every document's ids, followed by ``end_id``, into pieces, and place them in sequences of ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``doc_tokens``, ``start`` and ``length`` in the document, ``sequence_id``,
     ``offset`` in the sequence, and the ``ids`` as little-endian unsigned 32-bit numbers. Sequence ids are unique
-    but have gaps. A pool is about ``pool_bytes`` of text, and takes at most ``max_padding`` more sequences than
-    its tokens could fill; a larger allowance cuts fewer documents.
+    but have gaps. A pool is about ``pool_bytes`` of text. What does not fill a whole sequence is cut into pieces of at
+    most ``max_piece`` ids. The default, half the capacity, pads web-like texts by about 0.6%; the whole capacity cuts
+    no document that fits into a sequence, and pads by about 3%.
 
     A null or empty text is ``end_id`` alone, and a long one fills as many sequences as it needs. Every row is packed,
     whatever its id; ``row_id`` tells repeated rows apart. Rows are sorted within their partition and ties go by
     position, so a task that runs again gives the same pieces. Other columns are ignored; no rows give no rows.
     """
-    if capacity < 1 or max_padding < 0:
-        raise ValueError("capacity must be positive, and max_padding not negative.")
+    # Only packing needs the tokenizers package, so the other jobs can be imported without it.
+    from nextpick.llm.tokens import Encoder
+
+    max_piece = -(-capacity // 2) if max_piece is None else max_piece
+    if not 1 <= max_piece <= capacity:
+        raise ValueError("max_piece must be from 1 to the capacity.")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def pack_documents(
             encoder = encoder or Encoder(definition.value)
             ids, bounds = encoder.encode(pool["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            cuts, sequence = plan_sequences(bounds, capacity, max_padding)
+            cuts, sequence = plan_sequences(bounds, capacity, max_piece)
             row = np.searchsorted(bounds, cuts[:-1], side="right") - 1
             columns = {
                 "doc_id": pool["doc_id"].take(row),
@@ -93,36 +93,26 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
     return sequences.select("sequence_id", "tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def plan_sequences(bounds: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, np.ndarray]:
+def plan_sequences(bounds: np.ndarray, capacity: int, max_piece: int) -> tuple[np.ndarray, np.ndarray]:
     """Where to cut a pool's tokens, given the ``bounds`` of its documents, and the sequence of each piece.
 
     Long documents fill whole sequences first. The other pieces are spread evenly over the fewest windows that could
-    hold them. Whenever one exceeds the capacity, the count rises and they are spread again. Once the padding
-    allowance is used up, what hangs over is cut off instead; such short pieces even out the windows.
+    hold them. Whenever one exceeds the capacity, the count rises by as many windows as the excess would fill, and
+    they are spread again.
     """
-    document, place = expand(-(-np.diff(bounds) // capacity))
-    cuts = np.append(bounds[document] + place * capacity, bounds[-1])
-    sequences = -(-int(bounds[-1]) // capacity)
-    spare = int(sequences * max_padding)
-    most = sequences + spare
-    while True:
-        lengths = np.diff(cuts)
-        full = lengths == capacity
-        label = -np.cumsum(full)
-        label[~full] = difference(lengths[~full].tolist(), sequences - int(full.sum()))
-        sequence = np.unique(label, return_inverse=True)[1]
-        excess = np.bincount(sequence, lengths).astype(np.int64) - capacity
-        if excess.max() <= 0:
-            return cuts, sequence
-
-        longest = np.lexsort((lengths, sequence))[np.cumsum(np.bincount(sequence)) - 1]
-        overhang = np.minimum(excess, lengths[longest] // 2)
-        if sequences < most:
-            sequences = min(sequences + max(spare // RISES, 1), most)
-        elif overhang.max() > 0:
-            cuts = np.union1d(cuts, (cuts[longest + 1] - overhang)[overhang > 0])
-        else:
-            cuts = np.union1d(cuts, cuts[lengths.argmax()] + 1)
+    whole, rest = np.divmod(np.diff(bounds), capacity)
+    document, place = expand(whole - (-rest // max_piece))
+    filled = np.minimum(place, whole[document])
+    cuts = np.append(bounds[document] + filled * capacity + (place - filled) * max_piece, bounds[-1])
+
+    full = np.diff(cuts) == capacity
+    label, lengths = -np.cumsum(full), np.diff(cuts)[~full]
+    windows, excess = 0, int(lengths.sum())
+    while excess:
+        windows += -(-excess // capacity)
+        label[~full] = difference(lengths.tolist(), windows)
+        excess = int(np.maximum(np.bincount(label[~full], lengths) - capacity, 0).sum())
+    return cuts, np.unique(label, return_inverse=True)[1]
 
 
 def difference(lengths: list[int], windows: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from nextpick.llm import packing
 from nextpick.llm.jobs import default_tokenizer, packed_pieces, packing_manifest, training_sequences
 from nextpick.llm.packing import assemble_sequences, difference, pack_documents, plan_sequences
 from nextpick.llm.tokens import Encoder
@@ -96,15 +98,53 @@ def test_differencing_on_the_textbook_example(windows, sums):
 
 def test_the_window_count_rises_before_any_short_document_is_cut():
     bounds = np.arange(11) * 60
-    cuts, sequence = plan_sequences(bounds, 100, max_padding=1.0)
+    cuts, sequence = plan_sequences(bounds, 100, max_piece=100)
     assert (cuts.tolist(), len(set(sequence))) == (bounds.tolist(), 10)
 
 
+def differenced_plainly(lengths, windows):
+    """The sums of the windows, with every partial partition written out in full."""
+    partitions = [[length] + [0] * (windows - 1) for length in lengths]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda sums: max(sums) - min(sums))
+        widest, second = sorted(partitions.pop()), sorted(partitions.pop(), reverse=True)
+        partitions.append([light + heavy for light, heavy in zip(widest, second)])
+    return sorted(filter(None, partitions[0]))
+
+
+def test_differencing_matches_a_plain_version():
+    generator = random.Random(3)
+    for _ in range(300):
+        lengths, windows = generator.sample(range(1, 10**12), generator.randint(1, 60)), generator.randint(1, 25)
+        loads = np.bincount(difference(lengths, windows), lengths)
+        assert sorted(loads[loads > 0]) == differenced_plainly(lengths, windows)
+
+
+@pytest.mark.parametrize("count", [12, 100, 3000])
+def test_the_window_count_rises_at_every_overflow(monkeypatch, count):
+    trials, rises = [], 0
+
+    def watched(lengths, windows):
+        labels = difference(lengths, windows)
+        trials.append((windows, np.bincount(labels, lengths).max() > 1024, lengths))
+        return labels
+
+    monkeypatch.setattr(packing, "difference", watched)
+    for seed in range(6000 // count):
+        lengths = np.random.default_rng(seed).lognormal(6, 1, count).astype(int) + 1
+        trials.clear()
+        plan_sequences(np.concatenate([[0], np.cumsum(lengths)]), 1024, max_piece=512)
+        assert trials[0][0] == -(-sum(trials[0][2]) // 1024) and not trials[-1][1]
+        assert all(one[1] and one[0] < after[0] and one[2] == after[2] for one, after in pairwise(trials))
+        rises += len(trials) - 1
+    assert rises
+
+
 @pytest.mark.parametrize("capacity", [1, 2, 7, 100])
-def test_without_an_allowance_the_fewest_sequences_suffice(capacity):
+def test_with_the_finest_pieces_the_fewest_sequences_suffice(capacity):
     generator = np.random.default_rng(capacity)
     for lengths in (generator.integers(1, 3 * capacity + 1, 200), np.full(50, capacity // 2 + 1), [capacity] * 3):
         bounds = np.concatenate([[0], np.cumsum(lengths)])
-        cuts, sequence = plan_sequences(bounds, capacity, max_padding=0)
+        cuts, sequence = plan_sequences(bounds, capacity, max_piece=1)
         loads = np.bincount(sequence, np.diff(cuts))
         assert loads.max() <= capacity and len(loads) == -(-bounds[-1] // capacity)
