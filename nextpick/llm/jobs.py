@@ -1,26 +1,35 @@
-"""The corpus operators as jobs on a folder of tables: ``documents``, ``labels`` and ``embeddings``."""
+"""The corpus operators as jobs on a folder of tables, such as ``documents``, ``embeddings`` and ``conversations``."""
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextpick.llm.conversation_repair import ConversationRepair
 from nextpick.llm.mixing import MAX_REPEATS, plan_mix
 from nextpick.llm.near_duplicates import Resemblance, group_near_duplicates
 from nextpick.llm.packing import CAPACITY, assemble_sequences, pack_documents
+from nextpick.llm.piece_model import PieceModel
 from nextpick.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from nextpick.llm.quality_rules import FENCE_WIDTH, apply_adaptive_rules
+from nextpick.llm.sentence_pieces import decode_ids, encode_texts
 from nextpick.llm.sentence_spans import remove_repeated_sentences
 from nextpick.llm.site_quality import score_quality
 from nextpick.llm.sparse_suffixes import MIN_WORDS, remove_repeated_passages
+from nextpick.llm.spelling import MIN_LENGTH, MIN_USES, group_spelling_variants, letter_runs
+from nextpick.llm.tool_calls import link_tool_calls
 from nextpick.llm.vector_duplicates import MIN_COSINE, group_similar_vectors
+from nextpick.operators.joins import measure_for_broadcast
 from nextpick.operators.ordering import number_rows
 from nextpick.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
+MAX_SCHEMA_BYTES = 16 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -28,9 +37,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def default_tokenizer() -> str:
-    """The byte-level tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
@@ -48,30 +57,53 @@ def packing_manifest(pieces: DataFrame) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
+    max_piece: int | None = None,
 ) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    docs = read_corpus_table(spark, data_dir)
-    return packing_manifest(pack_documents(docs, tokenizer_file or default_tokenizer(), capacity))
+    docs, tokenizer = read_corpus_table(spark, data_dir), tokenizer_file or default_tokenizer()
+    return packing_manifest(pack_documents(docs, tokenizer, capacity, max_piece=max_piece))
 
 
 def training_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
+    max_piece: int | None = None,
 ) -> DataFrame:
     """The padded token ids of each training sequence, with the offsets at which its pieces start."""
-    docs = read_corpus_table(spark, data_dir)
-    return assemble_sequences(pack_documents(docs, tokenizer_file or default_tokenizer(), capacity), capacity)
+    docs, tokenizer = read_corpus_table(spark, data_dir), tokenizer_file or default_tokenizer()
+    return assemble_sequences(pack_documents(docs, tokenizer, capacity, max_piece=max_piece), capacity)
 
 
 def document_quality(
-    spark: SparkSession, data_dir: str, host: str = "source", path: str = "lang", threshold: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    host: str = "source",
+    path: str = "lang",
+    threshold: float = 0.5,
+    url: str | None = None,
 ) -> DataFrame:
     """Each document's chance of being good, from its text and from the other documents of its site.
 
-    ``host`` and ``path`` name the columns of the site and of its section.
+    ``host`` and ``path`` name the columns of the site and of its section, unless ``url`` names one that gives both.
     """
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return score_quality(read_corpus_table(spark, data_dir), labels, host, path, threshold)
+    labels, site = read_corpus_table(spark, data_dir, "labels"), site_of(url) if url else (host, path)
+    return score_quality(read_corpus_table(spark, data_dir), labels, *site, threshold)
+
+
+def tool_call_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``messages`` as ordered and checked events, by the ``name`` and JSON ``schema`` of the ``tools``."""
+    tools = read_corpus_table(spark, data_dir, "tools").select("name", "schema")
+    tools, small = measure_for_broadcast(tools, MAX_SCHEMA_BYTES)
+    if not small:
+        raise ValueError(f"The schemas of the tools must fit into {MAX_SCHEMA_BYTES} bytes.")
+    schemas = {name: json.loads(schema) for name, schema in tools.collect()}
+    return link_tool_calls(read_corpus_table(spark, data_dir, "messages"), schemas)
 
 
 def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +147,34 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str, fence_width: float = FENCE_WIDTH) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the fences of its language and source."""
     return apply_adaptive_rules(read_corpus_table(spark, data_dir), fence_width=fence_width)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, between the begin and end ids."""
+    model = PieceModel.read(model_file or default_tokenizer(PIECE_MODEL_FILE))
+    return encode_texts(read_corpus_table(spark, data_dir), model).select("doc_id", "n_tokens", "ids")
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The SHA-256 of each document's SentencePiece ids, and of the text that they decode to."""
+    model = PieceModel.read(model_file or default_tokenizer(PIECE_MODEL_FILE))
+    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir), model), model)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_length: int = MIN_LENGTH, min_uses: int = MIN_USES
+) -> DataFrame:
+    """Each word of the corpus, with the much commoner spelling that is one edit away from it, if there is one."""
+    return group_spelling_variants(letter_runs(read_corpus_table(spark, data_dir)), min_length, min_uses)
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that repair it."""
+    return ConversationRepair(read_corpus_table(spark, data_dir, "conversations")).report()
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after its cheapest repair."""
+    return ConversationRepair(read_corpus_table(spark, data_dir, "conversations")).turns()

@@ -8,8 +8,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.helpers import arrow_table
-from tests.llm.corpora import DOCUMENTS, awkward_rows, junk, prose, words_of
+from tests.helpers import arrow_table, bag
+from tests.llm.corpora import DOCUMENTS, awkward_rows, documents, junk, prose, with_clashing_columns, words_of
 from tests.llm.test_packing import assert_round_trip
 
 COLUMNS = f"{DOCUMENTS}, n_chars long, removed_words string, rest string, copies string, row string"
@@ -39,7 +39,8 @@ def test_planted_cases_go_and_clean_and_awkward_rows_pass(spark, tmp_path):
     def lost(before, after):
         return Counter(row[0] for row in before) - Counter(row[0] for row in after)
 
-    assert lost(rows, filtered) == Counter([1, 2, 3, None, *range(200, 260)])
+    # Document 11 is one letter over and over, which no good text resembles.
+    assert lost(rows, filtered) == Counter([1, 2, 3, 11, None, *range(200, 260)])
     assert lost(filtered, distinct) == Counter([300, 301, 5, 7, None, 8])
     assert lost(distinct, cut) == Counter([303])
     changed = {row.doc_id: row for row in set(cut) - set(distinct)}
@@ -48,5 +49,21 @@ def test_planted_cases_go_and_clean_and_awkward_rows_pass(spark, tmp_path):
     assert_round_trip(pieces, mixed, 1024)
 
 
+def test_each_stage_takes_awkward_rows_that_no_earlier_stage_has_sifted(spark, tmp_path):
+    pq.write_table(arrow_table([(None, 0), (4, None)], "doc_id long, quality int"), tmp_path / "labels.parquet")
+    rows = awkward_rows()
+    docs = with_clashing_columns(documents(spark, rows))
+    *results, pieces = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert all(result.dtypes == docs.dtypes for result in results)
+    filtered, distinct, cut, mixed = (bag(result.select(docs.columns[:4])) for result in results)
+
+    assert filtered == bag([row for row in rows if words_of(row[1])])
+    assert distinct == bag(rows) - bag([rows[4], rows[6], rows[7], rows[10]])
+    shortened = (10, rows[14][1].removesuffix(f"\n{rows[5][1]}"), *rows[14][2:])
+    assert cut == bag([*rows, shortened]) - bag([rows[6], rows[7], rows[14]])
+    assert mixed and mixed <= bag(rows * 3)
+    assert_round_trip(pieces.collect(), rows, 1024)
+
+
 def test_no_documents_pass_every_stage(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, [], []) == ([], [[]] * 4)
