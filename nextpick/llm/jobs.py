@@ -17,7 +17,7 @@ from nextpick.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked
 from nextpick.llm.quality_rules import FENCE_WIDTH, apply_adaptive_rules
 from nextpick.llm.sentence_pieces import decode_ids, encode_texts
 from nextpick.llm.sentence_spans import remove_repeated_sentences
-from nextpick.llm.site_quality import score_quality
+from nextpick.llm.site_quality import score_quality, site_of
 from nextpick.llm.sparse_suffixes import MIN_WORDS, remove_repeated_passages
 from nextpick.llm.spelling import MIN_LENGTH, MIN_USES, group_spelling_variants, letter_runs
 from nextpick.llm.tool_calls import link_tool_calls

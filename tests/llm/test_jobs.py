@@ -31,6 +31,7 @@ def ids(rows, condition):
 
 
 EXPECTATIONS = {
+    "read_corpus_table": lambda rows: [row.text for row in rows] == TEXTS,
     "packed_pieces": lambda rows: ids(rows, lambda row: row.start + row.length == row.doc_tokens) == EVERY,
     "training_sequences": lambda rows: rows and all(len(row.ids) in (4096, 4 * row.tokens) for row in rows),
     "document_quality": lambda rows: ids(rows, lambda row: row.kept) == CLEAN,
