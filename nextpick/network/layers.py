@@ -6,6 +6,7 @@ the bias as its last column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,10 @@ CONTENT_WIDTH = 10
 AUTHOR_WIDTH = 3
 HIDDEN_UNITS = (200, 100, 50)
 
-# The output layer is computed for this many classes at a time: 32 MB of logits for a usual batch.
+# Up to this many classes go through the output layer at once: 32 MB of logits for a usual batch.
 CLASSES_PER_PRODUCT = 1 << 14
+# More than that are computed twice anyway, and so in smaller blocks, whose logits stay in a core's cache.
+CACHED_CLASSES = 1 << 9
 
 # Fresh weights are drawn for this many rows of every tensor at a time, from a random stream of their own.
 ROWS_PER_DRAW = 1 << 14
@@ -32,6 +35,9 @@ VALUES_PER_UPDATE = 1 << 15
 # Odds below exp(-60) change no sum, but would turn into subnormal floats, which are very slow to multiply.
 LOWEST_EXPONENT = -60.0
 
+# Takes the number of a tensor, an index to some of its values, and the gradient of those values.
+Receiver = Callable[[int, slice | tuple, np.ndarray], None]
+
 
 class Shape(NamedTuple):
     """The sizes of the three vocabularies and of the layers, from which all other sizes follow.
@@ -191,29 +197,62 @@ def add_gradient(
     Example ``i`` has input ``rows[i]``, class ``labels[i]`` and weight ``weights[i]``. Examples that share
     an input share its pass through the network. Every input must have an example.
     """
-    layers = network.shape.views(network.parameters)[2:]
-    content_gradient, author_gradient, *layer_gradients = network.shape.views(gradient)
-    signals = layer_inputs(network, inputs)
-
-    loss, error = _add_output_gradient(signals[-1], layers[-1], rows, labels, weights, layer_gradients[-1])
-    for depth in reversed(range(len(layers) - 1)):
-        error = error[:, :-1] * (signals[depth + 1][:, :-1] > 0)
-        layer_gradients[depth] += error.T @ signals[depth]
-        error = error @ (layers[depth] if depth else layers[0][:, : CONTENT_WIDTH + AUTHOR_WIDTH])
-    np.add.at(content_gradient[:, :-1], inputs.content_bucket, error[:, :CONTENT_WIDTH])
-    np.add.at(author_gradient[:, :-1], inputs.author_bucket, error[:, CONTENT_WIDTH : CONTENT_WIDTH + AUTHOR_WIDTH])
+    sums = network.shape.views(gradient)
+
+    def add(tensor: int, index: slice | tuple, part: np.ndarray) -> None:
+        sums[tensor][index] += part
+
+    return _backpropagate(network, inputs, rows, labels, weights, add)
+
+
+def descend(
+    network: Network, accumulators: np.ndarray, inputs: Inputs, rows: np.ndarray, labels: np.ndarray, rate: float
+) -> float:
+    """Take one Adagrad step, in place, on the mean cross-entropy of some examples. Returns that mean before the step.
+
+    The examples are given as for :func:`add_gradient`. Each part of the gradient is applied as soon as it is known,
+    so the whole is never held, and embeddings that no example reads are not touched.
+    """
+    tensors, squares = network.shape.views(network.parameters), network.shape.views(accumulators)
+
+    def update(tensor: int, index: slice | tuple, part: np.ndarray) -> None:
+        own = tensors[tensor][index], squares[tensor][index]
+        adagrad_step(*own, part, rate)
+        tensors[tensor][index], squares[tensor][index] = own
+
+    return _backpropagate(network, inputs, rows, labels, np.full(len(labels), 1 / len(labels)), update)
+
+
+def _backpropagate(
+    network: Network, inputs: Inputs, rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, receive: Receiver
+) -> float:
+    """Hand over the gradient in parts, and return the loss. No value is read after its part, so it may be changed."""
+    tensors, signals = network.shape.views(network.parameters), layer_inputs(network, inputs)
+    loss, error = _through_output(signals[-1], tensors[-1], rows, labels, weights, receive)
+    lookups = inputs.content_bucket, inputs.author_bucket
+    for depth in reversed(range(len(signals) - 1)):
+        tensor, at_units = len(lookups) + depth, error[:, :-1] * (signals[depth + 1][:, :-1] > 0)
+        error = at_units @ (tensors[tensor] if depth else tensors[tensor][:, : CONTENT_WIDTH + AUTHOR_WIDTH])
+        receive(tensor, slice(None), at_units.T @ signals[depth])
+    at_inputs = np.hsplit(error, [CONTENT_WIDTH, CONTENT_WIDTH + AUTHOR_WIDTH])
+    for tensor, (buckets, at_input) in enumerate(zip(lookups, at_inputs)):
+        used, places = np.unique(buckets, return_inverse=True)
+        sums = np.zeros_like(at_input[: len(used)])
+        np.add.at(sums, places, at_input)
+        receive(tensor, np.s_[used, :-1], sums)
     return loss
 
 
-def _add_output_gradient(
-    signal: np.ndarray, units: np.ndarray, rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, out: np.ndarray
+def _through_output(
+    signal: np.ndarray, units: np.ndarray, rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, receive: Receiver
 ) -> tuple[float, np.ndarray]:
-    """Add the output layer's gradient to ``out``. Returns the loss, and the error at the layer's ``signal``.
+    """Hand over the last tensor's gradient. Returns the loss, and the error at the output layer's ``signal``.
 
     The softmax is exact, though only one block of classes is in memory. A first sweep finds each row's total odds,
     and a second goes back over the blocks, starting with the one that it still holds.
     """
-    blocks = [slice(start, start + CLASSES_PER_PRODUCT) for start in range(0, len(units), CLASSES_PER_PRODUCT)]
+    size = min(CLASSES_PER_PRODUCT, CACHED_CLASSES) if len(units) > CLASSES_PER_PRODUCT else len(units)
+    blocks = [slice(start, start + size) for start in range(0, len(units), size)]
     top, totals = np.full(len(signal), -np.inf, signal.dtype), np.zeros(len(signal), signal.dtype)
     for block in blocks:
         logits = signal @ units[block].T
@@ -224,13 +263,14 @@ def _add_output_gradient(
 
     # The error at the logits is scale * odds. Scaling the narrow matrices instead saves a pass over the wide one.
     scale, error = (np.bincount(rows, weights) / totals).astype(odds.dtype), np.zeros_like(signal)
+    scaled_signal, label_odds = signal * scale[:, None], (weights / scale[rows]).astype(odds.dtype)
     for block in reversed(blocks):
         if block != blocks[-1]:
             odds = _to_odds(signal @ units[block].T, top)
         own = (block.start <= labels) & (labels < block.stop)
-        np.subtract.at(odds, (rows[own], labels[own] - block.start), (weights / scale[rows])[own].astype(odds.dtype))
-        out[block] += odds.T @ (signal * scale[:, None])
+        np.subtract.at(odds, (rows[own], labels[own] - block.start), label_odds[own])
         error += odds @ units[block]
+        receive(-1, block, odds.T @ scaled_signal)
     return float(loss), error * scale[:, None]
 
 
