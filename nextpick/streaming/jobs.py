@@ -7,25 +7,22 @@ by time or by a hash of the key, so that a small batch reads a small part of the
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextpick.network.features import once_per_distinct
 from nextpick.network.scoring import recommend
 from nextpick.network.store import open_model
-from nextpick.operators import clickstream, ratings
-from nextpick.operators.examples import LABEL, fill_defaults
+from nextpick.operators import clickstream
+from nextpick.operators.examples import fill_defaults
 from nextpick.operators.joins import lookup
-from nextpick.operators.successors import relink
 from nextpick.operators.vocabulary import seen_entries
-from nextpick.plans.films import viewer_profiles
-from nextpick.runtime import checkpoint, checkpoint_and_measure, output_folder
+from nextpick.runtime import checkpoint_and_measure, output_folder
 from nextpick.sources import schemas
-from nextpick.sources.batch_tables import BUCKET, BatchTable, DerivedTable, in_buckets, key_bucket
+from nextpick.sources.batch_tables import BatchTable
 from nextpick.sources.tables import read_table, table_path
 from nextpick.streaming.runner import drain, read_stream
+from nextpick.streaming.tables import PairTable, ProfileTable
 
 
 def _hit_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -57,26 +54,9 @@ def stream_next_article_pairs(
     """Pair each article view with the visitor's next in clock order; a late view splits the pair it falls into."""
     folder = f"{output_folder(spark, output_dir)}/article_pairs"
     views = clickstream.article_views(_hit_stream(spark, data_dir, files_per_batch)).dropna(subset="visitor_id")
-    linked = views.withColumns({"next_viewed_at": F.col("viewed_at"), LABEL: F.col("content_id")})
-    last_day = F.coalesce(F.col("next_viewed_at").cast("date"), F.lit(date.max))
-    links = DerivedTable(f"{folder}/links", linked, {"last_day": last_day, BUCKET: key_bucket("visitor_id")})
-
-    def link(label: str, batch: DataFrame) -> None:
-        batch = checkpoint(batch.distinct())
-        earliest = batch.groupBy("visitor_id").agg(F.min("viewed_at").alias("earliest"))
-        earliest, measured = checkpoint_and_measure(earliest, first_day=F.min("earliest").cast("date"))
-        # Links that end before a visitor's earliest new view cannot change, so a long history is not sorted again.
-        is_open = F.col("next_viewed_at").isNull() | (F.col("next_viewed_at") >= F.col("earliest"))
-        near = (F.col("last_day") >= F.lit(measured["first_day"])) & in_buckets(earliest, key_bucket("visitor_id"))
-        old = checkpoint(links.read(lambda rows: lookup(rows, earliest, "visitor_id", "inner").where(is_open), near))
-        # Structs are equal even where their fields are null.
-        view = F.struct(*views.columns).alias("view")
-        added = lookup(batch.select(view), old.select(view), "view", "anti").select("view.*")
-        links.change(label, relink(old, added, "visitor_id", clickstream.VIEW_ORDER, ["viewed_at", "content_id"]))
-
-    drain(views, f"{folder}/progress", link)
-    pairs = links.read(lambda rows: rows.where(F.col(LABEL).isNotNull()))
-    return pairs.select("visitor_id", "viewed_at", "content_id", LABEL)
+    pairs = PairTable(f"{folder}/links", views)
+    drain(views, f"{folder}/progress", pairs.add)
+    return pairs.read()
 
 
 def stream_hourly_article_views(
@@ -143,25 +123,10 @@ def stream_viewer_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every viewer's genre profile current while ratings, changes and withdrawals arrive."""
-    folder = f"{output_folder(spark, output_dir)}/live_profiles"
+    folder = f"{output_folder(spark, output_dir)}/current_profiles"
     films, genres = read_table(spark, data_dir, "films"), read_table(spark, data_dir, "genres")
     log_path = table_path(data_dir, "film_ratings")
     rating_log = read_stream(spark, log_path, schemas.TABLES["film_ratings"], files_per_batch)
-    like = rating_log.select(*ratings.RATING_KEY, F.col("rating").cast("double"), *ratings.RATING_VERSION)
-    by_viewer = {BUCKET: key_bucket("viewer_id")}
-    actions = BatchTable(f"{folder}/ratings", like, ratings.latest_actions, by_viewer)
-    profiles = DerivedTable(f"{folder}/profiles", viewer_profiles(actions.empty(), films, genres), by_viewer)
-
-    def rebuild(label: str, batch: DataFrame) -> None:
-        actions.upsert(label, ratings.usable_actions(batch, films))
-        viewers = checkpoint(actions.read_batch(label).select("viewer_id").distinct())
-
-        def concerned(rows: DataFrame) -> DataFrame:
-            return lookup(rows, viewers, "viewer_id", "semi")
-
-        near = in_buckets(viewers, by_viewer[BUCKET])
-        current = ratings.without_withdrawals(actions.read(concerned, near))
-        profiles.replace(label, profiles.read(concerned, near), viewer_profiles(current, films, genres))
-
-    drain(rating_log, f"{folder}/progress", rebuild)
+    profiles = ProfileTable(folder, rating_log, films, genres)
+    drain(rating_log, f"{folder}/progress", profiles.add)
     return profiles.read()

@@ -225,6 +225,54 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, monk
     assert by_batch and max(by_batch) < 0.1
 
 
+def record_scans(monkeypatch) -> list:
+    """A list that gets every scan of a batch table from now on."""
+    scans, scan = [], BatchTable._rows
+
+    def recorded(*arguments):
+        scans.append(scan(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(BatchTable, "_rows", recorded)
+    return scans
+
+
+def test_a_few_late_views_do_not_make_a_large_batch_read_everyones_history(spark, tmp_path, monkeypatch):
+    data_dir, visitors, views = tmp_path / "in", 2_000, 30
+
+    def visit(visitor, day, count):
+        hits = [hit(number, 10 * number, f"a{day + number}") for number in range(count)]
+        return session(1000 * visitor + day, str(visitor), hits, 40, 24 * day)
+
+    def deliver_and_run(visits):
+        write_input(data_dir, "web_sessions", visits)
+        return streams.stream_next_article_pairs(spark, str(data_dir), f"{tmp_path}/out")
+
+    monkeypatch.setattr(batch_tables, "ROWS_PER_PAGE", 100)
+    deliver_and_run([visit(visitor, day, views // 2) for visitor in range(visitors) for day in (1, 20)])
+    scans = record_scans(monkeypatch)
+    # Views before all others and between two visits, and a copy of a visitor's last visit.
+    late = [visit(7, -300, 2), visit(8, 10, 1), visit(9, 20, views // 2)]
+    pairs = deliver_and_run([*(visit(visitor, 30, 1) for visitor in range(visitors)), *late])
+    assert_matches_sql(pairs, streams_sql.CLOCK_ORDER_PAIRS, data_dir)
+    *by_batch, _ = map(rows_read, scans)
+    assert visitors <= sum(by_batch) < 0.15 * visitors * views
+
+
+def test_profiles_are_replaced_and_withdrawn_without_reading_the_old_ones(spark, tmp_path, monkeypatch):
+    def deliver_and_run(*actions):
+        write_input(tmp_path, "film_ratings", [(*action, START, START) for action in actions])
+        return streams.stream_viewer_profiles(spark, str(tmp_path), f"{tmp_path}/out")
+
+    write_input(tmp_path, "films", [(7, 0, "One", [1.0, 0.0], None), (8, 1, "Other", [0.0, 1.0], None)])
+    write_input(tmp_path, "genres", [(0, "First"), (1, "Second")])
+    deliver_and_run((1, 1, 7, 4.0), (2, 2, 7, 5.0), (3, 3, 8, 6.0))
+    scans = record_scans(monkeypatch)
+    profiles = deliver_and_run((4, 1, 7, 0.0), (5, 2, 7, 0.0), (6, 2, 8, 2.0))
+    assert bag(profiles) == bag([(2, 1, 2.0, 1.0), (3, 1, 6.0, 1.0)])
+    assert sum("genres" in scan.columns for scan in scans) == 1
+
+
 def test_the_film_history_resumes_after_a_stop_and_ignores_copies(spark, awkward_dir, tmp_path, monkeypatch):
     def run(data_dir):
         return film_history.film_recommendation_history(spark, str(data_dir), f"{tmp_path}/out")
