@@ -1,8 +1,9 @@
 """Repairing the structure of conversations: an optional system turn, then user and assistant in turn.
 
-The edits are planned on narrow rows without their texts. These are sorted and cut into bounded *segments*, which
-:mod:`~nextpick.llm.repair_grammar` solves many at a time. Of a conversation that has several segments only their
-transfer matrices meet, to settle the states at the cuts, so its rows stay spread over the tasks.
+The edits are planned on narrow rows, which carry their texts only where these break a tie. They are sorted and cut
+into bounded *segments*, which :mod:`~nextpick.llm.repair_grammar` solves many at a time. Of a conversation that has
+several segments only their transfer matrices meet, to settle the states at the cuts, so its rows stay spread over
+the tasks.
 """
 
 from __future__ import annotations
@@ -42,11 +43,13 @@ FULL_STOPS = (".", "!", "?")
 LEGAL_PAIRS = ("su", "ua", "au")
 
 SEGMENT_ROWS = 4096
-# Rows of the same turn and role are ordered by this many characters of their texts, and then by a hash.
-OPENING_LENGTH = 16
+# Tied rows are dealt to the sorting tasks by this many characters, which bounds the sample that sets the ranges.
+# Their order still follows from their whole texts.
+RANGE_KEY_LENGTH = 256
 
 # A conversation's id as two numbers that are never null.
 _CONVERSATION = ("unnamed", "conversation")
+_TIE = ("slot", "digest")
 _EDIT = pa.struct([("edit", pa.string()), ("role", pa.string()), ("cost", pa.int64())])
 _EDITS = "array<struct<edit: string, role: string, cost: long, row: long, turns_before: long>>"
 
@@ -58,9 +61,9 @@ class ConversationRepair:
     *truncated* unless it ends in a full stop. Blank rows and duplicates are deleted. Any other row may be kept,
     deleted or given the role that is due, and empty turns may be inserted. Only a role's initial counts.
 
-    Rows go by turn with nulls first; ties go by role and text. A null role or text counts as empty, and a null id
-    is a conversation like any other. Repeated rows follow each other, so all but the first are deleted. Texts and
-    conversations may be of any length. Other columns are ignored, and no rows give no rows.
+    Rows go by turn with nulls first; ties go by role and whole text, in code point order. A null role or text counts
+    as empty, and a null id is a conversation like any other. Repeated rows follow each other, so all but the first
+    are deleted. Texts and conversations may be of any length. Other columns are ignored, and no rows give no rows.
     """
 
     def __init__(self, conversations: DataFrame, costs: Costs = Costs(), segment_rows: int = SEGMENT_ROWS):
@@ -75,7 +78,9 @@ class ConversationRepair:
             text.alias("text"),
             F.xxhash64(role, F.length(role), text).alias("digest"),
         )
-        segments = checkpoint(_segments(_with_faults(self._rows), segment_rows))
+        distinct = _distinct(self._rows)
+        sortable = lookup(_with_faults(distinct).withColumn("slot", _slot()), _tied_texts(distinct, self._rows), _TIE)
+        segments = checkpoint(_segments(sortable, segment_rows))
         self._segments = checkpoint(_with_edits(lookup(segments, _cuts(segments, costs), "segment"), costs))
 
     def report(self) -> DataFrame:
@@ -167,12 +172,26 @@ def _conv_id() -> Column:
     return F.when(F.col("unnamed") == 0, F.col("conversation")).alias("conv_id")
 
 
-def _with_faults(rows: DataFrame) -> DataFrame:
-    """The distinct rows without their texts, with their ``copies`` and the ``fault`` of the first of these."""
-    opening = F.left("text", F.lit(OPENING_LENGTH)).alias("opening")
+def _slot() -> Column:
+    """A hash that rows share if only their texts can order them. A collision merely fetches texts in vain."""
+    return F.xxhash64(*_CONVERSATION, "turn", "role").alias("slot")
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """The distinct rows, stored, with their number of ``copies`` and the ``last`` character in place of the text."""
     last = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1)).alias("last")
-    distinct = rows.groupBy(*_CONVERSATION, "turn", "role", "digest", opening, last).agg(F.count("*").alias("copies"))
-    distinct, same_words, turn = checkpoint(distinct), [*_CONVERSATION, "digest"], F.struct("turn")
+    return checkpoint(rows.groupBy(*_CONVERSATION, "turn", "role", "digest", last).agg(F.count("*").alias("copies")))
+
+
+def _tied_texts(distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(slot, digest, text)`` for the distinct rows that have the turn and role of another."""
+    tied = distinct.groupBy(_slot()).count().where(F.col("count") > 1).select("slot")
+    return lookup(rows.select(_slot(), "digest", "text"), tied, "slot", "semi").dropDuplicates(list(_TIE))
+
+
+def _with_faults(distinct: DataFrame) -> DataFrame:
+    """Add the ``fault`` of each distinct row's first copy."""
+    same_words, turn = [*_CONVERSATION, "digest"], F.struct("turn")
     said = distinct.groupBy(same_words).agg(F.min(turn).alias("first"), F.count("*").alias("turns"))
     fault = (
         F.when(F.col("last") == "", "blank")
@@ -185,12 +204,13 @@ def _with_faults(rows: DataFrame) -> DataFrame:
 
 def _segments(rows: DataFrame, segment_rows: int) -> DataFrame:
     """Each conversation's ``rows`` in order, in bounded lists. An ``edge`` segment may not be its only one."""
-    order = [*_CONVERSATION, "turn", "role", "opening", "digest"]
+    order = [*_CONVERSATION, "turn", "role"]
     fault, initial = F.col("fault"), F.rpad("role", 1, "?")
     usable = F.instr(F.lit(INITIALS), initial) + TRUNCATED * (fault == "truncated").cast("int")
     symbol = F.when(fault.isin("blank", "duplicate"), UNUSABLE).otherwise(usable)
     row = F.struct("turn", "digest", "copies", "fault", initial.alias("initial"), symbol.alias("symbol"))
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*_CONVERSATION, row.alias("row"))
+    ranges = rows.repartitionByRange(*order, F.left("text", F.lit(RANGE_KEY_LENGTH)))
+    ordered = ranges.sortWithinPartitions(*order, "text").select(*_CONVERSATION, row.alias("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[at : at + segment_rows] for batch in batches for at in range(0, len(batch), segment_rows)):

@@ -104,6 +104,18 @@ def test_long_conversations_are_cut_into_segments_without_changing_the_edits(spa
     assert_repaired(session, rows + [(0, 5, "user", "A hot row.")] * 300, costs, segment_rows=7)
 
 
+def test_tied_turns_go_by_their_whole_texts(either_spark):
+    generator = random.Random(3)
+    openings = ["", "Thanks for waiting, here is ", "so " * 200]
+    endings = ["", "a.", "b", "b.", "z!", "\uffee?", "\U0001f600?"]
+    rows = [
+        (own, generator.choice([None, 0, 1]), role, generator.choice(openings) + generator.choice(endings))
+        for own in range(30)
+        for role in generator.choices(["user", "assistant"], k=14)
+    ]
+    assert_repaired(either_spark, rows, segment_rows=5)
+
+
 def test_edits_worked_out_by_hand(spark):
     said = [(0, "system", "Be brief."), (1, "assistant", "Hi."), (3, "assistant", "Hi."), (4, "user", "And then")]
     repair = ConversationRepair(frame(spark, [(1, *row) for row in said], CONVERSATIONS))
