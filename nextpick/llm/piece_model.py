@@ -27,7 +27,8 @@ class PieceModel(NamedTuple):
 
     A *symbol* is a piece's id, or the number of pieces plus a code point for a character that is no piece. ``pairs``
     has two symbols in each number, and ``merged`` and ``ranks`` say what they become and how early. ``joinable``
-    tells for two bytes whether any piece has them side by side.
+    tells for two bytes whether any piece has them side by side. ``byte_ids`` is empty without byte fallback, and
+    ``trie`` and ``replacements`` are empty without a character map.
     """
 
     surfaces: list[bytes]
@@ -38,25 +39,31 @@ class PieceModel(NamedTuple):
     ranks: np.ndarray
     joinable: np.ndarray
     byte_ids: np.ndarray
+    unknown_id: int
     begin_id: int | None
     end_id: int | None
     leading_space: bool
+    remove_spaces: bool
+    trie: np.ndarray
+    replacements: bytes
 
     @classmethod
     def read(cls, model_file: str) -> PieceModel:
-        """Read a BPE model with byte fallback that leaves text as it is. Any other raises ValueError."""
+        """Read a BPE model. One with a feature that would be encoded or decoded wrongly raises ValueError."""
         content = Path(model_file).read_bytes()
         parts = _named(content, MODEL_FIELDS)
         trainer = _named(parts.get("trainer", b""), TRAINER_FIELDS)
         before, after = (_named(parts.get(name, b""), NORMALIZER_FIELDS) for name in ("normalizer", "denormalizer"))
         pieces = [_named(value, PIECE_FIELDS) for number, value in _fields(content) if number == MODEL_FIELDS["piece"]]
         types = np.array([piece.get("type", NORMAL) for piece in pieces], np.uint8)
+        character_map, remove_spaces = before.get("character_map", b""), bool(before.get("remove_spaces", True))
+        trie_end = 4 + int.from_bytes(character_map[:4], "little")
+        trie, replacements = np.frombuffer(character_map[4:trie_end], "<u4"), character_map[trie_end:]
         unsupported = {
             "another algorithm than BPE": trainer.get("type") != BPE,
-            "no byte fallback": not trainer.get("byte_fallback"),
             "user-defined or unused pieces": not np.isin(types, [NORMAL, UNKNOWN, CONTROL, BYTE]).all(),
-            "a normalisation rule": before.get("character_map") or after.get("character_map"),
-            "removal of extra spaces": before.get("remove_spaces", True),
+            "a rule for decoded text": after.get("character_map"),
+            "a rule that writes extra spaces": remove_spaces and b"  " in replacements,
             "unmarked or trailing spaces": trainer.get("space_as_suffix") or not before.get("mark_spaces", True),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
@@ -66,7 +73,8 @@ class PieceModel(NamedTuple):
         normal, controls, byte_pieces = (
             {texts[own]: own for own in np.flatnonzero(types == kind).tolist()} for kind in (NORMAL, CONTROL, BYTE)
         )
-        byte_ids = np.array([byte_pieces[f"<0x{value:02X}>"] for value in range(256)], np.int32)
+        byte_values = range(256 if trainer.get("byte_fallback") else 0)
+        byte_ids = np.array([byte_pieces[f"<0x{value:02X}>"] for value in byte_values], np.int32)
         special = {CONTROL: b"", UNKNOWN: trainer.get("unknown", " ⁇ ".encode())}
         surfaces = [special.get(kind, text.encode()) for text, kind in zip(texts, types.tolist())]
         for value, own in enumerate(byte_ids):
@@ -85,9 +93,13 @@ class PieceModel(NamedTuple):
             np.unique(-scores, return_inverse=True)[1][merged].astype(np.int32),
             joinable,
             byte_ids,
+            int(np.argmax(types == UNKNOWN)),
             controls.get(trainer.get("begin", b"<s>").decode()),
             controls.get(trainer.get("end", b"</s>").decode()),
             bool(before.get("leading_space", True)),
+            remove_spaces,
+            trie,
+            replacements,
         )
 
 

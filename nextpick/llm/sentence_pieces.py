@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextpick.functions.matrices import bounds_of
+from nextpick.functions.matrices import bounds_of, expand
 from nextpick.llm.batches import text_batches
 from nextpick.llm.documents import text
-from nextpick.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from nextpick.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
+from nextpick.llm.piece_normalization import normalize
 from nextpick.llm.words import TOKEN_ID, binary_column, raw_bytes
 
 # Equal words within this much text are merged once.
@@ -88,17 +89,25 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array, before: list[int], after: list[int]) -> pa.Array:
         """The packed ids of each text, between the ids ``before`` and ``after``."""
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
-        if self._model.leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
-        data, text_bounds = raw_bytes(texts)
+        data, text_bounds = raw_bytes(normalize(texts, self._model))
         cuts = self._word_bounds(data, text_bounds)
         words = binary_column(data, cuts).dictionary_encode()
         ids, word_bounds = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
         edges = [np.array(own, TOKEN_ID).tobytes() for own in (before, after)]
         body = binary_column(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
+        if not len(self._model.byte_ids):
+            body = self._fold_unknowns(body)
         return pc.binary_join_element_wise(edges[0], body, edges[1], b"")
 
+    def _fold_unknowns(self, packed: pa.Array) -> pa.Array:
+        """Keep one id of each run of unknown ones within a text."""
+        data, bounds = raw_bytes(packed)
+        ids, bounds = data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
+        unknown = ids == self._model.unknown_id
+        stays = ~(np.append(False, unknown) & np.append(unknown, False))
+        stays[bounds] = True
+        return binary_column(ids[stays[:-1]], bounds_of(stays)[bounds])
+
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """The places in some joined texts that no token can reach across."""
         opens = np.ones(len(data) + 1, bool)
@@ -117,7 +126,9 @@ class PieceEncoder:
         lengths = np.asarray(pc.utf8_length(words.cast(pa.string())), np.int64)
         symbols, origins = self._merge(self._symbols[points], lengths)
 
-        # A character that has become part of no piece is written as its bytes.
+        # A character that has become part of no piece is written as its bytes, if the model has those.
+        if not len(self._model.byte_ids):
+            symbols[symbols >= self._pieces] = self._model.unknown_id
         strange, widths = symbols >= self._pieces, np.ones(len(symbols), np.int64)
         points = points[origins[strange]]
         points[points == ord(" ")] = ord(SPACE_MARK)
@@ -188,22 +199,25 @@ def decode_column(model: PieceModel, packed: pa.Array) -> pa.Array:
     if (bounds % TOKEN_ID.itemsize).any():
         raise ValueError("Every id must have four bytes.")
     ids, bounds, pieces = data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize, len(model.types)
-    ids = np.where(ids < pieces, ids, int(np.argmax(model.types == UNKNOWN))).astype(np.int32)
+    ids = np.where(ids < pieces, ids, model.unknown_id).astype(np.int32)
     types = model.types[ids]
 
     # A character's bytes must follow each other within one text. Zeros are put between the runs that do.
     places = np.flatnonzero(types == BYTE)
     spread = np.arange(len(places)) + np.cumsum((np.diff(places, prepend=-1) > 1) | np.isin(places, bounds))
     values, runs = np.zeros(pieces, np.uint8), np.zeros(2 * len(places), np.uint8)
-    values[model.byte_ids] = np.arange(256)
+    values[model.byte_ids] = np.arange(len(model.byte_ids))
     runs[spread] = values[ids[places]]
     checked = np.frombuffer(str(runs, "utf-8", "surrogateescape").encode(errors="replace"), np.uint8)
     ids[places[(checked != runs)[spread]]] = pieces
 
-    # The first piece of a text loses the space that encoding put before it.
-    spoken = np.append(np.flatnonzero(types != CONTROL), len(ids))
-    firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
-    firsts = firsts[(firsts < bounds[1:]) & model.leading_space]
+    # The first piece of a text loses the space that encoding put before it. If extra spaces are removed, so does
+    # each piece that follows nothing but single spaces.
+    silent = (types == CONTROL) | (model.remove_spaces & (ids == model.characters.get(ord(" "), -1)))
+    spoken = np.append(np.flatnonzero(~silent), len(ids))
+    reach = np.minimum(spoken[np.searchsorted(spoken, bounds[:-1])] + 1, bounds[1:]) - bounds[:-1]
+    rows, offsets = expand(reach * (model.leading_space or model.remove_spaces))
+    firsts = bounds[rows] + offsets
     firsts = firsts[types[firsts] == NORMAL]
     opening = [model.surfaces[own].removeprefix(b" ") for own in ids[firsts].tolist()]
     ids[firsts] = pieces + 1 + np.arange(len(firsts))

@@ -5,14 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from nextpick.llm import jobs
-from nextpick.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from nextpick.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, _fields
 from nextpick.llm.sentence_pieces import PieceEncoder, decode_column, decode_ids, encode_texts
 from tests.helpers import bag, frame, plan_of
 from tests.llm.corpora import DOCUMENTS, awkward_rows, documents, with_clashing_columns
@@ -51,11 +52,19 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def write_model(path, scores, leading_space=1, algorithm=2):
-    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), *((f"<0x{n:02X}>", 0.0, BYTE) for n in range(256))]
+def character_map(**rule):
+    """A rule as the library compiles it."""
+    normalizer = dict(_fields(SentencePieceNormalizer(**rule).serialized_model_proto()))[3]
+    return dict(_fields(normalizer))[2]
+
+
+def write_model(path, scores, leading_space=1, algorithm=2, byte_fallback=1, remove_spaces=0, rule=b""):
+    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL)]
+    pieces += [(f"<0x{n:02X}>", 0.0, BYTE) for n in range(256 * byte_fallback)]
     pieces += [(text, float(score), NORMAL) for text, score in scores.items()]
     listed = (field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
-    settings = field(2, field(3, algorithm) + field(35, 1)) + field(3, field(3, leading_space) + field(4, 0))
+    normalizer = field(2, rule) + field(3, leading_space) + field(4, remove_spaces)
+    settings = field(2, field(3, algorithm) + field(35, byte_fallback)) + field(3, normalizer)
     path.write_bytes(b"".join(listed) + settings)
     return str(path)
 
@@ -85,6 +94,32 @@ def test_models_whose_scores_tie_and_favour_pieces_over_their_parts(tmp_path, se
     assert_encodes_alike(PieceModel.read(path), SentencePieceProcessor(model_file=path), texts)
 
 
+@pytest.mark.parametrize("rule_name", [None, "nmt_nfkc", "nfkc_cf"])
+def test_models_that_normalise_remove_spaces_or_lack_bytes(tmp_path, rule_name):
+    generator, rule = random.Random(4), character_map(rule_name=rule_name) if rule_name else b""
+    parts = [*"aAbe    ▁\t\n\x00\x01\xa0\xa8\u0301\u0323\u0302é中ﬁ①ｶﾞ\u1100\u1161\u11a8\ufdfa\u200b", "\U0001d400"]
+    scores = {piece: -generator.randrange(5) for piece in [*"▁abéf1", "▁a", "ab", "▁▁", "fi", "é▁", "▁ab"]}
+    for leading_space, byte_fallback, remove_spaces in product([0, 1], repeat=3):
+        path = write_model(tmp_path / "tiny.model", scores, leading_space, 2, byte_fallback, remove_spaces, rule)
+        model, library = PieceModel.read(path), SentencePieceProcessor(model_file=path)
+        texts = ["".join(generator.choices(parts, k=generator.randrange(12))) for _ in range(2000)]
+        assert_encodes_alike(model, library, texts)
+        assert_encodes_alike(model, library, [""])
+        assert PieceEncoder(model).encode(pa.array([None, ""]), [1], []).to_pylist() == [packed([1])] * 2
+
+        choices = [0, 1, *map(library.piece_to_id, ["▁", "▁", "<0x20>", *scores])]
+        lists = [generator.choices(choices, k=generator.randint(1, 5)) for _ in range(2000)]
+        assert decode_column(model, pa.array(map(packed, lists))).to_pylist() == library.decode(lists)
+
+
+def test_overlapping_rules_apply_from_the_left_and_the_longest_first(tmp_path):
+    (tmp_path / "rules.tsv").write_text("61 61\t78\n61 61 62\t79 20\n62 61\t7A\n63\t\n")
+    rule, generator = character_map(rule_tsv=str(tmp_path / "rules.tsv")), random.Random(5)
+    path = write_model(tmp_path / "tiny.model", {"x": 0, "xx": -1}, rule=rule)
+    texts = ["".join(generator.choices("aaabc", k=generator.randrange(20))) for _ in range(2000)]
+    assert_encodes_alike(PieceModel.read(path), SentencePieceProcessor(model_file=path), [*texts, "a" * 100_001])
+
+
 def test_any_ids_decode_alike(model, library):
     generator, choices = random.Random(3), [0, 1, 2, 259, 264, 28705, *(3 + byte for byte in " A▁é\U0001f600".encode())]
     lists = [generator.choices(choices, k=generator.randint(1, 7)) for _ in range(5000)]
