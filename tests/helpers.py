@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -62,6 +64,24 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The uncompressed bytes that a job shuffles for its checkpoints and for its result."""
+    frames = type(spark.range(0))
+    with mock.patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoint:
+        (result := job()).collect()
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    computed = [result, *(call.args[0] for call in checkpoint.call_args_list)]
+    return sum(below(rows._jdf.queryExecution().executedPlan()) for rows in computed)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over whichever input tables the folder holds."""
     with duckdb.connect() as connection:

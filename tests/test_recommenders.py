@@ -14,7 +14,7 @@ from nextpick.operators.shelves import recommend_unread
 from nextpick.operators.walk import walk_shares
 from nextpick.plans import articles, films
 from nextpick.sources.tables import read_table
-from tests.helpers import START, bag, frame, write_input
+from tests.helpers import START, bag, frame, shuffled_bytes, write_input
 
 
 def sparse(spark, matrix: np.ndarray, schema: str):
@@ -111,6 +111,15 @@ def test_shelves_find_what_scoring_every_article_finds(spark, monkeypatch, k, sl
     assert bag(best.select("visitor_id", "content_id", "score", "place")) == bag(expected)
 
 
+@pytest.mark.parametrize("slots_per_section", [1000, 2])
+def test_the_other_shelves_of_an_author_are_not_shuffled_per_visitor(spark, monkeypatch, slots_per_section):
+    monkeypatch.setattr(shelves, "SLOTS_PER_SECTION", slots_per_section)
+    visitors, facts = 2_000, [(number, f"c{number}", "author") for number in range(50)]
+    catalogue = frame(spark, facts, "content_id long, category string, author string")
+    ratings = spark.range(visitors).selectExpr("id AS visitor_id", "id % 50 AS content_id", "1L AS rating")
+    assert 0 < shuffled_bytes(spark, lambda: recommend_unread(ratings, catalogue, 2)) < 1000 * visitors
+
+
 def test_exact_neighbours_over_several_blocks_with_copies_and_zeros(either_spark):
     vectors = np.random.default_rng(1).normal(size=(60, 5))
     vectors[30:50], vectors[50], vectors[51] = vectors[7], 2 * vectors[7], 0
