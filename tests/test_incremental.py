@@ -8,16 +8,18 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nextpick.operators.ordering import latest
+from nextpick.operators import clickstream, joins
+from nextpick.operators.ordering import latest, latest_in_place
 from nextpick.plans import film_history, films_sql, merges, merges_sql
 from nextpick.sources import batch_tables
 from nextpick.sources.batch_tables import BatchTable, CommitLog, DerivedTable
 from nextpick.sources.folders import Folder
 from nextpick.sources.stages import Stages
+from nextpick.sources.tables import OPEN_FILES_SETTING, read_table, scatter_table
 from nextpick.streaming import jobs as streams
 from nextpick.streaming import jobs_sql as streams_sql
 from tests.awkward_tables import tables
-from tests.helpers import START, assert_matches_sql, bag, frame, hit, session, write_input
+from tests.helpers import START, assert_matches_sql, bag, frame, hit, session, shuffled_bytes, write_input
 
 LOGS = ("web_sessions", "film_ratings")
 VERSIONED = "key long, version long"
@@ -175,6 +177,37 @@ def test_as_many_other_rows_of_an_applied_period_are_taken_in(spark, tmp_path, m
     assert run_on(4, 3) == expected
 
 
+@pytest.mark.parametrize("words", [1, joins.MARK_WORDS])
+def test_the_latest_rows_are_found_in_place_even_if_keys_share_their_marks(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MARK_WORDS", words)
+    rows = [(key, 1) for key in [None, *range(-100, 100)]] + [(key, key % 3) for key in range(20)] * 2 + [(None, 2)]
+    expected = dict(sorted(rows, key=lambda row: row[1]))
+    assert bag(latest_in_place(frame(spark, rows, VERSIONED), ["key"], ["version"])) == bag(list(expected.items()))
+
+
+def write_wide_visits(data_dir) -> int:
+    """Visits with a long event each, of which a few are exported again. Returns the bytes of the events."""
+    hits = [hit(1, 5, "a"), hit(2, 9, "b"), hit(3, 12, kind="EVENT", title="x" * 10_000)]
+    exports = [(number, 0) for number in range(300)] + [(7, 0), (8, 1), (9, 8)]
+    write_input(data_dir, "web_sessions", [session(number, str(number // 2), hits, day) for number, day in exports])
+    return 10_000 * len(exports)
+
+
+def test_only_visits_with_several_exports_are_shuffled_whole(spark, tmp_path):
+    size, sessions = write_wide_visits(tmp_path), read_table(spark, str(tmp_path), "web_sessions")
+    assert 0 < shuffled_bytes(spark, lambda: clickstream.latest_exports(sessions)) < size / 10
+    merges.merge_session_exports(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = merges.visit_table(spark, f"{tmp_path}/out").read()
+    assert sorted(stored.collect()) == sorted(latest(sessions, ["visit_id"], ["exported_at"]).collect())
+
+
+def test_scattering_keeps_all_rows_and_the_sessions_settings(spark, tmp_path):
+    rows, before = [(number % 60, number) for number in range(180)], spark.conf.get(OPEN_FILES_SETTING)
+    stored = scatter_table(frame(spark, rows, VERSIONED).coalesce(1), f"{tmp_path}/out", "key")
+    assert bag(stored.select("key", "version")) == bag(rows)
+    assert spark.conf.get(OPEN_FILES_SETTING) == before
+
+
 def test_stages_run_again_after_a_change_of_equal_size_deep_in_an_input(spark, tmp_path):
     file, runs = tmp_path / "input/day=1/part-0", []
     file.parent.mkdir(parents=True)
