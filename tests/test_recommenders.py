@@ -12,9 +12,10 @@ from nextpick.operators.recommender import ProfileRecommender
 from nextpick.operators.segments import segment_users
 from nextpick.operators.shelves import recommend_unread
 from nextpick.operators.walk import walk_shares
-from nextpick.plans import articles, films
+from nextpick.plans import articles, comparisons, films
 from nextpick.sources.tables import read_table
-from tests.helpers import START, bag, frame, shuffled_bytes, write_input
+from tests.awkward_tables import tables as awkward_tables
+from tests.helpers import START, bag, frame, hit, session, shuffled_bytes, write_input
 
 
 def sparse(spark, matrix: np.ndarray, schema: str):
@@ -120,6 +121,19 @@ def test_the_other_shelves_of_an_author_are_not_shuffled_per_visitor(spark, monk
     assert 0 < shuffled_bytes(spark, lambda: recommend_unread(ratings, catalogue, 2)) < 1000 * visitors
 
 
+def test_the_backtest_shuffles_little_per_visit_though_an_author_has_many_categories(spark, tmp_path):
+    def visit(number):
+        day, ids = 25 * (number % 2), [number % 50, (number + 1) % 50]
+        hits = [hit(n, n, f"a{own}", category=f"c{own}", author_list="author") for n, own in enumerate(ids, start=1)]
+        return session(number, str(number // 2), hits, day, 24 * day)
+
+    visits = [visit(number) for number in range(4_000)]
+    for name, rows in (awkward_tables() | {"web_sessions": visits}).items():
+        write_input(tmp_path, name, rows)
+    moved = shuffled_bytes(spark, lambda: comparisons.backtest_article_recommenders(spark, str(tmp_path)))
+    assert 0 < moved < 1000 * len(visits)
+
+
 def test_exact_neighbours_over_several_blocks_with_copies_and_zeros(either_spark):
     vectors = np.random.default_rng(1).normal(size=(60, 5))
     vectors[30:50], vectors[50], vectors[51] = vectors[7], 2 * vectors[7], 0
