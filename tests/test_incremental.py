@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from nextpick.operators import clickstream, joins
 from nextpick.operators.ordering import latest, latest_in_place
@@ -208,6 +209,28 @@ def test_scattering_keeps_all_rows_and_the_sessions_settings(spark, tmp_path):
     assert spark.conf.get(OPEN_FILES_SETTING) == before
 
 
+def test_refreshing_examples_does_not_shuffle_whole_visits(either_spark, tmp_path):
+    size = write_wide_visits(tmp_path)
+    assert 0 < shuffled_bytes(either_spark, lambda: merges.refresh_examples(either_spark, str(tmp_path))) < size / 5
+
+
+def test_moved_and_stale_visits_are_relabelled_even_if_keys_share_their_marks(spark, tmp_path, monkeypatch):
+    def deliver_and_run(numbers, visitors, day):
+        hits = [hit(1, 5, f"a{day}"), hit(2, 9 + day, "b")]
+        write_input(tmp_path, "web_sessions", [session(n, str(n % visitors), hits, day) for n in numbers])
+        return merges.refresh_examples(spark, str(tmp_path), f"{tmp_path}/out")
+
+    monkeypatch.setattr(joins, "MARK_WORDS", 1)
+    deliver_and_run(range(600), visitors=200, day=8)
+    deliver_and_run(range(570, 620), visitors=70, day=16)
+    assert_matches_sql(deliver_and_run(range(590, 640), visitors=90, day=0), merges_sql.CURRENT_EXAMPLES, tmp_path)
+
+
+def test_neighbouring_buckets_make_one_range(spark):
+    condition = batch_tables.in_buckets(spark.range(1000), F.col("id") * 2)
+    assert spark.range(3000).toDF(batch_tables.BUCKET).where(condition).count() == 1999
+
+
 def test_stages_run_again_after_a_change_of_equal_size_deep_in_an_input(spark, tmp_path):
     file, runs = tmp_path / "input/day=1/part-0", []
     file.parent.mkdir(parents=True)
